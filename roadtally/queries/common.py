@@ -1,0 +1,149 @@
+"""Defaults that the named queries share, and the pieces that their DuckDB statements are built from."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from roadtally.schemas import EVENT_FIELDS
+from roadtally.session import work_folder
+from roadtally.sources import archive, lake
+from roadtally.sources.database import Database
+from roadtally.sources.topic import FolderTopic
+
+# The run time that a query stamps on its tables unless the caller gives another. It is fixed so that results repeat.
+RUN_TIME = datetime(2026, 2, 16)
+
+
+def archived_topic(data_dir: str) -> FolderTopic:
+    """The topic as the archive retains it."""
+    return FolderTopic(archive.table_path(data_dir, "topic_messages"))
+
+
+def restored_lake(spark: SparkSession, data_dir: str) -> str:
+    """Unpack the archived lake into a new folder of text files, and return its path."""
+    folder = work_folder(spark, "lake")
+    lake.restore(archive.load(spark, data_dir, "lake_lines"), folder)
+    return folder
+
+
+def serving_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name, or else a new embedded one."""
+    return Database.from_settings(spark) or Database.embedded(spark)
+
+
+EVENT_COLUMNS = ", ".join(EVENT_FIELDS)
+ZONE = "replace(zone, ' ', '_')"
+HAS_OCCUPANCY = "occupancy_rate BETWEEN 0 AND 100"
+HAS_SPEED = "isfinite(average_speed) AND average_speed >= 0"
+ON_TIME = "event_time BETWEEN received_at - INTERVAL 10 MINUTE AND received_at + INTERVAL 10 MINUTE"
+WINDOW_START = "time_bucket(INTERVAL 10 MINUTE, event_time)"
+
+
+def present(*columns: str) -> str:
+    """A condition that none of the columns is null."""
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+
+
+def finite_mean(column: str) -> str:
+    """The mean of a column's finite values."""
+    return f"avg({column}) FILTER (isfinite({column}))"
+
+
+COUNT_AND_MEANS = f"""count(*) AS measurements_count, avg(vehicle_count) AS avg_vehicle_count,
+    {finite_mean("average_speed")} AS avg_speed, {finite_mean("occupancy_rate")} AS avg_occupancy_rate"""
+
+
+def rounded(value: str, *decimals: int) -> str:
+    """Round a double's decimal text half away from zero, to each number of ``decimals`` in turn."""
+    exact = f"TRY_CAST(CAST({value} AS VARCHAR) AS DECIMAL(38, 22))"
+    for places in decimals:
+        exact = f"round({exact}, {places})"
+    return f"coalesce(CAST(CAST({exact} AS VARCHAR) AS DOUBLE), {value})"
+
+
+def _graded(value: str, top: str, high: str, middle: str, low: str) -> str:
+    steps = f"WHEN {value} > 80 THEN '{top}' WHEN {value} > 50 THEN '{high}' WHEN {value} > 30 THEN '{middle}'"
+    return f"CASE {steps} ELSE '{low}' END"
+
+
+def level_of(value: str) -> str:
+    """The traffic level of an occupancy."""
+    steps = f"WHEN {value} < 20 THEN 'LOW' WHEN {value} < 50 THEN 'MODERATE' WHEN {value} < 80 THEN 'HIGH'"
+    return f"CASE {steps} ELSE 'CRITICAL' END"
+
+
+def category_of(value: str) -> str:
+    """The category of a speed."""
+    return _graded(value, "FAST", "NORMAL", "SLOW", "VERY_SLOW")
+
+
+def status_of(value: str) -> str:
+    """The status of a congestion rate."""
+    return _graded(value, "CRITICAL", "HIGH", "MODERATE", "LOW")
+
+
+def priority_of(value: str) -> str:
+    """The priority of a congestion rate."""
+    return _graded(value, "URGENT", "HIGH", "MODERATE", "LOW")
+
+
+def live_status_of(value: str) -> str:
+    """The live status of an occupancy."""
+    return _graded(value, "Congestion", "Dense", "Fluide", "Fluide")
+
+
+def alert_of(value: str) -> str:
+    """The alert status of a congestion rate."""
+    return f"CASE WHEN {value} IS NULL THEN 'NORMAL' ELSE 'ALERT' END"
+
+
+def _objects(table: str, text: str) -> str:
+    """A table's rows with the top-level ``names``, ``kinds`` and ``texts`` of their strict JSON object, if any."""
+    outside_strings = r"""regexp_replace(body, '"(?:[^"\\]|\\.)*"', '""', 'g')"""
+    strict = rf"NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]') AND regexp_matches(body, '^\s*\{{')"
+    return f"""(
+    SELECT *, json_keys(doc) AS names, json_type(doc, '$.*') AS kinds, json_extract_string(doc, '$.*') AS texts
+    FROM (SELECT *, CASE WHEN json_valid(body) AND {strict} THEN body END AS doc
+          FROM (SELECT *, {text} AS body FROM {table})))"""
+
+
+def _decoded(objects: str, size: str) -> str:
+    """Those rows with the eight event fields and the ``reason`` why they aren't events."""
+
+    def last(values: str, name: str) -> str:
+        return f"list_reverse({values})[list_position(list_reverse(names), '{name}')]"
+
+    def typed(name: str, kinds: str, target: str) -> str:
+        return f"CASE WHEN {last('kinds', name)} IN ({kinds}) THEN TRY_CAST({last('texts', name)} AS {target}) END"
+
+    whole, numeric = "'BIGINT', 'UBIGINT'", "'BIGINT', 'UBIGINT', 'DOUBLE'"
+    fields = {name: typed(name, "'VARCHAR'", "VARCHAR") for name in ("sensor_id", "road_id", "road_type", "zone")}
+    fields["vehicle_count"] = typed("vehicle_count", whole, "BIGINT")
+    fields["average_speed"] = typed("average_speed", numeric, "DOUBLE")
+    fields["occupancy_rate"] = typed("occupancy_rate", numeric, "DOUBLE")
+    time_form = r"'\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'"
+    time_text = last("texts", "event_time")
+    fields["event_time"] = f"""CASE WHEN regexp_full_match({time_text}, {time_form}) AND {time_text} >= '0001'
+        THEN TRY_CAST({time_text} AS TIMESTAMP) END"""
+    mistyped = " OR ".join(f"({name} IS NULL AND {last('kinds', name)} <> 'NULL')" for name in fields)
+    return f"""(
+    SELECT *, CASE WHEN coalesce({size}, 0) = 0 THEN 'EMPTY'
+                   WHEN body IS NULL THEN 'BAD_ENCODING'
+                   WHEN doc IS NULL THEN 'NOT_AN_OBJECT'
+                   WHEN event_time IS NULL THEN 'BAD_TIME'
+                   WHEN coalesce(length(zone), 0) NOT BETWEEN 1 AND 60 THEN 'BAD_ZONE'
+                   WHEN {mistyped} OR isinf(average_speed) OR isinf(occupancy_rate) THEN 'BAD_FIELD' END AS reason
+    FROM (SELECT *, {", ".join(f"{value} AS {name}" for name, value in fields.items())} FROM {objects}))"""
+
+
+MESSAGE_OBJECTS = _objects("topic_messages", "try(decode(payload))")
+DECODED_MESSAGES = _decoded(MESSAGE_OBJECTS, "octet_length(payload)")
+DECODED_LINES = _decoded(_objects("lake_lines", "line_text"), "length(line_text)")
+TOPIC_EVENTS = f"(SELECT * FROM {DECODED_MESSAGES} WHERE reason IS NULL)"
+LAKE_EVENTS = f"(SELECT * FROM {DECODED_LINES} WHERE reason IS NULL)"
+
+ZONE_READINGS = f"""(
+    SELECT * REPLACE ({ZONE} AS zone) FROM sensor_readings WHERE {present("zone", "event_time")} AND {HAS_OCCUPANCY})"""
+ROAD_READINGS = f"""(FROM sensor_readings WHERE {present("road_id", "event_time")} AND {HAS_OCCUPANCY})"""
