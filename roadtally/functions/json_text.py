@@ -26,7 +26,7 @@ def _read(text: Column, item_type: str) -> Column:
     marked = F.when(text.contains('\\"'), F.regexp_replace(text, _JSON_STRING, '" $1')).otherwise(
         F.replace(text, F.lit('"'), F.lit('" '))
     )
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":1}]}'))
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     return F.from_json(F.when(F.is_valid_utf8(text), wrapped), f"items array<{item_type}>, error string", _STRICT)
 
 
@@ -105,12 +105,12 @@ def time_text(time: Column) -> Column:
     return F.when(text.contains("."), F.rpad(text, len("yyyy-MM-ddTHH:mm:ss.SSSSSS"), "0")).otherwise(text)
 
 
-def event_text(*extra_fields: str) -> Column:
-    """The event columns of a row, and any ``extra_fields`` after them, as one line of strict JSON."""
+def event_text() -> Column:
+    """The event columns of a row as one line of strict JSON, with null for numbers that JSON can't hold."""
     spelled = {
         "average_speed": finite("average_speed"),
         "occupancy_rate": finite("occupancy_rate"),
         "event_time": time_text(F.col("event_time")),
     }
-    fields = [spelled.get(name, F.col(name)).alias(name) for name in (*EVENT_FIELDS, *extra_fields)]
+    fields = [spelled.get(name, F.col(name)).alias(name) for name in EVENT_FIELDS]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

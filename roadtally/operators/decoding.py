@@ -48,8 +48,8 @@ def decode(rows: DataFrame, column: str = "payload") -> DataFrame:
 
 
 def well_formed(rows: DataFrame, column: str = "payload") -> DataFrame:
-    """The rows that hold an event, with its fields in place of ``column``."""
-    return decode(rows, column).where(F.isnull("reason")).drop(column, "reason")
+    """The rows that hold an event, with its fields added."""
+    return decode(rows, column).where(F.isnull("reason")).drop("reason")
 
 
 def malformed(rows: DataFrame, column: str = "payload") -> DataFrame:

@@ -25,7 +25,8 @@ def latest_per_key(
 ) -> DataFrame:
     """Per key, the row that is greatest by ``order``, optionally with the number of rows that it stands for.
 
-    This is an aggregate, not a window, so the versions of a heavy key are reduced before they are shuffled.
+    This is an aggregate, not a window, so the versions of a heavy key are reduced before they are shuffled. It sorts,
+    which is fastest if the most distinctive key comes first.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     counted = [count_as] if count_as else []

@@ -19,6 +19,8 @@ Position = Callable[[Column], Column]
 
 # Bins per factor of e between values. This many keep two-decimal percentages apart.
 FINE_BINS = 16_384
+# Most distinct values of a group that one task is trusted with.
+VALUES_PER_TASK = 200_000
 
 
 def values_at(
@@ -103,5 +105,26 @@ def interpolated(
     return values_at(rows, keys, value, positions, weight).select(*keys, "n", *results)
 
 
+def median_and_deviation(
+    frequencies: DataFrame, keys: Sequence[str], value: str, weight: str, values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
+    """Per key, ``n``, the ``median`` and the median absolute ``deviation`` from it.
+
+    ``frequencies`` has one row per key and distinct value. If counting shows that no key has more than
+    ``values_per_task`` of them, a single shuffle finds both medians. Otherwise each takes a histogram.
+    """
+    frequencies = materialize(frequencies)
+    distance = F.abs(F.col(value) - F.col("median"))
+    if frequencies.groupBy(*keys).count().where(F.col("count") > values_per_task).isEmpty():
+        return (
+            frequencies.withColumn("median", F.percentile(value, 0.5, F.col(weight)).over(Window.partitionBy(*keys)))
+            .groupBy(*keys, "median")
+            .agg(F.sum(weight).alias("n"), F.percentile(distance, 0.5, F.col(weight)).alias("deviation"))
+        )
+    medians = interpolated(frequencies, keys, value, {"median": 50}, weight)
+    distances = join_keys(frequencies, medians, keys).select(*keys, "median", weight, distance.alias("distance"))
+    return interpolated(distances, [*keys, "median"], "distance", {"deviation": 50}, weight)
+
+
 def _whole_hundreds(number: Column) -> Column:
     return F.call_function("div", number, F.lit(100))

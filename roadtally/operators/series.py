@@ -47,7 +47,7 @@ def one_per_instant(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of one reading per sensor and event time: the one with the greatest ``reading_id``."""
     return (
         with_values(readings, "sensor_id", "event_time")
-        .groupBy("sensor_id", "event_time")
+        .groupBy("event_time", "sensor_id")
         .agg(*(F.max_by(name, "reading_id").alias(name) for name in columns))
     )
 

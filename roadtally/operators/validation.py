@@ -75,7 +75,7 @@ def last_versions(readings: DataFrame) -> DataFrame:
     unkeyed_id = F.when(F.isnull("sensor_id") | F.isnull("event_time"), F.col("reading_id"))
     return latest_per_key(
         readings.withColumn("unkeyed_id", unkeyed_id),
-        keys=["sensor_id", "event_time", "unkeyed_id"],
+        keys=["event_time", "sensor_id", "unkeyed_id"],
         order=["received_at", "reading_id"],
         count_as="version_count",
     ).drop("unkeyed_id")

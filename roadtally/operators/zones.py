@@ -9,7 +9,7 @@ from roadtally.functions.clock import HOUR, MINUTE, TEN_MINUTES, date_of, epoch_
 from roadtally.functions.labels import live_status
 from roadtally.functions.measures import comparable
 from roadtally.operators import percentiles, series
-from roadtally.session import lookup_side, materialize
+from roadtally.session import lookup_side, task_count
 
 
 def weekly_profile(readings: DataFrame) -> DataFrame:
@@ -80,20 +80,15 @@ def occupancy_anomalies(readings: DataFrame, min_score: float = 5, min_readings:
         F.hour("event_time").alias("hour_of_day"),
         is_weekend("event_time").alias("weekend"),
     )
-    frequencies = materialize(
-        grouped.groupBy(*keys, "occupancy_rate").agg(F.count_distinct("reading_id").alias("readings"))
-    )
-    difference = F.col("occupancy_rate") - F.col("usual_occupancy")
-    medians = percentiles.interpolated(frequencies, keys, "occupancy_rate", {"usual_occupancy": 50}, "readings")
-    deviations = frequencies.join(medians.where(F.col("n") >= min_readings), keys).select(
-        *keys, "usual_occupancy", "readings", F.abs(difference).alias("deviation")
-    )
-    usual = percentiles.interpolated(
-        deviations, [*keys, "usual_occupancy"], "deviation", {"usual_deviation": 50}, "readings"
+    frequencies = grouped.groupBy(*keys, "occupancy_rate").agg(F.count_distinct("reading_id").alias("readings"))
+    usual = (
+        percentiles.median_and_deviation(frequencies, keys, "occupancy_rate", "readings")
+        .where(F.col("n") >= min_readings)
+        .withColumnsRenamed({"median": "usual_occupancy", "deviation": "usual_deviation"})
     )
     return (
         grouped.join(lookup_side(usual), keys)
-        .withColumn("score", F.try_divide(difference, "usual_deviation"))
+        .withColumn("score", F.try_divide(F.col("occupancy_rate") - F.col("usual_occupancy"), "usual_deviation"))
         .where((F.abs("score") > min_score) & (comparable(F.abs("score")) > min_score))
         .select("reading_id", "zone", "event_time", "occupancy_rate", "usual_occupancy", "usual_deviation", "score")
         .distinct()
@@ -115,7 +110,7 @@ def lag_correlations(readings: DataFrame, max_lag_windows: int = 6, min_pairs: i
         )
     )
     # The join multiplies its small input, which adaptive execution would otherwise leave to a single task.
-    tasks = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(readings.sparkSession)
     leads = (
         windows.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag_windows))))
         .select(F.col("zone").alias("lead_zone"), (F.col("slot") + F.col("lag")).alias("slot"), "lag", "value")

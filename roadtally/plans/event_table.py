@@ -14,7 +14,7 @@ from roadtally.operators.decoding import well_formed
 from roadtally.operators.keyed import latest_per_key
 from roadtally.sources.parquet import ParquetTable
 
-_KEYS = ["sensor_id", "event_time"]
+_KEYS = ["event_time", "sensor_id"]
 
 
 class EventTable:
@@ -45,7 +45,8 @@ class EventTable:
 
 
 def _last_texts(events: DataFrame, order: Sequence[str]) -> DataFrame:
-    last = latest_per_key(events.where(F.isnotnull("sensor_id")), _KEYS, order).select(*schemas.EVENT_FIELDS)
+    keyed = events.where(F.isnotnull("sensor_id")).select(*schemas.EVENT_FIELDS, *order)
+    last = latest_per_key(keyed, _KEYS, order).drop(*order)
     return last.withColumns({"zone": zone_key(), "event_date": date_of()})
 
 

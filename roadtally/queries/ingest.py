@@ -14,7 +14,7 @@ from roadtally.plans import cleaning
 from roadtally.queries.common import DECODED_MESSAGES, MESSAGE_OBJECTS, TOPIC_EVENTS, ZONE, archived_topic
 from roadtally.session import run_together, work_folder
 from roadtally.sources import lake
-from roadtally.sources.archive import load, load_readings
+from roadtally.sources.archive import load, load_messages, load_readings
 from roadtally.sources.replay import Replay, arrival_order
 from roadtally.sources.topic import FROM_BEGINNING, START_POLICIES, FolderTopic, Subscription
 from roadtally.streaming.ingest import ConsumerGroup, ingest, read_quarantine
@@ -100,7 +100,7 @@ GROUP BY 1, 2, 3
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the senders really use on each day."""
-    return decoding.field_usage(load(spark, data_dir, "topic_messages"))
+    return decoding.field_usage(load_messages(spark, data_dir))
 
 
 FIELD_USAGE_SQL = f"""

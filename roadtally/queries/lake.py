@@ -11,7 +11,7 @@ from roadtally.plans.event_table import EventTable
 from roadtally.queries.common import DECODED_LINES, EVENT_COLUMNS, LAKE_EVENTS, TOPIC_EVENTS, ZONE, restored_lake
 from roadtally.session import work_folder
 from roadtally.sources import lake
-from roadtally.sources.archive import load
+from roadtally.sources.archive import load_lake_lines, load_messages
 
 
 def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ FROM {LAKE_EVENTS}
 
 def lake_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small files, torn files and misfiled events in every folder of the lake."""
-    return audits.audit_folders(load(spark, data_dir, "lake_lines"))
+    return audits.audit_folders(load_lake_lines(spark, data_dir))
 
 
 LAKE_PARTITION_AUDIT_SQL = f"""
@@ -61,8 +61,8 @@ FROM {LAKE_EVENTS} GROUP BY 1, 2
 def topic_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that the lake's consumer lost or wrote twice, by event date and zone."""
     return audits.reconcile(
-        well_formed(load(spark, data_dir, "topic_messages")),
-        well_formed(load(spark, data_dir, "lake_lines"), "line_text"),
+        well_formed(load_messages(spark, data_dir)),
+        well_formed(load_lake_lines(spark, data_dir), "line_text"),
     )
 
 
@@ -83,8 +83,8 @@ FROM copies GROUP BY 1, 2
 def replay_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an event table from the lake, merge a replay of the topic into it, and return the table."""
     events = EventTable(spark, work_folder(spark, "events"))
-    events.build(load(spark, data_dir, "lake_lines"))
-    events.merge_replay(load(spark, data_dir, "topic_messages"))
+    events.build(load_lake_lines(spark, data_dir))
+    events.merge_replay(load_messages(spark, data_dir))
     return events.read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,12 +21,21 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Most rows of a narrow lookup table that are copied to every executor.
 BROADCAST_ROWS = 500_000
 
+# A refresh is made of many short queries, so the cost of building and compiling each one matters.
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_settings_lock = threading.RLock()
+
 
 def build_session(
     app_name: str = "roadtally", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session for the jobs. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -37,6 +47,15 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that adaptive execution can't size.
+
+    A cluster may still be growing, so its present cores never lower the configured number of shuffle partitions.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_process(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -72,18 +91,19 @@ def lookup_side(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the previous values back afterwards."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Apply SQL settings inside a ``with`` block and put the previous values back. Threads take turns."""
+    with _settings_lock:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

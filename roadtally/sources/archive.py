@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally import schemas
+from roadtally.sources import folders
 
 _PROCESSED_HISTORY = {
     "traffic_by_zone": "processed_traffic",
@@ -28,6 +29,16 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "sensor_readings")
 
 
+def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the topic retains, spread over the cores for parsing."""
+    return folders.spread(load(spark, data_dir, "topic_messages"), table_path(data_dir, "topic_messages"), "msg_offset")
+
+
+def load_lake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the archived lake with their folders and files, spread over the cores for parsing."""
+    return folders.spread(load(spark, data_dir, "lake_lines"), table_path(data_dir, "lake_lines"), "file_name", "line_no")
+
+
 def load_processed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """What past runs appended to the three processed tables, by table name."""
     return {name: load(spark, data_dir, stored_as) for name, stored_as in _PROCESSED_HISTORY.items()}

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadtally.session import task_count
+
 # Values that Spark reads back as null, skips when listing, or can't create a folder for.
 _UNFIT_VALUE = r"\A(__HIVE_DEFAULT_PARTITION__)?\z|\._COPYING_\z|\x00"
 # Characters that take three bytes in a folder name, because Spark percent-encodes them.
 _ESCAPED_CHARACTER = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 _MAX_VALUE_BYTES = 240
 
+# Spark gives a reading task at least 4 MB. With less than half of that per core, most cores would stay idle.
+_BYTES_PER_CORE = 2 * 1024 * 1024
+
 
 def folder_value(text: Column) -> Column:
     """The text itself where a partition folder can carry it, and a digest of it where not."""
@@ -48,6 +53,17 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(prefix) for name in entry_names(spark, path) if name.startswith(prefix)]
 
 
+def spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Share the rows read from ``path`` among all cores, if its files are too small for Spark to do so.
+
+    JSON text compresses so well that even a small file takes a while to parse. Large inputs aren't shuffled.
+    """
+    system, location = _locate(rows.sparkSession, path)
+    tasks = task_count(rows.sparkSession)
+    is_small = system.getContentSummary(location).getLength() < tasks * _BYTES_PER_CORE
+    return rows.repartition(tasks, *keys) if is_small else rows
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream one Parquet file, or all that are and will be anywhere under a folder."""
     system, location = _locate(spark, path)

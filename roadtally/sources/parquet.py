@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from roadtally.operators.keyed import without_keys
-from roadtally.session import materialize
+from roadtally.session import materialize, task_count
 from roadtally.sources import folders
 
 # Set on the placeholder row of a folder that a rerun no longer has rows for.
@@ -114,7 +114,7 @@ class ParquetTable:
         if file_number is not None:
             rows = rows.repartition(*self.partition_by, file_number)
         elif self.sparse:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+            rows = rows.repartition(task_count(self.spark), *self.partition_by)
         else:
             rows = rows.hint("rebalance", *self.partition_by)
         rows = rows.select(*self._fields.names, *([_WITHDRAWN] if _WITHDRAWN in rows.columns else []))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from roadtally.functions.clock import TEN_MINUTES, interval_text
-from roadtally.session import scoped_settings
+from roadtally.session import scoped_settings, task_count
 
 # How far a reading's own time may be from its arrival, either way, for it to count as on time.
 TOLERANCE = TEN_MINUTES
@@ -28,8 +28,20 @@ def is_on_time() -> Column:
     return F.col("event_time").between(arrival - TOLERANCE, arrival + TOLERANCE)
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    tasks = str(task_count(spark))
+    return {
+        # Every state partition writes files in every batch. A query keeps the number that it was first started with.
+        "spark.sql.shuffle.partitions": tasks,
+        # A file source would otherwise start one task per new file just to look the files up.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        # A query with a class loader of its own compiles all its code again at each start.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+
+
 def start_queries(
-    writers: Mapping[str, DataStreamWriter], progress: str, interval: timedelta | None = None
+    spark: SparkSession, writers: Mapping[str, DataStreamWriter], progress: str, interval: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Start the writers, each with its own checkpoint under ``progress``.
 
@@ -38,8 +50,9 @@ def start_queries(
     trigger = {"processingTime": interval_text(interval)} if interval else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
-        for name, writer in writers.items():
-            queries.append(writer.option("checkpointLocation", f"{progress}/{name}").trigger(**trigger).start())
+        with scoped_settings(spark, _stream_settings(spark)):
+            for name, writer in writers.items():
+                queries.append(writer.option("checkpointLocation", f"{progress}/{name}").trigger(**trigger).start())
     except BaseException:
         stop_queries(queries)
         raise
@@ -92,7 +105,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> list[StreamingQuery]:
         """Start or resume the job. With an ``interval`` it keeps running; without one it ends when caught up."""
         with scoped_settings(self.spark, self.settings):
-            return start_queries(self.writers(stream), self.progress, interval)
+            return start_queries(self.spark, self.writers(stream), self.progress, interval)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, and return."""

@@ -147,7 +147,7 @@ PAYLOADS: list[tuple[str | bytes | None, str | None]] = [
     (f"{event_text()},{event_text()}", "NOT_AN_OBJECT"),
     (event_text() + " x", "NOT_AN_OBJECT"),
     (event_text() + "}", "NOT_AN_OBJECT"),
-    (event_text() + ',{"end":1}]}', "NOT_AN_OBJECT"),
+    (event_text() + ',{"end":""}]}', "NOT_AN_OBJECT"),
     (event_text() + '],"more":[1', "NOT_AN_OBJECT"),
     (event_text()[:-1] + ",}", "NOT_AN_OBJECT"),
     (event_text().replace('"', "'"), "NOT_AN_OBJECT"),
