@@ -8,7 +8,7 @@ can lack the space, a closing object with a plain name proves that the reader go
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,29 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
+_CHARACTER = r'[^"\\\x00-\x1f]'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
+_DAY_OF_EVERY_YEAR = r"(?!02-(?:29|30)|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+
+# For each column type, JSON that is certain to be a value of it. Rare spellings, such as exponents, are left out.
+VALUE_PATTERNS = {
+    "string": f'"{_CHARACTER}*+(?:{_ESCAPE}{_CHARACTER}*+)*+"',
+    "bigint": _INTEGER,
+    "double": rf"{_INTEGER}(?:\.\d{{1,20}}+)?+",
+    "timestamp_ntz": rf'"(?!0000)\d{{4}}-{_DAY_OF_EVERY_YEAR}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}}+)?+"',
+}
+
+
+def short_string_pattern(max_length: int) -> str:
+    """A pattern for JSON strings that certainly have from 1 to ``max_length`` code points."""
+    return f'"(?:{_CHARACTER}|{_ESCAPE}){{1,{max_length}}}+"'
+
+
+def object_pattern(fields: Mapping[str, str]) -> str:
+    """A pattern for a JSON object with exactly these fields in this order, given the patterns of their values."""
+    return r"\A\{" + ", ?+".join(f'"{name}": ?+(?:{value})' for name, value in fields.items()) + r"\}\z"
+
 
 def _read(text: Column, item_type: str) -> Column:
     # A space after a closing quote is harmless, so only texts with escaped quotes need the slower pattern.

@@ -1,48 +1,57 @@
-"""Separate how busy a road is from how busy the hours were in which its sensors happened to report."""
+"""Separate how busy a road is from how busy the hours were in which its sensors happened to report.
+
+A ridge two-way model explains each road's hourly means by a road effect plus an hour effect. Given the effects of one
+kind, each effect of the other kind follows from its own cells alone.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import HOUR, epoch_steps
 from roadtally.models.vectors import array_literal
 from roadtally.operators import series
-from roadtally.session import materialize
+from roadtally.session import lookup_side, materialize
 
+# Most hours, about eleven years of them, whose effects are held in one vector.
+VECTOR_HOURS = 100_000
 # The equations' smallest eigenvalue is at least 1, so this bounds the error of the effects, in points of occupancy.
 _TOLERANCE = 1e-7
 
 
-def adjusted_occupancy(readings: DataFrame) -> DataFrame:
-    """Per road, its raw mean occupancy and an ``occupancy_index``: 100 plus its effect in a ridge two-way model.
+def adjusted_occupancy(readings: DataFrame, vector_hours: int = VECTOR_HOURS) -> DataFrame:
+    """Per road, its raw mean occupancy and an ``occupancy_index``: 100 plus its effect.
 
-    The model explains each road's hourly means by a road effect plus an hour effect. Given the hour effects, a road's
-    effect follows from its own row, so only the hour effects are solved for, by conjugate gradients. Each step is one
-    pass over the roads, and only a vector with one number per calendar hour leaves the executors.
+    Up to ``vector_hours`` different hours are solved for as one vector, and more than that by slower joins.
     """
     cells = materialize(
         series.occupancy_windows(readings, ["road_id"], HOUR).select(
             "road_id", epoch_steps(F.col("window_start"), HOUR).alias("hour"), "occupancy"
         )
     )
-    by_hour = cells.groupBy("hour").agg(F.count("*"), F.sum("occupancy")).collect()
+    hours = cells.groupBy("hour").agg(F.count("*"), F.sum("occupancy")).take(vector_hours + 1)
+    roads = _solve_as_vector(cells, hours) if len(hours) <= vector_hours else _solve_by_joins(cells)
+    return roads.select("road_id", "hours_seen", "raw_occupancy", (100 + F.col("effect")).alias("occupancy_index"))
+
+
+def _per_road(cells: DataFrame, *more: Column) -> DataFrame:
+    return cells.groupBy("road_id").agg(
+        F.count("*").alias("hours_seen"), F.avg("occupancy").alias("raw_occupancy"), *more
+    )
+
+
+def _solve_as_vector(cells: DataFrame, by_hour: list[Row]) -> DataFrame:
+    """Find the hour effects by conjugate gradients. Each step is one pass over the roads, without a join."""
     hours, cell_counts, occupancy_sums = np.array(by_hour, dtype=float).reshape(-1, 3).T
     mean = float(occupancy_sums.sum() / max(cell_counts.sum(), 1))
 
     numbered = F.posexplode(array_literal(hours.astype(np.int64))).alias("position", "hour")
-    roads = materialize(
-        cells.join(F.broadcast(readings.sparkSession.range(0, 1, 1, 1).select(numbered)), "hour")
-        .groupBy("road_id")
-        .agg(
-            F.count("*").alias("hours_seen"),
-            F.avg("occupancy").alias("raw_occupancy"),
-            F.collect_list("position").alias("positions"),
-        )
-    )
+    positions = F.broadcast(cells.sparkSession.range(0, 1, 1, 1).select(numbered))
+    roads = materialize(_per_road(cells.join(positions, "hour"), F.collect_list("position").alias("positions")))
     seen = F.col("hours_seen")
     unadjusted_effect = (F.col("raw_occupancy") - mean) * seen / (seen + 1)
 
@@ -59,8 +68,7 @@ def adjusted_occupancy(readings: DataFrame) -> DataFrame:
         target=occupancy_sums - mean * cell_counts - sum_by_hour(unadjusted_effect),
         diagonal=cell_counts + 1,
     )
-    index = 100 + unadjusted_effect - hours_share(hour_effects)
-    return roads.select("road_id", "hours_seen", "raw_occupancy", index.alias("occupancy_index"))
+    return roads.withColumn("effect", unadjusted_effect - hours_share(hour_effects))
 
 
 def _conjugate_gradients(
@@ -77,3 +85,27 @@ def _conjugate_gradients(
         energy, previous_energy = residual @ (residual / diagonal), energy
         direction = residual / diagonal + energy / previous_energy * direction
     return solution
+
+
+def _solve_by_joins(cells: DataFrame) -> DataFrame:
+    """Fit the road effects and the hour effects in turn, until the hour effects no longer move."""
+    mean = cells.agg(F.avg("occupancy")).first()[0]
+    effect = F.col("effect")
+
+    def fitted(kind: str, others: DataFrame, other_kind: str) -> DataFrame:
+        best = F.sum(F.col("occupancy") - mean - effect) / (F.count("*") + 1)
+        return lookup_side(cells.join(others, other_kind).groupBy(kind).agg(best.alias("effect")))
+
+    hours = cells.select("hour", F.lit(0.0).alias("effect")).distinct()
+    while True:
+        roads = fitted("road_id", hours, "hour")
+        refitted = fitted("hour", roads, "road_id")
+        moves = refitted.join(hours.withColumnRenamed("effect", "before"), "hour")
+        hour_sum, hour_count, move = moves.agg(
+            F.sum(effect), F.count("*"), F.max(F.abs(effect - F.col("before")))
+        ).first()
+        if move <= _TOLERANCE:
+            return _per_road(cells).join(roads, "road_id")
+        # At the minimum both kinds of effects have the same sum. Fitting in turn would be slow to find that balance.
+        road_sum, road_count = roads.agg(F.sum(effect), F.count("*")).first()
+        hours = refitted.withColumn("effect", effect + (road_sum - hour_sum) / (road_count + hour_count))

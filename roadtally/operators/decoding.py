@@ -1,16 +1,23 @@
-"""Turn event texts into typed events, and say what is wrong with those that aren't events."""
+"""Turn event texts into typed events, and say what is wrong with those that aren't events.
+
+An event is exactly one strict JSON object in valid UTF-8. It needs a ``zone`` of 1 to 60 code points and an ISO-8601
+``event_time``. Its other six fields may be null or absent, but must have the right type, and further fields are ignored.
+
+Nearly all senders write the eight fields in order and nothing else. A pattern proves such a *plain* text to be an
+event, so it can be read straight into typed columns. Only the other texts are checked field by field.
+"""
 
 from __future__ import annotations
 
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions import json_text
 from roadtally.functions.clock import date_of
-from roadtally.schemas import EVENT_FIELDS, EVENT_TYPES
+from roadtally.schemas import EVENT, EVENT_FIELDS, EVENT_TYPES
 
 # A zone names a lake folder, and this many code points always fit into a file name.
 MAX_ZONE_LENGTH = 60
@@ -21,6 +28,18 @@ _READERS = {
     "double": json_text.as_number,
     "timestamp_ntz": json_text.as_time,
 }
+_PLAIN_EVENT = json_text.object_pattern(
+    {
+        **{name: f"{json_text.VALUE_PATTERNS[kind]}|null" for name, kind in EVENT_TYPES.items()},
+        "zone": json_text.short_string_pattern(MAX_ZONE_LENGTH),
+        "event_time": json_text.VALUE_PATTERNS["timestamp_ntz"],
+    }
+)
+
+
+def is_plain(text: Column) -> Column:
+    """Whether the text is certainly an event, spelled in the usual way. Never null."""
+    return text.isNotNull() & F.is_valid_utf8(text) & text.rlike(_PLAIN_EVENT)
 
 
 def decode(rows: DataFrame, column: str = "payload") -> DataFrame:
@@ -30,14 +49,21 @@ def decode(rows: DataFrame, column: str = "payload") -> DataFrame:
     NOT_AN_OBJECT, BAD_TIME, BAD_ZONE and BAD_FIELD. No input raises an error. Works on batches and streams.
     """
     text = F.col(column).cast("string")
-    document = F.col("_document")
+    plain, event, document = F.col("_plain"), F.col("_event"), F.col("_document")
     tokens = {name: json_text.field_token(document, name) for name in EVENT_FIELDS}
-    typed = rows.withColumn("_document", json_text.read_fields(text, EVENT_FIELDS)).withColumns(
-        {name: _READERS[kind](tokens[name]) for name, kind in EVENT_TYPES.items()}
+    parsed = rows.withColumn("_plain", is_plain(text)).withColumns(
+        {
+            "_event": F.from_json(F.when(plain, text), EVENT),
+            "_document": json_text.read_fields(F.when(~plain, text), EVENT_FIELDS),
+        }
+    )
+    typed = parsed.withColumns(
+        {name: F.coalesce(event[name], _READERS[kind](tokens[name])) for name, kind in EVENT_TYPES.items()}
     )
     mistyped = reduce(operator.or_, (token.isNotNull() & F.isnull(name) for name, token in tokens.items()))
     reason = (
-        F.when(text.isNull() | (text == ""), "EMPTY")
+        F.when(plain, None)
+        .when(text.isNull() | (text == ""), "EMPTY")
         .when(~json_text.is_object(document), F.when(F.is_valid_utf8(text), "NOT_AN_OBJECT").otherwise("BAD_ENCODING"))
         .when(F.isnull("event_time"), "BAD_TIME")
         .when(F.isnull("zone") | ~F.length("zone").between(1, MAX_ZONE_LENGTH), "BAD_ZONE")
@@ -53,8 +79,9 @@ def well_formed(rows: DataFrame, column: str = "payload") -> DataFrame:
 
 
 def malformed(rows: DataFrame, column: str = "payload") -> DataFrame:
-    """The rows that hold no event, unchanged, with the ``reason``."""
-    return decode(rows, column).where(F.isnotnull("reason")).select(*rows.columns, "reason")
+    """The rows that hold no event, unchanged, with the ``reason``. Plain texts aren't parsed at all."""
+    doubtful = rows.where(~is_plain(F.col(column).cast("string")))
+    return decode(doubtful, column).where(F.isnotnull("reason")).select(*rows.columns, "reason")
 
 
 def field_usage(messages: DataFrame) -> DataFrame:

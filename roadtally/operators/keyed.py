@@ -1,12 +1,17 @@
-"""Set operations on keyed rows, in which null is a key value like any other."""
+"""Operations on keyed rows, in which null is a key value like any other."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A group with more rows than this is spread over many tasks.
+CROWD = 100_000
+# At most this many such groups are broadcast. Any further one has less than the same share of all rows.
+_MAX_CROWDS = 10_000
+
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
@@ -34,3 +39,26 @@ def latest_per_key(
         F.max(F.struct(*order, *rest)).alias("_winner"), *(F.count("*").alias(name) for name in counted)
     )
     return winners.select(*keys, "_winner.*", *counted).select(*rows.columns, *counted)
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], spread_by: str, crowd: int = CROWD
+) -> DataFrame:
+    """Add aggregates over each row's group, like a window, but without gathering a crowded group in one task.
+
+    The most crowded groups get their totals from a broadcast, and their rows are shuffled by ``spread_by``.
+    """
+    crowds = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_crowd"), *(total.alias(name) for name, total in totals.items()))
+        .where(F.col("_crowd") > crowd)
+        .orderBy(F.desc("_crowd"))
+        .limit(_MAX_CROWDS)
+    )
+    group = Window.partitionBy(*keys, "_share")
+    return (
+        join_keys(rows, F.broadcast(crowds), keys, "left")
+        .withColumn("_share", F.when(F.isnotnull("_crowd"), F.col(spread_by)))
+        .withColumns({name: F.coalesce(name, total.over(group)) for name, total in totals.items()})
+        .drop("_crowd", "_share")
+    )

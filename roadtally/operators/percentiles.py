@@ -1,19 +1,23 @@
 """Exact percentiles of groups of any size.
 
 Spark's exact ``percentile`` gathers a group's distinct values in one task. Here a histogram first shows which narrow
-bin each wanted position falls into. If that bin holds a single value, as it does for measures sent with few
-decimals, the answer is known. Otherwise a second pass sorts the values of that bin only.
+range each wanted position falls into. If that range holds a single value, as it does for measures sent with few
+decimals, the answer is known. Otherwise another pass looks at the values in that range only: it sorts them if they are
+few, and makes a finer histogram of them if not.
 """
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.operators.keyed import join_keys
-from roadtally.session import BROADCAST_ROWS, materialize
+from roadtally.session import broadcast_if_few, materialize
 
 Position = Callable[[Column], Column]
 
@@ -31,58 +35,75 @@ def values_at(
     weight: str | None = None,
     sums: Sequence[str] = (),
     resolution: int = FINE_BINS,
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """Per key: its number of rows ``n``, the totals of ``sums``, and the ``value`` at each named position.
 
     A position is a function of ``n`` and counts from 1 in ascending order. ``value`` must be finite. With ``weight``,
     a row stands for that many. A lower ``resolution`` gives a smaller histogram and wider bins to sort.
     """
-    measure = F.col(value)
+    measure, low, high, through = F.col(value), F.col("low"), F.col("high"), F.col("through")
+    below = through - F.col("copies")
+    wanted = {name: position(F.col("n")) for name, position in positions.items()}
+
+    def holds_any(first: Column, last: Column) -> Column:
+        return reduce(operator.or_, (position.between(first, last) for position in wanted.values()))
+
     binned = rows.withColumns(
         {
             "bin": F.floor(F.signum(measure) * F.log1p(F.abs(measure)) * resolution),
             "copies": F.col(weight) if weight else F.lit(1),
         }
     )
+    ranges = _histogram(binned, keys, value, sums).where(holds_any(below + 1, through))
+    is_unsettled = (low < high) & holds_any(below + 2, through - 1)
+    largest = math.inf
+    while largest > values_per_task:
+        ranges = materialize(ranges)
+        unsettled = ranges.where(is_unsettled)
+        count, largest = unsettled.agg(F.count("*"), F.max("copies")).first()
+        if not count:
+            break
+        parts = _split(binned, broadcast_if_few(unsettled, count), keys, value, values_per_task)
+        ranges = ranges.where(~is_unsettled).unionByName(parts.where(holds_any(below + 1, through)))
+    return ranges.groupBy(*keys, "n", *sums).agg(
+        *(
+            F.max(F.when(position == through, high).when(position.between(below + 1, through), low)).alias(name)
+            for name, position in wanted.items()
+        )
+    )
+
+
+def _histogram(binned: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str]) -> DataFrame:
+    """Per bin, its ``low`` and ``high`` value, its ``copies``, and the position ``through`` which it reaches."""
     group = Window.partitionBy(*keys).orderBy("bin")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = (
-        binned.groupBy(*keys, "bin")
-        .agg(
-            F.min(measure).alias(value),
-            F.max(measure).alias("highest"),
-            *(F.sum(name).alias(name) for name in ("copies", *sums)),
-        )
-        .withColumns(
-            {
-                "through": F.sum("copies").over(group),
-                "n": F.sum("copies").over(whole_group),
-                **{name: F.sum(name).over(whole_group) for name in sums},
-            }
-        )
+    bins = binned.groupBy(*keys, "bin").agg(
+        F.min(value).alias("low"), F.max(value).alias("high"), *(F.sum(name).alias(name) for name in ("copies", *sums))
     )
-    below = F.col("through") - F.col("copies")
-    holds = {name: position(F.col("n")).between(below + 1, F.col("through")) for name, position in positions.items()}
-    found = materialize(histogram.where(F.array_contains(F.array(*holds.values()), True)))
-
-    is_mixed = measure < F.col("highest")
-    mixed_count = found.where(is_mixed).count()
-    if mixed_count:
-        mixed = found.where(is_mixed).select(*keys, "bin", "n", *sums, below.alias("below"))
-        inside = join_keys(
-            binned.select(*keys, "bin", value, "copies"),
-            F.broadcast(mixed) if mixed_count <= BROADCAST_ROWS else mixed,
-            [*keys, "bin"],
-        )
-        in_bin = Window.partitionBy(*keys, "bin").orderBy(value)
-        opened = (
-            inside.groupBy(*mixed.columns, value)
-            .agg(F.sum("copies").alias("copies"))
-            .withColumn("through", F.col("below") + F.sum("copies").over(in_bin))
-        )
-        found = found.where(~is_mixed).drop("highest").unionByName(opened.drop("below"))
-    return found.groupBy(*keys, "n", *sums).agg(
-        *(F.max(F.when(held, measure)).alias(name) for name, held in holds.items())
+    return bins.withColumns(
+        {
+            "through": F.sum("copies").over(group),
+            "n": F.sum("copies").over(whole_group),
+            **{name: F.sum(name).over(whole_group) for name in sums},
+        }
+    )
+
+
+def _split(binned: DataFrame, ranges: DataFrame, keys: Sequence[str], value: str, max_parts: int) -> DataFrame:
+    """Cut ranges of a histogram into their single values, or into ``max_parts`` equal parts if they hold more."""
+    measure, low, high = F.col(value), F.col("low"), F.col("high")
+    part = F.when(F.col("copies") > max_parts, F.floor((measure - low) / (high - low) * max_parts)).otherwise(measure)
+    values = binned.select(*keys, "bin", value, F.col("copies").alias("weight"))
+    in_range = Window.partitionBy(*keys, "low").orderBy("part")
+    return (
+        join_keys(values, ranges, [*keys, "bin"])
+        .where(measure.between(low, high))
+        .groupBy(*ranges.columns, part.alias("part"))
+        .agg(F.min(value).alias("part_low"), F.max(value).alias("part_high"), F.sum("weight").alias("weight"))
+        .withColumn("through", F.col("through") - F.col("copies") + F.sum("weight").over(in_range))
+        .withColumns({"low": F.col("part_low"), "high": F.col("part_high"), "copies": F.col("weight")})
+        .select(*ranges.columns)
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import date_of
+from roadtally.functions.clock import date_of, epoch_steps
 from roadtally.operators import series
+from roadtally.session import lookup_side
 
 
 def _smallest(*names: str) -> Column:
@@ -28,7 +29,7 @@ def check_places(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     sightings = (
         series.with_values(readings, "sensor_id", "event_time")
         .withColumn("day", date_of())
-        .join(moving_days.distinct(), ["sensor_id", "day"], "left")
+        .join(lookup_side(moving_days.distinct()), ["sensor_id", "day"], "left")
         .groupBy("sensor_id", "day", "road_id", "zone", F.when(F.col("moved"), F.col("event_time")).alias("instant"))
         .agg(
             F.count("*").alias("reading_count"),
@@ -40,7 +41,8 @@ def check_places(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     timeline = sightings.unionByName(installations, allowMissingColumns=True).withColumn(
         "is_reading", F.isnotnull("reading_count")
     )
-    placed = series.carry_forward(timeline, ["sensor_id"], date_of("first_time"), ["first_time", "is_reading"], "place")
+    block = epoch_steps(F.col("first_time"), series.BLOCK)
+    placed = series.carry_forward(timeline, ["sensor_id"], block, ["first_time", "is_reading"], "place")
     same_place = F.col("road_id").eqNullSafe(F.col("place.road_id")) & F.col("zone").eqNullSafe(F.col("place.zone"))
     outcome = (
         F.when(F.isnull("listed"), "UNKNOWN_SENSOR")

@@ -12,6 +12,7 @@ from roadtally.functions.clock import DAY, MICROSECOND, TEN_MINUTES, date_of, ep
 from roadtally.functions.labels import live_status
 from roadtally.functions.measures import MEAN_NAMES, has_occupancy, has_speed, zone_key
 from roadtally.operators import series
+from roadtally.operators.keyed import with_group_totals
 
 # Ratio between the edges of a speed band. It must be below 2; see ``_with_recovery``.
 _BAND_RATIO = 1.9
@@ -69,17 +70,18 @@ def peer_bias(readings: DataFrame) -> DataFrame:
 
     The peers' mean is the cell's total less the sensor's own share, so sensors are never paired with each other.
     """
-    cell = Window.partitionBy("road_id", "zone", "window_start")
     own = F.col("own")
-    per_cell = (
+    own_speeds = (
         series.with_values(readings, "sensor_id", "road_id", "zone")
         .where(has_speed() & (F.col("average_speed") > 0))
         .groupBy("road_id", zone_key().alias("zone"), window_start().alias("window_start"), "sensor_id")
         .agg(F.avg("average_speed").alias("own"))
-        .withColumn("peer", F.try_divide(F.sum(own).over(cell) - own, F.count("*").over(cell) - 1))
     )
+    cell_totals = {"total": F.sum(own), "sensors": F.count("*")}
     return (
-        per_cell.where(F.isnotnull("peer"))
+        with_group_totals(own_speeds, ["window_start", "road_id", "zone"], cell_totals, spread_by="sensor_id")
+        .where(F.col("sensors") > 1)
+        .withColumn("peer", (F.col("total") - own) / (F.col("sensors") - 1))
         .groupBy("sensor_id")
         .agg(F.count("*").alias("cell_count"), F.avg(own).alias("own_speed"), F.avg("peer").alias("peer_speed"))
         .withColumn("speed_ratio", F.try_divide("own_speed", "peer_speed"))

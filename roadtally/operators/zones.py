@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roadtally.functions.clock import HOUR, MINUTE, TEN_MINUTES, date_of, epoch_steps, is_weekend, window_start
 from roadtally.functions.labels import live_status
 from roadtally.functions.measures import comparable
-from roadtally.operators import percentiles, series
-from roadtally.session import lookup_side, task_count
+from roadtally.operators import correlation, percentiles, series
+from roadtally.session import lookup_side
 
 
 def weekly_profile(readings: DataFrame) -> DataFrame:
@@ -96,34 +96,16 @@ def occupancy_anomalies(readings: DataFrame, min_score: float = 5, min_readings:
 
 
 def lag_correlations(readings: DataFrame, max_lag_windows: int = 6, min_pairs: int = 30) -> DataFrame:
-    """Pearson correlation between each zone's ten-minute occupancy and each other zone's some windows later.
-
-    Readings are never paired: only the zones' window means meet, by an equi-join on the window, and only for zones
-    with enough windows to reach ``min_pairs``. That work follows the number of zones and days, not of sensors.
-    """
-    windows = (
-        series.occupancy_windows(readings, ["zone"])
-        .withColumn("windows", F.count("*").over(Window.partitionBy("zone")))
-        .where(F.col("windows") >= min_pairs)
-        .select(
-            "zone", epoch_steps(F.col("window_start"), TEN_MINUTES).alias("slot"), comparable("occupancy").alias("value")
-        )
+    """Pearson correlation between each zone's ten-minute occupancy and each other zone's some windows later."""
+    points = series.occupancy_windows(readings, ["zone"]).select(
+        F.col("zone").alias("series"),
+        epoch_steps(F.col("window_start"), TEN_MINUTES).alias("slot"),
+        comparable("occupancy").alias("percent"),
     )
-    # The join multiplies its small input, which adaptive execution would otherwise leave to a single task.
-    tasks = task_count(readings.sparkSession)
-    leads = (
-        windows.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag_windows))))
-        .select(F.col("zone").alias("lead_zone"), (F.col("slot") + F.col("lag")).alias("slot"), "lag", "value")
-        .repartition(tasks, "slot")
-    )
-    followers = windows.toDF("follow_zone", "slot", "later_value")
-    x, y = F.col("value"), F.col("later_value")
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return (
-        leads.join(followers, "slot")
-        .where(F.col("lead_zone") != F.col("follow_zone"))
-        .groupBy("lead_zone", "follow_zone", (F.col("lag") * (TEN_MINUTES // MINUTE)).alias("lag_minutes"))
-        .agg(F.count("*").alias("pair_count"), F.when(both_vary, correlation).alias("correlation"))
-        .where(F.col("pair_count") >= min_pairs)
+    return correlation.lagged(points, max_lag_windows, min_pairs).select(
+        F.col("lead").alias("lead_zone"),
+        F.col("follower").alias("follow_zone"),
+        (F.col("lag") * (TEN_MINUTES // MINUTE)).alias("lag_minutes"),
+        F.col("n").alias("pair_count"),
+        "correlation",
     )

@@ -2,35 +2,71 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from urllib.parse import quote, unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import date_of
 from roadtally.functions.measures import finite, zone_key
 from roadtally.operators import totals
+from roadtally.sources import folders
 from roadtally.sources.parquet import ParquetTable
 
+log = logging.getLogger(__name__)
 
-class Rollup:
-    """Sums and counts per event date, zone and road.
 
-    A load rewrites only the dates that it has readings for, and counts once however often it is delivered.
+class StoredSums:
+    """Sums per key in folders by ``event_date``, to which each load is added exactly once.
+
+    Marker folders record the loads that were begun and finished, so one that is delivered again isn't even read. A load
+    that stopped after some dates must be delivered again before any other; its rows then tell which dates have it.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], sparse: bool = False) -> None:
+        self.spark = spark
+        self.keys = keys
+        self.table = ParquetTable(spark, f"{folder}/table", f"{schema}, last_load string", ("event_date",), sparse)
+        self._begun, self._finished = f"{folder}/begun", f"{folder}/finished"
+
+    def add(self, sums: DataFrame, load_id: str) -> None:
+        """Add a load's sums, rewriting only its dates. A load that is delivered again must have the same id."""
+        marker = f"load={quote(load_id, safe='')}"
+        if folders.exists(self.spark, f"{self._finished}/{marker}"):
+            log.info("load %s is already in %s", load_id, self.table.path)
+            return
+        for unfinished in map(unquote, folders.partition_values(self.spark, self._begun, "load")):
+            if unfinished != load_id:
+                raise RuntimeError(f"load {unfinished} didn't finish and must be added again before {load_id}")
+        folders.create(self.spark, f"{self._begun}/{marker}")
+        self.table.merge(sums, lambda stored, new: totals.add_once(stored, new, self.keys, load_id))
+        folders.create(self.spark, self._finished)
+        folders.move(self.spark, f"{self._begun}/{marker}", f"{self._finished}/{marker}")
+
+    def read(self) -> DataFrame:
+        """The sums of all loads so far."""
+        return self.table.read_or_empty().drop("last_load")
+
+
+class Rollup:
+    """Sums and counts of the readings per event date, zone and road."""
+
     _KEYS = ("event_date", "zone", "road_id", "road_type")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"event_date date, zone string, road_id string, road_type string, {totals.SCHEMA}, load_ids array<string>"
-        self.table = ParquetTable(spark, path, schema, ("event_date",))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = f"event_date date, zone string, road_id string, road_type string, {totals.SCHEMA}"
+        self.sums = StoredSums(spark, folder, schema, self._KEYS)
 
     def add(self, readings: DataFrame, load_id: str) -> None:
-        """Add a load. ``load_id`` names its content: a load that is delivered again must have the same id."""
-        load = totals.tally(readings.withColumns({"event_date": date_of(), "zone": zone_key()}), self._KEYS)
-        self.table.merge(load, lambda stored, new: totals.add_once(stored, new, self._KEYS, load_id))
+        """Add a load of readings. It counts once however often it is delivered under the same id."""
+        keyed = readings.withColumns({"event_date": date_of(), "zone": zone_key()})
+        self.sums.add(totals.tally(keyed, self._KEYS), load_id)
 
     def tallies(self) -> DataFrame:
         """The sums of all loads so far."""
-        return self.table.read_or_empty().drop("load_ids")
+        return self.sums.read()
 
 
 class DailyZoneFigures:
@@ -42,10 +78,9 @@ class DailyZoneFigures:
     _KEYS = ("event_date", "zone")
     _VERSIONS = ("first", "final")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         sums = ", ".join(f"{name}_count bigint, {name}_sum double, {name}_n bigint" for name in self._VERSIONS)
-        schema = f"event_date date, zone string, {sums}, load_ids array<string>"
-        self.table = ParquetTable(spark, path, schema, ("event_date",), sparse=True)
+        self.sums = StoredSums(spark, folder, f"event_date date, zone string, {sums}", self._KEYS, sparse=True)
 
     @staticmethod
     def is_late() -> Column:
@@ -63,15 +98,14 @@ class DailyZoneFigures:
                 F.count(occupancy).alias(f"{name}_n"),
             ]
         dated = readings.where(F.isnotnull("event_time"))
-        load = dated.groupBy(date_of().alias("event_date"), zone_key().alias("zone")).agg(*aggregates)
-        self.table.merge(load, lambda stored, new: totals.add_once(stored, new, self._KEYS, load_id))
+        self.sums.add(dated.groupBy(date_of().alias("event_date"), zone_key().alias("zone")).agg(*aggregates), load_id)
 
     def figures(self) -> DataFrame:
         """Both versions of the figures of every day and zone."""
         columns = []
         for name in self._VERSIONS:
             columns += [f"{name}_count", F.try_divide(f"{name}_sum", f"{name}_n").alias(f"{name}_rate")]
-        return self.table.read_or_empty().select(*self._KEYS, *columns)
+        return self.sums.read().select(*self._KEYS, *columns)
 
     def restatements(self) -> DataFrame:
         """The figures of the days and zones that late readings have changed."""

@@ -11,26 +11,23 @@ from pyspark.sql import functions as F
 from roadtally import schemas
 from roadtally.operators import audits, decoding
 from roadtally.plans import cleaning
-from roadtally.queries.common import DECODED_MESSAGES, MESSAGE_OBJECTS, TOPIC_EVENTS, ZONE, archived_topic
+from roadtally.queries.inputs import archived_topic
+from roadtally.queries.sql_parts import DECODED_MESSAGES, MESSAGE_OBJECTS, TOPIC_EVENTS, ZONE
 from roadtally.session import run_together, work_folder
 from roadtally.sources import lake
 from roadtally.sources.archive import load, load_messages, load_readings
 from roadtally.sources.replay import Replay, arrival_order
 from roadtally.sources.topic import FROM_BEGINNING, START_POLICIES, FolderTopic, Subscription
-from roadtally.streaming.ingest import ConsumerGroup, ingest, read_quarantine
+from roadtally.streaming.ingest import ConsumerGroup, ingest, read_quarantine, set_aside
 
 JOINED_AT = datetime(2026, 2, 13)
 
 
-def _ingest_all(spark: SparkSession, data_dir: str) -> ConsumerGroup:
-    group = ConsumerGroup.under(work_folder(spark, "ingest"))
-    ingest(spark, archived_topic(data_dir), group, FROM_BEGINNING)
-    return group
-
-
 def ingest_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic into a new lake, and return the lake's events."""
-    return lake.read_landed(spark, _ingest_all(spark, data_dir).lake).drop("msg_partition", "msg_offset")
+    group = ConsumerGroup.under(work_folder(spark, "ingest"))
+    ingest(spark, archived_topic(data_dir), group, FROM_BEGINNING)
+    return lake.read_landed(spark, group.lake).drop("msg_partition", "msg_offset")
 
 
 LANDED_EVENTS_SQL = f"""
@@ -42,9 +39,10 @@ FROM {TOPIC_EVENTS}
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic, and return the messages that were set aside with their reasons."""
-    return read_quarantine(spark, _ingest_all(spark, data_dir)).select(
-        "msg_partition", "msg_offset", "broker_time", F.length("payload").cast("bigint").alias("payload_bytes"), "reason"
-    )
+    group = ConsumerGroup.under(work_folder(spark, "ingest"))
+    set_aside(spark, archived_topic(data_dir), group, FROM_BEGINNING)
+    payload_bytes = F.length("payload").cast("bigint").alias("payload_bytes")
+    return read_quarantine(spark, group).select("msg_partition", "msg_offset", "broker_time", payload_bytes, "reason")
 
 
 QUARANTINED_MESSAGES_SQL = f"""

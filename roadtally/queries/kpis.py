@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import kpis
-from roadtally.queries.common import (
+from roadtally.queries.sql_parts import (
     COUNT_AND_MEANS,
     WINDOW_START,
     ZONE,

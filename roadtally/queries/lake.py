@@ -8,7 +8,8 @@ from roadtally.operators import audits
 from roadtally.operators.decoding import well_formed
 from roadtally.plans import compaction
 from roadtally.plans.event_table import EventTable
-from roadtally.queries.common import DECODED_LINES, EVENT_COLUMNS, LAKE_EVENTS, TOPIC_EVENTS, ZONE, restored_lake
+from roadtally.queries.inputs import restored_lake
+from roadtally.queries.sql_parts import DECODED_LINES, EVENT_COLUMNS, LAKE_EVENTS, TOPIC_EVENTS, ZONE
 from roadtally.session import work_folder
 from roadtally.sources import lake
 from roadtally.sources.archive import load_lake_lines, load_messages

@@ -11,7 +11,7 @@ from roadtally.functions.clock import moment
 from roadtally.functions.measures import has_speed
 from roadtally.models import forecasts, road_effects, road_profiles, road_types, speed, status_chain
 from roadtally.operators import series
-from roadtally.queries.common import HAS_OCCUPANCY, HAS_SPEED, ROAD_READINGS, WINDOW_START, live_status_of
+from roadtally.queries.sql_parts import HAS_OCCUPANCY, HAS_SPEED, ROAD_READINGS, WINDOW_START, live_status_of
 from roadtally.session import work_folder
 from roadtally.sources.archive import load, load_readings
 

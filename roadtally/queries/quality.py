@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtally.operators import audits, validation
 from roadtally.plans import cleaning
 from roadtally.plans.rollup import DailyZoneFigures
-from roadtally.queries.common import HAS_OCCUPANCY, HAS_SPEED, ZONE, finite_mean
+from roadtally.queries.sql_parts import HAS_OCCUPANCY, HAS_SPEED, ZONE, finite_mean
 from roadtally.session import work_folder
 from roadtally.sources.archive import load, load_readings
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import road_series, roads
-from roadtally.queries.common import HAS_OCCUPANCY, HAS_SPEED, ROAD_READINGS, WINDOW_START, ZONE, present
+from roadtally.queries.sql_parts import HAS_OCCUPANCY, HAS_SPEED, ROAD_READINGS, WINDOW_START, ZONE, present
 from roadtally.sources.archive import load, load_readings
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.queries.common import (
+from roadtally.queries.sql_parts import (
     EVENT_COLUMNS,
     HAS_OCCUPANCY,
     HAS_SPEED,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import congestion, zones
-from roadtally.queries.common import WINDOW_START, ZONE_READINGS
+from roadtally.queries.sql_parts import WINDOW_START, ZONE_READINGS
 from roadtally.sources.archive import load_readings
 
 

@@ -83,10 +83,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup_side(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare a derived table for a join: broadcast if counting shows it to be small, shuffled otherwise."""
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a join side of ``count`` rows for broadcast if that is few enough. A larger one is left to be shuffled."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Store and count a derived table for a join. If it is too large to broadcast, Spark can split skewed keys."""
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return broadcast_if_few(stored, stored.count())
 
 
 @contextmanager
