@@ -60,7 +60,7 @@ def read_fields(text: Column, names: Sequence[str]) -> Column:
 
 
 def read_all_fields(text: Column) -> Column:
-    """Read every top-level field of a JSON text, for :func:`is_object` and :func:`field_tokens`."""
+    """Read every top-level field of a JSON text, for :func:`is_object` and :func:`field_types`."""
     return _read(text, "map<string, string>")
 
 
@@ -76,8 +76,8 @@ def field_token(document: Column, name: str) -> Column:
     return F.get(document["items"], 0)[f" {name}"]
 
 
-def field_tokens(document: Column) -> Column:
-    """An array of ``(name, token)`` with the last value given for each distinct name."""
+def field_types(document: Column) -> Column:
+    """An array with each distinct ``field_name`` and the ``json_type`` of the last value given for it."""
     fields = F.get(document["items"], 0)
     entries = F.map_entries(fields)
     names = F.array_distinct(F.map_keys(fields))
@@ -85,7 +85,8 @@ def field_tokens(document: Column) -> Column:
         F.transform(names, lambda name: F.element_at(F.filter(entries, lambda entry: entry["key"] == name), -1))
     )
     return F.transform(
-        last_entries, lambda entry: F.struct(as_string(entry["key"]).alias("name"), entry["value"].alias("token"))
+        last_entries,
+        lambda last: F.struct(as_string(last["key"]).alias("field_name"), json_type(last["value"]).alias("json_type")),
     )
 
 

@@ -18,7 +18,7 @@ _PRIOR_WINDOWS = 20
 
 @dataclass(frozen=True)
 class DailyCycle:
-    """Points of occupancy above a place's own mean, for each hour of a working day (row 0) and a weekend day (row 1)."""
+    """Points of occupancy above a place's own mean, per hour of a working day (row 0) and a weekend day (row 1)."""
 
     excess: np.ndarray
 

@@ -54,7 +54,8 @@ def next_hour_occupancy(readings: DataFrame, cut_off: datetime) -> DataFrame:
     described = hours.withColumns(features)
     examples = materialize(
         described.where((start + 2 * HOUR <= moment(cut_off)) & F.isnotnull("actual_next_rate")).select(
-            array_to_vector(F.array(*features)).alias("features"), (F.col("actual_next_rate") - occupancy).alias("label")
+            array_to_vector(F.array(*features)).alias("features"),
+            (F.col("actual_next_rate") - occupancy).alias("label"),
         )
     )
     change = F.lit(0.0)

@@ -24,6 +24,7 @@ def day_profiles(readings: DataFrame) -> DataFrame:
     slot = F.floor(F.hour("event_time") / SLOT_HOURS)
     means = F.array(*(F.avg(F.when(F.col("slot") == number, F.col("occupancy_rate"))) for number in _SLOTS))
     seen = F.array_compact("means")
+    profile = F.transform("means", lambda mean: F.coalesce(comparable(mean - F.col("level")), F.lit(0.0)))
     return (
         series.occupancy_readings(readings, "road_id", "event_time")
         .withColumn("slot", slot)
@@ -33,7 +34,7 @@ def day_profiles(readings: DataFrame) -> DataFrame:
         .select(
             "road_id",
             F.size(seen).cast("bigint").alias("slots_seen"),
-            F.transform("means", lambda mean: F.coalesce(comparable(mean - F.col("level")), F.lit(0.0))).alias("profile"),
+            profile.alias("profile"),
         )
     )
 
@@ -48,7 +49,9 @@ def cluster_roads(readings: DataFrame, clusters: int = 4, seed: int = 0) -> Data
     centres = np.zeros((1, len(_SLOTS)))
     if roads > clusters:
         vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        centres = np.array(KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(vectors).clusterCenters())
+        # The default solver fails where there are fewer different profiles than clusters.
+        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row").fit(vectors)
+        centres = np.array(model.clusterCenters())
 
     while True:
         assigned = profiles.withColumn("nearest", _nearest(centres)).select(*profiles.columns, "nearest.*")

@@ -20,7 +20,8 @@ def infer_road_types(readings: DataFrame, roads: DataFrame) -> DataFrame:
     Listed roads vote in the cells of several grids, and a road takes the clearest result among its cells. Its own vote
     is taken out of the count first, so its prediction is an honest check of its entry in the list.
     """
-    described = materialize(_traits(readings).join(roads.withColumnRenamed("road_type", "listed_type"), "road_id", "left"))
+    listed = roads.withColumnRenamed("road_type", "listed_type")
+    described = materialize(_traits(readings).join(listed, "road_id", "left"))
     cells = F.array(
         *(
             F.struct(F.lit(grid).alias("grid"), _step("capacity", wide).alias("x"), _step("speed", high).alias("y"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,8 @@ class SpeedModel:
         tables["road_factors"] = (
             cells.join(tables["by_type_and_bin"], ["road_type", "bin"]).groupBy("road_id").agg(factor.alias("factor"))
         )
-        run_together(self.spark, {name: lambda n=name: tables[n].write.parquet(f"{self.folder}/{n}") for name in tables})
+        writes = {name: partial(rows.write.parquet, f"{self.folder}/{name}") for name, rows in tables.items()}
+        run_together(self.spark, writes)
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Add a ``predicted_speed`` to readings with a possible occupancy. An untrained model gives null."""

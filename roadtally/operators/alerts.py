@@ -67,12 +67,11 @@ def _fuse(spells: DataFrame, scope: Column) -> DataFrame:
     order = ["event_time", "reading_id"]
     before = Window.partitionBy("sensor_id", "scope").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     leaves_open = F.when(F.isnotnull("closed_at"), False).when(F.isnotnull("opening"), True)
+    in_alert = F.last(leaves_open, ignorenulls=True).over(before)
     first = F.min(F.struct(*order))
     return (
         spells.withColumn("scope", scope)
-        .withColumns(
-            {"number": F.count("closed_at").over(before), "in_alert": F.last(leaves_open, ignorenulls=True).over(before)}
-        )
+        .withColumns({"number": F.count("closed_at").over(before), "in_alert": in_alert})
         .groupBy("sensor_id", "scope", "number")
         .agg(
             *(first[name].alias(name) for name in order),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import TEN_MINUTES, date_of, seconds_between
@@ -76,6 +76,32 @@ def offset_ledger(landed: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
+def offset_gaps(messages: DataFrame, block: int = 100_000) -> DataFrame:
+    """The ranges of offsets that are missing between two messages of a topic partition.
+
+    A topic has few partitions, so neighbours are compared within each ``block`` of offsets. Only the two ends of each
+    block then meet per partition.
+    """
+    offset, before, after = F.col("msg_offset"), F.col("before"), F.col("after")
+    in_block = Window.partitionBy("msg_partition", "block").orderBy(offset)
+    # Whatever follows a block's last offset is the first one of a later block.
+    at_edge = before.isNull() | after.isNull()
+    across = Window.partitionBy("msg_partition", F.when(~at_edge, F.col("block"))).orderBy(offset)
+    return (
+        messages.select("msg_partition", offset, F.call_function("div", offset, F.lit(block)).alias("block"))
+        .withColumns({"before": F.lag(offset).over(in_block), "after": F.lead(offset).over(in_block)})
+        .where(at_edge | (after - 1 > offset))
+        .withColumn("after", F.coalesce(after, F.lead(offset).over(across)))
+        .where(after - 1 > offset)
+        .select(
+            "msg_partition",
+            (offset + 1).alias("first_missing"),
+            (after - 1).alias("last_missing"),
+            (after - 1 - offset).alias("missing_count"),
+        )
+    )
+
+
 def arrival_lags(readings: DataFrame, late_after: timedelta = TEN_MINUTES) -> DataFrame:
     """Per day of arrival and zone, exact percentiles of the seconds that readings took to arrive."""
     lag = F.col("lag")

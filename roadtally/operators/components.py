@@ -29,7 +29,8 @@ def smallest_members(links: DataFrame, graph: Sequence[str]) -> DataFrame:
 def _all_stars(links: DataFrame, graph: Sequence[str]) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
     ends = F.array(
-        F.struct("node", F.lit(True).alias("is_larger")), F.struct(F.col("root").alias("node"), F.lit(False).alias("is_larger"))
+        F.struct("node", F.lit(True).alias("is_larger")),
+        F.struct(F.col("root").alias("node"), F.lit(False).alias("is_larger")),
     )
     nodes = (
         links.select(*graph, F.inline(ends))

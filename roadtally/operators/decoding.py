@@ -1,7 +1,7 @@
 """Turn event texts into typed events, and say what is wrong with those that aren't events.
 
 An event is exactly one strict JSON object in valid UTF-8. It needs a ``zone`` of 1 to 60 code points and an ISO-8601
-``event_time``. Its other six fields may be null or absent, but must have the right type, and further fields are ignored.
+``event_time``. Its other six fields may be null or absent but not of another type. Further fields are ignored.
 
 Nearly all senders write the eight fields in order and nothing else. A pattern proves such a *plain* text to be an
 event, so it can be read straight into typed columns. Only the other texts are checked field by field.
@@ -10,7 +10,7 @@ event, so it can be read straight into typed columns. Only the other texts are c
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,18 +48,22 @@ def decode(rows: DataFrame, column: str = "payload") -> DataFrame:
     ``reason`` is null for a well-formed event. Otherwise it is the first fault among EMPTY, BAD_ENCODING,
     NOT_AN_OBJECT, BAD_TIME, BAD_ZONE and BAD_FIELD. No input raises an error. Works on batches and streams.
     """
+    *steps, outcome = _decoding_steps(column)
+    # Filters can't be pushed through a generator. Without it, each one would parse the text again.
+    return reduce(DataFrame.withColumns, steps, rows).select(*rows.columns, F.inline(F.array(outcome)))
+
+
+@cache
+def _decoding_steps(column: str) -> tuple[dict[str, Column], dict[str, Column], dict[str, Column], Column]:
+    """Three sets of columns to add in turn, and the outcome. Building them takes longer than a small batch does."""
     text = F.col(column).cast("string")
     plain, event, document = F.col("_plain"), F.col("_event"), F.col("_document")
+    parsed = {
+        "_event": F.from_json(F.when(plain, text), EVENT),
+        "_document": json_text.read_fields(F.when(~plain, text), EVENT_FIELDS),
+    }
     tokens = {name: json_text.field_token(document, name) for name in EVENT_FIELDS}
-    parsed = rows.withColumn("_plain", is_plain(text)).withColumns(
-        {
-            "_event": F.from_json(F.when(plain, text), EVENT),
-            "_document": json_text.read_fields(F.when(~plain, text), EVENT_FIELDS),
-        }
-    )
-    typed = parsed.withColumns(
-        {name: F.coalesce(event[name], _READERS[kind](tokens[name])) for name, kind in EVENT_TYPES.items()}
-    )
+    typed = {name: F.coalesce(event[name], _READERS[kind](tokens[name])) for name, kind in EVENT_TYPES.items()}
     mistyped = reduce(operator.or_, (token.isNotNull() & F.isnull(name) for name, token in tokens.items()))
     reason = (
         F.when(plain, None)
@@ -69,8 +73,7 @@ def decode(rows: DataFrame, column: str = "payload") -> DataFrame:
         .when(F.isnull("zone") | ~F.length("zone").between(1, MAX_ZONE_LENGTH), "BAD_ZONE")
         .when(mistyped, "BAD_FIELD")
     )
-    # Filters can't be pushed through a generator. Without it, each one would parse the text again.
-    return typed.select(*rows.columns, F.inline(F.array(F.struct(*EVENT_FIELDS, reason.alias("reason")))))
+    return {"_plain": is_plain(text)}, parsed, typed, F.struct(*EVENT_FIELDS, reason.alias("reason"))
 
 
 def well_formed(rows: DataFrame, column: str = "payload") -> DataFrame:
@@ -86,16 +89,19 @@ def malformed(rows: DataFrame, column: str = "payload") -> DataFrame:
 
 def field_usage(messages: DataFrame) -> DataFrame:
     """Count per day which top-level fields senders use, and with which JSON types."""
-    document = F.col("document")
-    fields = messages.select(
-        "broker_time", json_text.read_all_fields(F.col("payload").cast("string")).alias("document")
-    ).select("broker_time", F.inline(F.when(json_text.is_object(document), json_text.field_tokens(document))))
+    text, document = F.col("payload").cast("string"), F.col("document")
+    # All plain texts without a null have the same fields and types, so they needn't be parsed.
+    usual_types = ["number" if kind in ("bigint", "double") else "string" for kind in EVENT_TYPES.values()]
+    usual_fields = F.arrays_zip(F.lit(list(EVENT_FIELDS)).alias("field_name"), F.lit(usual_types).alias("json_type"))
+    found = F.when(F.col("is_usual"), usual_fields).when(json_text.is_object(document), json_text.field_types(document))
+    fields = (
+        messages.withColumn("is_usual", is_plain(text) & ~text.contains("null"))
+        .withColumn("document", json_text.read_all_fields(F.when(~F.col("is_usual"), text)))
+        .withColumn("broker_date", date_of("broker_time"))
+        .select("broker_date", "broker_time", F.inline(found))
+    )
     return (
-        fields.groupBy(
-            date_of("broker_time").alias("broker_date"),
-            F.col("name").alias("field_name"),
-            json_text.json_type(F.col("token")).alias("json_type"),
-        )
+        fields.groupBy("broker_date", "field_name", "json_type")
         .agg(F.count("*").alias("message_count"), F.min("broker_time").alias("first_seen"))
         .withColumn("in_schema", F.col("field_name").isin(*EVENT_FIELDS))
     )

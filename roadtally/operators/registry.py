@@ -1,4 +1,4 @@
-"""Compare what sensors report with the log of their installations."""
+"""Compare what sensors report with the log of their installations and the list of zones."""
 
 from __future__ import annotations
 
@@ -106,3 +106,29 @@ def zone_coverage(zones: DataFrame, sensors: DataFrame, readings: DataFrame) ->
         .where("wanted")
         .select("zone", "report_date", installed, reporting, (installed - reporting).alias("silent_sensors"))
     )
+
+
+def zone_spellings(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone name that sensors send, with the ``official_zone`` that it stands for and a ``verdict``.
+
+    A name is OFFICIAL as it is, a VARIANT of one official name in case, spacing or punctuation, AMBIGUOUS between
+    several, or UNKNOWN. Every spelling is a zone of its own in the key figures, so these are the devices to correct.
+    """
+    letters = F.lower(F.regexp_replace("zone", r"[^\p{L}\p{N}]", "")).alias("letters")
+    alike = zones.groupBy(letters).agg(F.min("zone").alias("nearest"), F.count("*").alias("candidates"))
+    official = F.coalesce("exact", F.when(F.col("candidates") == 1, F.col("nearest")))
+    verdict = (
+        F.when(F.isnotnull("exact"), "OFFICIAL")
+        .when(F.col("candidates") == 1, "VARIANT")
+        .when(F.col("candidates") > 1, "AMBIGUOUS")
+        .otherwise("UNKNOWN")
+    )
+    return (
+        series.with_values(readings, "zone")
+        .groupBy("zone")
+        .agg(F.count("*").alias("reading_count"), F.count_distinct("sensor_id").alias("sensor_count"))
+        .select("*", letters)
+        .join(zones.select("zone", F.col("zone").alias("exact")), "zone", "left")
+        .join(alike, "letters", "left")
+        .select("zone", official.alias("official_zone"), verdict.alias("verdict"), "reading_count", "sensor_count")
+    )

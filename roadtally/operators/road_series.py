@@ -20,60 +20,57 @@ from roadtally.operators import series
 # that the weight of anything older is far below a double's precision.
 _ERA_HALF_LIVES = 256
 
+# Trailing sums count occupancy in coarse units and a rest in fine units. Whole numbers can be added and later taken out
+# again without leaving a rounding error behind.
+_COARSE_PER_POINT = 2**20
+_FINE_PER_COARSE = 2**26
+_TRAILING_SUMS = ("reading_count", "congested_count", "coarse", "fine")
+
 
 def trailing_occupancy(readings: DataFrame, span: timedelta = HOUR, block: timedelta = TEN_MINUTES) -> DataFrame:
     """Each road's occupancy over the ``span`` up to every instant at which it reported.
 
-    The span is cut along blocks of clock time into three parts: the start of the instant's own block, the whole blocks
-    before it, and the end of the block one span earlier. Each part is a running sum, so the work is linear in the
-    readings and no task sorts more than two blocks of one road.
+    Each block of clock time opens with the totals of the span before it. A running sum then adds the block's readings
+    and takes out those that expire. So the work is linear, and no task sorts more than two blocks of one road.
     """
     if span % block:
         raise ValueError("the span must be a whole number of blocks")
-    width, blocks_per_span = block // MICROSECOND, span // block
-    sums = ("readings", "occupancy", "congested")
+    width, blocks_per_span = F.lit(block // MICROSECOND), span // block
+    used = series.occupancy_readings(readings, "road_id", "event_time")
     micros = epoch_steps(F.col("event_time"))
-    instants = (
-        series.occupancy_readings(readings, "road_id", "event_time")
-        .groupBy("road_id", "event_time")
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("occupancy_rate").alias("occupancy"),
-            F.count_if(F.col("occupancy_rate") > CONGESTED_ABOVE).alias("congested"),
-        )
-        .withColumn("offset", F.pmod(micros, F.lit(width)))
-        .withColumn("block", F.call_function("div", micros - F.col("offset"), F.lit(width)))
-    )
-
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("road_id", "block").agg(*(F.sum(name).alias(name) for name in sums))
+    offset = F.pmod(micros, width)
+    number = F.call_function("div", micros - offset, width)
 
-    number = F.col("block")
-    blocks_in_between = F.slice(F.sequence(number, number + blocks_per_span), 2, blocks_per_span - 1)
-    # Earlier readings join a block without an event time. Whole blocks get an offset that no instant passes.
-    whole = total(total(instants).withColumn("block", F.explode(blocks_in_between))).withColumn("offset", F.lit(width))
-    expiring = instants.drop("event_time").withColumn("block", number + blocks_per_span)
-    rows = instants.unionByName(expiring.unionByName(whole), allowMissingColumns=True)
-
-    current = F.isnotnull("event_time")
-    in_block = Window.partitionBy("road_id", "block")
-    up_to_now = in_block.orderBy("offset")
-    not_expired = in_block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    span_before = Window.partitionBy("road_id").orderBy("block").rangeBetween(-blocks_per_span, -1)
+    openings = _trailing_sums(used, number.alias("block")).withColumns(
+        {name: F.sum(name).over(span_before) for name in _TRAILING_SUMS}
+    )
+    sign = F.col("sign")
+    changes = (
+        _trailing_sums(used, F.col("event_time"))
+        .withColumns({"offset": offset, "block": number})
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("block", F.col("block") + F.when(sign < 0, blocks_per_span).otherwise(0))
+        .withColumns({name: sign * F.col(name) for name in _TRAILING_SUMS})
+    )
+    so_far = Window.partitionBy("block", "road_id").orderBy("offset", sign).rowsBetween(Window.unboundedPreceding, 0)
+    occupancy = (F.col("coarse") + F.col("fine") / _FINE_PER_COARSE) / _COARSE_PER_POINT
+    return (
+        changes.unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in _TRAILING_SUMS})
+        .where(sign > 0)
+        .withColumn("avg_occupancy_rate", occupancy / F.col("reading_count"))
+        .select("road_id", "event_time", "reading_count", "avg_occupancy_rate", "congested_count")
+    )
 
-    def trailing(name: str) -> Column:
-        recent, earlier = F.when(current, F.col(name)), F.when(~current, F.col(name))
-        return F.sum(recent).over(up_to_now) + F.coalesce(F.sum(earlier).over(not_expired), F.lit(0))
 
-    return (
-        rows.withColumns({name: trailing(name) for name in sums})
-        .where(current)
-        .select(
-            "road_id",
-            "event_time",
-            F.col("readings").alias("reading_count"),
-            (F.col("occupancy") / F.col("readings")).alias("avg_occupancy_rate"),
-            F.col("congested").alias("congested_count"),
-        )
+def _trailing_sums(readings: DataFrame, time: Column) -> DataFrame:
+    units = F.col("occupancy_rate") * _COARSE_PER_POINT
+    return readings.groupBy("road_id", time).agg(
+        F.count("*").alias("reading_count"),
+        F.count_if(F.col("occupancy_rate") > CONGESTED_ABOVE).alias("congested_count"),
+        F.sum(F.floor(units)).alias("coarse"),
+        F.sum(F.floor((units - F.floor(units)) * _FINE_PER_COARSE + 0.5)).alias("fine"),
     )
 
 

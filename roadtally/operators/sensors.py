@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import operator
+from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from roadtally.functions.labels import live_status
 from roadtally.functions.measures import MEAN_NAMES, has_occupancy, has_speed, zone_key
 from roadtally.operators import series
 from roadtally.operators.keyed import with_group_totals
+from roadtally.session import materialize
 
 # Ratio between the edges of a speed band. It must be below 2; see ``_with_recovery``.
 _BAND_RATIO = 1.9
@@ -24,28 +28,8 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6, block: timedelta = se
     Runs are found within each block of time. Only the pieces at a block's two ends can continue in another block,
     so only those are brought together per sensor.
     """
-    measures = list(MEAN_NAMES)
-    in_block = Window.partitionBy("sensor_id", "block").orderBy("event_time")
-    values = F.struct(*measures)
-    pieces = (
-        series.one_per_instant(readings, measures)
-        .withColumn("block", window_start(block))
-        .withColumns(
-            {
-                "changed": ~F.lag(values).over(in_block).eqNullSafe(values),
-                "ends_block": F.lead("event_time").over(in_block).isNull(),
-            }
-        )
-        .withColumn("piece", F.count_if("changed").over(in_block))
-        .groupBy("sensor_id", "block", "piece")
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("reading_count"),
-            F.bool_or("ends_block").alias("ends_block"),
-            *(F.first(name).alias(name) for name in measures),
-        )
-    )
+    pieces = _pieces_of_runs(readings, block)
+    values = F.struct(*MEAN_NAMES)
     starts_block = F.col("piece") == 1
     at_edge = starts_block | F.col("ends_block")
     across = Window.partitionBy("sensor_id", "inner_block").orderBy("first_time")
@@ -65,6 +49,31 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6, block: timedelta = se
     )
 
 
+def _pieces_of_runs(readings: DataFrame, block: timedelta) -> DataFrame:
+    """The runs of equal measures within each block, numbered from 1, except single readings inside a block."""
+    in_block = Window.partitionBy("sensor_id", "block").orderBy("event_time")
+
+    def repeats(neighbour: Callable[[str], Column]) -> Column:
+        same = (neighbour(name).over(in_block).eqNullSafe(F.col(name)) for name in MEAN_NAMES)
+        return F.when(neighbour("event_time").over(in_block).isNotNull(), reduce(operator.and_, same))
+
+    return (
+        series.one_per_instant(readings, list(MEAN_NAMES))
+        .withColumn("block", window_start(block))
+        .withColumns({"as_before": repeats(F.lag), "as_next": repeats(F.lead)})
+        .where("as_before IS NOT FALSE OR as_next IS NOT FALSE")
+        .withColumn("piece", F.count_if(F.expr("as_before IS NOT TRUE")).over(in_block))
+        .groupBy("sensor_id", "block", "piece")
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("reading_count"),
+            F.bool_or(F.isnull("as_next")).alias("ends_block"),
+            *(F.first(name).alias(name) for name in MEAN_NAMES),
+        )
+    )
+
+
 def peer_bias(readings: DataFrame) -> DataFrame:
     """Each sensor's mean speed against that of the other sensors on its road and in its zone in the same minutes.
 
@@ -169,8 +178,9 @@ def _with_recovery(marked: DataFrame, lowest_speed: Column, block: timedelta) ->
     bands = F.when(F.isnotnull("slowdown"), F.array(band(before / 2))).when(
         speed > before, F.sequence(band(before), band(speed))
     )
-    candidates = marked.withColumn("bands", bands).select(
-        "sensor_id", F.explode("bands").alias("band"), "event_time", speed, "slowdown"
+    banded = marked.withColumn("bands", bands)
+    candidates = materialize(
+        banded.select("sensor_id", F.explode("bands").alias("band"), "event_time", speed, "slowdown")
     )
     following = series.carry_forward(candidates, ["sensor_id", "band"], window_start(block), ["event_time"], "slowdown")
     recovered = speed > F.col("slowdown.speed_before") / 2

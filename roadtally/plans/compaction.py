@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally import schemas
 from roadtally.plans.checks import require_equal_counts
-from roadtally.session import lookup_side, run_together, work_folder
+from roadtally.session import broadcast_if_few, materialize, task_count
 from roadtally.sources import lake
 from roadtally.sources.parquet import ParquetTable
 
@@ -15,9 +19,10 @@ from roadtally.sources.parquet import ParquetTable
 EVENTS_PER_FILE = 5_000_000
 
 
-def compacted_lake(spark: SparkSession, folder: str) -> ParquetTable:
+def compacted_lake(spark: SparkSession, folder: str, events_per_file: int = EVENTS_PER_FILE) -> ParquetTable:
     """The compacted lake. As in the raw one, ``zone`` is the folder's, and ``zone_name`` the event's own."""
-    return ParquetTable(spark, folder, f"date date, zone_name string, {schemas.EVENT}", lake.PARTITION_BY)
+    schema = f"date date, zone_name string, {schemas.EVENT}"
+    return ParquetTable(spark, folder, schema, lake.PARTITION_BY, rows_per_file=events_per_file)
 
 
 def set_aside_lines(spark: SparkSession, folder: str) -> ParquetTable:
@@ -31,45 +36,47 @@ def compact(
     lake_folder: str,
     target_folder: str,
     quarantine_folder: str,
+    dates: Sequence[date] | None = None,
     events_per_file: int = EVENTS_PER_FILE,
 ) -> int:
-    """Compact the lake into ``target_folder`` and return its number of events. The raw lake stays as it is.
+    """Compact the lake, or only its ``dates``, and return the number of events. The raw lake stays as it is.
 
-    A folder gets one file for every ``events_per_file`` events begun, each written by a task of its own.
-    Raises if the compacted lake doesn't hold exactly as many events as the raw one.
+    A folder with up to ``events_per_file`` events gets one file, and a heavier one is shared among several tasks.
+    Raises if the compacted dates don't hold exactly as many events as the raw ones.
     """
-    # The text is parsed once into a staging table, which is then cheap to count and to read twice.
-    staging = work_folder(spark, "compaction")
+    target = compacted_lake(spark, target_folder, events_per_file)
     is_rejected = F.isnotnull("reason")
-    decoded = lake.decode_lines(lake.read_lines(spark, lake_folder)).withColumns(
+    lines = lake.decode_lines(lake.read_lines(spark, lake_folder, dates)).withColumns(
         {"line_text": F.when(is_rejected, F.col("line_text")), "line_id": F.monotonically_increasing_id()}
     )
-    decoded.write.parquet(staging)
-    staged = spark.read.schema(decoded.schema).parquet(staging)
+    lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        event_count, event_dates = _write_events(lines.where(~is_rejected), target)
+        set_aside_lines(spark, quarantine_folder).replace_folders(lines.where(is_rejected))
+    finally:
+        lines.unpersist()
+    require_equal_counts(target_folder, event_count, target.read().where(F.col("date").isin(event_dates)).count())
+    return event_count
 
-    events = staged.where(~is_rejected).withColumnsRenamed(
-        {"zone": "zone_name", "folder_zone": "zone", "folder_date": "date"}
-    )
-    sizes = lookup_side(events.groupBy(*lake.PARTITION_BY).agg(F.count("*").alias("events")))
-    file_number = F.pmod(F.xxhash64("line_id"), F.ceil(F.col("events") / events_per_file))
-    numbered = events.join(sizes, list(lake.PARTITION_BY))
-    target = compacted_lake(spark, target_folder)
-    done = run_together(
-        spark,
-        {
-            "events": lambda: target.replace_folders(numbered, file_number),
-            "quarantine": lambda: set_aside_lines(spark, quarantine_folder).replace_folders(staged.where(is_rejected)),
-            "expected": lambda: sizes.agg(F.sum("events")).first()[0] or 0,
-        },
-    )
-    require_equal_counts(target_folder, done["expected"], target.read().count())
-    return done["expected"]
+
+def _write_events(lines: DataFrame, target: ParquetTable) -> tuple[int, list[date]]:
+    """Write each folder's events in as many shares as its size calls for. Returns their number and their dates."""
+    events = lines.withColumnsRenamed({"zone": "zone_name", "folder_zone": "zone", "folder_date": "date"})
+    sizes = materialize(events.groupBy(*lake.PARTITION_BY).agg(F.count("*").alias("events")))
+    folder_count, event_count, dates = sizes.agg(
+        F.count("*"), F.zeroifnull(F.sum("events")), F.collect_set("date")
+    ).first()
+    share = F.pmod(F.xxhash64("line_id"), F.ceil(F.col("events") / target.rows_per_file))
+    tasks = max(task_count(target.spark), event_count // target.rows_per_file)
+    sized = events.join(broadcast_if_few(sizes, folder_count), list(lake.PARTITION_BY))
+    target.replace_folders(sized.repartition(tasks, *lake.PARTITION_BY, share), shuffle=False)
+    return event_count, dates
 
 
 def describe_folders(table: ParquetTable) -> DataFrame:
     """What each folder of a compacted lake holds, and in how many files."""
-    per_file = table.read(with_file=True).groupBy(F.col("date").alias("folder_date"), F.col("zone").alias("folder_zone"))
-    return per_file.agg(
+    events = table.read(with_file=True).withColumnsRenamed({"date": "folder_date", "zone": "folder_zone"})
+    return events.groupBy("folder_date", "folder_zone").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("sensor_id").alias("sensor_count"),
         F.min("event_time").alias("first_time"),

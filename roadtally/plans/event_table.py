@@ -14,8 +14,13 @@ from roadtally.operators.decoding import well_formed
 from roadtally.operators.keyed import latest_per_key
 from roadtally.sources.parquet import ParquetTable
 
+_SCHEMA = f"{schemas.EVENT}, merge_action string, event_date date"
 _KEYS = ["event_time", "sensor_id"]
 
+# Of several texts for one event, the last in this order counts.
+_LINE_ORDER = ["file_name", "line_no", "folder_date", "folder_zone"]
+_MESSAGE_ORDER = ["broker_time", "msg_partition", "msg_offset"]
+
 
 class EventTable:
     """Events keyed by sensor and event time, in folders by event date.
@@ -25,11 +30,11 @@ class EventTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = ParquetTable(spark, path, f"{schemas.EVENT}, merge_action string, event_date date", ("event_date",))
+        self.table = ParquetTable(spark, path, _SCHEMA, ("event_date",))
 
     def build(self, lake_lines: DataFrame) -> None:
         """Store the lake's events, each as its last file has it."""
-        events = _last_texts(well_formed(lake_lines, "line_text"), ["file_name", "line_no", "folder_date", "folder_zone"])
+        events = _last_texts(well_formed(lake_lines, "line_text"), _LINE_ORDER)
         self.table.replace_folders(events.withColumn("merge_action", F.lit("KEPT")))
 
     def merge_replay(self, messages: DataFrame) -> None:
@@ -37,7 +42,7 @@ class EventTable:
 
         Merging the same messages again, whether the first merge finished or not, gives the same table.
         """
-        self.table.merge(_last_texts(well_formed(messages), ["broker_time", "msg_partition", "msg_offset"]), _apply)
+        self.table.merge(_last_texts(well_formed(messages), _MESSAGE_ORDER), _apply)
 
     def read(self) -> DataFrame:
         """The stored events."""

@@ -25,7 +25,9 @@ class StoredSums:
     that stopped after some dates must be delivered again before any other; its rows then tell which dates have it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], sparse: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], sparse: bool = False
+    ) -> None:
         self.spark = spark
         self.keys = keys
         self.table = ParquetTable(spark, f"{folder}/table", f"{schema}, last_load string", ("event_date",), sparse)

@@ -12,7 +12,8 @@ from roadtally.sources.parquet import ParquetTable
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each zone's sensors per day, and estimate daily and weekly sensor counts from those alone."""
-    sketches = ParquetTable(spark, work_folder(spark, "sketches"), estimates.SENSOR_SKETCHES, ("event_date",), sparse=True)
+    folder = work_folder(spark, "sketches")
+    sketches = ParquetTable(spark, folder, estimates.SENSOR_SKETCHES, ("event_date",), sparse=True)
     sketches.replace_folders(estimates.daily_sensor_sketches(load_readings(spark, data_dir)))
     return estimates.active_sensors(sketches.read())
 

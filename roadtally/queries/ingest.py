@@ -122,3 +122,16 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     as_sent = ", ".join(f"{name} {kind}" for name, kind in {**schemas.EVENT_TYPES, "event_time": "string"}.items())
     payload = F.col("payload").cast("string")
     return topic.messages(spark).select(payload.alias("payload"), F.inline(F.array(F.from_json(payload, as_sent))))
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of offsets that the topic doesn't hold, and that no replay can bring back."""
+    return audits.offset_gaps(load(spark, data_dir, "topic_messages"))
+
+
+OFFSET_GAPS_SQL = """
+SELECT msg_partition, msg_offset + 1 AS first_missing,
+       lead(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) - 1 AS last_missing,
+       last_missing - msg_offset AS missing_count
+FROM topic_messages QUALIFY missing_count > 0
+"""

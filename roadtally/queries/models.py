@@ -73,7 +73,8 @@ def speed_imputation(spark: SparkSession, data_dir: str, cut_off: datetime = CUT
     model.train(readings.where(is_past))
     actual = F.when(has_speed(), F.col("average_speed")).alias("actual_speed")
     later = readings.where(~is_past).select("reading_id", "road_id", "road_type", "occupancy_rate", actual).distinct()
-    return model.score(later).where(F.isnotnull("predicted_speed")).select("reading_id", "actual_speed", "predicted_speed")
+    scored = model.score(later).where(F.isnotnull("predicted_speed"))
+    return scored.select("reading_id", "actual_speed", "predicted_speed")
 
 
 def occupancy_forecast(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:

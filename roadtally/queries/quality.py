@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.operators import audits, validation
+from roadtally.operators import audits, registry, validation
 from roadtally.plans import cleaning
 from roadtally.plans.rollup import DailyZoneFigures
 from roadtally.queries.sql_parts import HAS_OCCUPANCY, HAS_SPEED, ZONE, finite_mean
@@ -106,3 +106,25 @@ SELECT CAST(received_at AS DATE) AS received_date, {ZONE} AS zone, count(*) AS r
 FROM (SELECT *, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS wait FROM sensor_readings)
 WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+
+def zone_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone names that sensors send, matched with the official list, to find spellings that split a zone."""
+    return registry.zone_spellings(load_readings(spark, data_dir), load(spark, data_dir, "zones"))
+
+
+ZONE_SPELLINGS_SQL = r"""
+WITH sent AS (
+    SELECT zone, count(*) AS reading_count, count(DISTINCT sensor_id) AS sensor_count
+    FROM sensor_readings WHERE zone IS NOT NULL GROUP BY zone),
+matched AS (
+    SELECT *, (SELECT list(z.zone) FROM zones z
+               WHERE regexp_extract_all(lower(z.zone), '[\pL\pN]') = regexp_extract_all(lower(sent.zone), '[\pL\pN]')
+              ) AS alike
+    FROM sent)
+SELECT zone, CASE WHEN zone IN alike THEN zone WHEN len(alike) = 1 THEN alike[1] END AS official_zone,
+       CASE WHEN zone IN alike THEN 'OFFICIAL' WHEN len(alike) = 1 THEN 'VARIANT' WHEN len(alike) > 1 THEN 'AMBIGUOUS'
+            ELSE 'UNKNOWN' END AS verdict,
+       reading_count, sensor_count
+FROM matched
+"""

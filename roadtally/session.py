@@ -21,9 +21,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Most rows of a narrow lookup table that are copied to every executor.
 BROADCAST_ROWS = 500_000
 
-# A refresh is made of many short queries, so the cost of building and compiling each one matters.
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A long-running stream would otherwise fill the shared folder with the checkpoints of past batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh is made of many short queries, so the cost of building and compiling each one matters.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

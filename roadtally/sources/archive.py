@@ -36,7 +36,8 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the archived lake with their folders and files, spread over the cores for parsing."""
-    return folders.spread(load(spark, data_dir, "lake_lines"), table_path(data_dir, "lake_lines"), "file_name", "line_no")
+    lines = load(spark, data_dir, "lake_lines")
+    return folders.spread(lines, table_path(data_dir, "lake_lines"), "file_name", "line_no")
 
 
 def load_processed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadtally.session import task_count
+from roadtally.session import scoped_settings, task_count
 
 # Values that Spark reads back as null, skips when listing, or can't create a folder for.
 _UNFIT_VALUE = r"\A(__HIVE_DEFAULT_PARTITION__)?\z|\._COPYING_\z|\x00"
@@ -41,6 +43,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a disk or network share of the operating system, rather than HDFS or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly under a folder; none if it isn't there."""
     system, location = _locate(spark, path)
@@ -53,6 +60,11 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(prefix) for name in entry_names(spark, path) if name.startswith(prefix)]
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, Spark lists many folders or files with one task per core instead of one task each."""
+    return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))})
+
+
 def spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
     """Share the rows read from ``path`` among all cores, if its files are too small for Spark to do so.
 

@@ -32,7 +32,8 @@ class ParquetTable:
     """A table at ``path`` with a declared ``schema``.
 
     ``sparse`` says that a folder holds only a handful of rows. Writing is then all about opening files, and is spread
-    over the cores. Otherwise Spark sizes the write tasks by bytes and splits heavy folders among several.
+    over the cores. Otherwise Spark sizes the write tasks by bytes and splits heavy folders among several. A task starts
+    a new file after ``rows_per_file``, unless that is 0.
     """
 
     spark: SparkSession
@@ -40,6 +41,7 @@ class ParquetTable:
     schema: str
     partition_by: tuple[str, ...]
     sparse: bool = False
+    rows_per_file: int = 0
 
     @cached_property
     def _fields(self) -> StructType:
@@ -80,14 +82,15 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(self._by_folder(rows)).mode("append").parquet(self.path)
 
-    def replace_folders(self, rows: DataFrame, file_number: Column | None = None) -> None:
+    def replace_folders(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Make ``rows`` the whole content of the folders that they belong in.
 
-        With a ``file_number``, the rows of a folder that have the same number end up in the same file.
+        Without ``shuffle``, the caller has already shared the rows among the write tasks.
         """
-        self._writer(rows, file_number).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = self._writer(self._by_folder(rows) if shuffle else rows)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def replace_where(self, scope: Column, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders within ``scope``, including those that get no row."""
@@ -110,15 +113,15 @@ class ParquetTable:
         """Insert ``changes``, replacing stored rows with the same keys. The keys must determine the folder."""
         self.merge(changes, lambda stored, new: without_keys(stored, new, keys).unionByName(new))
 
-    def _writer(self, rows: DataFrame, file_number: Column | None = None) -> DataFrameWriter:
-        if file_number is not None:
-            rows = rows.repartition(*self.partition_by, file_number)
-        elif self.sparse:
-            rows = rows.repartition(task_count(self.spark), *self.partition_by)
-        else:
-            rows = rows.hint("rebalance", *self.partition_by)
+    def _by_folder(self, rows: DataFrame) -> DataFrame:
+        if self.sparse:
+            return rows.repartition(task_count(self.spark), *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self._fields.names, *([_WITHDRAWN] if _WITHDRAWN in rows.columns else []))
         for name, kept in self._spellings.items():
             folder = folders.folder_value(F.col(name))
             rows = rows.withColumns({kept: F.nullif(F.col(name), folder), name: folder})
-        return rows.write.option("compression", "snappy").partitionBy(*self.partition_by)
+        writer = rows.write.options(compression="snappy", maxRecordsPerFile=self.rows_per_file)
+        return writer.partitionBy(*self.partition_by)

@@ -55,7 +55,8 @@ class CarryOverJob(StreamJob):
     def stored(self) -> tuple[DataFrame, DataFrame]:
         """The settled rows and the carried ones, both as of the same batch."""
         batch_ids = self._batch_ids()
-        settled = self.table.read_or_empty().where(~F.col("carried") & (F.col("batch_id") <= max(batch_ids, default=-1)))
+        so_far = F.col("batch_id") <= max(batch_ids, default=-1)
+        settled = self.table.read_or_empty().where(so_far & ~F.col("carried"))
         return settled.drop("carried", "batch_id"), self._carried(batch_ids)
 
     def _batch_ids(self) -> list[int]:

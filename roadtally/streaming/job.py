@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from roadtally.functions.clock import TEN_MINUTES, interval_text
 from roadtally.session import scoped_settings, task_count
+from roadtally.sources import folders
 
 # How far a reading's own time may be from its arrival, either way, for it to count as on time.
 TOLERANCE = TEN_MINUTES
@@ -21,6 +22,8 @@ TOLERANCE = TEN_MINUTES
 # Seconds between two looks at whether a job's other queries have failed.
 _POLL_SECONDS = 1
 
+_PLAIN_RENAME_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 def is_on_time() -> Column:
     """Whether the reading's time is within the tolerance of its arrival; null if it has none."""
@@ -28,16 +31,17 @@ def is_on_time() -> Column:
     return F.col("event_time").between(arrival - TOLERANCE, arrival + TOLERANCE)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    tasks = str(task_count(spark))
-    return {
+def _stream_settings(spark: SparkSession, progress: str) -> dict[str, str]:
+    settings = {
         # Every state partition writes files in every batch. A query keeps the number that it was first started with.
-        "spark.sql.shuffle.partitions": tasks,
-        # A file source would otherwise start one task per new file just to look the files up.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
         # A query with a class loader of its own compiles all its code again at each start.
         "spark.sql.artifact.isolation.enabled": "false",
     }
+    if folders.is_mounted(spark, progress):
+        # A plain rename is atomic there, while the default manager starts several shell commands for every file.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAME_MANAGER
+    return settings
 
 
 def start_queries(
@@ -50,7 +54,7 @@ def start_queries(
     trigger = {"processingTime": interval_text(interval)} if interval else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
-        with scoped_settings(spark, _stream_settings(spark)):
+        with scoped_settings(spark, _stream_settings(spark, progress)), folders.quick_listing(spark):
             for name, writer in writers.items():
                 queries.append(writer.option("checkpointLocation", f"{progress}/{name}").trigger(**trigger).start())
     except BaseException:
