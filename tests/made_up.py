@@ -6,7 +6,7 @@ import json
 import math
 import random
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -99,7 +99,18 @@ def message_rows(payloads: Iterable[str | bytes | None], first_offset: int = 0,
 def add_file(folder: Path, schema: str, rows: Iterable[Mapping | tuple]) -> None:
     """Put one more Parquet file into a folder that a stream reads."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    hidden = folder / ".incoming"
+    pq.write_table(arrow_table(schema, rows), hidden)
+    hidden.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def write_lake(root: Path, lines: Mapping[tuple[date, str], Iterable[str]]) -> str:
+    """Write a raw lake with one file of lines for each date and zone."""
+    for (day, zone), texts in lines.items():
+        folder = root / f"date={day}" / f"zone={zone}"
+        folder.mkdir(parents=True)
+        (folder / "events.jsonl").write_text("".join(f"{text}\n" for text in texts))
+    return str(root)
 
 
 def write_archive(folder: Path, tables: Mapping[str, Iterable[Mapping | tuple]]) -> str:
@@ -198,7 +209,8 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     speeds = [0.0, 0.1, 1.0, 2.0, 4.0, 8.0, 12.5, 25.0, 30.0, 40.0, 50.0, 80.0, 80.004, 160.0]
     faults = [None, NAN, INF, -INF, -1.0, 255.0]
     # Two midnights a week apart, the night in which clocks go forward in Paris, and the start of Unix time.
-    starts = [*[datetime(2026, 1, 30, 22), datetime(2026, 2, 6, 22)] * 3, datetime(2026, 3, 29), datetime(1969, 12, 31, 22)]
+    evenings = [datetime(2026, 1, 30, 22), datetime(2026, 2, 6, 22)]
+    starts = [*evenings * 3, datetime(2026, 3, 29), datetime(1969, 12, 31, 22)]
 
     def measure(usual: list[float]) -> float | None:
         return pick.choice(faults if pick.random() < 0.08 else usual)
@@ -229,8 +241,9 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
 
     texts = [json.dumps(any_event(), default=datetime.isoformat, ensure_ascii=pick.random() < 0.5) for _ in range(250)]
     payloads = pick.choices(texts, k=300) + [payload for payload, _ in PAYLOADS]
+    topic_start = datetime(2026, 2, 12, 23)
     messages = [
-        {**row, "msg_partition": pick.randrange(3), "broker_time": datetime(2026, 2, 12, 23) + timedelta(minutes=minutes)}
+        {**row, "msg_partition": pick.randrange(3), "broker_time": topic_start + timedelta(minutes=minutes)}
         for row in message_rows(payloads)
         for minutes in [row["msg_offset"] // 3 + pick.randrange(-5, 5)]
     ]
