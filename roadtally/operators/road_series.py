@@ -15,6 +15,7 @@ from roadtally.functions.clock import HOUR, MICROSECOND, TEN_MINUTES, epoch_step
 from roadtally.functions.labels import CONGESTED_ABOVE
 from roadtally.functions.measures import has_speed
 from roadtally.operators import series
+from roadtally.session import materialize
 
 # Half-lives per era of the smoother: few enough for 2 to that power to fit a double with room to spare, and so many
 # that the weight of anything older is far below a double's precision.
@@ -102,9 +103,10 @@ def gap_filled_occupancy(readings: DataFrame, max_gap_windows: int = 6) -> DataF
 def smoothed_speed(readings: DataFrame, half_life: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each road's ten-minute mean speed, and its exponentially weighted average over the unevenly spaced windows.
 
-    The recursion is unrolled into a running sum of each window's share, scaled up by its time and scaled back
-    afterwards. The scale restarts in every era, and an era inherits the last value of the one before.
+    The recursion is unrolled into a running sum: each window's share is decayed to the end of an era, and the sum is
+    scaled back to the window's own time. An era inherits the last value of the one before.
     """
+    era_length = half_life * _ERA_HALF_LIVES
     in_order = Window.partitionBy("road_id").orderBy("era", "window_start")
     in_era = Window.partitionBy("road_id", "era").orderBy("window_start")
     start = F.col("window_start")
@@ -119,8 +121,8 @@ def smoothed_speed(readings: DataFrame, half_life: timedelta = timedelta(minutes
         readings.where(F.isnotnull("road_id") & has_speed())
         .groupBy("road_id", window_start().alias("window_start"))
         .agg(F.avg("average_speed").alias("avg_speed"))
-        .withColumn("era", window_start(half_life * _ERA_HALF_LIVES, "window_start"))
-        .withColumns({"previous_start": F.lag(start).over(in_order), "scale": decay(F.col("era"))})
+        .withColumn("era", window_start(era_length, "window_start"))
+        .withColumns({"previous_start": F.lag(start).over(in_order), "scale": decay(F.col("era") + era_length)})
         .withColumn("within_era", F.sum(share / F.col("scale")).over(in_era) * F.col("scale"))
         .withColumn("previous_value", F.lag("within_era").over(in_order))
         .select(
@@ -137,7 +139,9 @@ def level_shifts(readings: DataFrame, min_hours: int = 6) -> DataFrame:
 
     Levels are relative to the town's mean at the same hour of day, which is set to 100.
     """
-    hours = series.occupancy_windows(readings, ["road_id"], HOUR).withColumn("hour_of_day", F.hour("window_start"))
+    hours = materialize(
+        series.occupancy_windows(readings, ["road_id"], HOUR).withColumn("hour_of_day", F.hour("window_start"))
+    )
     town_mean = F.sum(F.col("occupancy") * F.col("reading_count")) / F.sum("reading_count")
     # At most 24 rows.
     daily_cycle = F.broadcast(hours.groupBy("hour_of_day").agg(town_mean.alias("usual")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadtally import schemas
 from roadtally.plans.checks import require_equal_counts
 from roadtally.session import broadcast_if_few, materialize, task_count
-from roadtally.sources import lake
+from roadtally.sources import folders, lake
 from roadtally.sources.parquet import ParquetTable
 
 # About 130 MB of Parquet.
@@ -55,7 +55,7 @@ def compact(
         set_aside_lines(spark, quarantine_folder).replace_folders(lines.where(is_rejected))
     finally:
         lines.unpersist()
-    require_equal_counts(target_folder, event_count, target.read().where(F.col("date").isin(event_dates)).count())
+    require_equal_counts(target_folder, event_count, target.read().where(folders.among("date", event_dates)).count())
     return event_count
 
 

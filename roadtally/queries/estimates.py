@@ -11,7 +11,10 @@ from roadtally.sources.parquet import ParquetTable
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each zone's sensors per day, and estimate daily and weekly sensor counts from those alone."""
+    """Store a sketch of each zone's sensors per day, and estimate daily and weekly sensor counts from those alone.
+
+    A week ends with the row's date. The standard error is below 1%, and counts of up to some thousands are exact.
+    """
     folder = work_folder(spark, "sketches")
     sketches = ParquetTable(spark, folder, estimates.SENSOR_SKETCHES, ("event_date",), sparse=True)
     sketches.replace_folders(estimates.daily_sensor_sketches(load_readings(spark, data_dir)))
@@ -19,15 +22,25 @@ def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated low, median and high speeds per zone and road type."""
+    """Estimated low, median and high speeds per zone and road type.
+
+    These are the 15th, 50th and 85th percentiles. Each is a speed that occurs, within 0.1% of the true rank.
+    """
     return estimates.speed_quantiles(load_readings(spark, data_dir))
 
 
 def approx_congested_roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty roads with the most congested readings, estimated from a summary of bounded size."""
+    """The twenty roads with the most congested readings, estimated from a summary of bounded size.
+
+    An estimate is off by less than 0.04% of all congested readings.
+    """
     return estimates.most_congested_roads(load_readings(spark, data_dir))
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A small weighted sample of readings in which every zone is represented."""
+    """A small weighted sample of readings in which every zone is represented.
+
+    Up to 200 readings are drawn from each zone, always the same for the same input. ``weight`` is how many each stands
+    for.
+    """
     return estimates.sample_zones(load_readings(spark, data_dir))

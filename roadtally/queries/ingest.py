@@ -24,7 +24,11 @@ JOINED_AT = datetime(2026, 2, 13)
 
 
 def ingest_topic_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the whole topic into a new lake, and return the lake's events."""
+    """Stream the whole topic into a new lake, and return the lake's events.
+
+    One row per well-formed message, however late or repeated. ``zone`` is spelled as in the folder name, and
+    ``zone_name`` as it was sent.
+    """
     group = ConsumerGroup.under(work_folder(spark, "ingest"))
     ingest(spark, archived_topic(data_dir), group, FROM_BEGINNING)
     return lake.read_landed(spark, group.lake).drop("msg_partition", "msg_offset")
@@ -38,7 +42,11 @@ FROM {TOPIC_EVENTS}
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the whole topic, and return the messages that were set aside with their reasons."""
+    """Stream the whole topic, and return the messages that were set aside with their reasons.
+
+    The quarantine keeps each payload byte for byte, so that it can be repaired and sent again. Only its length is
+    returned here.
+    """
     group = ConsumerGroup.under(work_folder(spark, "ingest"))
     set_aside(spark, archived_topic(data_dir), group, FROM_BEGINNING)
     payload_bytes = F.length("payload").cast("bigint").alias("payload_bytes")
@@ -52,7 +60,11 @@ FROM {DECODED_MESSAGES} WHERE reason IS NOT NULL
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic with a stop halfway and a last start that finds nothing new, then account for its offsets."""
+    """Ingest the topic with a stop halfway and a last start that finds nothing new, then account for its offsets.
+
+    One row per topic partition. If nothing was lost or stored twice, landed and quarantined messages add up to the
+    distinct offsets.
+    """
     folder = work_folder(spark, "resume")
     messages = load(spark, data_dir, "topic_messages")
     replay = Replay(messages, arrival_order(messages, "broker_time", at_least=2), f"{folder}/topic")
@@ -71,7 +83,11 @@ FROM {DECODED_MESSAGES} GROUP BY 1
 
 
 def ingest_start_position(spark: SparkSession, data_dir: str, joined_at: datetime = JOINED_AT) -> DataFrame:
-    """Let one new consumer group per start policy join at ``joined_at``, and count the events in each one's lake."""
+    """Let one new consumer group per start policy join at ``joined_at``, and count the events in each one's lake.
+
+    ``earliest`` replays the whole topic. ``latest`` starts each partition at its first message from the joining time
+    on.
+    """
     folder = work_folder(spark, "start-position")
 
     def consume(policy: str) -> DataFrame:
@@ -97,7 +113,11 @@ GROUP BY 1, 2, 3
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and JSON types the senders really use on each day."""
+    """Which fields and JSON types the senders really use on each day.
+
+    A declared schema hides renamed and retyped fields. This counts the top-level fields of every JSON object, whether
+    or not it is a well-formed event.
+    """
     return decoding.field_usage(load_messages(spark, data_dir))
 
 
@@ -116,7 +136,10 @@ GROUP BY 1, 2, 3
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send every reading to a new topic, and return each message with the fields that a JSON reader finds in it."""
+    """Send every reading to a new topic, and return each message with the fields that a JSON reader finds in it.
+
+    This is how history is replayed to another consumer. NaN and infinite measures are sent as null.
+    """
     topic = FolderTopic(work_folder(spark, "published"))
     cleaning.publish(load_readings(spark, data_dir), topic)
     as_sent = ", ".join(f"{name} {kind}" for name, kind in {**schemas.EVENT_TYPES, "event_time": "string"}.items())
@@ -125,7 +148,11 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that the topic doesn't hold, and that no replay can bring back."""
+    """The ranges of offsets that the topic doesn't hold, and that no replay can bring back.
+
+    One row per gap between two messages of a partition. Transaction markers leave gaps of one; longer ones point to
+    deleted messages.
+    """
     return audits.offset_gaps(load(spark, data_dir, "topic_messages"))
 
 

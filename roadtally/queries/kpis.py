@@ -26,7 +26,11 @@ def _zone_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's mean vehicle count, mean occupancy and traffic level."""
+    """Each zone's mean vehicle count, mean occupancy and traffic level.
+
+    Every stored reading counts. Means skip missing, NaN and infinite values, and are rounded to two decimals before
+    they are labelled.
+    """
     return kpis.traffic_kpis(kpis.zone_traffic(_zone_means(spark, data_dir)))
 
 
@@ -39,7 +43,11 @@ FROM sensor_readings GROUP BY 1
 
 
 def speed_by_road(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's mean speed and speed category."""
+    """Each road's mean speed and speed category.
+
+    The mean is over readings with a finite speed, not weighted by vehicles. A road that was sent with two types has two
+    rows.
+    """
     return kpis.speed_kpis(kpis.road_speed(kpis.means_by(load_readings(spark, data_dir), kpis.ROAD_KEYS)))
 
 
@@ -51,7 +59,11 @@ FROM sensor_readings GROUP BY 1, 2
 
 
 def congestion_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's congestion rate, number of measurements, status and priority."""
+    """Each zone's congestion rate, number of measurements, status and priority.
+
+    The rate is the mean occupancy. The status is set before rounding and the priority after, so 80.004 is CRITICAL but
+    only HIGH.
+    """
     return kpis.congestion_kpis(kpis.zone_congestion(_zone_means(spark, data_dir)))
 
 
@@ -64,7 +76,10 @@ FROM (SELECT {ZONE} AS zone, {rounded(finite_mean("occupancy_rate"), 9)} AS rate
 
 
 def mobility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and congestion of each zone side by side, from a single scan of the readings."""
+    """Traffic and congestion of each zone side by side, from a single scan of the readings.
+
+    Readings without a zone give two rows, one for each side, because unknown zones never pair.
+    """
     means = materialize(_zone_means(spark, data_dir).drop("avg_speed"))
     return kpis.mobility_summary(
         kpis.traffic_kpis(kpis.zone_traffic(means)), kpis.congestion_kpis(kpis.zone_congestion(means))
@@ -79,7 +94,10 @@ FROM ({TRAFFIC_BY_ZONE_SQL}) FULL JOIN ({CONGESTION_BY_ZONE_SQL}) USING (zone)
 
 
 def critical_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zones whose congestion calls for action, worst first."""
+    """The zones whose congestion calls for action, worst first.
+
+    These are the known zones with a rounded congestion rate above 50. Ties are ranked by name.
+    """
     return kpis.critical_zones(congestion_by_zone(spark, data_dir))
 
 
@@ -91,7 +109,10 @@ FROM ({CONGESTION_BY_ZONE_SQL}) WHERE zone IS NOT NULL AND congestion_rate_pct >
 
 
 def time_band_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's traffic at peak hours, at midday and off peak."""
+    """Each zone's traffic at peak hours, at midday and off peak.
+
+    Peak hours are 07:00 to 09:59 and 17:00 to 19:59, and midday lies between them.
+    """
     return kpis.time_band_kpis(load_readings(spark, data_dir))
 
 
@@ -105,7 +126,10 @@ FROM sensor_readings WHERE event_time IS NOT NULL GROUP BY 1, 2
 
 
 def windowed_zone_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's traffic and congestion status per ten minutes, late readings included."""
+    """Each zone's traffic and congestion status per ten minutes, late readings included.
+
+    This is the authoritative series. The live one leaves out readings that come too late for their window.
+    """
     return kpis.windowed_zone_kpis(load_readings(spark, data_dir))
 
 
@@ -117,7 +141,11 @@ FROM sensor_readings WHERE event_time IS NOT NULL GROUP BY 1, 2
 
 
 def kpi_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic figures at every level, from the whole town down to a road within a zone."""
+    """Traffic figures at every level, from the whole town down to a road within a zone.
+
+    ``depth`` is 0 for the town, 1 for a zone, 2 for a road type in it and 3 for a road. It tells a total from a key
+    that is really null.
+    """
     return kpis.drilldown(load_readings(spark, data_dir))
 
 

@@ -16,7 +16,11 @@ from roadtally.sources.archive import load_lake_lines, load_messages
 
 
 def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's files as one typed table, with date and zone from the folder names."""
+    """The lake's files as one typed table, with date and zone from the folder names.
+
+    One row per line that is a well-formed event. ``zone_name`` is the zone inside the line, which differs from the
+    folder's if it was misfiled.
+    """
     return lake.events_in(lake.read_lines(spark, restored_lake(spark, data_dir)))
 
 
@@ -28,7 +32,10 @@ FROM {LAKE_EVENTS}
 
 
 def lake_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small files, torn files and misfiled events in every folder of the lake."""
+    """Small files, torn files and misfiled events in every folder of the lake.
+
+    A file is torn if its last line breaks off. An event is misfiled if its own date or zone isn't the folder's.
+    """
     return audits.audit_folders(load_lake_lines(spark, data_dir))
 
 
@@ -45,7 +52,10 @@ GROUP BY 1, 2
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the lake into Parquet, and describe each folder of the result."""
+    """Compact the lake into Parquet, and describe each folder of the result.
+
+    Small files make every scan slow. Events stay in the folder that they were in, and other lines go to a quarantine.
+    """
     folder = work_folder(spark, "compacted")
     compaction.compact(spark, restored_lake(spark, data_dir), f"{folder}/events", f"{folder}/quarantine")
     return compaction.describe_folders(compaction.compacted_lake(spark, f"{folder}/events"))
@@ -60,7 +70,11 @@ FROM {LAKE_EVENTS} GROUP BY 1, 2
 
 
 def topic_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that the lake's consumer lost or wrote twice, by event date and zone."""
+    """Events that the lake's consumer lost or wrote twice, by event date and zone.
+
+    Events are the same if their eight decoded fields are. Those that the topic no longer retains count as
+    ``lake_only_count``.
+    """
     return audits.reconcile(
         well_formed(load_messages(spark, data_dir)),
         well_formed(load_lake_lines(spark, data_dir), "line_text"),
@@ -82,7 +96,11 @@ FROM copies GROUP BY 1, 2
 
 
 def replay_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build an event table from the lake, merge a replay of the topic into it, and return the table."""
+    """Build an event table from the lake, merge a replay of the topic into it, and return the table.
+
+    This fills the lake's losses and applies corrections without making duplicates. One row per sensor and event time;
+    ``merge_action`` tells where it came from.
+    """
     events = EventTable(spark, work_folder(spark, "events"))
     events.build(load_lake_lines(spark, data_dir))
     events.merge_replay(load_messages(spark, data_dir))

@@ -20,12 +20,18 @@ CUT_OFF = datetime(2026, 2, 6)
 
 
 def adjusted_road_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An occupancy index per road that is fair although the roads' sensors were on air at different times."""
+    """An occupancy index per road that is fair although the roads' sensors were on air at different times.
+
+    100 is an average road. A road that was only watched at rush hour scores lower than its raw mean suggests.
+    """
     return road_effects.adjusted_occupancy(load_readings(spark, data_dir))
 
 
 def status_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's chances of fluid, dense and congested traffic an hour ahead."""
+    """Each road's chances of fluid, dense and congested traffic an hour ahead.
+
+    One row per road and present status, from the road's own past changes between adjacent ten-minute windows.
+    """
     return status_chain.status_outlook(load_readings(spark, data_dir))
 
 
@@ -49,7 +55,10 @@ FROM walk WHERE step = 6 GROUP BY ALL
 
 
 def speed_occupancy_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's free-flow speed and its speed when full, from a straight line through its readings."""
+    """Each road's free-flow speed and its speed when full, from a straight line through its readings.
+
+    The line needs ten readings and two different occupancies. Other roads get nulls.
+    """
     return speed.fit_lines(load_readings(spark, data_dir))
 
 
@@ -66,7 +75,10 @@ FROM used LEFT JOIN lines USING (road_id) GROUP BY road_id, base, slope
 
 
 def speed_imputation(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
-    """Train and store a speed model, and predict the speed of every reading from ``cut_off`` on."""
+    """Train and store a speed model, and predict the speed of every reading from ``cut_off`` on.
+
+    The model fills in speeds that sensors don't send. Where one was sent, ``actual_speed`` shows how good it is.
+    """
     readings = series.occupancy_readings(load_readings(spark, data_dir), "road_type", "event_time")
     is_past = F.col("event_time") < moment(cut_off)
     model = speed.SpeedModel(spark, work_folder(spark, "speed-model"))
@@ -78,20 +90,34 @@ def speed_imputation(spark: SparkSession, data_dir: str, cut_off: datetime = CUT
 
 
 def occupancy_forecast(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
-    """A forecast of each zone's mean occupancy for the next hour."""
+    """A forecast of each zone's mean occupancy for the next hour.
+
+    One row per zone and hour from ``cut_off`` on, next to what really followed. The model is trained on the time
+    before.
+    """
     return forecasts.next_hour_occupancy(load_readings(spark, data_dir), cut_off)
 
 
 def congestion_onset_risk(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
-    """The chance that a stretch of road which isn't congested now will be in half an hour."""
+    """The chance that a stretch of road which isn't congested now will be in half an hour.
+
+    One row per uncongested ten-minute window from ``cut_off`` on, next to what really followed. The model is trained on
+    the time before.
+    """
     return forecasts.congestion_onset_risk(load_readings(spark, data_dir), cut_off)
 
 
 def road_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roads grouped by the shape of their day, such as morning-heavy, evening-heavy or two peaks."""
+    """Roads grouped by the shape of their day, such as morning-heavy, evening-heavy or two peaks.
+
+    A road's shape is its mean occupancy in eight three-hour slots, less its own level. There are four clusters.
+    """
     return road_profiles.cluster_roads(load_readings(spark, data_dir))
 
 
 def road_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's type as its measures suggest, next to the one in the road list."""
+    """Each road's type as its measures suggest, next to the one in the road list.
+
+    A road's own entry has no say in its prediction, so a difference is a reason to check the list.
+    """
     return road_types.infer_road_types(load_readings(spark, data_dir), load(spark, data_dir, "roads"))

@@ -13,7 +13,11 @@ from roadtally.sources.archive import load, load_readings
 
 
 def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the readings into plausible and impossible ones, and return the quarantined ones with their flags."""
+    """Split the readings into plausible and impossible ones, and return the quarantined ones with their flags.
+
+    Impossible are an occupancy outside 0 to 100, a negative or non-finite speed, and a count below 0 or above the road
+    type's capacity.
+    """
     _, quarantined = cleaning.split_by_range(
         load_readings(spark, data_dir), load(spark, data_dir, "road_types"), work_folder(spark, "range-check")
     )
@@ -30,7 +34,10 @@ FROM sensor_readings LEFT JOIN road_types USING (road_type) WHERE bad_occupancy
 
 
 def road_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with its road type's limit and capacity, its utilisation and whether it is over the limit."""
+    """Every reading with its road type's limit and capacity, its utilisation and whether it is over the limit.
+
+    A reading without a road type takes that of its road in the road list. No reading is dropped.
+    """
     enriched = validation.enrich(
         load_readings(spark, data_dir), load(spark, data_dir, "roads"), load(spark, data_dir, "road_types")
     )
@@ -47,7 +54,10 @@ FROM sensor_readings r LEFT JOIN roads l ON l.road_id = r.road_id
 
 
 def speed_regime_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading's speed judged against the range expected for its road type at that occupancy."""
+    """Every reading's speed judged against the range expected for its road type at that occupancy.
+
+    The verdict is TOO_SLOW, TOO_FAST or WITHIN, or else NO_REGIME or NO_SPEED where there is nothing to compare.
+    """
     judged = validation.judge_speeds(load_readings(spark, data_dir), load(spark, data_dir, "speed_regimes"))
     return judged.select("reading_id", "sensor_id", "speed_min", "speed_max", "verdict")
 
@@ -64,7 +74,10 @@ FROM (SELECT *, CASE WHEN {HAS_OCCUPANCY} THEN occupancy_rate END AS occupancy F
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the last version of each reading that was resent, corrected or stored twice."""
+    """Store and return the last version of each reading that was resent, corrected or stored twice.
+
+    Readings with the same sensor and event time are versions of one event. The one that arrived last wins whole.
+    """
     return cleaning.write_last_versions(load_readings(spark, data_dir), work_folder(spark, "last-versions"))
 
 
@@ -76,7 +89,11 @@ QUALIFY row_number() OVER (event ORDER BY received_at DESC, reading_id DESC) = 1
 
 
 def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish daily zone figures from punctual readings, apply the late ones, and return what they changed."""
+    """Publish daily zone figures from punctual readings, apply the late ones, and return what they changed.
+
+    One row per day and zone with a reading that arrived on a later date: its count and congestion rate, as first
+    published and as they are now.
+    """
     readings = load_readings(spark, data_dir)
     daily = DailyZoneFigures(spark, work_folder(spark, "daily-figures"))
     daily.add(readings.where(~daily.is_late()), "punctual")
@@ -94,7 +111,11 @@ GROUP BY 1, 2 HAVING bool_or(late)
 
 
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long readings take to arrive, per day and zone."""
+    """How long readings take to arrive, per day and zone.
+
+    The exact percentiles, in seconds, show how long streams should wait. Late means over ten minutes, and early means a
+    clock that is ahead.
+    """
     return audits.arrival_lags(load_readings(spark, data_dir))
 
 
@@ -109,7 +130,10 @@ WHERE event_time IS NOT NULL GROUP BY 1, 2
 
 
 def zone_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone names that sensors send, matched with the official list, to find spellings that split a zone."""
+    """The zone names that sensors send, matched with the official list, to find spellings that split a zone.
+
+    One row per spelling, with the number of readings and sensors that use it.
+    """
     return registry.zone_spellings(load_readings(spark, data_dir), load(spark, data_dir, "zones"))
 
 

@@ -10,7 +10,10 @@ from roadtally.sources.archive import load, load_readings
 
 
 def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most loaded hour of each road on each day."""
+    """The most loaded hour of each road on each day.
+
+    Load is the hour's mean occupancy, and ties go to the earliest hour.
+    """
     return roads.daily_peaks(load_readings(spark, data_dir))
 
 
@@ -26,7 +29,10 @@ QUALIFY row_number() OVER (w ORDER BY round(peak_occupancy, 9) DESC, peak_hour)
 
 
 def road_speed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's speed percentiles, and how much longer a bad trip takes than a free-flowing one."""
+    """Each road's speed percentiles, and how much longer a bad trip takes than a free-flowing one.
+
+    The percentiles are exact and interpolated. ``planning_time_index`` is the 85th divided by the 5th.
+    """
     return roads.speed_reliability(load_readings(spark, data_dir))
 
 
@@ -39,7 +45,10 @@ FROM sensor_readings WHERE road_id IS NOT NULL AND {HAS_SPEED} GROUP BY 1
 
 
 def speeding_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three roads of each zone with the most readings above the speed limit."""
+    """The three roads of each zone with the most readings above the speed limit.
+
+    The limit is that of the reading's own road type. ``avg_excess_kmh`` is taken over the readings above it.
+    """
     return roads.speeding_hotspots(load_readings(spark, data_dir), load(spark, data_dir, "road_types"))
 
 
@@ -55,7 +64,10 @@ WHERE over_count > 0 QUALIFY road_rank <= 3
 
 
 def road_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each road through several zones, the zone where its vehicles are slowest."""
+    """For each road through several zones, the zone where its vehicles are slowest.
+
+    Speeds are weighted by vehicles, and a zone counts only if the road has at least ten readings in it.
+    """
     return roads.bottlenecks(load_readings(spark, data_dir))
 
 
@@ -74,7 +86,10 @@ FROM slowest JOIN stretches USING (road_id) WHERE zone <> slowest_zone GROUP BY
 
 
 def speed_occupancy_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How speed and vehicle count change with occupancy on each road type."""
+    """How speed and vehicle count change with occupancy on each road type.
+
+    One row per road type and bin of five points of occupancy, for calibrating the speed regimes.
+    """
     return roads.speed_occupancy_curve(load_readings(spark, data_dir))
 
 
@@ -87,7 +102,10 @@ FROM sensor_readings WHERE road_type IS NOT NULL AND {HAS_OCCUPANCY} AND {HAS_SP
 
 
 def rolling_road_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's occupancy over the trailing hour, at every moment at which it reported."""
+    """Each road's occupancy over the trailing hour, at every moment at which it reported.
+
+    The hour includes all readings of that moment, but not those of exactly 60 minutes before.
+    """
     return road_series.trailing_occupancy(load_readings(spark, data_dir))
 
 
@@ -100,7 +118,10 @@ WINDOW w AS (PARTITION BY road_id ORDER BY epoch_us(event_time) RANGE BETWEEN 35
 
 
 def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular ten-minute occupancy series per road, with short gaps bridged."""
+    """A regular ten-minute occupancy series per road, with short gaps bridged.
+
+    Up to six empty windows in a row get values on a straight line and are marked as ``filled``. Longer gaps stay empty.
+    """
     return road_series.gap_filled_occupancy(load_readings(spark, data_dir))
 
 
@@ -119,7 +140,11 @@ FROM (SELECT *, unnest(range(10, width, 10)) AS gone FROM gaps)
 
 
 def smoothed_road_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smoothed speed series per road that follows trends and damps single odd windows."""
+    """A smoothed speed series per road that follows trends and damps single odd windows.
+
+    One row per road and ten-minute window with readings. The weight of the past halves every 30 minutes, also across
+    gaps.
+    """
     return road_series.smoothed_speed(load_readings(spark, data_dir))
 
 
@@ -139,7 +164,11 @@ SELECT * EXCLUDE (step) FROM smoothed
 
 
 def road_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each road's occupancy moved to a new level, as after road works or a diversion."""
+    """When each road's occupancy moved to a new level, as after road works or a diversion.
+
+    The road's hourly series, less the town's daily cycle, is cut where two flat levels fit it best, with at least six
+    hours on each side.
+    """
     return road_series.level_shifts(load_readings(spark, data_dir))
 
 

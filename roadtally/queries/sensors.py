@@ -19,7 +19,10 @@ _BY_SENSOR = "WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time)"
 
 
 def sensor_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each sensor reports the road and zone that it was installed in at the time."""
+    """Whether each sensor reports the road and zone that it was installed in at the time.
+
+    One row per sensor and outcome: MATCH, MISMATCH, NOT_YET_INSTALLED or UNKNOWN_SENSOR.
+    """
     return registry.check_places(load_readings(spark, data_dir), load(spark, data_dir, "sensors"))
 
 
@@ -39,7 +42,11 @@ WHERE {present("r.sensor_id", "event_time")} GROUP BY 1, 2
 
 
 def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each official zone's installed sensors reported on each day, and how many were silent."""
+    """How many of each official zone's installed sensors reported on each day, and how many were silent.
+
+    A sensor belongs to the zone of its last installation up to that day. It reported if any reading of it arrived on
+    that day.
+    """
     return registry.zone_coverage(
         load(spark, data_dir, "zones"), load(spark, data_dir, "sensors"), load_readings(spark, data_dir)
     )
@@ -62,7 +69,11 @@ GROUP BY 1, 2
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a sensor keeps sending the same measures."""
+    """Stretches in which a sensor keeps sending the same measures.
+
+    One row per run of at least six consecutive readings with equal count, speed and occupancy. Silence doesn't end a
+    run.
+    """
     return sensors.stuck_runs(load_readings(spark, data_dir))
 
 
@@ -76,7 +87,10 @@ GROUP BY sensor_id, vehicle_count, average_speed, occupancy_rate, island HAVING
 
 
 def sensor_peer_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each sensor's speeds lie from those of the other sensors at the same place and time."""
+    """How far each sensor's speeds lie from those of the other sensors at the same place and time.
+
+    Peers share a road, a zone and a ten-minute window. A ``speed_ratio`` far from 1 suggests bad calibration.
+    """
     return sensors.peer_bias(load_readings(spark, data_dir))
 
 
@@ -95,7 +109,10 @@ WHERE peer IS NOT NULL GROUP BY 1
 
 
 def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each sensor saw fluid, dense and congested traffic on each day."""
+    """How long each sensor saw fluid, dense and congested traffic on each day.
+
+    A reading holds until the next one, for ten minutes at most, so a sensor that reports often doesn't weigh more.
+    """
     return sensors.time_in_status(load_readings(spark, data_dir))
 
 
@@ -115,7 +132,10 @@ FROM shares WHERE held > 0 GROUP BY 1, 2
 
 
 def sudden_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely incidents, where a sensor's speed halves while occupancy rises, and when traffic recovered."""
+    """Likely incidents, where a sensor's speed halves while occupancy rises, and when traffic recovered.
+
+    The two readings are at most ten minutes apart. Traffic has recovered once the speed is above half of what it was.
+    """
     return sensors.slowdowns(load_readings(spark, data_dir))
 
 

@@ -54,7 +54,10 @@ def _on_readings(job: StreamJob, data_dir: str, *columns: str) -> DataFrame:
 
 
 def stream_event_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event of the topic, labelled with its live traffic status as it arrives."""
+    """Every event of the topic, labelled with its live traffic status as it arrives.
+
+    One row per well-formed message: Congestion above an occupancy of 80, Dense above 50, and otherwise Fluide.
+    """
     return _on_messages(EventStatus(spark, work_folder(spark, "event-status")), data_dir)
 
 
@@ -66,7 +69,10 @@ FROM {TOPIC_EVENTS}
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event of the topic once, without the copies that senders sent again."""
+    """Each event of the topic once, without the copies that senders sent again.
+
+    Copies are equal in all eight decoded fields, however they are spelled and however far apart they arrive.
+    """
     return _on_messages(DistinctEvents(spark, work_folder(spark, "distinct-events")), data_dir)
 
 
@@ -74,7 +80,10 @@ DISTINCT_EVENTS_SQL = f"SELECT DISTINCT {EVENT_COLUMNS} FROM {TOPIC_EVENTS}"
 
 
 def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live events that are much more congested than the archive says is usual for their zone and hour."""
+    """Live events that are much more congested than the archive says is usual for their zone and hour.
+
+    Much more means over two standard deviations above the mean of at least 30 archived readings.
+    """
     job = BaselineDeviation(spark, work_folder(spark, "deviations"))
     job.learn(load_readings(spark, data_dir))
     return _on_messages(job, data_dir)
@@ -93,7 +102,10 @@ WHERE occupancy_rate <= 100 AND round(occupancy_rate, 9) > round(usual_occupancy
 
 
 def stream_running_road_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speed-by-road table, kept current from the topic by upserting the roads that new messages touch."""
+    """The speed-by-road table, kept current from the topic by upserting the roads that new messages touch.
+
+    The table always equals a batch computation over all messages so far.
+    """
     return _on_messages(RunningRoadSpeed(spark, work_folder(spark, "road-speed")), data_dir)
 
 
@@ -105,7 +117,10 @@ FROM {TOPIC_EVENTS} GROUP BY 1, 2
 
 
 def stream_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's current reading, kept in a table for live supervision."""
+    """Each sensor's current reading, kept in a table for live supervision.
+
+    The current reading has the latest event time, leaving out clocks that are more than ten minutes ahead.
+    """
     job = SensorState(spark, work_folder(spark, "sensor-state"))
     return _replayed(job, load_readings(spark, data_dir), "received_at")
 
@@ -118,7 +133,10 @@ QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY event_time DESC, rece
 
 
 def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's live ten-minute figures, from the readings that came in time for their window."""
+    """Each zone's live ten-minute figures, from the readings that came in time for their window.
+
+    A reading is on time within ten minutes of its arrival, either way. The others go to a side table.
+    """
     job = ZoneWindows(spark, work_folder(spark, "zone-windows"))
     return _replayed(job, load_readings(spark, data_dir), "received_at")
 
@@ -132,7 +150,10 @@ FROM sensor_readings WHERE {ON_TIME} GROUP BY 1, 2
 
 
 def stream_sliding_road_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's speed over the last half hour, every ten minutes."""
+    """Each road's speed over the last half hour, every ten minutes.
+
+    Each reading that is on time counts in three windows. Those still open at the end are returned too.
+    """
     job = SlidingRoadSpeed(spark, work_folder(spark, "sliding-speed"))
     return _on_readings(job, data_dir, "road_id", "average_speed")
 
@@ -147,7 +168,11 @@ GROUP BY 1, 2
 
 
 def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each sensor was on air."""
+    """The periods in which each sensor was on air.
+
+    A silence of more than ten minutes between on-time readings ends a session. Those still open at the end are returned
+    too.
+    """
     return _on_readings(SensorSessions(spark, work_folder(spark, "sessions")), data_dir, "sensor_id")
 
 
@@ -163,7 +188,11 @@ GROUP BY sensor_id, number
 
 
 def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts that open when a sensor sees congestion and close only when traffic is fluid again."""
+    """Alerts that open when a sensor sees congestion and close only when traffic is fluid again.
+
+    An occupancy above 80 opens an alert and one of 50 or less closes it, so it doesn't flap. An open alert has no
+    ``closed_at``.
+    """
     job = CongestionAlerts(spark, work_folder(spark, "alerts"))
     return _on_readings(job, data_dir, "reading_id", "sensor_id", "road_id", "occupancy_rate")
 
@@ -184,7 +213,11 @@ GROUP BY sensor_id, spell
 
 
 def stream_confirmed_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sightings of congestion that a second sensor on the same road and in the same zone has just made too."""
+    """Sightings of congestion that a second sensor on the same road and in the same zone has just made too.
+
+    This keeps one faulty sensor from raising the alarm. ``confirmed_at`` is the other's latest sighting within the five
+    minutes before.
+    """
     job = ConfirmedCongestion(spark, work_folder(spark, "confirmed"))
     return _on_readings(job, data_dir, "reading_id", "sensor_id", "road_id", "zone", "occupancy_rate")
 

@@ -10,7 +10,10 @@ from roadtally.sources.archive import load_readings
 
 
 def zone_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's usual occupancy and share of congested readings by weekday and hour."""
+    """Each zone's usual occupancy and share of congested readings by weekday and hour.
+
+    Monday is day 1. A reading is congested above an occupancy of 80, and otherwise dense above 50.
+    """
     return zones.weekly_profile(load_readings(spark, data_dir))
 
 
@@ -24,7 +27,11 @@ FROM {ZONE_READINGS} GROUP BY 1, 2, 3
 
 
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's daily congestion and rank against the same weekday a week before."""
+    """Each zone's daily congestion and rank against the same weekday a week before.
+
+    Zones with equal rates share a rank. The earlier figures are null if the zone had no readings exactly seven days
+    before.
+    """
     return zones.week_over_week(load_readings(spark, data_dir))
 
 
@@ -40,7 +47,11 @@ FROM days d LEFT JOIN days p ON p.zone = d.zone AND p.event_date = d.event_date
 
 
 def occupancy_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings whose occupancy is far from the usual for their zone at that hour."""
+    """Readings whose occupancy is far from the usual for their zone at that hour.
+
+    Far means over five median absolute deviations from the median. Working days and weekends are judged apart, given at
+    least 20 readings.
+    """
     return zones.occupancy_anomalies(load_readings(spark, data_dir))
 
 
@@ -58,7 +69,10 @@ WHERE round(abs(score), 9) > 5
 
 
 def zone_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How congestion in one zone goes with congestion in another up to an hour later."""
+    """How congestion in one zone goes with congestion in another up to an hour later.
+
+    One row per leading zone, following zone and lag that have at least 30 ten-minute windows in common.
+    """
     return zones.lag_correlations(load_readings(spark, data_dir))
 
 
@@ -74,7 +88,11 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 30
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each jam on a road within a zone, with its start, end and severity."""
+    """Each jam on a road within a zone, with its start, end and severity.
+
+    A jam is an unbroken sequence of ten-minute windows with a mean occupancy above 80. A window without readings ends
+    it.
+    """
     return congestion.episodes(load_readings(spark, data_dir))
 
 
@@ -94,7 +112,11 @@ GROUP BY road_id, zone, episode
 
 
 def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's congested stretches, grouped into connected areas to tell local jams from gridlock."""
+    """Each hour's congested stretches, grouped into connected areas to tell local jams from gridlock.
+
+    A stretch is a road within a zone, and is congested above a mean occupancy of 80. Stretches connect through a shared
+    road or zone.
+    """
     return congestion.clusters(load_readings(spark, data_dir))
 
 

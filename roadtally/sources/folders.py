@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import AbstractContextManager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,15 @@ def folder_value(text: Column) -> Column:
     return F.when(text.rlike(_UNFIT_VALUE) | too_long, F.concat(F.lit("~"), F.sha2(text, 256))).otherwise(text)
 
 
+def among(column: str, values: Collection[date | int | None]) -> Column:
+    """A filter for the folders whose ``column`` has one of the values.
+
+    They are compared as text, because ``isin`` can't take the dates before the year 1000 that a zeroed clock gives.
+    """
+    named = F.col(column).cast("string").isin([str(value) for value in values if value is not None])
+    return named | F.isnull(column) if None in values else named
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """What a folder without data holds. The optimizer knows that it is empty and drops joins with it."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
@@ -97,3 +108,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def recover_interrupted_swap(spark: SparkSession, table: str) -> None:
+    """Put in place a partition folder that a dynamic overwrite had removed, but not yet replaced, when it was killed.
+
+    The new version of that folder is still in the write's staging folder, which was marked complete before the swap.
+    """
+    system, markers = _locate(spark, f"{table}/.spark-staging-*/_SUCCESS")
+    for marker in sorted(system.globStatus(markers) or [], key=lambda file: -file.getModificationTime()):
+        staging = marker.getPath().getParent().toString()
+        for name in set(entry_names(spark, staging)) - {"_SUCCESS", *entry_names(spark, table)}:
+            move(spark, f"{staging}/{name}", f"{table}/{name}")

@@ -76,9 +76,8 @@ class ParquetTable:
         if not self.exists():
             return folders.no_rows(self.spark, self.schema)
         (name,) = self.partition_by
-        touched = rows.agg(F.collect_set(name).alias("values"), F.bool_or(F.isnull(name)).alias("has_null")).first()
-        wanted = F.col(name).isin(touched["values"])
-        return self.read().where(wanted | F.isnull(name) if touched["has_null"] else wanted)
+        touched = [value for (value,) in rows.select(name).distinct().collect()]
+        return self.read().where(folders.among(name, touched))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -103,9 +102,10 @@ class ParquetTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite only the folders that ``changes`` touch, as ``combine(stored rows, changes)``.
 
-        If ``combine`` is idempotent, a merge that stopped after some folders can simply be run again.
+        If ``combine`` is idempotent, a merge that stopped at any point can simply be run again.
         """
         if self.exists():
+            folders.recover_interrupted_swap(self.spark, self.path)
             changes = materialize(changes)
         self.replace_folders(combine(self.read_folders_of(changes), changes))
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtally import schemas
 
 NOON = datetime(2026, 2, 2, 12)
+ZEROED_CLOCK = datetime.min
 NAN, INF = math.nan, math.inf
 
 _ARROW_TYPES = {
@@ -136,6 +137,7 @@ PAYLOADS: list[tuple[str | bytes | None, str | None]] = [
     (event_text(average_speed=42, occupancy_rate=-1e-7, vehicle_count=-(2**40)), None),
     (event_text(event_time="2024-02-29T23:59:59.999999"), None),
     (event_text(event_time="2026-03-29T02:30:00"), None),
+    (event_text(event_time=ZEROED_CLOCK), None),
     (event_text(end=1, items=[1], error="none", Zone=5), None),
     (_with_raw("extra", '{"zone": 1, "zone": [2, {"end": 1}]}'), None),
     (_with_raw("average_speed", "1.5E1"), None),
@@ -146,6 +148,7 @@ PAYLOADS: list[tuple[str | bytes | None, str | None]] = [
     (event_text().encode().replace(b"Mill", b"M\xe9ll"), "BAD_ENCODING"),
     (b"\xed\xa0\x80", "BAD_ENCODING"),
     (" ", "NOT_AN_OBJECT"),
+    (f"\ufeff{event_text()}", "NOT_AN_OBJECT"),
     ("null", "NOT_AN_OBJECT"),
     ("17", "NOT_AN_OBJECT"),
     ('""', "NOT_AN_OBJECT"),
@@ -238,6 +241,7 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         if pick.random() < 0.03:
             row["event_time"] = None
         stored += [{**row, "reading_id": number * 7919 % 2503, "received_at": arrival}] * pick.choice([1, 1, 1, 2])
+    stored += reading_rows([{"event_time": ZEROED_CLOCK, "received_at": at(days=90)}], first_id=9_000)
 
     texts = [json.dumps(any_event(), default=datetime.isoformat, ensure_ascii=pick.random() < 0.5) for _ in range(250)]
     payloads = pick.choices(texts, k=300) + [payload for payload, _ in PAYLOADS]
@@ -252,6 +256,7 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         (pick.choice(starts).date(), pick.choice([*AWKWARD_ZONES[:6], ""]), pick.choice("abc"), number, text)
         for number, text in enumerate(pick.sample(line_texts, len(line_texts)), start=1)
     ]
+    lines += [(ZEROED_CLOCK.date(), zone, "a", 1, mark + event_text()) for zone, mark in [("1", ""), ("2", "\ufeff")]]
 
     runs = [datetime(2026, 1, day, hour) for day in (1, 2, 4) for hour in (6, 12, 18)]
     figures = [*occupancies, *faults, 1.005, 0.285, -2.675, 80.005, 29.995]

@@ -59,7 +59,7 @@ def test_expired_readings_leave_no_trace_in_a_trailing_mean(spark):
 def test_smoothing_follows_its_recursion_over_many_weeks(spark):
     pick = random.Random(5)
     minutes = list(itertools.accumulate(pick.choice([10, 10, 20, 90, 600]) for _ in range(500)))
-    speeds = [pick.uniform(0, 130) for _ in minutes]
+    speeds = [*(pick.uniform(0, 130) for _ in minutes[1:]), 1e300]
     expected = speeds[:1]
     for (earlier, later), speed in zip(itertools.pairwise(minutes), speeds[1:]):
         weight = 0.5 ** ((later - earlier) / 30)

@@ -39,6 +39,17 @@ def test_a_rerun_withdraws_the_folders_that_it_has_no_rows_for(spark, table):
     assert_same_rows(table.read(), [("a", 2), ("c", 1)])
 
 
+def test_a_merge_killed_while_swapping_a_folder_loses_no_rows(spark, tmp_path, table):
+    table.replace_folders(made_up.frame(spark, NAMED, [("a", 1), ("a", 2), ("b", 1)]))
+    # What the kill leaves behind: the merged folder is staged, and the old one is gone.
+    staging = tmp_path / "table" / ".spark-staging-killed"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    (tmp_path / "table" / "name=a").rename(staging / "name=a")
+    table.upsert(made_up.frame(spark, NAMED, [("a", 2), ("b", 2)]), ["name", "number"])
+    assert_same_rows(table.read(), [("a", 1), ("a", 2), ("b", 1), ("b", 2)])
+
+
 def test_a_load_that_stopped_halfway_is_completed_and_counted_once(spark, tmp_path, monkeypatch):
     rollup = Rollup(spark, str(tmp_path))
     times = [NOON, at(days=1), None]
