@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import json
 import logging
+import signal
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from pathlib import Path
+from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roadtally import queries, schemas
 from roadtally.plans import analytics, cleaning, compaction, processed, refresh, serving
@@ -23,7 +25,7 @@ from roadtally.sources import archive, folders
 from roadtally.sources.database import SETTINGS_PREFIX, Database
 from roadtally.sources.topic import DEFAULT_TOPIC, START_POLICIES, FolderTopic, KafkaTopic, Subscription, Topic
 from roadtally.streaming import alerts, current, events, ingest, windows
-from roadtally.streaming.job import await_queries
+from roadtally.streaming.job import StreamJob, await_queries
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +65,11 @@ class UsageError(ValueError):
 def run_ingest(spark: SparkSession, options: Namespace) -> None:
     """Land the topic's events in the raw lake, and set other messages aside."""
     group = ingest.ConsumerGroup(options.lake, options.quarantine, options.progress)
-    consume = ingest.follow if options.follow else ingest.ingest
-    consume(spark, _topic(options), group, _subscription(options))
+    subscription = Subscription(options.start, flush_size=options.flush_size, flush_interval=options.flush_interval)
+    if options.follow:
+        ingest.follow(spark, _topic(options), group, subscription, _stop_on_signal())
+    else:
+        ingest.ingest(spark, _topic(options), group, subscription)
 
 
 def run_process(spark: SparkSession, options: Namespace) -> None:
@@ -114,13 +119,13 @@ def run_stream_topic(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job on the topic."""
     job = TOPIC_JOBS[options.job](spark, options.folder)
     messages = _topic(options).subscribe(spark, Subscription(options.start), job.progress)
-    await_queries(job.start(messages, options.every))
+    _run_stream(job, messages, options.every)
 
 
 def run_stream_readings(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job on a folder of readings."""
     job = READING_JOBS[options.job](spark, options.folder)
-    await_queries(job.start(folders.stream_parquet(spark, options.readings, schemas.READING), options.every))
+    _run_stream(job, folders.stream_parquet(spark, options.readings, schemas.READING), options.every)
 
 
 def run_query(spark: SparkSession, options: Namespace) -> None:
@@ -210,6 +215,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _run_stream(job: StreamJob, stream: DataFrame, interval: timedelta | None) -> None:
+    await_queries(job.start(stream, interval), _stop_on_signal() if interval else None)
+
+
+def _stop_on_signal() -> Event:
+    """An event that Ctrl-C or SIGTERM sets, so that a live job can end in good order."""
+    stop = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    return stop
+
+
 def _topic_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="HOST:PORT", help="bootstrap servers of the topic")
@@ -258,10 +275,6 @@ def _topic(options: Namespace) -> Topic:
     return FolderTopic(options.topic_folder)
 
 
-def _subscription(options: Namespace) -> Subscription:
-    return Subscription(options.start, flush_size=options.flush_size, flush_interval=options.flush_interval)
-
-
 def _database(spark: SparkSession, options: Namespace) -> Database:
     named = Database(options.jdbc_url) if options.jdbc_url else Database.from_settings(spark)
     if named is None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from threading import Event
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from roadtally.sources import folders
 # How far a reading's own time may be from its arrival, either way, for it to count as on time.
 TOLERANCE = TEN_MINUTES
 
-# Seconds between two looks at whether a job's other queries have failed.
+# Seconds between two looks at whether a job's other queries have failed, or it should stop.
 _POLL_SECONDS = 1
 
 _PLAIN_RENAME_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -63,11 +64,11 @@ def start_queries(
     return queries
 
 
-def await_queries(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_queries(queries: Sequence[StreamingQuery], stop: Event | None = None) -> None:
+    """Wait until all queries have ended, or stop them once ``stop`` is set. If one fails, stop the rest and raise."""
     running = list(queries)
     try:
-        while running:
+        while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         stop_queries(running)
