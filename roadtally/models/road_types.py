@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.measures import has_speed
 from roadtally.operators import series
-from roadtally.session import materialize
+from roadtally.session import lookup_side, materialize
 
 # Cell sizes, as logarithms of capacity and of speed, of the grids in which roads meet their likes.
 # None leaves a trait out, so the last grid has a single cell and gives every road some neighbours.
@@ -42,7 +42,7 @@ def infer_road_types(readings: DataFrame, roads: DataFrame) -> DataFrame:
     turnout = F.col("turnout") - F.isnotnull("listed_type").cast("int")
     verdict = F.when(votes > 0, F.struct(-votes / (turnout + 1), "cell.grid", "candidate"))
     return (
-        placed.join(leaders, "cell", "left")
+        placed.join(lookup_side(leaders), "cell", "left")
         .groupBy("road_id", "reading_count", "listed_type")
         .agg(F.min(verdict)["candidate"].alias("predicted_type"))
     )

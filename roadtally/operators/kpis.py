@@ -98,6 +98,7 @@ def analytics_tables(processed: Mapping[str, DataFrame]) -> dict[str, DataFrame]
 
 def critical_zones(congestion: DataFrame) -> DataFrame:
     """Rank the known zones whose priority is HIGH or URGENT, from congestion KPIs with one row per zone."""
+    # One task ranks them. A town has a few dozen zones however many sensors it has.
     worst_first = Window.orderBy(F.desc("congestion_rate_pct"), "zone")
     return congestion.where(F.isnotnull("zone") & F.col("congestion_priority").isin("URGENT", "HIGH")).select(
         "zone",

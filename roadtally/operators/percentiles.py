@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.operators.keyed import join_keys
-from roadtally.session import broadcast_if_few, materialize
+from roadtally.session import broadcast_if_few, lookup_side, materialize
 
 Position = Callable[[Column], Column]
 
@@ -142,7 +142,7 @@ def median_and_deviation(
             .groupBy(*keys, "median")
             .agg(F.sum(weight).alias("n"), F.percentile(distance, 0.5, F.col(weight)).alias("deviation"))
         )
-    medians = interpolated(frequencies, keys, value, {"median": 50}, weight)
+    medians = lookup_side(interpolated(frequencies, keys, value, {"median": 50}, weight))
     distances = join_keys(frequencies, medians, keys).select(*keys, "median", weight, distance.alias("distance"))
     return interpolated(distances, [*keys, "median"], "distance", {"deviation": 50}, weight)
 

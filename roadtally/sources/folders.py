@@ -87,13 +87,13 @@ def spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if is_small else rows
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str | int) -> DataFrame:
     """Stream one Parquet file, or all that are and will be anywhere under a folder."""
     system, location = _locate(spark, path)
     if system.isFile(location):
         # Spark streams only folders and patterns, so the file is named by a pattern that matches nothing else.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
 
 
 def create(spark: SparkSession, path: str) -> None:

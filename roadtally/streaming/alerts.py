@@ -48,25 +48,24 @@ class CarryOverJob(StreamJob):
         """Write a batch's folder. A batch without readings changes nothing and gets none."""
         last_arrival = readings.agg(F.max("received_at")).first()[0]
         if last_arrival is not None:
-            carried = self._carried([number for number in self._batch_ids() if number < batch_id])
-            rows = self.advance(carried, readings, moment(last_arrival - TOLERANCE))
+            earlier = (n for n in reversed(range(batch_id)) if folders.exists(self.spark, self._batch_folder(n)))
+            rows = self.advance(self._carried(next(earlier, None)), readings, moment(last_arrival - TOLERANCE))
             self.table.replace_folders(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def stored(self) -> tuple[DataFrame, DataFrame]:
         """The settled rows and the carried ones, both as of the same batch."""
-        batch_ids = self._batch_ids()
-        so_far = F.col("batch_id") <= max(batch_ids, default=-1)
-        settled = self.table.read_or_empty().where(so_far & ~F.col("carried"))
-        return settled.drop("carried", "batch_id"), self._carried(batch_ids)
+        last = max(map(int, folders.partition_values(self.spark, self.table_path, "batch_id")), default=None)
+        settled = self.table.read_or_empty().where((F.col("batch_id") <= last) & ~F.col("carried"))
+        return settled.drop("carried", "batch_id"), self._carried(last)
 
-    def _batch_ids(self) -> list[int]:
-        return [int(number) for number in folders.partition_values(self.spark, self.table_path, "batch_id")]
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.table_path}/batch_id={batch_id}"
 
-    def _carried(self, batch_ids: list[int]) -> DataFrame:
-        if not batch_ids:
+    def _carried(self, batch_id: int | None) -> DataFrame:
+        if batch_id is None:
             return folders.no_rows(self.spark, self.schema)
-        last = self.spark.read.schema(self._file_schema).parquet(f"{self.table_path}/batch_id={max(batch_ids)}")
-        return last.where("carried").drop("carried")
+        rows = self.spark.read.schema(self._file_schema).parquet(self._batch_folder(batch_id))
+        return rows.where("carried").drop("carried")
 
 
 class CongestionAlerts(CarryOverJob):

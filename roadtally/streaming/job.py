@@ -28,8 +28,7 @@ _PLAIN_RENAME_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.
 
 def is_on_time() -> Column:
     """Whether the reading's time is within the tolerance of its arrival; null if it has none."""
-    arrival = F.col("received_at")
-    return F.col("event_time").between(arrival - TOLERANCE, arrival + TOLERANCE)
+    return F.abs(F.col("received_at") - F.col("event_time")) <= F.lit(TOLERANCE)
 
 
 def _stream_settings(spark: SparkSession, progress: str) -> dict[str, str]:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
+from roadtally import queries
 from roadtally.plans.checks import QualityError
 from roadtally.queries import ingest, kpis, lake, models, quality, roads, sensors, streams, warehouse, zones
-from roadtally.session import run_together
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -82,20 +86,31 @@ STATEMENTS = {
     models.status_outlook: models.STATUS_OUTLOOK_SQL,
     models.speed_occupancy_fit: models.SPEED_LINES_SQL,
 }
+ARCHIVES = ("sample_archive", "odd_archive", "empty_archive")
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, query, sample_archive, odd_archive, empty_archive):
-    archives = [sample_archive, odd_archive]
-    if query is not warehouse.end_to_end_refresh:
-        archives.append(empty_archive)
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple, Future]]:
+    """Runs the selected comparisons several at a time, since one small query leaves most cores idle."""
+    folders = {name: request.getfixturevalue(name) for name in ARCHIVES}
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+
+    def compare(query: queries.Query, archive: str) -> None:
+        assert_matches_sql(query(spark, folders[archive]), STATEMENTS[query], folders[archive])
 
-    def compare(archive: str) -> None:
-        assert_matches_sql(query(spark, archive), STATEMENTS[query], archive)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["query"], case["archive"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-    run_together(spark, {archive: partial(compare, archive) for archive in archives})
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("archive", ARCHIVES)
+def test_query_matches_its_statement(comparisons, query, archive):
+    fails_the_gate = (query, archive) == (warehouse.end_to_end_refresh, "empty_archive")
+    with pytest.raises(QualityError, match="empty") if fails_the_gate else nullcontext():
+        comparisons[query, archive].result()
 
 
-def test_refresh_of_an_empty_topic_fails_the_gate(spark, empty_archive):
-    with pytest.raises(QualityError, match="empty"):
-        warehouse.end_to_end_refresh(spark, empty_archive)
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall("^### `(.*)`$", catalogue, re.MULTILINE) == list(queries.by_name())
