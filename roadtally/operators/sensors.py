@@ -16,7 +16,7 @@ from roadtally.functions.labels import live_status
 from roadtally.functions.measures import MEAN_NAMES, has_occupancy, has_speed, zone_key
 from roadtally.operators import series
 from roadtally.operators.keyed import with_group_totals
-from roadtally.session import materialize
+from roadtally.session import lookup_side, materialize
 
 # Ratio between the edges of a speed band. It must be below 2; see ``_with_recovery``.
 _BAND_RATIO = 1.9
@@ -159,11 +159,10 @@ def slowdowns(readings: DataFrame, within: timedelta = TEN_MINUTES, block: timed
         )
         .where(~F.col("borrowed"))
     )
-    lowest_speed = usable.where(speed > 0).agg(F.min(speed)).scalar()
-    return _with_recovery(marked, lowest_speed, block)
+    return _with_recovery(marked, block)
 
 
-def _with_recovery(marked: DataFrame, lowest_speed: Column, block: timedelta) -> DataFrame:
+def _with_recovery(marked: DataFrame, block: timedelta) -> DataFrame:
     """Find when each slowdown ended, without pairing it with all later readings.
 
     A slowdown that starts during another has at most half its recovery speed. So among slowdowns whose recovery
@@ -172,15 +171,26 @@ def _with_recovery(marked: DataFrame, lowest_speed: Column, block: timedelta) ->
     """
 
     def band(speed: Column) -> Column:
-        return F.floor(F.log(_BAND_RATIO, F.greatest(speed, lowest_speed / 2, F.lit(math.ulp(0)))))
-
-    speed, before = F.col("average_speed"), F.coalesce("speed_before", F.lit(0.0))
-    bands = F.when(F.isnotnull("slowdown"), F.array(band(before / 2))).when(
-        speed > before, F.sequence(band(before), band(speed))
+        return F.floor(F.log(_BAND_RATIO, F.greatest(speed, F.lit(math.ulp(0)))))
+
+    speed, before, is_slowdown = F.col("average_speed"), F.zeroifnull("speed_before"), F.isnotnull("slowdown")
+    moves = materialize(
+        marked.where(is_slowdown | (speed > before)).select(
+            "sensor_id",
+            "event_time",
+            speed,
+            "slowdown",
+            band(F.when(is_slowdown, before / 2).otherwise(before)).alias("from_band"),
+            band(F.when(is_slowdown, before / 2).otherwise(speed)).alias("to_band"),
+        )
+    )
+    watched = (
+        moves.where(is_slowdown)
+        .groupBy("sensor_id", F.col("from_band").alias("band"))
+        .agg(F.min("event_time").alias("since"))
     )
-    banded = marked.withColumn("bands", bands)
-    candidates = materialize(
-        banded.select("sensor_id", F.explode("bands").alias("band"), "event_time", speed, "slowdown")
+    candidates = moves.join(lookup_side(watched), "sensor_id").where(
+        "band BETWEEN from_band AND to_band AND event_time >= since"
     )
     following = series.carry_forward(candidates, ["sensor_id", "band"], window_start(block), ["event_time"], "slowdown")
     recovered = speed > F.col("slowdown.speed_before") / 2
