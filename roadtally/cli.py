@@ -72,6 +72,11 @@ def run_ingest(spark: SparkSession, options: Namespace) -> None:
         ingest.ingest(spark, _topic(options), group, subscription)
 
 
+def run_repair(spark: SparkSession, options: Namespace) -> None:
+    """Mend newly quarantined messages where that takes no guessing, and send them to the topic again."""
+    ingest.resend_repaired(spark, _topic(options), options.quarantine, options.progress)
+
+
 def run_process(spark: SparkSession, options: Namespace) -> None:
     """Write the three processed tables from the whole raw lake."""
     processed.process_lake(spark, options.lake, options.processed, options.quarantine, options.run_time)
@@ -162,6 +167,7 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--flush-size", type=int, default=Subscription.flush_size, help="messages that start a write")
     own.add_argument("--flush-interval", type=_seconds, default=Subscription.flush_interval, metavar="SECONDS")
 
+    command("repair", run_repair, "quarantine progress", _topic_options)
     command("process", run_process, "lake processed quarantine", _run_time_option)
 
     own = command("analyse", run_analyse, "processed analytics", _run_time_option)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally import schemas
-from roadtally.operators import audits, decoding
+from roadtally.operators import audits, decoding, repair
 from roadtally.plans import cleaning
 from roadtally.queries.inputs import archived_topic
 from roadtally.queries.sql_parts import DECODED_MESSAGES, MESSAGE_OBJECTS, TOPIC_EVENTS, ZONE
@@ -41,16 +41,20 @@ FROM {TOPIC_EVENTS}
 """
 
 
+def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    group = ConsumerGroup.under(work_folder(spark, "ingest"))
+    set_aside(spark, archived_topic(data_dir), group, FROM_BEGINNING)
+    return read_quarantine(spark, group)
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic, and return the messages that were set aside with their reasons.
 
     The quarantine keeps each payload byte for byte, so that it can be repaired and sent again. Only its length is
     returned here.
     """
-    group = ConsumerGroup.under(work_folder(spark, "ingest"))
-    set_aside(spark, archived_topic(data_dir), group, FROM_BEGINNING)
     payload_bytes = F.length("payload").cast("bigint").alias("payload_bytes")
-    return read_quarantine(spark, group).select("msg_partition", "msg_offset", "broker_time", payload_bytes, "reason")
+    return _quarantined(spark, data_dir).select("msg_partition", "msg_offset", "broker_time", payload_bytes, "reason")
 
 
 QUARANTINED_MESSAGES_SQL = f"""
@@ -59,6 +63,16 @@ FROM {DECODED_MESSAGES} WHERE reason IS NOT NULL
 """
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that can be won back from the quarantine without guessing.
+
+    Quoted numbers and one-event arrays are unwrapped, and unreadable measures become null. ``fault`` is the reason for
+    which the message was set aside.
+    """
+    mended = repair.repaired(_quarantined(spark, data_dir))
+    return mended.select("msg_partition", "msg_offset", "fault", *schemas.EVENT_FIELDS)
+
+
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic with a stop halfway and a last start that finds nothing new, then account for its offsets.
 

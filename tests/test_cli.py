@@ -26,6 +26,7 @@ def test_single_stages_serve_the_same_rows_as_a_refresh(spark, run):
     for command in [
         "publish --archive @archive --topic-folder @topic",
         "ingest --topic-folder @topic --lake @lake --quarantine @messages --progress @progress --start earliest",
+        "repair --topic-folder @topic --quarantine @messages --progress @progress",
         "compact --lake @lake --compacted @compacted --quarantine @torn",
         f"process --lake @lake --processed @processed --quarantine @lines {when}",
         f"analyse --processed @processed --analytics @analytics {when}",

@@ -85,6 +85,12 @@ def test_the_report_shows_what_was_read_and_stored(analysed):
     assert "traffic_level:string" in str(report)
 
 
+def test_rows_of_no_known_run_are_refused(spark, tmp_path):
+    tables = {name: made_up.frame(spark, schema, [{"run_date": MONDAY}]) for name, schema in schemas.PROCESSED.items()}
+    with pytest.raises(QualityError, match="no run_ts"):
+        analytics.build_analytics(tables, str(tmp_path), NOON)
+
+
 def test_a_backfill_can_be_repeated(spark, tmp_path, odd_archive):
     runs = load(spark, odd_archive, "processed_speed")
     first = analytics.backfill("speed_by_road", runs, str(tmp_path / "table"), NOON).collect()
