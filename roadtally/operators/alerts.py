@@ -106,16 +106,20 @@ def sightings(readings: DataFrame) -> DataFrame:
 def with_confirmation(seen: DataFrame, block: timedelta = series.BLOCK) -> DataFrame:
     """Add ``confirmed_at``: the time of the latest sighting within reach by another sensor on the same stretch.
 
-    Along a stretch's sightings, that is where the sensor last changed. So no two sightings are ever paired.
+    Sightings are reduced to one row per stretch and instant. Several sensors at one instant confirm each other, and a
+    sole one is confirmed from where the sensor last changed. So no two sightings are ever paired.
     """
-    # The default frame takes in all rows of the same instant, which confirm each other.
-    in_order = Window.partitionBy("road_id", "zone", "block").orderBy("event_time")
-    handover = F.when(F.lag("sensor_id").over(in_order) != F.col("sensor_id"), F.lag("event_time").over(in_order))
-    latest = F.max("handover").over(in_order)
-    return (
-        series.blocks_looking_back(seen, CONFIRMATION_REACH, block)
-        .withColumn("handover", handover)
-        .withColumn("confirmed_at", F.when(latest >= F.col("event_time") - CONFIRMATION_REACH, latest))
-        .where(~F.col("borrowed"))
-        .select(*seen.columns, "confirmed_at")
+    instant = ["road_id", "zone", "event_time"]
+    time, sole = F.col("event_time"), F.col("sole_sensor")
+    instants = seen.groupBy(*instant).agg(
+        F.when(F.min("sensor_id") == F.max("sensor_id"), F.min("sensor_id")).alias("sole_sensor")
+    )
+    in_order = Window.partitionBy("road_id", "zone", "block").orderBy(time)
+    has_changed = ~F.lag(sole).over(in_order).eqNullSafe(sole)
+    confirmations = (
+        series.blocks_looking_back(instants, CONFIRMATION_REACH, block)
+        .withColumn("handover", F.when(sole.isNull(), time).when(has_changed, F.lag(time).over(in_order)))
+        .withColumn("confirmed_at", F.max("handover").over(in_order))
+        .where(~F.col("borrowed") & (F.col("confirmed_at") >= time - CONFIRMATION_REACH))
     )
+    return seen.join(confirmations.select(*instant, "confirmed_at"), instant, "left")

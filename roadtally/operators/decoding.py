@@ -43,7 +43,7 @@ def is_plain(text: Column) -> Column:
 
 
 def decode(rows: DataFrame, column: str = "payload") -> DataFrame:
-    """Add the eight event fields and a ``reason`` to rows whose ``column`` holds an event as text or bytes.
+    """Add the eight event fields, ``is_plain`` and a ``reason`` to rows whose ``column`` holds text or bytes.
 
     ``reason`` is null for a well-formed event. Otherwise it is the first fault among EMPTY, BAD_ENCODING,
     NOT_AN_OBJECT, BAD_TIME, BAD_ZONE and BAD_FIELD. No input raises an error. Works on batches and streams.
@@ -57,7 +57,7 @@ def decode(rows: DataFrame, column: str = "payload") -> DataFrame:
 def _decoding_steps(column: str) -> tuple[dict[str, Column], dict[str, Column], dict[str, Column], Column]:
     """Three sets of columns to add in turn, and the outcome. Building them takes longer than a small batch does."""
     text = F.col(column).cast("string")
-    plain, event, document = F.col("_plain"), F.col("_event"), F.col("_document")
+    plain, event, document = F.col("is_plain"), F.col("_event"), F.col("_document")
     parsed = {
         "_event": F.from_json(F.when(plain, text), EVENT),
         "_document": json_text.read_fields(F.when(~plain, text), EVENT_FIELDS),
@@ -73,12 +73,12 @@ def _decoding_steps(column: str) -> tuple[dict[str, Column], dict[str, Column],
         .when(F.isnull("zone") | ~F.length("zone").between(1, MAX_ZONE_LENGTH), "BAD_ZONE")
         .when(mistyped, "BAD_FIELD")
     )
-    return {"_plain": is_plain(text)}, parsed, typed, F.struct(*EVENT_FIELDS, reason.alias("reason"))
+    return {"is_plain": is_plain(text)}, parsed, typed, F.struct(*EVENT_FIELDS, plain, reason.alias("reason"))
 
 
 def well_formed(rows: DataFrame, column: str = "payload") -> DataFrame:
     """The rows that hold an event, with its fields added."""
-    return decode(rows, column).where(F.isnull("reason")).drop("reason")
+    return decode(rows, column).where(F.isnull("reason")).drop("is_plain", "reason")
 
 
 def malformed(rows: DataFrame, column: str = "payload") -> DataFrame:

@@ -102,16 +102,18 @@ class ConfirmedCongestion(CarryOverJob):
         return alerts.sightings(readings)
 
     def advance(self, carried: DataFrame, readings: DataFrame, horizon: Column) -> DataFrame:
-        seen = (
-            carried.unionByName(readings.select(*alerts.SIGHTING_COLUMNS), allowMissingColumns=True)
-            .groupBy(*alerts.SIGHTING_COLUMNS)
-            .agg(F.max("confirmed_at").alias("confirmed_before"))
+        seen = carried.withColumnRenamed("confirmed_at", "confirmed_before").unionByName(
+            readings.select(*alerts.SIGHTING_COLUMNS), allowMissingColumns=True
         )
         return (
             alerts.with_confirmation(seen)
             .withColumn("confirmed_at", F.greatest("confirmed_at", "confirmed_before"))
             .withColumn("carried", F.col("event_time") >= horizon - alerts.CONFIRMATION_REACH)
             .where(F.col("carried") | F.isnotnull("confirmed_at"))
+            # As one struct, the key gets a shuffle of its own, which leaves Spark free to split a skewed join.
+            .groupBy(F.struct(*alerts.SIGHTING_COLUMNS, "carried").alias("sighting"))
+            .agg(F.max("confirmed_at").alias("confirmed_at"))
+            .select("sighting.*", "confirmed_at")
         )
 
     def read(self) -> DataFrame:
