@@ -39,6 +39,16 @@ def test_a_rerun_withdraws_the_folders_that_it_has_no_rows_for(spark, table):
     assert_same_rows(table.read(), [("a", 2), ("c", 1)])
 
 
+def test_a_merge_opens_only_the_folders_that_it_touches(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"), "day date, number int", ("day",))
+    monday, tuesday = NOON.date(), at(days=1).date()
+    table.replace_folders(made_up.frame(spark, table.schema, [(monday, 1), (tuesday, 1)]))
+    # A made-up file that raises if anything opens it.
+    (tmp_path / "table" / f"day={tuesday}" / "broken.parquet").write_text("not Parquet")
+    table.upsert(made_up.frame(spark, table.schema, [(monday, 2)]), ["day", "number"])
+    assert_same_rows(table.read().where(F.col("day") == monday), [(monday, 1), (monday, 2)])
+
+
 def test_a_merge_killed_while_swapping_a_folder_loses_no_rows(spark, tmp_path, table):
     table.replace_folders(made_up.frame(spark, NAMED, [("a", 1), ("a", 2), ("b", 1)]))
     # What the kill leaves behind: the merged folder is staged, and the old one is gone.

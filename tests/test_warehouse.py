@@ -158,6 +158,16 @@ def test_a_failed_refresh_stops_early_and_is_repaired_by_repeating_it(spark, tmp
     assert served_after_refresh() == served_after_refresh() == [(50.0, 2)]
 
 
+def test_noise_from_summing_does_not_decide_how_a_refresh_rounds(spark, tmp_path):
+    # In doubles, the mean of these two is 0.034999999999999996.
+    messages = made_up.message_rows([event_text(occupancy_rate=rate) for rate in (0.01, 0.06)])
+    made_up.add_file(tmp_path / "topic", schemas.MESSAGE, messages)
+    database = Database.embedded(spark)
+    refresh(Warehouse(spark, str(tmp_path / "warehouse")), FolderTopic(str(tmp_path / "topic")), database, NOON)
+    summary = database.read(spark, "mobility_summary")
+    assert summary.select("occupancy_rate_avg", "congestion_rate_pct").collect() == [(0.04, 0.04)]
+
+
 def test_retries_report_each_failure_and_raise_the_last(caplog):
     attempts = iter([0, 0, 0, 1])
     with pytest.raises(ZeroDivisionError):
