@@ -20,6 +20,8 @@ from roadtally.session import lookup_side, materialize
 
 # Ratio between the edges of a speed band. It must be below 2; see ``_with_recovery``.
 _BAND_RATIO = 1.9
+# What a faulty speed has beyond this many km/h is summed apart, or it would swallow the digits of the other speeds.
+_ABSURD_SPEED = 10_000.0
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 6, block: timedelta = series.BLOCK) -> DataFrame:
@@ -86,11 +88,14 @@ def peer_bias(readings: DataFrame) -> DataFrame:
         .groupBy("road_id", zone_key().alias("zone"), window_start().alias("window_start"), "sensor_id")
         .agg(F.avg("average_speed").alias("own"))
     )
-    cell_totals = {"total": F.sum(own), "sensors": F.count("*")}
+    usual = F.least(own, F.lit(_ABSURD_SPEED))
+    excess = own - usual
+    cell_totals = {"usual": F.sum(usual), "excess": F.sum(excess), "sensors": F.count("*")}
+    of_peers = (F.col("usual") - usual) + (F.col("excess") - excess)
     return (
         with_group_totals(own_speeds, ["window_start", "road_id", "zone"], cell_totals, spread_by="sensor_id")
         .where(F.col("sensors") > 1)
-        .withColumn("peer", (F.col("total") - own) / (F.col("sensors") - 1))
+        .withColumn("peer", of_peers / (F.col("sensors") - 1))
         .groupBy("sensor_id")
         .agg(F.count("*").alias("cell_count"), F.avg(own).alias("own_speed"), F.avg("peer").alias("peer_speed"))
         .withColumn("speed_ratio", F.try_divide("own_speed", "peer_speed"))

@@ -69,6 +69,13 @@ def test_smoothing_follows_its_recursion_over_many_weeks(spark):
     assert_same_rows(smoothed, zip(map(at, minutes), expected))
 
 
+def test_an_absurd_speed_does_not_blur_the_speed_of_its_peers(spark):
+    speeds = {"faulty": 3.4e38, "a": 30.1, "b": 50.3}
+    readings = made_up.readings(spark, [{"sensor_id": name, "average_speed": speed} for name, speed in speeds.items()])
+    peers = sensors.peer_bias(readings).select("sensor_id", "peer_speed")
+    assert_same_rows(peers, [("faulty", 40.2), ("a", 1.7e38), ("b", 1.7e38)])
+
+
 def test_crowded_groups_get_the_totals_of_a_window(spark):
     rows = made_up.frame(spark, "key string, id int", zip([None] * 9 + ["a"] * 7 + ["b", "b", "c"], itertools.count()))
     spread = with_group_totals(rows, ["key"], {"total": F.sum("id")}, spread_by="id", crowd=2)
