@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from contextlib import AbstractContextManager
+import hashlib
+import re
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import AbstractContextManager, closing, contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +23,8 @@ _MAX_VALUE_BYTES = 240
 
 # Spark gives a reading task at least 4 MB. With less than half of that per core, most cores would stay idle.
 _BYTES_PER_CORE = 2 * 1024 * 1024
+# By default a stream skips files that are a week older than the newest it has seen, such as a backlog that is moved in.
+_ANY_AGE = "365000d"
 
 
 def folder_value(text: Column) -> Column:
@@ -71,6 +76,57 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(prefix) for name in entry_names(spark, path) if name.startswith(prefix)]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in system.globStatus(location) or []]
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def change_stamp(spark: SparkSession, path: str) -> str | None:
+    """A text that changes whenever a file is added to a folder directly under ``path``. It takes a single listing.
+
+    It is None on a file system that keeps no modification times of folders.
+    """
+    system, location = _locate(spark, path)
+    entries = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(system.listStatus(location))
+    listing = re.sub(r"access_time=\d+", "", entries)
+    return None if "modification_time=0;" in listing else hashlib.sha256(listing.encode()).hexdigest()[:32]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if it isn't there."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Make ``content`` that of a small file, and return the file's full address."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(content)
+    return system.makeQualified(location).toString()
+
+
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside this block, Spark lists many folders or files with one task per core instead of one task each."""
     return scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))})
@@ -81,9 +137,8 @@ def spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
 
     JSON text compresses so well that even a small file takes a while to parse. Large inputs aren't shuffled.
     """
-    system, location = _locate(rows.sparkSession, path)
     tasks = task_count(rows.sparkSession)
-    is_small = system.getContentSummary(location).getLength() < tasks * _BYTES_PER_CORE
+    is_small = size(rows.sparkSession, path) < tasks * _BYTES_PER_CORE
     return rows.repartition(tasks, *keys) if is_small else rows
 
 
@@ -93,7 +148,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str |
     if system.isFile(location):
         # Spark streams only folders and patterns, so the file is named by a pattern that matches nothing else.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=_ANY_AGE, **options)
+    return reader.parquet(path)
 
 
 def create(spark: SparkSession, path: str) -> None:
@@ -110,6 +166,37 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one folder tree to the same places in another, whose own files stay as they are."""
+    taken = set(entry_names(spark, target))
+    for name in entry_names(spark, source):
+        if not name.startswith(("_", ".")):
+            merge = name in taken and "=" in name
+            (move_contents if merge else move)(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder for the ``with`` block to fill and empty. It is removed afterwards, unless the block fails."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    yield path
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def bookmark(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The value that :func:`set_bookmark` last kept under this name."""
+    return next(iter(partition_values(spark, folder, name)), None)
+
+
+def set_bookmark(spark: SparkSession, folder: str, name: str, value: str) -> None:
+    """Keep a value as the name of an empty folder, so that one atomic rename changes it."""
+    if (previous := bookmark(spark, folder, name)) is None:
+        create(spark, f"{folder}/{name}={value}")
+    else:
+        move(spark, f"{folder}/{name}={previous}", f"{folder}/{name}={value}")
+
+
 def recover_interrupted_swap(spark: SparkSession, table: str) -> None:
     """Put in place a partition folder that a dynamic overwrite had removed, but not yet replaced, when it was killed.
 

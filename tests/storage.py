@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from pathlib import Path
 
 
@@ -10,6 +12,12 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*")}
 
 
+def backdate(file: Path, days: int) -> None:
+    """Make a file look as if it was written that long ago."""
+    then = time.time() - days * 86_400
+    os.utime(file, (then, then))
+
+
 def forget_last_commits(progress: Path | str) -> None:
     """Make a job's queries look as if they stopped after writing their last batch, but before recording it."""
     for commits in Path(progress).glob("*/commits"):
