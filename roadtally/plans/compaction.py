@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark import StorageLevel
@@ -17,6 +17,8 @@ from roadtally.sources.parquet import ParquetTable
 
 # About 130 MB of Parquet.
 EVENTS_PER_FILE = 5_000_000
+# Raw text that is decoded at once and held on the executors' disks. A larger date is still taken whole.
+BYTES_AT_ONCE = 256 * 1024**3
 
 
 def compacted_lake(spark: SparkSession, folder: str, events_per_file: int = EVENTS_PER_FILE) -> ParquetTable:
@@ -38,6 +40,7 @@ def compact(
     quarantine_folder: str,
     dates: Sequence[date] | None = None,
     events_per_file: int = EVENTS_PER_FILE,
+    bytes_at_once: int = BYTES_AT_ONCE,
 ) -> int:
     """Compact the lake, or only its ``dates``, and return the number of events. The raw lake stays as it is.
 
@@ -45,17 +48,35 @@ def compact(
     Raises if the compacted dates don't hold exactly as many events as the raw ones.
     """
     target = compacted_lake(spark, target_folder, events_per_file)
+    quarantine = set_aside_lines(spark, quarantine_folder)
+    wanted = [day for day in lake.folder_dates(spark, lake_folder) if dates is None or day in map(str, dates)]
+    ranges = _date_ranges({day: folders.size(spark, f"{lake_folder}/date={day}") for day in wanted}, bytes_at_once)
+    return sum(_compact_lines(lake.read_lines(spark, lake_folder, days), target, quarantine) for days in ranges)
+
+
+def _date_ranges(sizes: dict[str, int], budget: int) -> Iterator[list[str]]:
+    days, total = [], 0
+    for day, size in sizes.items():
+        if days and total + size > budget:
+            yield days
+            days, total = [], 0
+        days.append(day)
+        total += size
+    yield days
+
+
+def _compact_lines(raw_lines: DataFrame, target: ParquetTable, quarantine: ParquetTable) -> int:
     is_rejected = F.isnotnull("reason")
-    lines = lake.decode_lines(lake.read_lines(spark, lake_folder, dates)).withColumns(
+    lines = lake.decode_lines(raw_lines).withColumns(
         {"line_text": F.when(is_rejected, F.col("line_text")), "line_id": F.monotonically_increasing_id()}
     )
     lines.persist(StorageLevel.DISK_ONLY)
     try:
         event_count, event_dates = _write_events(lines.where(~is_rejected), target)
-        set_aside_lines(spark, quarantine_folder).replace_folders(lines.where(is_rejected))
+        quarantine.replace_folders(lines.where(is_rejected))
     finally:
         lines.unpersist()
-    require_equal_counts(target_folder, event_count, target.read().where(folders.among("date", event_dates)).count())
+    require_equal_counts(target.path, event_count, target.read().where(folders.among("date", event_dates)).count())
     return event_count
 
 
@@ -82,5 +103,5 @@ def describe_folders(table: ParquetTable) -> DataFrame:
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
         F.sum("occupancy_rate").alias("occupancy_sum"),
-        F.count_distinct("file_name").alias("file_count"),
+        F.count_distinct("file_path").alias("file_count"),
     )

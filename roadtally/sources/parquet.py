@@ -1,7 +1,7 @@
 """Snappy Parquet tables in partition folders, written so that a job can be run again.
 
-Nothing here deletes a path. Rows change only through Spark's dynamic partition overwrite, which swaps in the folders
-that a write filled once all its tasks have succeeded, and leaves every other folder alone.
+Rows change through Spark's dynamic partition overwrite, which swaps in the folders that a write filled once all its
+tasks have succeeded, and leaves every other folder alone. Any Parquet reader sees the same rows as this module does.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -18,9 +19,6 @@ from roadtally.operators.keyed import without_keys
 from roadtally.session import materialize, task_count
 from roadtally.sources import folders
 
-# Set on the placeholder row of a folder that a rerun no longer has rows for.
-_WITHDRAWN = "_withdrawn"
-
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     """A folder number for tables without a date. A table must always be written with the same ``buckets``."""
@@ -57,14 +55,13 @@ class ParquetTable:
         return folders.exists(self.spark, self.path)
 
     def read(self, with_file: bool = False) -> DataFrame:
-        """The stored rows, optionally with their ``file_name``. Raises if the table has never been written."""
-        stored_schema = [self.schema, f"{_WITHDRAWN} boolean", *(f"{kept} string" for kept in self._spellings.values())]
+        """The stored rows, optionally with their ``file_path``. Raises if the table has never been written."""
+        stored_schema = [self.schema, *(f"{kept} string" for kept in self._spellings.values())]
         return (
             self.spark.read.schema(", ".join(stored_schema))
             .parquet(self.path)
-            .where(F.isnull(_WITHDRAWN))
             .withColumns({name: F.coalesce(kept, name) for name, kept in self._spellings.items()})
-            .select(*self._fields.names, *(["_metadata.file_name"] if with_file else []))
+            .select(*self._fields.names, *(["_metadata.file_path"] if with_file else []))
         )
 
     def read_or_empty(self) -> DataFrame:
@@ -72,7 +69,7 @@ class ParquetTable:
         return self.read() if self.exists() else folders.no_rows(self.spark, self.schema)
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the folders that ``rows`` belong in. For tables in date or bucket folders."""
+        """The stored rows of the folders that ``rows`` belong in. For folders named by a date or number."""
         if not self.exists():
             return folders.no_rows(self.spark, self.schema)
         (name,) = self.partition_by
@@ -81,23 +78,26 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self._writer(self._by_folder(rows)).mode("append").parquet(self.path)
+        self._write(self._by_folder(rows), "append")
 
     def replace_folders(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Make ``rows`` the whole content of the folders that they belong in.
 
         Without ``shuffle``, the caller has already shared the rows among the write tasks.
         """
-        writer = self._writer(self._by_folder(rows) if shuffle else rows)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(self._by_folder(rows) if shuffle else rows, "overwrite")
 
     def replace_where(self, scope: Column, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the folders within ``scope``, including those that get no row."""
+        """Make ``rows`` the whole content of the folders within ``scope``. One that gets no row holds an empty file."""
+        earlier_files = []
         if self.exists():
-            filled = self.read().where(scope).select(*self.partition_by).distinct()
-            emptied = without_keys(filled, rows, self.partition_by).withColumn(_WITHDRAWN, F.lit(True))
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
+            filled = self.read(with_file=True).where(scope).groupBy(*self.partition_by).agg(F.min("file_path"))
+            earlier_files = [unquote(row[-1]) for row in filled.collect()]
         self.replace_folders(rows)
+        for file in earlier_files:
+            if folders.exists(self.spark, file):
+                nothing = folders.no_rows(self.spark, self.schema).drop(*self.partition_by)
+                nothing.write.parquet(file.rpartition("/")[0], "overwrite", compression="snappy")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite only the folders that ``changes`` touch, as ``combine(stored rows, changes)``.
@@ -107,7 +107,9 @@ class ParquetTable:
         if self.exists():
             folders.recover_interrupted_swap(self.spark, self.path)
             changes = materialize(changes)
-        self.replace_folders(combine(self.read_folders_of(changes), changes))
+        merged = combine(self.read_folders_of(changes), changes)
+        # Text folders may take two writes, and the second must not look for files that the first has replaced.
+        self.replace_folders(materialize(merged) if self._spellings else merged)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, replacing stored rows with the same keys. The keys must determine the folder."""
@@ -118,10 +120,19 @@ class ParquetTable:
             return rows.repartition(task_count(self.spark), *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self._fields.names, *([_WITHDRAWN] if _WITHDRAWN in rows.columns else []))
-        for name, kept in self._spellings.items():
-            folder = folders.folder_value(F.col(name))
-            rows = rows.withColumns({kept: F.nullif(F.col(name), folder), name: folder})
-        writer = rows.write.options(compression="snappy", maxRecordsPerFile=self.rows_per_file)
-        return writer.partitionBy(*self.partition_by)
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Only the files of folders that can't be named by their value get the column that spells it out."""
+        rows = rows.select(*self._fields.names)
+        if not self._spellings:
+            self._save(rows, mode)
+            return
+        named = {name: folders.folder_value(F.col(name)) for name in self._spellings}
+        fits, seen = F.array(*named.values()) == F.array(*named), Observation()
+        self._save(rows.observe(seen, F.count_if(~fits).alias("unfit")).where(fits), mode)
+        if seen.get["unfit"]:
+            spelled = rows.where(~fits).withColumns({kept: F.col(name) for name, kept in self._spellings.items()})
+            self._save(spelled.withColumns(named), mode)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.options(maxRecordsPerFile=self.rows_per_file, partitionOverwriteMode="dynamic")
+        writer.parquet(self.path, mode, list(self.partition_by), compression="snappy")

@@ -46,10 +46,17 @@ def test_files_outside_the_wanted_folders_are_not_opened(spark, tmp_path, raw):
     assert events.select("folder_date", "zone", "zone_name").collect() == [(MONDAY, "2", "Old Town")]
 
 
+def test_other_dates_are_not_listed_and_misplaced_files_are_reported(spark, tmp_path, raw, caplog):
+    for name in ("top.jsonl", f"date={TUESDAY}/zoneless.jsonl"):
+        (tmp_path / "lake" / name).write_text(event_text())
+    assert len(lake.read_lines(spark, raw, dates=[TUESDAY]).inputFiles()) == 1
+    assert "top.jsonl" in caplog.text and "zoneless.jsonl" in caplog.text
+
+
 def test_compaction_splits_heavy_folders_and_can_be_repeated(spark, tmp_path, raw):
     target, quarantine = str(tmp_path / "compacted"), str(tmp_path / "quarantine")
-    for _ in range(2):
-        assert compaction.compact(spark, raw, target, quarantine, events_per_file=10) == 42
+    for at_once in (compaction.BYTES_AT_ONCE, 1):
+        assert compaction.compact(spark, raw, target, quarantine, events_per_file=10, bytes_at_once=at_once) == 42
     assert compaction.compact(spark, raw, target, quarantine, dates=[TUESDAY]) == 1
     described = compaction.describe_folders(compaction.compacted_lake(spark, target)).collect()
     assert {(row.event_count, row.file_count > 1) for row in described} == {(40, True), (1, False)}
