@@ -11,6 +11,27 @@ from pyspark.sql import functions as F
 CROWD = 100_000
 # At most this many such groups are broadcast. Any further one has less than the same share of all rows.
 _MAX_CROWDS = 10_000
+_FILTER_SLOTS = 1 << 22
+
+
+class KeyFilter:
+    """Sorts rows without a shuffle into those that may have one of the keys of ``wanted``, and those that don't.
+
+    Keys are hashed into a fixed number of slots, so the broadcast is bounded however many there are. A few other keys
+    pass too.
+    """
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]) -> None:
+        self._slot = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_SLOTS))
+        self._taken = F.broadcast(wanted.select(self._slot.alias("_slot")).distinct())
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have a wanted key."""
+        return rows.join(self._taken, self._slot == F.col("_slot"), "left_semi")
+
+    def refused(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return rows.join(self._taken, self._slot == F.col("_slot"), "left_anti")
 
 
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

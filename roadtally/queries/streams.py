@@ -1,13 +1,14 @@
-"""The streaming jobs, fed with a replay of the archive.
+"""The streaming jobs, fed from the archive.
 
-A replay makes several deliveries, and the job is stopped after each and resumed from its saved progress. The
-statements beside the queries say what the final result is in batch terms.
+A job with state gets a replay in several deliveries, and is stopped after each and resumed from its saved progress.
+The others stream the table as it is. The statements beside the queries say what the final result is in batch terms.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtally.queries.inputs import archived_topic
 from roadtally.queries.sql_parts import (
     EVENT_COLUMNS,
     HAS_OCCUPANCY,
@@ -27,6 +28,7 @@ from roadtally.queries.sql_parts import (
 from roadtally.session import work_folder
 from roadtally.sources.archive import load, load_readings
 from roadtally.sources.replay import Replay, arrival_order
+from roadtally.sources.topic import FROM_BEGINNING
 from roadtally.streaming.alerts import ConfirmedCongestion, CongestionAlerts
 from roadtally.streaming.current import RunningRoadSpeed, SensorState
 from roadtally.streaming.events import BaselineDeviation, DistinctEvents, EventStatus
@@ -43,6 +45,11 @@ def _replayed(job: StreamJob, rows: DataFrame, arrival: str) -> DataFrame:
     return job.read()
 
 
+def _on_topic(job: StreamJob, data_dir: str) -> DataFrame:
+    job.catch_up(archived_topic(data_dir).subscribe(job.spark, FROM_BEGINNING, job.progress))
+    return job.read()
+
+
 def _on_messages(job: StreamJob, data_dir: str) -> DataFrame:
     return _replayed(job, load(job.spark, data_dir, "topic_messages"), "broker_time")
 
@@ -58,7 +65,7 @@ def stream_event_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per well-formed message: Congestion above an occupancy of 80, Dense above 50, and otherwise Fluide.
     """
-    return _on_messages(EventStatus(spark, work_folder(spark, "event-status")), data_dir)
+    return _on_topic(EventStatus(spark, work_folder(spark, "event-status")), data_dir)
 
 
 EVENT_STATUS_SQL = f"""
@@ -86,7 +93,7 @@ def stream_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = BaselineDeviation(spark, work_folder(spark, "deviations"))
     job.learn(load_readings(spark, data_dir))
-    return _on_messages(job, data_dir)
+    return _on_topic(job, data_dir)
 
 
 BASELINE_DEVIATIONS_SQL = f"""

@@ -1,6 +1,6 @@
 """Streaming jobs that keep one current row per road or sensor.
 
-Their tables are spread over hash buckets, and a batch rewrites only the buckets with a changed row.
+A batch writes just the rows that it changed, and a reader takes each key's latest row.
 """
 
 from __future__ import annotations
@@ -15,26 +15,44 @@ from roadtally import schemas
 from roadtally.operators import kpis
 from roadtally.operators.decoding import well_formed
 from roadtally.operators.keyed import latest_per_key
-from roadtally.sources.parquet import ParquetTable, key_bucket
+from roadtally.sources.parquet import ParquetTable
 from roadtally.streaming.job import TOLERANCE, StreamJob
 
+_FAN_IN = 4
+_TOP_LEVEL = 4
+
 
 class KeyedTableJob(StreamJob):
-    """A job whose table has one row per key. The number of ``buckets`` is fixed when the table is first written."""
+    """A job whose table has one current row per key: the one that is greatest by ``order``.
+
+    The table's folders are reused like the digits of a counter. Every 4th batch folds in the changes of the three
+    before it, every 16th those of fifteen, and so on, until every 256th rewrites the whole table. So there are never
+    more than 14 folders, and one is overwritten only after its rows have been folded into another. That also makes it
+    harmless to run a batch again.
+    """
 
     keys: ClassVar[tuple[str, ...]]
+    order: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.buckets = buckets
-        self.table = ParquetTable(spark, self.table_path, f"{self.schema}, bucket int", ("bucket",))
-
-    def in_buckets(self, rows: DataFrame) -> DataFrame:
-        """Add the folder that each row belongs in."""
-        return rows.withColumn("bucket", key_bucket(self.keys, self.buckets))
+        self.table = ParquetTable(spark, self.table_path, f"{self.schema}, level int, slot int", ("level", "slot"))
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        """Upsert a batch's rows. Every batch must be stored, in order, even if it is empty."""
+        level, count = 0, batch_id + 1
+        while level < _TOP_LEVEL and count % _FAN_IN == 0:
+            level, count = level + 1, count // _FAN_IN
+        slot = count % (2 if level == _TOP_LEVEL else _FAN_IN)
+        rows = changes.select(*self.columns)
+        if level:
+            folded = (F.col("level") < level) | (F.lit(level == _TOP_LEVEL) & (F.col("slot") != slot))
+            rows = rows.unionByName(self.table.read_or_empty().where(folded).select(*self.columns))
+        latest = latest_per_key(rows, self.keys, self.order)
+        self.table.replace_folders(latest.withColumns({"level": F.lit(level), "slot": F.lit(slot)}), shuffle=False)
 
     def read(self) -> DataFrame:
-        return self.table.read_or_empty().drop("bucket")
+        return latest_per_key(self.table.read_or_empty().select(*self.columns), self.keys, self.order)
 
 
 class RunningRoadSpeed(KeyedTableJob):
@@ -45,16 +63,13 @@ class RunningRoadSpeed(KeyedTableJob):
     """
 
     keys = kpis.ROAD_KEYS
+    order = ("measurements_count",)
     schema = "road_id string, road_type string, measurements_count bigint, speed_avg_kmh double, speed_category string"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         means = kpis.means_by(well_formed(stream), self.keys).select(*self.keys, "measurements_count", "avg_speed")
         return {"speeds": kpis.speed_kpis(means).writeStream.outputMode("update").foreachBatch(self.store)}
 
-    def store(self, changed_roads: DataFrame, batch_id: int) -> None:
-        """Upsert the roads that a batch changed."""
-        self.table.upsert(self.in_buckets(changed_roads), self.keys)
-
 
 class SensorState(KeyedTableJob):
     """Keep each sensor's newest reading, ignoring those whose clock is ahead by more than the tolerance.
@@ -64,19 +79,12 @@ class SensorState(KeyedTableJob):
     """
 
     keys = ("sensor_id",)
+    order = ("event_time", "received_at", "reading_id")
     schema = schemas.READING
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         plausible = F.isnotnull("sensor_id") & (F.col("event_time") <= F.col("received_at") + TOLERANCE)
         return {"sensors": stream.where(plausible).writeStream.foreachBatch(self.store)}
 
-    def store(self, readings: DataFrame, batch_id: int) -> None:
-        """Upsert a batch's newest readings where they are newer than the stored ones."""
-        changes = self.in_buckets(self._newest(readings))
-        self.table.merge(changes, lambda stored, new: self._newest(stored.unionByName(new)))
-
     def read(self) -> DataFrame:
         return super().read().select(*schemas.EVENT_FIELDS, "reading_id")
-
-    def _newest(self, readings: DataFrame) -> DataFrame:
-        return latest_per_key(readings, self.keys, ["event_time", "received_at", "reading_id"])

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally import schemas
-from roadtally.functions.clock import date_of
+from roadtally.functions.clock import HOUR, epoch_steps
 from roadtally.functions.labels import live_status
 from roadtally.functions.measures import comparable, zone_key
 from roadtally.operators import zones
 from roadtally.operators.decoding import well_formed
-from roadtally.operators.keyed import without_keys
+from roadtally.operators.keyed import KeyFilter, without_keys
 from roadtally.session import materialize
 from roadtally.sources.parquet import ParquetTable
 from roadtally.streaming.job import StreamJob
@@ -61,23 +61,25 @@ class DistinctEvents(StreamJob):
     """Pass each event on when it is first seen, and drop every later copy.
 
     A copy may come at any time, so a state store could never forget anything. The table itself is the memory instead:
-    copies share their event date, and a batch is compared only with the dates that it names. For the same reason a
-    batch that is run again adds nothing.
+    copies share their hour and their hash. A batch scans only the hours that it names, and only stored events with one
+    of its hashes are compared in full. For the same reason a batch that is run again adds nothing.
     """
 
-    schema = f"{schemas.EVENT}, event_date date"
+    schema = f"{schemas.EVENT}, event_hash bigint, event_hour bigint"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = ParquetTable(spark, self.table_path, self.schema, ("event_date",))
+        self.table = ParquetTable(spark, self.table_path, self.schema, ("event_hour",))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"events": well_formed(stream).select(*schemas.EVENT_FIELDS).writeStream.foreachBatch(self.store)}
 
     def store(self, events: DataFrame, batch_id: int) -> None:
         """Append those of a batch's events that the table lacks."""
-        distinct = materialize(events.distinct().withColumn("event_date", date_of()))
-        self.table.append(without_keys(distinct, self.table.read_folders_of(distinct), schemas.EVENT_FIELDS))
+        filing = {"event_hash": F.xxhash64(*schemas.EVENT_FIELDS), "event_hour": epoch_steps(F.col("event_time"), HOUR)}
+        distinct = materialize(events.distinct().withColumns(filing))
+        suspects = KeyFilter(distinct, ["event_hash"]).passed(self.table.read_folders_of(distinct))
+        self.table.append(without_keys(distinct, suspects, schemas.EVENT_FIELDS))
 
     def read(self) -> DataFrame:
-        return self.table.read_or_empty().drop("event_date")
+        return self.table.read_or_empty().select(*schemas.EVENT_FIELDS)

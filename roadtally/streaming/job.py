@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import cached_property
 from threading import Event
 from typing import ClassVar
 
@@ -93,6 +94,11 @@ class StreamJob(ABC):
         self.table_path = f"{folder}/table"
         self.progress = f"{folder}/progress"
 
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return StructType.fromDDL(self.schema).names
+
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries by name, ready to be started."""
@@ -103,8 +109,7 @@ class StreamJob(ABC):
 
     def append_to_table(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row to the job's table exactly once."""
-        columns = StructType.fromDDL(self.schema).names
-        return rows.select(*columns).writeStream.format("parquet").option("path", self.table_path)
+        return rows.select(*self.columns).writeStream.format("parquet").option("path", self.table_path)
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> list[StreamingQuery]:
         """Start or resume the job. With an ``interval`` it keeps running; without one it ends when caught up."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadtally import schemas
@@ -11,6 +12,7 @@ from roadtally.queries import streams
 from roadtally.sources import folders
 from roadtally.sources.archive import load, load_readings
 from roadtally.sources.replay import Replay, arrival_order
+from roadtally.streaming import events
 from roadtally.streaming.alerts import ConfirmedCongestion, CongestionAlerts
 from roadtally.streaming.current import RunningRoadSpeed, SensorState
 from roadtally.streaming.events import BaselineDeviation, DistinctEvents, EventStatus
@@ -19,7 +21,7 @@ from roadtally.streaming.windows import SensorSessions, SlidingRoadSpeed, ZoneWi
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import at
-from tests.storage import forget_last_commits
+from tests.storage import backdate, data_files, forget_last_commits
 
 MESSAGES = ("topic_messages", "broker_time")
 READINGS = ("sensor_readings", "received_at")
@@ -85,6 +87,48 @@ def test_an_older_reading_does_not_set_a_sensor_back(spark, tmp_path):
     assert job.read().select("event_time", "zone").collect() == [(at(5), None)]
 
 
+def test_a_file_of_any_age_reaches_a_stream_of_readings(spark, tmp_path):
+    job, inbox = SensorState(spark, str(tmp_path)), tmp_path / "inbox"
+    deliver(job, [{}])
+    made_up.add_file(inbox, schemas.READING, made_up.reading_rows([{"sensor_id": "old"}]))
+    backdate(max(inbox.iterdir()), days=30)
+    deliver(job, [{}])
+    assert {row.sensor_id for row in job.read().collect()} == {"s1", "old"}
+
+
+def test_a_batch_writes_only_the_keys_that_it_touches(spark, tmp_path):
+    job = SensorState(spark, str(tmp_path))
+    job.store(made_up.readings(spark, [{"sensor_id": str(number)} for number in range(5_000)]), 0)
+    before = data_files(job.table_path)
+    job.store(made_up.readings(spark, [{"sensor_id": str(number), "event_time": at(1)} for number in range(50)]), 1)
+    written = data_files(job.table_path) - before
+    assert sum(pq.read_metadata(Path(job.table_path, name)).num_rows for name in written) == 50
+    assert_same_rows(job.read().groupBy("event_time").count(), [(at(0), 4_950), (at(1), 50)])
+
+
+def test_folders_are_reused_without_losing_a_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadtally.streaming.current._TOP_LEVEL", 2)
+    monkeypatch.setattr("roadtally.streaming.current._FAN_IN", 2)
+    job = SensorState(spark, str(tmp_path))
+    for batch in [*range(8), *range(7, 13)]:
+        changes = [] if batch == 5 else [{"sensor_id": str(batch)}, {"event_time": at(batch)}]
+        job.store(made_up.readings(spark, changes), batch)
+    expected = [("s1", at(12)), *((str(batch), at(0)) for batch in range(13) if batch != 5)]
+    assert_same_rows(job.read().select("sensor_id", "event_time"), expected)
+    assert len(list(Path(job.table_path).glob("level=*/slot=*"))) == 4
+
+
+def test_a_batch_is_compared_only_with_its_likely_copies(spark, tmp_path, monkeypatch):
+    def counts(numbers: range):
+        return made_up.readings(spark, [{"vehicle_count": number} for number in numbers]).select(*schemas.EVENT_FIELDS)
+
+    job, without_keys, compared = DistinctEvents(spark, str(tmp_path)), events.without_keys, []
+    job.store(counts(range(2_000)), 0)
+    monkeypatch.setattr(events, "without_keys", lambda *given: compared.append(given[1].count()) or without_keys(*given))
+    job.store(counts(range(1_990, 2_010)), 1)
+    assert compared == [10] and job.read().count() == 2_010
+
+
 def test_a_fluid_straggler_splits_an_alert(spark, tmp_path):
     job = CongestionAlerts(spark, str(tmp_path))
     deliver(
