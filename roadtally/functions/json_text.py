@@ -17,11 +17,21 @@ from roadtally.functions.measures import finite
 from roadtally.schemas import EVENT_FIELDS
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 _CHARACTER = r'[^"\\\x00-\x1f]'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+# No option lifts the parser's limit on the length of a name, so the rest of a longer one is cut off.
+_NAME_CHARACTERS = 24_000
+_LONG_NAME_OR_STRING = (
+    rf'("(?:{_CHARACTER}|{_ESCAPE}){{{_NAME_CHARACTERS}}}+)(?:{_CHARACTER}|{_ESCAPE})*+(")(?=\s*:)|({_JSON_STRING})'
+)
 _INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
 _DAY_OF_EVERY_YEAR = r"(?!02-(?:29|30)|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 
@@ -45,9 +55,12 @@ def object_pattern(fields: Mapping[str, str]) -> str:
 
 
 def _read(text: Column, item_type: str) -> Column:
+    shortened = F.regexp_replace(text, _LONG_NAME_OR_STRING, "$1$2$3")
     # A space after a closing quote is harmless, so only texts with escaped quotes need the slower pattern.
-    marked = F.when(text.contains('\\"'), F.regexp_replace(text, _JSON_STRING, '" $1')).otherwise(
-        F.replace(text, F.lit('"'), F.lit('" '))
+    marked = (
+        F.when(F.octet_length(text) > _NAME_CHARACTERS, F.regexp_replace(shortened, _JSON_STRING, '" $1'))
+        .when(text.contains('\\"'), F.regexp_replace(text, _JSON_STRING, '" $1'))
+        .otherwise(F.replace(text, F.lit('"'), F.lit('" ')))
     )
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
     return F.from_json(F.when(F.is_valid_utf8(text), wrapped), f"items array<{item_type}>, error string", _STRICT)
@@ -113,8 +126,8 @@ def as_integer(token: Column) -> Column:
 
 
 def as_number(token: Column) -> Column:
-    """The token's value if it is a finite number, else null. A number that overflows is read as quoted text."""
-    return F.when(~token.startswith(" "), token.try_cast("double"))
+    """The token's value if it is a finite number, else null."""
+    return F.when(~token.startswith(" "), finite(token.try_cast("double")))
 
 
 def as_time(token: Column) -> Column:

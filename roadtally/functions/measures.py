@@ -25,9 +25,9 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
-def finite(name: str) -> Column:
+def finite(column: Column | str) -> Column:
     """A numeric column as a double, with null in place of NaN and the infinities."""
-    value = F.col(name).cast("double")
+    value = (F.col(column) if isinstance(column, str) else column).cast("double")
     return F.when(is_finite(value), value)
 
 

@@ -6,32 +6,46 @@ read becomes null, and a message without a usable time, zone or encoding stays r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.measures import MEAN_NAMES
+from roadtally.functions.measures import MEAN_NAMES, finite
 from roadtally.operators.decoding import well_formed
 
-_MEASURE = rf'([{{,]\s*"(?:{"|".join(MEAN_NAMES)})"\s*:\s*)'
-_COUNT = r'([{,]\s*"vehicle_count"\s*:\s*)'
-_VALUE_END = r"(?=\s*[,}])"
-
-# Patterns and their replacements, in the order in which they are applied.
-_REPAIRS = {
-    "an array around the event": (r"(?s)\A\s*\[(.*)\]\s*\z", "$1"),
-    "quotes around a number": (rf'{_MEASURE}"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?)"', "$1$2"),
-    "a measure that is no number": (rf'{_MEASURE}(?:"[^"\\]*"|NaN|-?Infinity){_VALUE_END}', "$1null"),
-    "a whole count with decimals": (rf"{_COUNT}(-?\d+)\.0+{_VALUE_END}", "$1$2"),
-    "a fractional count": (rf"{_COUNT}-?\d+\.\d+{_VALUE_END}", "$1null"),
-}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MEASURE = rf'("(?:{"|".join(MEAN_NAMES)})"\s*:\s*)({_STRING}|[-+.\w]++)'
+# A text is a row of these: a measure with its value, a string, a stretch without quotes or brackets, or one character.
+_LEXEME = rf'(?s){_MEASURE}|{_STRING}|[^"\[\]{{}}]++|.'
+_DECIMAL = r"\A\s*[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?\s*\z"
+_ONE_ELEMENT_ARRAY = r"(?s)\A\s*\[(.*)\]\s*\z"
 
 
 def repaired(quarantined: DataFrame) -> DataFrame:
     """The quarantined messages that can be mended, with their new ``payload`` and its event fields.
 
-    ``fault`` is the reason for which a message was rejected.
+    Only the event's own three measures are changed, never a nested field of the same name. ``fault`` is the reason for
+    which a message was rejected.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    for pattern, replacement in _REPAIRS.values():
-        text = F.regexp_replace(text, pattern, replacement)
-    return well_formed(quarantined.withColumnRenamed("reason", "fault").withColumn("payload", text.cast("binary")))
+    text = F.regexp_replace(F.try_validate_utf8(F.col("payload").cast("string")), _ONE_ELEMENT_ARRAY, "$1")
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    mended = F.aggregate(F.regexp_extract_all(text, F.lit(_LEXEME), 0), start, _append)["text"]
+    return well_formed(quarantined.withColumnRenamed("reason", "fault").withColumn("payload", mended.cast("binary")))
+
+
+def _append(so_far: Column, lexeme: Column) -> Column:
+    depth = so_far["depth"] + F.when(lexeme.isin("{", "["), 1).when(lexeme.isin("}", "]"), -1).otherwise(0)
+    name, value = (F.regexp_extract(lexeme, rf"\A{_MEASURE}", group) for group in (1, 2))
+    written = F.when((depth == 1) & (name != ""), F.concat(name, _mend(name, value))).otherwise(lexeme)
+    return F.struct(depth.alias("depth"), F.concat(so_far["text"], written).alias("text"))
+
+
+def _mend(name: Column, value: Column) -> Column:
+    """The JSON for a measure that was quoted, isn't finite, or is a count with decimals. Any other stays as it is."""
+    is_count, is_quoted = name.contains("vehicle_count"), value.startswith('"')
+    content = F.when(is_quoted, F.get_json_object(F.concat(F.lit("["), value, F.lit("]")), "$[0]")).otherwise(value)
+    digits = F.when(content.rlike(_DECIMAL), content)
+    exact = digits.try_cast("decimal(38, 18)")
+    count = F.when(exact % 1 == 0, exact.try_cast("bigint")).cast("string")
+    number = F.when(is_count, count).otherwise(finite(digits.try_cast("double")).cast("string"))
+    is_spoiled = is_quoted | value.isin("NaN", "Infinity", "-Infinity") | (is_count & digits.isNotNull())
+    return F.when(is_spoiled, F.coalesce(number, F.lit("null"))).otherwise(value)

@@ -129,3 +129,21 @@ def test_published_messages_hold_every_reading(spark, odd_archive):
         assert list(json.loads(payload, parse_constant=refuse).items()) == list(zip(schemas.EVENT_FIELDS, fields))
     stored = load_readings(spark, odd_archive).select(*schemas.EVENT_FIELDS).collect()
     assert_same_rows([row[1:] for row in published], [map(as_sent, row) for row in stored])
+
+
+def test_no_size_of_a_further_field_spoils_an_event(spark):
+    # Made-up members that are far larger than a JSON parser expects, each with the reason for rejecting its message.
+    members = [
+        ('"extra": ' + "[" * 5_000 + "]" * 5_000, None),
+        ('"extra": ' + "[" * 5_000 + "]" * 4_999, "NOT_AN_OBJECT"),
+        ('"extra": ' + "7" * 1_200, None),
+        ('"' + "n\N{VERTICAL TRAFFIC LIGHT}" * 60_000 + '": 1', None),
+        ('"' + "n" * 60_000 + '\\x": 1', "NOT_AN_OBJECT"),
+        ('"road_id": "' + "r" * 60_000 + '"', None),
+        ('"average_speed": 0.' + "3" * 1_200, None),
+        ('"average_speed": 1' + "0" * 400, "BAD_FIELD"),
+    ]
+    payloads = [f"{made_up.event_text()[:-1]}, {member}}}" for member, _ in members]
+    decoded = decode(messages(spark, payloads)).orderBy("msg_offset").collect()
+    assert [row.reason for row in decoded] == [reason for _, reason in members]
+    assert len(decoded[5].road_id) == 60_000 and decoded[6].average_speed == 1 / 3

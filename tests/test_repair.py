@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from roadtally import schemas
+from roadtally.operators.decoding import malformed
+from roadtally.operators.repair import repaired
 from roadtally.queries.ingest import quarantine_repair
 from roadtally.sources import lake
 from roadtally.sources.topic import FROM_BEGINNING, FolderTopic
@@ -17,6 +19,11 @@ QUOTING_NAME = 'Road, "average_speed": NaN, and more'
 BROKEN = [
     (event_text(vehicle_count="7", average_speed="1.5e1"), event(vehicle_count=7, average_speed=15.0)),
     (event_text(vehicle_count="7.0"), event(vehicle_count=7)),
+    (
+        event_text(vehicle_count="07", average_speed=" 42.5", occupancy_rate="+3"),
+        event(vehicle_count=7, average_speed=42.5, occupancy_rate=3.0),
+    ),
+    (event_text(vehicle_count="1e30", average_speed="1d"), event(vehicle_count=None, average_speed=None)),
     (event_text(vehicle_count=2.05), event(vehicle_count=None)),
     (event_text(average_speed="n/a", occupancy_rate=-INF), event(average_speed=None, occupancy_rate=None)),
     (event_text(road_id=QUOTING_NAME, average_speed=NAN), event(road_id=QUOTING_NAME, average_speed=None)),
@@ -40,6 +47,12 @@ def test_only_messages_with_a_clear_meaning_are_mended(spark, tmp_path):
     )
 
 
+def test_nested_fields_are_left_as_they_were_sent(spark):
+    extras = {"units": {"average_speed": "km/h"}, "lanes": [{"vehicle_count": "2.5"}]}
+    messages = made_up.frame(spark, schemas.MESSAGE, made_up.message_rows([event_text(vehicle_count="7", **extras)]))
+    assert repaired(malformed(messages)).first().payload.decode() == event_text(vehicle_count=7, **extras)
+
+
 def test_a_mended_message_reaches_the_lake_once(spark, tmp_path):
     topic, group = FolderTopic(str(tmp_path / "topic")), ConsumerGroup.under(str(tmp_path / "group"))
     made_up.add_file(tmp_path / "topic", schemas.MESSAGE, made_up.message_rows([event_text(vehicle_count="7"), "{"]))
