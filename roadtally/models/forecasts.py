@@ -19,8 +19,6 @@ from roadtally.operators import series
 from roadtally.operators.congestion import STRETCH
 from roadtally.session import materialize
 
-# With fewer examples than this, a model falls back on a constant.
-_MIN_EXAMPLES = 30
 # Windows between the one that is scored and the one that may be congested.
 _ONSET_WINDOWS = 3
 
@@ -58,9 +56,10 @@ def next_hour_occupancy(readings: DataFrame, cut_off: datetime) -> DataFrame:
             (F.col("actual_next_rate") - occupancy).alias("label"),
         )
     )
-    change = F.lit(0.0)
-    count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
-    if count >= _MIN_EXAMPLES and spread > 0:
+    usual_change, spread = examples.agg(F.avg("label"), F.stddev_pop("label")).first()
+    # Without two different outcomes there is nothing to regress.
+    change = F.lit(usual_change or 0.0)
+    if spread:
         model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
         change = linear_score(model.intercept, model.coefficients, list(features))
     return described.where(start >= moment(cut_off)).select(
@@ -108,8 +107,9 @@ def congestion_onset_risk(readings: DataFrame, cut_off: datetime) -> DataFrame:
     )
     outcomes = dict(examples.groupBy("label").sum("weight").collect())
     onsets, calm = outcomes.get(1.0, 0), outcomes.get(0.0, 0)
+    # Without examples of both outcomes there is nothing to regress.
     risk = F.lit((onsets + 0.5) / (onsets + calm + 1))
-    if onsets and calm and onsets + calm >= _MIN_EXAMPLES:
+    if onsets and calm:
         model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5).fit(examples)
         risk = 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients, list(features))))
     return described.where(start >= moment(cut_off)).select(*STRETCH, start, "became_congested", risk.alias("risk"))

@@ -15,26 +15,26 @@ from pyspark.sql import functions as F
 from roadtally.functions.clock import HOUR, epoch_steps
 from roadtally.models.vectors import array_literal
 from roadtally.operators import series
-from roadtally.session import lookup_side, materialize
+from roadtally.session import materialize
 
-# Most hours, about eleven years of them, whose effects are held in one vector.
-VECTOR_HOURS = 100_000
 # The equations' smallest eigenvalue is at least 1, so this bounds the error of the effects, in points of occupancy.
 _TOLERANCE = 1e-7
+MAX_STEPS = 1_000
 
 
-def adjusted_occupancy(readings: DataFrame, vector_hours: int = VECTOR_HOURS) -> DataFrame:
+def adjusted_occupancy(readings: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Per road, its raw mean occupancy and an ``occupancy_index``: 100 plus its effect.
 
-    Up to ``vector_hours`` different hours are solved for as one vector, and more than that by slower joins.
+    Roads stay distributed. The hour effects are one vector, which the calendar bounds at 8,784 numbers a year. Raises
+    if ``max_steps`` passes don't bring the effects within the tolerance.
     """
     cells = materialize(
         series.occupancy_windows(readings, ["road_id"], HOUR).select(
             "road_id", epoch_steps(F.col("window_start"), HOUR).alias("hour"), "occupancy"
         )
     )
-    hours = cells.groupBy("hour").agg(F.count("*"), F.sum("occupancy")).take(vector_hours + 1)
-    roads = _solve_as_vector(cells, hours) if len(hours) <= vector_hours else _solve_by_joins(cells)
+    hours = cells.groupBy("hour").agg(F.count("*"), F.sum("occupancy")).collect()
+    roads = _solve(cells, hours, max_steps)
     return roads.select("road_id", "hours_seen", "raw_occupancy", (100 + F.col("effect")).alias("occupancy_index"))
 
 
@@ -44,7 +44,7 @@ def _per_road(cells: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def _solve_as_vector(cells: DataFrame, by_hour: list[Row]) -> DataFrame:
+def _solve(cells: DataFrame, by_hour: list[Row], max_steps: int) -> DataFrame:
     """Find the hour effects by conjugate gradients. Each step is one pass over the roads, without a join."""
     hours, cell_counts, occupancy_sums = np.array(by_hour, dtype=float).reshape(-1, 3).T
     mean = float(occupancy_sums.sum() / max(cell_counts.sum(), 1))
@@ -67,45 +67,25 @@ def _solve_as_vector(cells: DataFrame, by_hour: list[Row]) -> DataFrame:
         multiply=lambda effects: (cell_counts + 1) * effects - sum_by_hour(hours_share(effects)),
         target=occupancy_sums - mean * cell_counts - sum_by_hour(unadjusted_effect),
         diagonal=cell_counts + 1,
+        max_steps=max_steps,
     )
     return roads.withColumn("effect", unadjusted_effect - hours_share(hour_effects))
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, max_steps: int
 ) -> np.ndarray:
     """Solve ``multiply(x) = target`` for a positive definite matrix, scaled by its approximate ``diagonal``."""
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
     energy = residual @ direction
-    while np.linalg.norm(residual) > _TOLERANCE:
+    steps = 0
+    while not np.linalg.norm(residual) <= _TOLERANCE:
+        if (steps := steps + 1) > max_steps:
+            raise ArithmeticError(f"the effects are still off by {np.linalg.norm(residual):.3g} after {max_steps} steps")
         image = multiply(direction)
         step = energy / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         energy, previous_energy = residual @ (residual / diagonal), energy
         direction = residual / diagonal + energy / previous_energy * direction
     return solution
-
-
-def _solve_by_joins(cells: DataFrame) -> DataFrame:
-    """Fit the road effects and the hour effects in turn, until the hour effects no longer move."""
-    mean = cells.agg(F.avg("occupancy")).first()[0]
-    effect = F.col("effect")
-
-    def fitted(kind: str, others: DataFrame, other_kind: str) -> DataFrame:
-        best = F.sum(F.col("occupancy") - mean - effect) / (F.count("*") + 1)
-        return lookup_side(cells.join(others, other_kind).groupBy(kind).agg(best.alias("effect")))
-
-    hours = cells.select("hour", F.lit(0.0).alias("effect")).distinct()
-    while True:
-        roads = fitted("road_id", hours, "hour")
-        refitted = fitted("hour", roads, "road_id")
-        moves = refitted.join(hours.withColumnRenamed("effect", "before"), "hour")
-        hour_sum, hour_count, move = moves.agg(
-            F.sum(effect), F.count("*"), F.max(F.abs(effect - F.col("before")))
-        ).first()
-        if move <= _TOLERANCE:
-            return _per_road(cells).join(roads, "road_id")
-        # At the minimum both kinds of effects have the same sum. Fitting in turn would be slow to find that balance.
-        road_sum, road_count = roads.agg(F.sum(effect), F.count("*")).first()
-        hours = refitted.withColumn("effect", effect + (road_sum - hour_sum) / (road_count + hour_count))

@@ -8,16 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.measures import has_occupancy, has_speed
+from roadtally.functions.measures import finite, has_occupancy, has_speed
 from roadtally.operators.roads import occupancy_bin
 from roadtally.session import materialize, run_together
 
 _BIN_WIDTH = 2
-# Speeds above this many km/h are faults, and enter the training as this.
-_TOP_SPEED = 1_000.0
-# A road's factor starts at 1 with the weight of this many readings, and no bin moves it beyond these bounds.
+# A road's factor starts at 1 with the weight of this many readings.
 _FACTOR_PRIOR = 10
-_FACTOR_BOUNDS = (0.25, 4.0)
 
 
 def fit_lines(readings: DataFrame, min_readings: int = 10) -> DataFrame:
@@ -64,16 +61,16 @@ class SpeedModel:
             .select("reading_id", "road_id", "road_type", occupancy_bin(_BIN_WIDTH).alias("bin"), "average_speed")
             .distinct()
             .groupBy("road_id", "road_type", "bin")
-            .agg(F.count("*").alias("readings"), F.avg(F.least("average_speed", F.lit(_TOP_SPEED))).alias("speed"))
+            .agg(F.count("*").alias("readings"), F.percentile_approx("average_speed", 0.5, 100).alias("speed"))
         )
         # The median over roads keeps one busy or badly calibrated road from setting the curve.
         tables = {
             name: cells.groupBy(*keys).agg(F.percentile_approx("speed", 0.5, 1_000).alias(name))
             for name, keys in self.LEVELS.items()
         }
-        low, high = map(F.lit, _FACTOR_BOUNDS)
-        ratio = F.greatest(low, F.least(high, (F.col("speed") + 1) / (F.col("by_type_and_bin") + 1)))
-        factor = (F.sum(ratio * F.col("readings")) + _FACTOR_PRIOR) / (F.sum("readings") + _FACTOR_PRIOR)
+        ratio = (F.col("speed") + 1) / (F.col("by_type_and_bin") + 1)
+        trust = F.sum("readings") / (F.sum("readings") + _FACTOR_PRIOR)
+        factor = F.pow(F.percentile(ratio, 0.5, F.col("readings")), trust)
         tables["road_factors"] = (
             cells.join(tables["by_type_and_bin"], ["road_type", "bin"]).groupBy("road_id").agg(factor.alias("factor"))
         )
@@ -89,5 +86,5 @@ class SpeedModel:
             scored = scored.join(table, keys, "left") if keys else scored
             typical.append(F.col(name) if keys else table.agg(F.max(name)).scalar())
         scored = scored.join(self.spark.read.parquet(f"{self.folder}/road_factors"), "road_id", "left")
-        predicted = F.coalesce(*typical) * F.coalesce("factor", F.lit(1.0))
+        predicted = F.coalesce(finite(F.coalesce(*typical) * F.col("factor")), *typical)
         return scored.select(*readings.columns, predicted.alias("predicted_speed"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,20 +58,46 @@ def speed_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame
     )
 
 
-def most_congested_roads(readings: DataFrame, top: int = 20, counters: int = 10_000) -> DataFrame:
-    """The ``top`` roads by congested readings, from a frequent-items sketch that tracks ``counters`` roads.
+def _frequent_roads(entries: DataFrame, counters: int) -> DataFrame:
+    """Reduce each partition to a Misra-Gries summary of ``counters`` roads. Summaries merge by the same step.
+
+    ``weight`` is the counter that decides which roads stay, and ``seen`` the readings met while a road stayed. A row
+    without a road holds the readings of the roads that were let go, so ``seen`` always adds up to all readings.
+    """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, total = [], 0
+
+        def shrink() -> pd.DataFrame:
+            roads = pd.concat(held).groupby("road_id", as_index=False).sum()
+            roads = roads.sort_values(["weight", "seen"], ascending=False, kind="stable")
+            toll = roads["weight"].iloc[counters] if len(roads) > counters else 0
+            return roads.assign(weight=roads["weight"] - toll).head(counters)
+
+        for batch in batches:
+            held.append(batch)
+            total += int(batch["seen"].sum())
+            if sum(map(len, held)) > 10 * counters:
+                held = [shrink()]
+        if held:
+            kept = shrink()
+            yield kept
+            yield pd.DataFrame({"road_id": [None], "weight": 0, "seen": total - int(kept["seen"].sum())})
+
+    return entries.mapInPandas(summarize, "road_id string, weight bigint, seen bigint")
+
+
+def most_congested_roads(readings: DataFrame, top: int = 20, counters: int = 100_000) -> DataFrame:
+    """The ``top`` roads by congested readings, from summaries in which no task tracks more than ``counters`` roads.
 
-    An estimate is off by less than 3.5 times the number of congested readings divided by ``counters``.
+    An estimate counts readings that were really seen. It is too low by at most their total divided by ``counters``.
     """
     congested = series.occupancy_readings(readings, "road_id").where(F.col("occupancy_rate") > CONGESTED_ABOVE)
-    sketch = F.call_function("approx_top_k", F.col("road_id"), F.lit(counters), F.lit(counters))
-    summary = materialize(congested.agg(F.count("*").alias("total"), sketch.alias("frequent")))
-    total, frequent_count = summary.select("total", F.size("frequent")).first()
-    roads = summary.select(F.inline("frequent")).toDF("road_id", "estimated_count")
-    if frequent_count < top:
-        # The sketch withholds roads whose count is within its error, so any of those can fill the list.
-        rare = congested.select("road_id").distinct().limit(top).join(roads, "road_id", "left_anti")
-        roads = roads.unionByName(rare.withColumn("estimated_count", F.lit(1)))
+    one = F.lit(1).cast("bigint")
+    per_task = _frequent_roads(congested.select("road_id", one.alias("weight"), one.alias("seen")), counters)
+    summary = materialize(_frequent_roads(per_task.repartition("road_id"), counters))
+    total = summary.agg(F.sum("seen")).first()[0]
+    roads = summary.where(F.isnotnull("road_id")).withColumnRenamed("seen", "estimated_count")
     most_first = [F.desc("estimated_count"), F.col("road_id")]
     return (
         roads.orderBy(*most_first)

@@ -32,7 +32,7 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_congested_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty roads with the most congested readings, estimated from a summary of bounded size.
 
-    An estimate is off by less than 0.04% of all congested readings.
+    An estimate is too low by at most 0.001% of all congested readings.
     """
     return estimates.most_congested_roads(load_readings(spark, data_dir))
 

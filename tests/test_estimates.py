@@ -72,6 +72,13 @@ def test_heavy_roads_stand_out_among_more_roads_than_counters(spark):
         assert abs(row.estimated_count - (10_000 if row.road_id == "Ring" else 1)) < 3.5 * 30_000 / 500
 
 
+def test_roads_barely_ahead_of_very_many_others_are_found_with_their_real_counts(spark):
+    road = F.when(F.col("id") < 200, F.concat(F.lit("top"), F.col("id") % 20)).otherwise(F.hex(F.col("id") % 100_000))
+    columns = {"road_id": road, "zone": F.lit("Docks"), "occupancy_rate": F.lit(90.0)}
+    top = estimates.most_congested_roads(spark.range(300_200).withColumns(columns)).drop("road_rank")
+    assert_same_rows(top, [(f"top{number}", 10, 300_200) for number in range(20)])
+
+
 def test_a_sample_stands_for_each_zone_in_any_row_order(spark, archive):
     zones = f"""
     SELECT zone, list_sort(list(reading_id)), avg(occupancy_rate), stddev_pop(occupancy_rate)

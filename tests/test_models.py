@@ -32,18 +32,20 @@ def exact(archive: str, statement: str) -> pd.DataFrame:
     return duckdb_on(archive).sql(statement).to_arrow_table().to_pandas()
 
 
-@pytest.mark.parametrize(
-    ("archive_name", "vector_hours"),
-    [("sample_archive", road_effects.VECTOR_HOURS), ("odd_archive", road_effects.VECTOR_HOURS), ("odd_archive", 0)],
-)
-def test_road_effects_solve_the_ridge_equations(spark, request, archive_name, vector_hours):
+def test_road_effects_that_do_not_converge_raise(spark, odd_archive):
+    with pytest.raises(ArithmeticError, match="after 1 steps"):
+        road_effects.adjusted_occupancy(load_readings(spark, odd_archive), max_steps=1)
+
+
+@pytest.mark.parametrize("archive_name", ["sample_archive", "odd_archive"])
+def test_road_effects_solve_the_ridge_equations(spark, request, archive_name):
     archive = request.getfixturevalue(archive_name)
     hourly = f"SELECT road_id, date_trunc('hour', event_time) AS hour, avg(occupancy_rate) AS y FROM {ROAD_READINGS}"
     cells = exact(archive, f"{hourly} GROUP BY ALL")
     roads = pd.get_dummies(cells.road_id, dtype=float)
     design = np.hstack([roads, pd.get_dummies(cells.hour, dtype=float)])
     effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (cells.y - cells.y.mean()))
-    found = road_effects.adjusted_occupancy(load_readings(spark, archive), vector_hours).toPandas()
+    found = road_effects.adjusted_occupancy(load_readings(spark, archive)).toPandas()
     found = found.set_index("road_id").sort_index()
     assert list(found.index) == list(roads.columns)
     np.testing.assert_allclose(found.occupancy_index, 100 + effects[: len(found)], rtol=0, atol=1e-6)
