@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import date_of, epoch_steps
+from roadtally.functions.measures import zone_key
 from roadtally.operators import series
-from roadtally.session import lookup_side
+from roadtally.operators.keyed import KeyFilter
+from roadtally.session import materialize
 
 
 def _smallest(*names: str) -> Column:
@@ -16,31 +18,38 @@ def _smallest(*names: str) -> Column:
     return F.min(F.struct(*ranked))
 
 
+def _sightings(readings: DataFrame, installations: DataFrame) -> DataFrame:
+    """The readings summed up per sensor and place over spans of time that no installation cuts.
+
+    A span is a day. Only on the few days that an installation does cut are the readings read again, instant by instant.
+    """
+    dated = series.with_values(readings, "sensor_id", "event_time").withColumn("day", date_of())
+    day = ["sensor_id", "day"]
+
+    def summed(rows: DataFrame, *finer: str) -> DataFrame:
+        figures = {"reading_count": F.count("*"), "first_time": F.min("event_time"), "last_time": F.max("event_time")}
+        spans = rows.groupBy(*day, "road_id", "zone", *finer)
+        return spans.agg(*(figure.alias(name) for name, figure in figures.items())).drop(*finer)
+
+    daily = materialize(summed(dated))
+    moves = installations.groupBy("sensor_id", date_of("first_time").alias("day")).agg(
+        F.min("first_time").alias("first_move"), F.max("first_time").alias("last_move")
+    )
+    cut_days = KeyFilter(daily.join(moves, day).where("first_time < last_move AND first_move <= last_time"), day)
+    return cut_days.refused(daily).unionByName(summed(cut_days.passed(dated), "event_time")).drop("day")
+
+
 def check_places(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Count each sensor's readings by whether they name the place where it was installed at their time.
 
-    On a day without an installation a sensor has one place, so its readings are summed up per day first. They are
-    then put on one timeline with the installations, and each takes over the last installation before it.
+    The readings are summed up before any shuffle. They are then put on one timeline with the installations, and each
+    sum takes over the last installation before it.
     """
     installations = sensors.groupBy("sensor_id", F.col("installed_at").alias("first_time")).agg(
         _smallest("road_id", "zone").alias("place")
     )
-    moving_days = sensors.select("sensor_id", date_of("installed_at").alias("day"), F.lit(True).alias("moved"))
-    sightings = (
-        series.with_values(readings, "sensor_id", "event_time")
-        .withColumn("day", date_of())
-        .join(lookup_side(moving_days.distinct()), ["sensor_id", "day"], "left")
-        .groupBy("sensor_id", "day", "road_id", "zone", F.when(F.col("moved"), F.col("event_time")).alias("instant"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-        )
-        .drop("day", "instant")
-    )
-    timeline = sightings.unionByName(installations, allowMissingColumns=True).withColumn(
-        "is_reading", F.isnotnull("reading_count")
-    )
+    entries = _sightings(readings, installations).unionByName(installations, allowMissingColumns=True)
+    timeline = materialize(entries.withColumn("is_reading", F.isnotnull("reading_count")))
     block = epoch_steps(F.col("first_time"), series.BLOCK)
     placed = series.carry_forward(timeline, ["sensor_id"], block, ["first_time", "is_reading"], "place")
     same_place = F.col("road_id").eqNullSafe(F.col("place.road_id")) & F.col("zone").eqNullSafe(F.col("place.zone"))
@@ -111,24 +120,30 @@ def zone_coverage(zones: DataFrame, sensors: DataFrame, readings: DataFrame) ->
 def zone_spellings(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone name that sensors send, with the ``official_zone`` that it stands for and a ``verdict``.
 
-    A name is OFFICIAL as it is, a VARIANT of one official name in case, spacing or punctuation, AMBIGUOUS between
-    several, or UNKNOWN. Every spelling is a zone of its own in the key figures, so these are the devices to correct.
+    A name is OFFICIAL as it is, or MERGED if the key figures put it with an official one, because they differ only in
+    underscores for spaces. Any other is a zone of its own there: a VARIANT of one official name in case, spacing or
+    punctuation, AMBIGUOUS between several, or UNKNOWN. ``splits_zone`` marks the first two, the devices to correct.
     """
     letters = F.lower(F.regexp_replace("zone", r"[^\p{L}\p{N}]", "")).alias("letters")
+    reported_as = zone_key().alias("reported_as")
     alike = zones.groupBy(letters).agg(F.min("zone").alias("nearest"), F.count("*").alias("candidates"))
-    official = F.coalesce("exact", F.when(F.col("candidates") == 1, F.col("nearest")))
+    official = F.coalesce("exact", "merged_with", F.when(F.col("candidates") == 1, F.col("nearest")))
     verdict = (
         F.when(F.isnotnull("exact"), "OFFICIAL")
+        .when(F.isnotnull("merged_with"), "MERGED")
         .when(F.col("candidates") == 1, "VARIANT")
         .when(F.col("candidates") > 1, "AMBIGUOUS")
         .otherwise("UNKNOWN")
     )
+    judged = {"official_zone": official, "verdict": verdict, "splits_zone": verdict.isin("VARIANT", "AMBIGUOUS")}
     return (
         series.with_values(readings, "zone")
         .groupBy("zone")
         .agg(F.count("*").alias("reading_count"), F.count_distinct("sensor_id").alias("sensor_count"))
-        .select("*", letters)
+        .select("*", letters, reported_as)
         .join(zones.select("zone", F.col("zone").alias("exact")), "zone", "left")
+        .join(zones.groupBy(reported_as).agg(F.min("zone").alias("merged_with")), "reported_as", "left")
         .join(alike, "letters", "left")
-        .select("zone", official.alias("official_zone"), verdict.alias("verdict"), "reading_count", "sensor_count")
+        .withColumns(judged)
+        .select("zone", *judged, "reading_count", "sensor_count")
     )

@@ -15,8 +15,8 @@ from roadtally.functions.clock import DAY, MICROSECOND, TEN_MINUTES, date_of, ep
 from roadtally.functions.labels import live_status
 from roadtally.functions.measures import MEAN_NAMES, has_occupancy, has_speed, zone_key
 from roadtally.operators import series
-from roadtally.operators.keyed import with_group_totals
-from roadtally.session import lookup_side, materialize
+from roadtally.operators.keyed import KeyFilter, with_group_totals
+from roadtally.session import materialize
 
 # Ratio between the edges of a speed band. It must be below 2; see ``_with_recovery``.
 _BAND_RATIO = 1.9
@@ -189,14 +189,12 @@ def _with_recovery(marked: DataFrame, block: timedelta) -> DataFrame:
             band(F.when(is_slowdown, before / 2).otherwise(speed)).alias("to_band"),
         )
     )
-    watched = (
-        moves.where(is_slowdown)
-        .groupBy("sensor_id", F.col("from_band").alias("band"))
-        .agg(F.min("event_time").alias("since"))
-    )
-    candidates = moves.join(lookup_side(watched), "sensor_id").where(
-        "band BETWEEN from_band AND to_band AND event_time >= since"
-    )
+    watched = moves.where(is_slowdown).select("sensor_id", F.col("from_band").alias("band"))
+    # All doubles together span fewer than 2,300 bands, and real speeds about ten.
+    bands = F.lit(watched.agg(F.collect_set("band")).first()[0]).cast("array<bigint>")
+    crossed = F.filter(bands, lambda one: one.between(F.col("from_band"), F.col("to_band")))
+    crossings = moves.select("sensor_id", "event_time", speed, "slowdown", F.explode(crossed).alias("band"))
+    candidates = materialize(KeyFilter(watched, ["sensor_id", "band"]).passed(crossings))
     following = series.carry_forward(candidates, ["sensor_id", "band"], window_start(block), ["event_time"], "slowdown")
     recovered = speed > F.col("slowdown.speed_before") / 2
     return (

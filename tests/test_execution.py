@@ -44,6 +44,35 @@ def test_lookups_are_equi_joins_that_force_no_broadcast(spark, plan, query):
         assert not re.search("Broadcast|Cartesian", plan(query))
 
 
+@pytest.fixture
+def all_plans(spark, sample_archive, monkeypatch):
+    """The plans of a query and of all that it stores on the way, when no lookup is small enough to broadcast."""
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    def explained(query) -> str:
+        with session.scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            noted(query(spark, sample_archive))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    return explained
+
+
+def test_the_registry_check_sums_readings_up_before_any_shuffle(all_plans):
+    *above_scans, _ = re.split(r"FileScan parquet \[[^]]*event_time", all_plans(sensors.sensor_registry_check))
+    assert above_scans and all("partial_count" in text.rpartition("Exchange hash")[2] for text in above_scans)
+
+
+def test_slowdowns_are_never_shuffled_by_sensor_alone(all_plans):
+    assert not re.search(r"hashpartitioning\(sensor_id#\d+, \d+\)", all_plans(sensors.sudden_slowdowns))
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     first, second = session.work_folder(spark, "job"), session.work_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get(session.CHECKPOINT_SETTING))

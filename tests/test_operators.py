@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadtally import session
-from roadtally.operators import audits, components, correlation, percentiles, road_series, sensors
+from roadtally.operators import audits, components, correlation, percentiles, registry, road_series, sensors
 from roadtally.operators.keyed import with_group_totals
 from roadtally.queries import ingest as ingest_queries
 from roadtally.queries import roads as road_queries
@@ -143,3 +143,17 @@ def test_correlations_add_up_over_tiles_and_blocks(spark):
     rows = [(name, slot, units / 1e9) for name, values in series.items() for slot, units in values.items()]
     points = made_up.frame(spark, "series string, slot bigint, percent double", rows)
     assert_same_rows(correlation.lagged(points, 3, 18, series_per_tile=2, slots_per_block=16), expected)
+
+
+def test_only_spellings_that_the_key_figures_keep_apart_split_a_zone(spark):
+    readings = made_up.readings(spark, [{"zone": name} for name in ("Old Town", "Old_Town", "old town", "Mars")])
+    audit = registry.zone_spellings(readings, made_up.frame(spark, "zone string", [("Old Town",)]))
+    assert_same_rows(
+        audit.select("zone", "official_zone", "verdict", "splits_zone"),
+        [
+            ("Old Town", "Old Town", "OFFICIAL", False),
+            ("Old_Town", "Old Town", "MERGED", False),
+            ("old town", "Old Town", "VARIANT", True),
+            ("Mars", None, "UNKNOWN", False),
+        ],
+    )
