@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import audits, registry, validation
+from roadtally.operators.verdicts import VERDICTS
 from roadtally.plans import cleaning
+from roadtally.plans.curation import CuratedArchive
 from roadtally.plans.rollup import DailyZoneFigures
 from roadtally.queries.sql_parts import HAS_OCCUPANCY, HAS_SPEED, ZONE, finite_mean
 from roadtally.session import work_folder
@@ -144,11 +146,49 @@ WITH sent AS (
 matched AS (
     SELECT *, (SELECT list(z.zone) FROM zones z
                WHERE regexp_extract_all(lower(z.zone), '[\pL\pN]') = regexp_extract_all(lower(sent.zone), '[\pL\pN]')
-              ) AS alike
+              ) AS alike,
+           (SELECT min(z.zone) FROM zones z WHERE replace(z.zone, ' ', '_') = replace(sent.zone, ' ', '_')) AS merged
     FROM sent)
-SELECT zone, CASE WHEN zone IN alike THEN zone WHEN len(alike) = 1 THEN alike[1] END AS official_zone,
-       CASE WHEN zone IN alike THEN 'OFFICIAL' WHEN len(alike) = 1 THEN 'VARIANT' WHEN len(alike) > 1 THEN 'AMBIGUOUS'
-            ELSE 'UNKNOWN' END AS verdict,
-       reading_count, sensor_count
+SELECT zone, if(zone IN alike, zone, coalesce(merged, if(len(alike) = 1, alike[1], NULL))) AS official_zone,
+       CASE WHEN zone IN alike THEN 'OFFICIAL' WHEN merged IS NOT NULL THEN 'MERGED' WHEN len(alike) = 1 THEN 'VARIANT'
+            WHEN len(alike) > 1 THEN 'AMBIGUOUS' ELSE 'UNKNOWN' END AS verdict,
+       merged IS NULL AND alike IS NOT NULL AS splits_zone, reading_count, sensor_count
 FROM matched
 """
+
+
+def curated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the archive in one job, and show per zone what was dropped and how far that moved its congestion rate.
+
+    Readings that are superseded, incomplete, impossible or stuck go to a quarantine. The figures come from the two
+    stored tables.
+    """
+    curated = CuratedArchive(spark, work_folder(spark, "curated"))
+    curated.rebuild(load_readings(spark, data_dir), load(spark, data_dir, "road_types"))
+    return curated.zone_report()
+
+
+CURATION_BY_ZONE_SQL = f"""
+WITH sifted AS MATERIALIZED (
+    SELECT *, CASE
+        WHEN row_number() OVER (
+            PARTITION BY sensor_id, event_time, if(sensor_id IS NULL OR event_time IS NULL, reading_id, NULL)
+            ORDER BY received_at DESC, reading_id DESC) > 1 THEN 'superseded'
+        WHEN sensor_id IS NULL OR road_id IS NULL OR zone IS NULL OR event_time IS NULL THEN 'incomplete'
+        WHEN vehicle_count < 0 OR vehicle_count > capacity OR average_speed < 0 OR NOT isfinite(average_speed)
+             OR occupancy_rate NOT BETWEEN 0 AND 100 THEN 'impossible' END AS fault,
+        row(vehicle_count, average_speed, occupancy_rate) AS measures,
+        if(isfinite(occupancy_rate), occupancy_rate, NULL) AS rate
+    FROM sensor_readings LEFT JOIN road_types USING (road_type)),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY fault, sensor_id ORDER BY event_time)
+              - row_number() OVER (PARTITION BY fault, sensor_id, measures ORDER BY event_time) AS island
+    FROM sifted),
+judged AS (
+    SELECT zone, rate, coalesce(
+        fault, if(count(*) OVER (PARTITION BY fault, sensor_id, measures, island) >= 6, 'stuck', 'kept')) AS verdict
+    FROM islands)
+SELECT {ZONE} AS zone, {", ".join(f"count(*) FILTER (verdict = '{name}') AS {name}_count" for name in VERDICTS)},
+       avg(rate) AS raw_rate, avg(rate) FILTER (verdict = 'kept') AS clean_rate
+FROM judged GROUP BY 1
+"""

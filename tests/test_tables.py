@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtally.operators import totals
 from roadtally.plans import cleaning
+from roadtally.plans.curation import CuratedArchive
 from roadtally.plans.rollup import DailyZoneFigures, Rollup
 from roadtally.plans.status_history import StatusHistory
 from roadtally.queries.warehouse import STATUS_PERIODS_SQL
@@ -33,10 +34,12 @@ def test_any_text_survives_as_a_folder_value(spark, table):
     assert_same_rows(table.read(), rows)
 
 
-def test_a_rerun_withdraws_the_folders_that_it_has_no_rows_for(spark, table):
-    table.replace_folders(made_up.frame(spark, NAMED, [("a", 1), ("b", 1), ("c", 1)]))
-    table.replace_where(F.col("name") < "c", made_up.frame(spark, NAMED, [("a", 2)]))
+def test_a_rerun_empties_the_folders_that_it_has_no_rows_for(spark, table):
+    dropped = [(name, 1) for name in ("b", None, "", "Pré/Quai=1 5% [x]")]
+    table.replace_folders(made_up.frame(spark, NAMED, [("a", 1), *dropped, ("c", 1)]))
+    table.replace_where(~F.col("name").eqNullSafe("c"), made_up.frame(spark, NAMED, [("a", 2)]))
     assert_same_rows(table.read(), [("a", 2), ("c", 1)])
+    assert_same_rows(spark.read.option("mergeSchema", "true").parquet(table.path), [(2, "a"), (1, "c")])
 
 
 def test_a_merge_opens_only_the_folders_that_it_touches(spark, tmp_path):
@@ -108,3 +111,15 @@ def test_valid_and_quarantined_readings_together_are_the_input(spark, tmp_path,
 def test_deduplicated_readings_hold_no_further_versions(spark, tmp_path, odd_archive):
     once = cleaning.write_last_versions(load_readings(spark, odd_archive), str(tmp_path / "once")).drop("version_count")
     assert_same_rows(cleaning.write_last_versions(once, str(tmp_path / "twice")).drop("version_count"), once)
+
+
+def test_curation_keeps_every_row_whole_and_a_rerun_replaces_both_tables(spark, tmp_path, odd_archive):
+    readings, road_types = load_readings(spark, odd_archive), load(spark, odd_archive, "road_types")
+    curated = CuratedArchive(spark, str(tmp_path))
+    curated.rebuild(readings, road_types)
+    assert_same_rows(curated.kept.read().drop("event_date").union(curated.quarantine.read().drop("verdict")), readings)
+    frozen = [{"event_time": at(50 * step)} for step in range(6)]
+    others = [{"event_time": at(1), "occupancy_rate": 101.0}, {"event_time": at(2), "road_id": None}, frozen[0]]
+    moving = {"event_time": at(251), "occupancy_rate": 10.0}
+    curated.rebuild(made_up.readings(spark, [*frozen, *others, moving]), road_types)
+    assert_same_rows(curated.zone_report(), [("Old_Town", 1, 1, 1, 6, 1, 43.1, 10.0)])
