@@ -18,8 +18,11 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally import queries, schemas
-from roadtally.plans import analytics, cleaning, compaction, processed, refresh, serving
+from roadtally.operators import totals
+from roadtally.plans import analytics, cleaning, compaction, history_import, processed, refresh, serving
 from roadtally.plans.checks import QualityError
+from roadtally.plans.curation import CuratedArchive
+from roadtally.plans.rollup import Rollup
 from roadtally.session import build_session
 from roadtally.sources import archive, folders
 from roadtally.sources.database import SETTINGS_PREFIX, Database
@@ -50,6 +53,7 @@ _FOLDERS = {
     "quarantine": "folder for input that isn't a well-formed event",
     "progress": "folder in which the consumer group saves its offsets",
     "processed": "folder of the three processed tables",
+    "appended": "folder of three processed tables that have no run_ts",
     "analytics": "folder of the four analytics tables",
     "warehouse": "folder for everything that refreshes store",
     "compacted": "Parquet lake to write",
@@ -87,6 +91,11 @@ def run_analyse(spark: SparkSession, options: Namespace) -> None:
     analytics.analyse_processed(spark, options.processed, options.analytics, options.run_time, options.run_dates)
 
 
+def run_import_processed(spark: SparkSession, options: Namespace) -> None:
+    """Take over processed tables that runs were appended to, and build their analytics tables."""
+    history_import.import_processed(spark, options.appended, options.processed, options.analytics, options.run_time)
+
+
 def run_export(spark: SparkSession, options: Namespace) -> None:
     """Replace the rows of the four serving tables with one analytics snapshot."""
     serving.export(spark, options.analytics, _database(spark, options), options.run_time, options.run_date)
@@ -97,9 +106,14 @@ def run_gate(spark: SparkSession, options: Namespace) -> None:
     log.info("the served mobility summary has %d rows", serving.require_summary(spark, _database(spark, options)))
 
 
+def run_panels(spark: SparkSession, options: Namespace) -> None:
+    """Show or store the rows of all dashboard panels, from the serving database."""
+    _show_or_store(serving.served_panels(spark, _database(spark, options)), options)
+
+
 def run_refresh(spark: SparkSession, options: Namespace) -> None:
     """Run every stage from the topic to the gate, on the messages that came since the last refresh."""
-    warehouse, database = refresh.Warehouse(spark, options.warehouse), _database(spark, options)
+    warehouse, database = refresh.Warehouse(spark, options.warehouse, options.lake), _database(spark, options)
     job = partial(refresh.refresh, warehouse, _topic(options), database, options.run_time, Subscription(options.start))
     log.info("served %s", refresh.with_retries(job, options.retries, options.retry_delay))
 
@@ -110,6 +124,21 @@ def run_compact(spark: SparkSession, options: Namespace) -> None:
     log.info("compacted %d events", event_count)
 
 
+def run_curate(spark: SparkSession, options: Namespace) -> None:
+    """Split the archive's readings into clean ones and a quarantine, and show or store the account per zone."""
+    curated = CuratedArchive(spark, options.folder)
+    curated.rebuild(archive.load_readings(spark, options.archive), archive.load(spark, options.archive, "road_types"))
+    _show_or_store(curated.zone_report(), options)
+
+
+def run_rollup(spark: SparkSession, options: Namespace) -> None:
+    """Add loads of readings to a stored roll-up, each path once, and show or store the means per zone and road."""
+    rollup = Rollup(spark, options.folder)
+    for path in options.loads:
+        rollup.add(spark.read.schema(schemas.READING).parquet(path), path)
+    _show_or_store(totals.zone_and_road_means(rollup.tallies()), options)
+
+
 def run_publish(spark: SparkSession, options: Namespace) -> None:
     """Send the archive's readings to the topic."""
     cleaning.publish(archive.load_readings(spark, options.archive), _topic(options))
@@ -135,11 +164,7 @@ def run_stream_readings(spark: SparkSession, options: Namespace) -> None:
 
 def run_query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on an archive, and show or store its result."""
-    result = queries.by_name()[options.name](spark, options.archive)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    _show_or_store(queries.by_name()[options.name](spark, options.archive), options)
 
 
 def list_queries() -> None:
@@ -173,20 +198,28 @@ def build_parser() -> ArgumentParser:
     own = command("analyse", run_analyse, "processed analytics", _run_time_option)
     own.add_argument("--run-dates", type=date.fromisoformat, nargs="+", metavar="DATE", help="default: all")
 
+    command("import-processed", run_import_processed, "appended processed analytics", _run_time_option)
+
     own = command("export", run_export, "analytics", _database_options, _run_time_option)
-    own.add_argument("--run-date", type=date.fromisoformat, metavar="DATE", help="default: each table's newest")
+    own.add_argument("--run-date", type=date.fromisoformat, metavar="DATE", help="default: the newest")
 
     command("gate", run_gate, "", _database_options)
+    command("panels", run_panels, "", _database_options, _output_options)
 
     from_beginning = partial(_start_option, default="earliest")
     own = command("refresh", run_refresh, "warehouse", _topic_options, from_beginning, _database_options)
     _run_time_option(own)
+    own.add_argument("--lake", metavar="PATH", help="an existing lake to carry on with (default: the warehouse's own)")
     own.add_argument("--retries", type=int, default=refresh.RETRIES, help="default: %(default)s")
     own.add_argument("--retry-delay", type=_seconds, default=refresh.RETRY_DELAY, metavar="SECONDS")
 
     own = command("compact", run_compact, "lake compacted quarantine")
     own.add_argument("--dates", type=date.fromisoformat, nargs="+", metavar="DATE", help="default: all")
 
+    own = command("rollup", run_rollup, "folder", _output_options)
+    own.add_argument("--loads", nargs="+", default=[], metavar="PATH", help="Parquet files or folders of readings")
+
+    command("curate", run_curate, "archive folder", _output_options)
     command("publish", run_publish, "archive", _topic_options)
     command("learn-baseline", run_learn_baseline, "archive folder")
 
@@ -196,10 +229,8 @@ def build_parser() -> ArgumentParser:
     own = command("stream-readings", run_stream_readings, "readings folder", _interval_option)
     own.add_argument("job", choices=READING_JOBS)
 
-    own = command("query", run_query, "archive")
+    own = command("query", run_query, "archive", _output_options)
     own.add_argument("name", choices=queries.by_name(), metavar="NAME", help="one of those that 'list' shows")
-    own.add_argument("--output", metavar="PATH", help="new folder to store the result in, as Parquet")
-    own.add_argument("--rows", type=int, default=analytics.PREVIEW_ROWS, help="rows to show (default: %(default)s)")
 
     commands.add_parser("list", help=list_queries.__doc__)
     return parser
@@ -221,6 +252,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _show_or_store(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _run_stream(job: StreamJob, stream: DataFrame, interval: timedelta | None) -> None:
     await_queries(job.start(stream, interval), _stop_on_signal() if interval else None)
 
@@ -258,6 +296,11 @@ def _run_time_option(parser: ArgumentParser) -> None:
     parser.add_argument("--run-time", type=datetime.fromisoformat, default=now, metavar="TIME", help=purpose)
 
 
+def _output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", metavar="PATH", help="new folder to store the result in, as Parquet")
+    parser.add_argument("--rows", type=int, default=analytics.PREVIEW_ROWS, help="rows to show (default: %(default)s)")
+
+
 def _interval_option(parser: ArgumentParser) -> None:
     purpose = "keep running with a batch this often (default: catch up and end)"
     parser.add_argument("--every", type=_seconds, metavar="SECONDS", help=purpose)

@@ -48,6 +48,9 @@ class Database:
     def read(self, spark: SparkSession, table: str, split: tuple[str, int, int] | None = None) -> DataFrame:
         """Read a table. ``split`` names a numeric column and its usual range, to share the rows among tasks."""
         options = self._options(dbtable=table, fetchsize=10_000, preferTimestampNTZ="true")
+        if self.url.startswith("jdbc:derby:"):
+            # Derby can't compare the large text type that Spark gives string columns there.
+            options.setdefault("pushDownPredicate", "false")
         if split:
             column, low, high = split
             options.update(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)

@@ -32,6 +32,7 @@ STATEMENTS = {
     warehouse.analytics_to_serving: warehouse.SERVED_HEADLINES_SQL,
     warehouse.serving_quality_gate: warehouse.DAILY_VERDICTS_SQL,
     warehouse.end_to_end_refresh: warehouse.SERVED_SUMMARY_SQL,
+    warehouse.lake_takeover_refresh: warehouse.OLD_AND_NEW_FIGURES_SQL,
     warehouse.traffic_kpi_backfill: warehouse.TRAFFIC_KPI_HISTORY_SQL,
     warehouse.speed_kpi_backfill: warehouse.SPEED_KPI_HISTORY_SQL,
     warehouse.congestion_kpi_backfill: warehouse.CONGESTION_KPI_HISTORY_SQL,
@@ -52,6 +53,7 @@ STATEMENTS = {
     quality.late_data_restatement: quality.RESTATEMENTS_SQL,
     quality.arrival_lag_report: quality.ARRIVAL_LAGS_SQL,
     quality.zone_spelling_audit: quality.ZONE_SPELLINGS_SQL,
+    quality.curated_archive: quality.CURATION_BY_ZONE_SQL,
     sensors.sensor_registry_check: sensors.REGISTRY_OUTCOMES_SQL,
     sensors.zone_coverage: sensors.ZONE_COVERAGE_SQL,
     sensors.stuck_sensors: sensors.STUCK_RUNS_SQL,
@@ -106,7 +108,8 @@ def comparisons(spark, request) -> Iterator[dict[tuple, Future]]:
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("archive", ARCHIVES)
 def test_query_matches_its_statement(comparisons, query, archive):
-    fails_the_gate = (query, archive) == (warehouse.end_to_end_refresh, "empty_archive")
+    has_gate = query in (warehouse.end_to_end_refresh, warehouse.lake_takeover_refresh)
+    fails_the_gate = has_gate and archive == "empty_archive"
     with pytest.raises(QualityError, match="empty") if fails_the_gate else nullcontext():
         comparisons[query, archive].result()
 

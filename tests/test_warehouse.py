@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import gzip
+import logging
+import shutil
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from roadtally import schemas
-from roadtally.plans import analytics, processed, serving
+from roadtally.plans import analytics, history_import, processed, serving
 from roadtally.plans.checks import QualityError
+from roadtally.plans.lake_totals import LakeTotals
 from roadtally.plans.refresh import Warehouse, refresh, with_retries
 from roadtally.session import scoped_settings
+from roadtally.sources import folders, lake
 from roadtally.sources.archive import load
 from roadtally.sources.database import SETTINGS_PREFIX, Database
 from roadtally.sources.topic import FolderTopic
 from tests import made_up
 from tests.comparing import assert_same_rows
 from tests.made_up import NOON, at, event_text
-from tests.storage import data_files
+from tests.storage import backdate, data_files
 
 MONDAY, TUESDAY = NOON.date(), at(days=1).date()
 
@@ -85,10 +91,26 @@ def test_the_report_shows_what_was_read_and_stored(analysed):
     assert "traffic_level:string" in str(report)
 
 
-def test_rows_of_no_known_run_are_refused(spark, tmp_path):
+def test_rows_without_a_run_time_are_analysed_only_if_they_are_one_run(spark, tmp_path):
     tables = {name: made_up.frame(spark, schema, [{"run_date": MONDAY}]) for name, schema in schemas.PROCESSED.items()}
+    assert analytics.build_analytics(tables, str(tmp_path), NOON).stored_zones == 1
     with pytest.raises(QualityError, match="no run_ts"):
-        analytics.build_analytics(tables, str(tmp_path), NOON)
+        analytics.build_analytics({name: rows.union(rows) for name, rows in tables.items()}, str(tmp_path), NOON)
+
+
+def test_an_import_keeps_the_row_written_last_and_can_be_repeated(spark, tmp_path):
+    old, new, labelled = (tmp_path / name for name in ("old", "new", "analytics"))
+    for name in schemas.PROCESSED:
+        (old / name).mkdir(parents=True)
+    folder = old / "traffic_by_zone" / f"run_date={MONDAY}"
+    for rows in ([("A", 2.0), (None, 2.0)], [("A", 1.0), ("B", 1.0), (None, 1.0)]):
+        made_up.add_file(folder, "zone string, avg_vehicle_count double", rows)
+    backdate(max(folder.iterdir()), days=1)
+    for _ in range(2):
+        assert history_import.import_processed(spark, str(old), str(new), str(labelled), NOON).stored_zones == 3
+    traffic = history_import.imported_tables(spark, str(new))["traffic_by_zone"].read()
+    expected = [("A", 2.0, 2), ("B", 1.0, 1), (None, 2.0, 2)]
+    assert_same_rows(traffic.select("zone", "avg_vehicle_count", "version_count"), expected)
 
 
 def test_a_backfill_can_be_repeated(spark, tmp_path, odd_archive):
@@ -113,6 +135,23 @@ def test_an_older_snapshot_does_not_get_a_date_through_the_gate(spark, analysed)
         serving.require_summary(spark, database)
 
 
+def test_a_half_finished_date_is_not_mixed_with_an_older_summary(spark, tmp_path, analysed):
+    folder, database = str(shutil.copytree(analysed[0], tmp_path / "analytics")), Database.embedded(spark)
+    traffic = analytics.analytics_tables(spark, folder)["traffic_by_zone"]
+    traffic.append(traffic.read().withColumn("run_date", F.lit(TUESDAY)))
+    assert serving.export(spark, folder, database, NOON) == {**dict.fromkeys(schemas.KPIS, 0), "traffic_by_zone": 1}
+
+
+def test_an_export_is_previewed_and_the_panels_follow_the_database(spark, analysed, caplog):
+    database = Database.embedded(spark)
+    with caplog.at_level(logging.INFO, "roadtally"):
+        serving.export(spark, analysed[0], database, NOON)
+    assert "{'zone': 'Docks', 'vehicle_count_avg': 1.01" in caplog.text
+    execute(spark, database, 'UPDATE speed_by_road SET "speed_avg_kmh" = 7')
+    slowest = serving.served_panels(spark, database).where("panel = 'slowest_roads'")
+    assert slowest.select("item", "value").collect() == [("Ring", 7.0)]
+
+
 def test_an_export_notices_rows_that_the_database_lost(spark, analysed, monkeypatch):
     write = Database.replace_rows
     monkeypatch.setattr(Database, "replace_rows", lambda database, name, rows: write(database, name, rows.limit(0)))
@@ -158,6 +197,38 @@ def test_a_failed_refresh_stops_early_and_is_repaired_by_repeating_it(spark, tmp
     assert served_after_refresh() == served_after_refresh() == [(50.0, 2)]
 
 
+def test_a_catch_up_lists_only_changed_dates_and_opens_only_new_files(spark, tmp_path, monkeypatch):
+    raw, zone = tmp_path / "lake", "Pré 5%25 [x]"
+    made_up.write_lake(raw, {(MONDAY, zone): [event_text(), ""], (TUESDAY, "B"): [event_text()]})
+    counted = raw / f"date={MONDAY}" / f"zone={zone}" / "counted.gz"
+    counted.write_bytes(gzip.compress(event_text().encode()))
+    totals = LakeTotals(spark, str(raw), str(tmp_path / "totals"))
+    totals.catch_up(dates_at_once=1)
+    # Made-up damage that raises if the file is opened again.
+    counted.write_text("not gzip")
+    counted.with_name("foreign.jsonl").write_text(event_text())
+    backdate(counted.with_name("foreign.jsonl"), days=30)
+    read_unseen, listed = lake.read_unseen, []
+    monkeypatch.setattr(lake, "read_unseen", lambda *given: listed.extend(given[2]) or read_unseen(*given))
+    totals.catch_up()
+    totals.catch_up()
+    assert listed == [str(MONDAY)]
+    assert_same_rows(totals.tallies().select("zone", "measurements_count"), [("Pré 5% [x]", 3), ("B", 1)])
+    assert totals.rejected_lines().select("reason", "copies").collect() == [("EMPTY", 1)]
+
+
+def test_a_catch_up_that_stopped_before_its_last_step_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    totals = LakeTotals(spark, str(tmp_path / "lake"), str(tmp_path / "totals"))
+    for zone in "ABC":
+        made_up.write_lake(tmp_path / "lake", {(MONDAY, zone): [event_text(), ""]})
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(folders, "set_bookmark", lambda *_: 1 / 0)
+            totals.catch_up()
+        totals.catch_up()
+    assert_same_rows(totals.tallies().select("zone", "measurements_count"), [(zone, 1) for zone in "ABC"])
+    assert totals.rejected_lines().count() == 3
+
+
 def test_noise_from_summing_does_not_decide_how_a_refresh_rounds(spark, tmp_path):
     # In doubles, the mean of these two is 0.034999999999999996.
     messages = made_up.message_rows([event_text(occupancy_rate=rate) for rate in (0.01, 0.06)])
