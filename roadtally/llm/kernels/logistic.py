@@ -8,7 +8,8 @@ import numpy as np
 
 _MAX_STEPS = 50
 _TOLERANCE = 1e-5
-_INTERCEPT_RIDGE = 1e-3
+_SLIGHT_RIDGE = 1e-3
+_RIGID_RIDGE = 1e9
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -38,11 +39,17 @@ def expand(features: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> Ex
     return Expansion(weights, (chances - targets) @ design, scaled.T @ scaled)
 
 
-def fit(features: np.ndarray, targets: np.ndarray, ridge: float, elsewhere: Expansion | None = None) -> np.ndarray:
+def fit(
+    features: np.ndarray,
+    targets: np.ndarray,
+    ridge: float,
+    elsewhere: Expansion | None = None,
+    intercept_ridge: float = _SLIGHT_RIDGE,
+) -> np.ndarray:
     """The weights that minimize the log loss, plus the ridge penalty and the loss held ``elsewhere``."""
     size = features.shape[1] + 1
     elsewhere = elsewhere or Expansion(np.zeros(size), np.zeros(size), np.zeros((size, size)))
-    penalty = np.append(np.full(size - 1, ridge), _INTERCEPT_RIDGE)
+    penalty = np.append(np.full(size - 1, ridge), intercept_ridge)
 
     def loss(weights: np.ndarray) -> float:
         odds, shift = margins(features, weights), weights - elsewhere.centre
@@ -64,11 +71,12 @@ def fit(features: np.ndarray, targets: np.ndarray, ridge: float, elsewhere: Expa
     return weights
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def calibrate(scores: np.ndarray, labels: np.ndarray, keep_boundary: bool = False) -> np.ndarray:
     """Weights that turn columns of held-out scores into probabilities.
 
-    As in Platt (1999), the labels are softened by one imagined counter-example, so few labels claim little.
+    As in Platt (1999), the labels are softened by one imagined counter-example, so few labels claim little. With
+    ``keep_boundary`` the scores are only scaled, so that a score of 0 stays an even chance.
     """
     positives, negatives = np.sum(labels == 1), np.sum(labels == 0)
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    return fit(scores, targets, ridge=1e-3)
+    return fit(scores, targets, _SLIGHT_RIDGE, intercept_ridge=_RIGID_RIDGE if keep_boundary else _SLIGHT_RIDGE)

@@ -90,7 +90,7 @@ def co_train(
     for _ in range(exchanges):
         lessons = tasks.sum_arrays(unlabelled, partial(_teach_each_other, models, sure), sum(_LESSON_SIZES))
         models, held_out = fit_views(np.split(lessons, _LESSON_SIZES[:1]), [model.weights for model in models])
-    return QualityModel(models, logistic.calibrate(np.column_stack(held_out), truth), tuple(fields))
+    return QualityModel(models, logistic.calibrate(np.column_stack(held_out), truth, keep_boundary=True), tuple(fields))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "quality") -> DataFrame:
@@ -160,6 +160,7 @@ def _fit_view(
         left_out = np.arange(len(truth)) % _FOLDS == fold
         weights = logistic.fit(features[~left_out], truth[~left_out], ridge, pseudo)
         held_out[left_out, 0] = logistic.margins(features[left_out], weights)
-    calibration = logistic.calibrate(held_out, truth)
+    # The true labels alone would move the boundary back from where the pseudo-labels have put it.
+    calibration = logistic.calibrate(held_out, truth, keep_boundary=True)
     model = ViewModel(logistic.fit(features, truth, ridge, pseudo), calibration, int(count))
     return model, logistic.margins(held_out, calibration)
