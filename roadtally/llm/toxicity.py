@@ -21,8 +21,8 @@ from roadtally.llm.support.labels import sample_labels
 
 _SCORES = "doc_id long, score double, evidence array<struct<doc_id long, label int, similarity double>>"
 
-# A term is kept if its G statistic has p < 0.001, and toxic examples hold it this many times as often as others.
-_SIGNIFICANT = 10.83
+# A term is kept if its G statistic has p < 0.0001, and toxic examples hold it this many times as often as others.
+_SIGNIFICANT = 15.14
 _LEAST_LIFT = 8
 
 
