@@ -142,7 +142,7 @@ def _linkable_sets(
     sharing_docs: DataFrame, sets: DataFrame, shingle_sets: sharing.KeySets, threshold: Fraction
 ) -> DataFrame:
     """Stored ``node``, ``size`` and shared ``tokens`` of each set that shares enough with the corpus as a whole."""
-    n_shared = F.aggregate("shared", F.lit(0).cast("long"), lambda total, tags: total + F.length(tags)) / 4
+    n_shared = F.length("shared") / 4
     chosen = (
         sharing_docs.join(sets.withColumn("row_key", F.col("set.row_key")), "row_key")
         .where(tasks.rank() == F.col("set.rank"))

@@ -64,27 +64,26 @@ def _cut(docs: DataFrame, window: int, shard_bytes: int, hot_documents: int, who
     if window < 1:
         raise ValueError("min_bytes must be positive")
     found = _repeated_spans(tasks.texts_of(docs), window, shard_bytes, hot_documents)
-    by_row = found.groupBy("rank", "row_key").agg(F.collect_list("spans").alias("spans"))
 
     @F.arrow_udf(_OUTCOME)
     def apply(text: pa.Array, spans: pa.Array) -> pa.Array:
         batches = tasks.rebatch(iter([pa.record_batch({"text": text, "spans": spans})]), "text", _SEND_BYTES)
         return pa.concat_arrays([_apply_spans(batch, whole_characters) for batch in batches])
 
-    joined = tasks.keyed_rows(docs).join(by_row.hint("merge"), ["rank", "row_key"], "left")
+    joined = tasks.keyed_rows(docs).join(found.hint("merge"), ["rank", "row_key"], "left")
     return joined.select("doc", apply("doc.text", "spans").alias("outcome"))
 
 
 def _repeated_spans(docs: DataFrame, window: int, shard_bytes: int, hot_documents: int) -> DataFrame:
-    """Stored ``rank``, ``row_key`` and the ``spans`` that one shard found in that row, as pairs of 32-bit integers."""
+    """Stored ``rank``, ``row_key`` and the merged ``spans`` of each row that has any, as pairs of 32-bit integers."""
     spark, size = docs.sparkSession, tasks.text_bytes(docs)
     light_shards = tasks.shard_count(spark, size, 3 * shard_bytes)
     shared = sharing.find_shared_keys(docs, partial(_minimizer_sets, window), light_shards, hot_documents)
     hot_tags = spark.sparkContext.broadcast(shared.hot_tags(_MAX_HOT_MINIMIZERS))
     suspects = shared.attach_to(docs).select(tasks.rank().alias("rank"), "row_key", "text", "shared")
     shards = tasks.shard_count(spark, size, shard_bytes)
-    send, receive = partial(_send_fragments, window, shards, hot_tags), partial(_judge_shard, window)
-    return tasks.store(packets.exchange(suspects, shards, send, receive, "rank long, row_key long, spans binary"))
+    steps = [partial(_send_fragments, window, shards, hot_tags), partial(_judge_shard, window, shards), _collect_spans]
+    return tasks.store(packets.exchange(suspects, shards, steps, "rank long, row_key long, spans binary"))
 
 
 def _minimizer_sets(window: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,38 +154,48 @@ def _merge_equal(strings: pa.Array, ranks: np.ndarray) -> tuple[pa.Array, np.nda
     return encoded.dictionary, numbers, earliest
 
 
-def _judge_shard(
-    window: int,
-    ranks: np.ndarray,
-    row_keys: np.ndarray,
-    per_row: np.ndarray,
-    starts: np.ndarray,
-    n_windows: np.ndarray,
-    cells: np.ndarray,
-    content: np.ndarray,
-) -> Iterator[tasks.Columns]:
-    """The spans that go, from all fragments of a shard."""
-    order = np.lexsort((row_keys, ranks))
-    opens = arrays.changes(ranks[order], row_keys[order])
-    rows = np.empty(len(order), np.int64)
-    rows[order] = np.cumsum(opens) - 1
-    rows, ranks, row_keys = np.repeat(rows, per_row), ranks[order[opens]], row_keys[order[opens]]
-    # A place holds a row in its upper half and a byte of that row in its lower half.
-    places, lengths, settled = (rows << 32) | starts, n_windows.astype(np.int64) + window - 1, cells == _CELLS
+class _Rows:
+    """The distinct rows that a shard's packets name. A *place* is a row's number times 2 ** 32 plus one of its bytes."""
+
+    def __init__(self, ranks: np.ndarray, row_keys: np.ndarray, per_row: np.ndarray) -> None:
+        order = np.lexsort((row_keys, ranks))
+        opens = arrays.changes(ranks[order], row_keys[order])
+        numbers = np.empty(len(order), np.int64)
+        numbers[order] = np.cumsum(opens) - 1
+        self.ranks, self.row_keys = ranks[order[opens]], row_keys[order[opens]]
+        self.of_records = np.repeat(numbers, per_row)
+
+    def merged(self, starts: np.ndarray, ends: np.ndarray) -> tuple[packets.Packet, np.ndarray, np.ndarray]:
+        """From spans between places to the rows that have any, their numbers of bounds, and those bounds."""
+        spans = np.column_stack(arrays.merge_spans(starts, ends))
+        first, count = arrays.runs(spans[:, 0] >> 32)
+        rows = spans[first, 0] >> 32
+        return (self.ranks[rows], self.row_keys[rows]), 2 * count, spans.astype(np.uint32).ravel()
+
+
+def _judge_shard(window: int, shards: int, *packet: np.ndarray) -> Iterator[tuple[int, packets.Packet]]:
+    """Send the spans that go back to their rows, from all fragments of a shard."""
+    *holders, starts, n_windows, cells, content = packet
+    rows = _Rows(*holders)
+    places, lengths, settled = (rows.of_records << 32) | starts, n_windows.astype(np.int64) + window - 1, cells == _CELLS
     strings = arrays.to_binary(content, arrays.offsets_of(np.where(settled, 0, lengths)))
     span_starts, span_ends = [places[settled]], [(places + lengths)[settled]]
     for cell, chosen in packets.by_shard(cells):
         if cell != _CELLS:
-            fragments, offsets = _repeated_windows(strings.take(chosen), ranks[rows[chosen]], window)
+            fragments, offsets = _repeated_windows(strings.take(chosen), rows.ranks[places[chosen] >> 32], window)
             repeated = places[chosen[fragments]] + offsets
             first, count = arrays.runs(repeated - np.arange(len(repeated)))
             span_starts.append(repeated[first])
             span_ends.append(repeated[first] + count + window - 1)
-    spans = np.column_stack(arrays.merge_spans(np.concatenate(span_starts), np.concatenate(span_ends)))
-    first, count = arrays.runs(spans[:, 0] >> 32)
-    holders = spans[first, 0] >> 32
-    packed = arrays.to_binary(spans.astype(np.uint32).ravel(), arrays.offsets_of(2 * count))
-    yield {"rank": ranks[holders], "row_key": row_keys[holders], "spans": packed}
+    return packets.by_row(*rows.merged(np.concatenate(span_starts), np.concatenate(span_ends)), shards)
+
+
+def _collect_spans(*packet: np.ndarray) -> Iterator[tasks.Columns]:
+    *holders, bounds = packet
+    rows = _Rows(*holders)
+    places = (rows.of_records << 32) | bounds
+    (ranks, row_keys), counts, bounds = rows.merged(places[::2], places[1::2])
+    yield {"rank": ranks, "row_key": row_keys, "spans": arrays.to_binary(bounds, arrays.offsets_of(counts))}
 
 
 def _repeated_windows(strings: pa.Array, ranks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,9 +213,8 @@ def _repeated_windows(strings: pa.Array, ranks: np.ndarray, window: int) -> tupl
 
 def _apply_spans(batch: pa.RecordBatch, whole_characters: bool) -> pa.StructArray:
     data, offsets = arrays.from_binary(batch["text"], np.uint8)
-    bounds, per_cell = arrays.from_binary(batch["spans"].flatten(), np.uint32)
-    cell_rows = arrays.owners(batch["spans"].value_lengths().fill_null(0).to_numpy())
-    rows = np.repeat(cell_rows, np.diff(per_cell) // 2)
+    bounds, first_bounds = arrays.from_binary(batch["spans"], np.uint32)
+    rows = arrays.owners(np.diff(first_bounds) // 2)
     starts, ends = offsets[rows] + bounds[::2], offsets[rows] + bounds[1::2]
     if whole_characters:
         continues = np.append(data & 0xC0 == 0x80, False)

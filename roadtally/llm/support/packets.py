@@ -7,7 +7,8 @@ A packet is one row with all records that one batch sends to one shard.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,34 +44,41 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[start]), order[start : start + length]
 
 
-def exchange(
-    rows: DataFrame,
-    shards: int,
-    send: Callable[[tasks.Batches], Iterable[tuple[int, Packet]]],
-    receive: Callable[..., Iterable[tasks.Columns]],
-    schema: str,
-) -> DataFrame:
-    """Turn partitions into packets for numbered shards, and each shard's packets into rows of ``schema``.
+def by_row(names: Packet, counts: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple[int, Packet]]:
+    """Address consecutive runs of ``values`` to the shards of their rows. The last of the ``names`` is a row's hash."""
+    offsets = arrays.offsets_of(counts)
+    for shard, rows in by_shard(names[-1] % shards):
+        chosen = values[arrays.ranges(offsets[rows], counts[rows])]
+        yield shard, (*(name[rows] for name in names), counts[rows].astype(np.int32), chosen)
 
-    ``receive`` gets one argument per column, joined over all packets of its shard in no fixed order. The caller
-    chooses ``shards`` and spreads hot keys so that a shard fits in memory.
-    """
 
-    def pack(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-        targets, encoded, size = [], [], 0
-        for shard, packet in send(batches):
-            targets.append(shard)
-            encoded.append(encode(packet))
-            size += len(encoded[-1])
-            if size > _ROWS_BYTES:
-                yield {"shard": targets, "packet": encoded}
-                targets, encoded, size = [], [], 0
-        yield {"shard": targets, "packet": encoded}
-
-    def unpack(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-        packets = (decode(cell.as_py()) for batch in batches for cell in batch["packet"])
-        if columns := [np.concatenate(parts) for parts in zip(*packets)]:
-            yield from receive(*columns)
-
-    sent = tasks.map_partitions(rows, pack, "shard int, packet binary")
-    return tasks.map_partitions(sent.repartitionById(shards, F.col("shard")), unpack, schema)
+def exchange(rows: DataFrame, shards: int, steps: Sequence[Callable[..., Iterable]], schema: str) -> DataFrame:
+    """Run ``steps`` with a shuffle of packets between each and the next.
+
+    The first step gets a partition's batches, and the last yields columns of ``schema``. All but the last yield pairs
+    of shard and packet. All but the first get one argument per column, joined over the packets of one shard in no
+    fixed order. The caller chooses ``shards`` and spreads hot keys so that a shard fits in memory.
+    """
+    first, *middle, last = steps
+    for step in [first, *(partial(_unpack, step) for step in middle)]:
+        sent = tasks.map_partitions(rows, partial(_pack, step), "shard int, packet binary")
+        rows = sent.repartitionById(shards, F.col("shard"))
+    return tasks.map_partitions(rows, partial(_unpack, last), schema)
+
+
+def _pack(step: Callable[..., Iterable], batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    targets, encoded, size = [], [], 0
+    for shard, packet in step(batches):
+        targets.append(shard)
+        encoded.append(encode(packet))
+        size += len(encoded[-1])
+        if size > _ROWS_BYTES:
+            yield {"shard": targets, "packet": encoded}
+            targets, encoded, size = [], [], 0
+    yield {"shard": targets, "packet": encoded}
+
+
+def _unpack(step: Callable[..., Iterable], batches: tasks.Batches) -> Iterable:
+    packets = (decode(cell.as_py()) for batch in batches for cell in batch["packet"])
+    columns = [np.concatenate(parts) for parts in zip(*packets)]
+    return step(*columns) if columns else ()

@@ -9,6 +9,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,9 @@ class SharedKeys:
     findings: DataFrame
 
     def attach_to(self, docs: DataFrame) -> DataFrame:
-        """The documents that share any key, with ``row_key`` and the tags of those keys in the list ``shared``."""
-        lists = self.findings.where(F.isnotnull("row_key")).groupBy("row_key")
-        return docs.withColumn("row_key", tasks.row_key()).join(
-            lists.agg(F.collect_list("tags").alias("shared")).hint("merge"), "row_key"
-        )
+        """The documents that share any key, with ``row_key`` and the tags of those keys as ``shared``."""
+        shared = self.findings.select("row_key", F.col("tags").alias("shared"))
+        return docs.withColumn("row_key", tasks.row_key()).join(shared.hint("merge"), "row_key")
 
     def hot_tags(self, limit: int) -> np.ndarray:
         """The sorted tags of the keys that reached the ``hot`` count; of the most frequent ones, if over ``limit``."""
@@ -49,9 +48,8 @@ class SharedKeys:
 
 def is_shared(keys: np.ndarray, documents: np.ndarray, shared: pa.Array) -> np.ndarray:
     """Whether each key is listed for its document, where ``documents`` holds row numbers of the column ``shared``."""
-    tags, offsets = arrays.from_binary(shared.flatten(), np.uint32)
-    holders = np.repeat(arrays.owners(shared.value_lengths().to_numpy()), np.diff(offsets))
-    return arrays.places_in(np.sort((holders << 32) | tags), (documents << 32) | tags_of(keys)) >= 0
+    tags, offsets = arrays.from_binary(shared, np.uint32)
+    return arrays.places_in((arrays.owners(np.diff(offsets)) << 32) | tags, (documents << 32) | tags_of(keys)) >= 0
 
 
 def find_shared_keys(docs: DataFrame, key_sets: KeySets, shards: int, hot: float = np.inf) -> SharedKeys:
@@ -66,12 +64,9 @@ def find_shared_keys(docs: DataFrame, key_sets: KeySets, shards: int, hot: float
             keys, offsets = key_sets(batch["text"])
             yield from _address(keys, np.diff(offsets), batch["row_key"].to_numpy(), shards)
 
-    def receive(*columns: np.ndarray) -> Iterator[tasks.Columns]:
-        return _find_repeated(*columns, hot)
-
     keyed = docs.select(tasks.row_key().alias("row_key"), "text")
-    findings = packets.exchange(keyed, shards, send, receive, "row_key long, tags binary, count long")
-    return SharedKeys(tasks.store(findings))
+    steps = [send, partial(_find_repeated, shards, hot), _collect_findings]
+    return SharedKeys(tasks.store(packets.exchange(keyed, shards, steps, "row_key long, tags binary, count long")))
 
 
 def _address(
@@ -102,28 +97,30 @@ def _positions_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return maybe[arrays.places_in(wanted, keys[maybe]) >= 0]
 
 
-def _find_repeated(
-    tags: np.ndarray, row_keys: np.ndarray, per_row: np.ndarray, counted: np.ndarray, counts: np.ndarray, hot: float
-) -> Iterator[tasks.Columns]:
-    """Each row's repeated tags in one shard, then the hot tags under a null row."""
+def _find_repeated(shards: int, hot: float, *packet: np.ndarray) -> Iterator[tuple[int, packets.Packet]]:
+    """Send the repeated tags of one shard back to their rows, and pass on its hot tags with their counts."""
+    tags, row_keys, per_row, counted, counts = packet
     ordered, order = arrays.sort_with_order(np.concatenate([tags, counted]))
     twins = np.flatnonzero(ordered[1:] == ordered[:-1])
     repeats = np.zeros(len(order), bool)
     repeats[order[twins]] = repeats[order[twins + 1]] = True
     repeats = repeats[: len(tags)]
-    found = arrays.part_sums(repeats, arrays.offsets_of(per_row), np.int64)
-    yield {
-        "row_key": row_keys[found > 0],
-        "tags": arrays.to_binary(tags[repeats], arrays.offsets_of(found[found > 0])),
-        "count": pa.nulls(np.count_nonzero(found)),
-    }
     ordered, order = arrays.sort_with_order(np.concatenate([counted, tags[repeats]]))
     starts, _ = arrays.runs(ordered)
-    weights = np.append(counts, 1).take(order, mode="clip")
-    totals = arrays.part_sums(weights, np.append(starts, len(order)), np.int64)
-    hot_tags = ordered[starts[totals >= hot]]
-    yield {
-        "row_key": pa.nulls(len(hot_tags)),
-        "tags": arrays.to_binary(hot_tags, np.arange(len(hot_tags) + 1)),
-        "count": totals[totals >= hot],
-    }
+    totals = arrays.part_sums(np.append(counts, 1).take(order, mode="clip"), np.append(starts, len(order)), np.int64)
+    found = arrays.part_sums(repeats, arrays.offsets_of(per_row), np.int32)
+    for shard, findings in packets.by_row((row_keys[found > 0],), found[found > 0], tags[repeats], shards):
+        yield shard, (*findings, tags[:0], totals[:0])
+    if len(hot_tags := ordered[starts[totals >= hot]]):
+        yield int(hot_tags[0]) % shards, (row_keys[:0], found[:0], tags[:0], hot_tags, totals[totals >= hot])
+
+
+def _collect_findings(*packet: np.ndarray) -> Iterator[tasks.Columns]:
+    """One row per document with its sorted tags, then one per hot tag with a null ``row_key``."""
+    row_keys, per_row, tags, hot_tags, hot_counts = packet
+    row_keys, rows = np.unique(row_keys, return_inverse=True)
+    entries = np.sort((np.repeat(rows, per_row) << 32) | tags)
+    cells = arrays.to_binary(entries.astype(np.uint32), np.searchsorted(entries, np.arange(len(row_keys) + 1) << 32))
+    yield {"row_key": row_keys, "tags": cells, "count": pa.nulls(len(cells))}
+    cells = arrays.to_binary(hot_tags, np.arange(len(hot_tags) + 1))
+    yield {"row_key": pa.nulls(len(cells)), "tags": cells, "count": hot_counts}
