@@ -110,7 +110,7 @@ class JaccardJoin:
         shards = tasks.shard_count(docs.sparkSession, n_shingles, _SHARD_SHINGLES)
         shared = sharing.find_shared_keys(docs, shingle_sets, shards)
         members = _linkable_sets(shared.attach_to(docs), sets, shingle_sets, self._fraction)
-        parts = _deal_into_parts(members, self.group_size)
+        parts = _deal_into_parts(members, self.group_size, by_clan)
         groups = tasks.map_partitions(parts, partial(_form_groups, self._fraction, by_clan), _GROUPS)
         return rows.join(sets, ["digest", "n_shingles"]), tasks.store(groups)
 
@@ -161,8 +161,8 @@ def _linkable_sets(
     return tasks.store(tasks.map_texts(chosen, reduce_sets, f"node {_NODE}, size long, tokens array<long>"))
 
 
-def _deal_into_parts(members: DataFrame, group_size: int) -> DataFrame:
-    """The sets, sorted into the bounded parts of their families. Each part also gets a copy of its family's leader.
+def _deal_into_parts(members: DataFrame, group_size: int, by_clan: bool) -> DataFrame:
+    """The sets, sorted into the bounded parts of their families. With ``by_clan``, a leader is in each of its parts.
 
     Each of a set's smallest tokens votes for the most typical set that has it, and the winner is that set's leader.
     Edits and boilerplate sway only a few votes, so the near copies of one text nearly always agree.
@@ -182,14 +182,13 @@ def _deal_into_parts(members: DataFrame, group_size: int) -> DataFrame:
         .agg(F.min(F.struct("against", "favourite"))["favourite"]["node"].alias("leader"))
     )
     families = tasks.store(elected.groupBy("leader").agg(F.ceil(F.sum("load") / group_size).alias("parts")))
-    followers = (
-        elected.where("node != leader")
-        .join(families, "leader")
-        .select("node", "leader", "parts", F.pmod(F.xxhash64("node"), "parts").alias("number"))
-    )
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    leaders = families.select(F.col("leader").alias("node"), "leader", "parts", every_part.alias("number"))
-    seats = followers.unionByName(leaders).select(
+    drawn = F.pmod(F.xxhash64("node"), "parts")
+    seats = elected.join(families, "leader").select("node", "leader", "parts", drawn.alias("number"))
+    if by_clan:
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        leaders = families.select(F.col("leader").alias("node"), "leader", "parts", every_part.alias("number"))
+        seats = seats.where("node != leader").unionByName(leaders)
+    seats = seats.select(
         "node",
         "parts",
         F.shiftright(F.xxhash64("leader", "number"), 1).alias("part"),
