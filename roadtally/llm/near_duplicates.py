@@ -28,6 +28,7 @@ from roadtally import session
 from roadtally.llm.kernels.token_groups import TokenGroup, smallest_reachable
 from roadtally.llm.support import arrays, sharing, tasks, texts
 from roadtally.operators.components import smallest_members
+from roadtally.operators.keyed import KeyFilter
 
 # A set is named after the first row that has it, so the smallest node of a component holds its smallest id.
 _NODE = "struct<rank long, row_key long>"
@@ -109,7 +110,7 @@ class JaccardJoin:
         n_shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
         shards = tasks.shard_count(docs.sparkSession, n_shingles, _SHARD_SHINGLES)
         shared = sharing.find_shared_keys(docs, shingle_sets, shards)
-        members = _linkable_sets(shared.attach_to(docs), sets, shingle_sets, self._fraction)
+        members = _linkable_sets(docs, sets, shared, shingle_sets, self._fraction)
         parts = _deal_into_parts(members, self.group_size, by_clan)
         groups = tasks.map_partitions(parts, partial(_form_groups, self._fraction, by_clan), _GROUPS)
         return rows.join(sets, ["digest", "n_shingles"]), tasks.store(groups)
@@ -139,23 +140,23 @@ def _describe_rows(docs: DataFrame, shingle_sets: sharing.KeySets) -> DataFrame:
 
 
 def _linkable_sets(
-    sharing_docs: DataFrame, sets: DataFrame, shingle_sets: sharing.KeySets, threshold: Fraction
+    docs: DataFrame, sets: DataFrame, shared: sharing.SharedKeys, shingle_sets: sharing.KeySets, threshold: Fraction
 ) -> DataFrame:
     """Stored ``node``, ``size`` and shared ``tokens`` of each set that shares enough with the corpus as a whole."""
-    n_shared = F.length("shared") / 4
-    chosen = (
-        sharing_docs.join(sets.withColumn("row_key", F.col("set.row_key")), "row_key")
-        .where(tasks.rank() == F.col("set.rank"))
+    n_shared, keys = F.length("shared") / 4, ["rank", "row_key"]
+    wanted = tasks.store(
+        sets.select("set", "set.*", "n_shingles")
+        .join(shared.by_row(), "row_key")
         .where(n_shared * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
-        .select("row_key", "set", "text", "shared")
-        .dropDuplicates(["row_key", "set"])
     )
+    keyed = docs.withColumns({"rank": tasks.rank(), "row_key": tasks.row_key()})
+    chosen = KeyFilter(wanted, keys).passed(keyed).join(wanted.hint("merge"), keys).dropDuplicates(keys)
 
     def reduce_sets(batch: pa.RecordBatch) -> tasks.Columns:
         shingles, offsets = shingle_sets(batch["text"])
-        shared = sharing.is_shared(shingles, arrays.owners(np.diff(offsets)), batch["shared"])
-        kept_offsets = arrays.offsets_of(arrays.part_sums(shared, offsets, np.int64))
-        tokens = arrays.to_lists(shingles[shared].view(np.int64), kept_offsets)
+        is_shared = sharing.is_shared(shingles, arrays.owners(np.diff(offsets)), batch["shared"])
+        kept_offsets = arrays.offsets_of(arrays.part_sums(is_shared, offsets, np.int64))
+        tokens = arrays.to_lists(shingles[is_shared].view(np.int64), kept_offsets)
         return {"node": batch["set"], "size": np.diff(offsets), "tokens": tokens}
 
     return tasks.store(tasks.map_texts(chosen, reduce_sets, f"node {_NODE}, size long, tokens array<long>"))

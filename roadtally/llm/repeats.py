@@ -80,7 +80,8 @@ def _repeated_spans(docs: DataFrame, window: int, shard_bytes: int, hot_document
     light_shards = tasks.shard_count(spark, size, 3 * shard_bytes)
     shared = sharing.find_shared_keys(docs, partial(_minimizer_sets, window), light_shards, hot_documents)
     hot_tags = spark.sparkContext.broadcast(shared.hot_tags(_MAX_HOT_MINIMIZERS))
-    suspects = shared.attach_to(docs).select(tasks.rank().alias("rank"), "row_key", "text", "shared")
+    keyed = docs.select(tasks.rank().alias("rank"), tasks.row_key().alias("row_key"), "text")
+    suspects = keyed.join(shared.by_row().hint("merge"), "row_key")
     shards = tasks.shard_count(spark, size, shard_bytes)
     steps = [partial(_send_fragments, window, shards, hot_tags), partial(_judge_shard, window, shards), _collect_spans]
     return tasks.store(packets.exchange(suspects, shards, steps, "rank long, row_key long, spans binary"))

@@ -35,10 +35,9 @@ class SharedKeys:
 
     findings: DataFrame
 
-    def attach_to(self, docs: DataFrame) -> DataFrame:
-        """The documents that share any key, with ``row_key`` and the tags of those keys as ``shared``."""
-        shared = self.findings.select("row_key", F.col("tags").alias("shared"))
-        return docs.withColumn("row_key", tasks.row_key()).join(shared.hint("merge"), "row_key")
+    def by_row(self) -> DataFrame:
+        """The ``row_key`` of each document that shares any key, and the tags of those keys as ``shared``."""
+        return self.findings.where(F.isnotnull("row_key")).select("row_key", F.col("tags").alias("shared"))
 
     def hot_tags(self, limit: int) -> np.ndarray:
         """The sorted tags of the keys that reached the ``hot`` count; of the most frequent ones, if over ``limit``."""
