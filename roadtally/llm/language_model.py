@@ -103,7 +103,7 @@ def train(
     size = (1 + n_states + len(lexicon.symbol_weights)) * n_states
     for _ in range(passes):
         current = context.broadcast(states.in_single_precision())
-        counts = tasks.sum_arrays(sequences, partial(_expect, current, stretch, size), size)
+        counts = tasks.sum_arrays(sequences, partial(_expect, current, stretch, size), size, np.float32)
         current.destroy()
         states = hmm.reestimate(counts.reshape(-1, n_states), lexicon.symbol_weights, _SMOOTHING)
     n_tokens, n_words = sum(count * words for count, words in spectrum), sum(words for _, words in spectrum)

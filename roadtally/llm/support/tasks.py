@@ -29,7 +29,8 @@ LAST_RANK = (1 << 63) - 1
 
 # What a row is taken to cost besides its bytes, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
-_FAN_IN = 8
+_ARRAYS_PER_TASK = 4
+_LEAST_SLICE = 512
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied_contexts = weakref.WeakSet()
@@ -123,7 +124,8 @@ def store(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files behind them, which nothing reads again."""
     with session.scoped_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         # A DataFrame takes the setting at the time it is made.
-        return session.materialize(rows.select("*"))
+        rows = rows.select("*")
+    return session.materialize(rows)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -146,22 +148,32 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(rank().alias("rank"), row_key().alias("row_key"), F.struct("*").alias("doc"))
 
 
-def sum_arrays(stored: DataFrame, tally: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
-    """Add up the ``size`` floats that ``tally`` gives for each partition, in a tree, so that no task gets them all."""
-
-    def as_row(values: np.ndarray) -> list[Columns]:
-        return [{"values": [values.astype(np.float64).tobytes()]}]
-
-    def add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        return sum((np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["values"]), np.zeros(size))
-
-    width = stored.rdd.getNumPartitions()
-    sums = map_partitions(stored, lambda batches: as_row(tally(batches)), "values binary")
-    while width > _FAN_IN:
-        width = math.ceil(width / _FAN_IN)
-        dealt = sums.withColumn("origin", F.spark_partition_id()).repartitionById(width, F.col("origin"))
-        sums = map_partitions(dealt, lambda batches: as_row(add(batches)), "values binary")
-    return add(sums.toArrow().to_batches())
+def sum_arrays(
+    stored: DataFrame, tally: Callable[[Batches], np.ndarray], size: int, dtype: type = np.float64
+) -> np.ndarray:
+    """Add up the ``size`` numbers that ``tally`` gives for each partition. They travel as ``dtype``.
+
+    Each array is cut into slices that different tasks add up as they stream by, so only the total is collected.
+    """
+    n_slices = max(1, min(stored.rdd.getNumPartitions() // _ARRAYS_PER_TASK, size // _LEAST_SLICE))
+
+    def scatter(batches: Batches) -> Iterator[Columns]:
+        slices = np.array_split(tally(batches).astype(dtype), n_slices)
+        yield {"slice": np.arange(n_slices), "values": [values.tobytes() for values in slices]}
+
+    def add(batches: Batches) -> Iterator[Columns]:
+        total, number = np.float64(0), None
+        for batch in batches:
+            total = sum((np.frombuffer(cell.as_buffer(), dtype) for cell in batch["values"]), total)
+            number = batch["slice"][:1]
+        if number is not None:
+            yield {"slice": number, "values": [total.tobytes()]}
+
+    schema = "slice int, values binary"
+    dealt = map_partitions(stored, scatter, schema).repartitionById(n_slices, F.col("slice"))
+    with session.scoped_settings(stored.sparkSession, _FREE_SHUFFLE_FILES):
+        totals = map_partitions(dealt, add, schema)
+    return np.frombuffer(b"".join(values for _, values in sorted(totals.collect())) or bytes(8 * size))
 
 
 def text_bytes(docs: DataFrame) -> int:
