@@ -82,7 +82,7 @@ def _conjugate_gradients(
     steps = 0
     while not np.linalg.norm(residual) <= _TOLERANCE:
         if (steps := steps + 1) > max_steps:
-            raise ArithmeticError(f"the effects are still off by {np.linalg.norm(residual):.3g} after {max_steps} steps")
+            raise ArithmeticError(f"the residual is still {np.linalg.norm(residual):.3g} after {max_steps} steps")
         image = multiply(direction)
         step = energy / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image

@@ -39,8 +39,7 @@ def judge_readings(readings: DataFrame, road_types: DataFrame) -> DataFrame:
 
 def _judge_stuck(readings: DataFrame) -> DataFrame:
     """Put the stuck runs on one timeline with their sensors' readings, so that each reading learns of the last one."""
-    runs = stuck_runs(readings).select("sensor_id", F.col("first_time").alias("event_time"), "last_time")
-    runs = materialize(runs)
+    runs = materialize(stuck_runs(readings).select("sensor_id", F.col("first_time").alias("event_time"), "last_time"))
     ever_stuck = KeyFilter(runs, ["sensor_id"])
     timeline = ever_stuck.passed(readings).unionByName(runs, allowMissingColumns=True)
     timeline = timeline.withColumn("is_reading", F.isnull("last_time"))
@@ -50,4 +49,5 @@ def _judge_stuck(readings: DataFrame) -> DataFrame:
         .where("is_reading")
         .withColumn("verdict", F.when(F.col("event_time") <= F.col("last_time"), STUCK).otherwise(KEPT))
     )
-    return suspects.select(*readings.columns).unionByName(ever_stuck.refused(readings).withColumn("verdict", F.lit(KEPT)))
+    never_stuck = ever_stuck.refused(readings).withColumn("verdict", F.lit(KEPT))
+    return suspects.select(*readings.columns).unionByName(never_stuck)

@@ -15,14 +15,17 @@ from roadtally.plans.checks import require_equal_counts
 from roadtally.session import materialize, run_together
 from roadtally.sources.parquet import ParquetTable
 
+_KEPT = f"{schemas.READING}, event_date date"
+_QUARANTINED = f"{schemas.READING}, verdict string"
+
 
 class CuratedArchive:
     """The ``kept`` readings by event date, and a ``quarantine`` of all others by verdict, under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.kept = ParquetTable(spark, f"{folder}/kept", f"{schemas.READING}, event_date date", ("event_date",))
-        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{schemas.READING}, verdict string", ("verdict",))
+        self.kept = ParquetTable(spark, f"{folder}/kept", _KEPT, ("event_date",))
+        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", _QUARANTINED, ("verdict",))
 
     def rebuild(self, readings: DataFrame, road_types: DataFrame) -> None:
         """Replace both tables. Raises unless they then hold as many rows as ``readings``."""
@@ -43,4 +46,5 @@ class CuratedArchive:
         return self._stored().groupBy(zone_key().alias("zone")).agg(*counts, *rates)
 
     def _stored(self) -> DataFrame:
-        return self.kept.read().drop("event_date").withColumn("verdict", F.lit(KEPT)).unionByName(self.quarantine.read())
+        kept = self.kept.read().drop("event_date").withColumn("verdict", F.lit(KEPT))
+        return kept.unionByName(self.quarantine.read())

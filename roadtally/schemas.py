@@ -25,7 +25,11 @@ PROCESSED = {
         f"zone string, global_congestion_rate double, measurements_count bigint, status string, {_RUN}"
     ),
 }
-PROCESSED_KEYS = {"traffic_by_zone": ("zone",), "speed_by_road": ("road_id", "road_type"), "congestion_alerts": ("zone",)}
+PROCESSED_KEYS = {
+    "traffic_by_zone": ("zone",),
+    "speed_by_road": ("road_id", "road_type"),
+    "congestion_alerts": ("zone",),
+}
 
 # The figures of the four KPI tables. The analytics and serving layers each add their own time stamps.
 _TRAFFIC_KPIS = "zone string, vehicle_count_avg double, occupancy_rate_avg double, traffic_level string"

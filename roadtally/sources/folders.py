@@ -59,6 +59,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file rather than a folder."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path is on a disk or network share of the operating system, rather than HDFS or an object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"
@@ -144,8 +150,7 @@ def spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str | int) -> DataFrame:
     """Stream one Parquet file, or all that are and will be anywhere under a folder."""
-    system, location = _locate(spark, path)
-    if system.isFile(location):
+    if is_file(spark, path):
         # Spark streams only folders and patterns, so the file is named by a pattern that matches nothing else.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=_ANY_AGE, **options)

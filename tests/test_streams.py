@@ -124,7 +124,7 @@ def test_a_batch_is_compared_only_with_its_likely_copies(spark, tmp_path, monkey
 
     job, without_keys, compared = DistinctEvents(spark, str(tmp_path)), events.without_keys, []
     job.store(counts(range(2_000)), 0)
-    monkeypatch.setattr(events, "without_keys", lambda *given: compared.append(given[1].count()) or without_keys(*given))
+    monkeypatch.setattr(events, "without_keys", lambda *args: compared.append(args[1].count()) or without_keys(*args))
     job.store(counts(range(1_990, 2_010)), 1)
     assert compared == [10] and job.read().count() == 2_010
 
