@@ -50,13 +50,20 @@ class TokenGroup:
     @classmethod
     def from_bytes(cls, stored: bytes) -> TokenGroup:
         """Undo :meth:`to_bytes`."""
-        nodes, sizes, counts, steps, union = packets.decode(stored)
+        nodes, sizes, counts, steps, union = (column.values.to_numpy() for column in packets.decode(stored).columns)
         return cls(nodes.reshape(len(sizes), -1), sizes, counts, np.cumsum(steps, dtype=np.int32), union)
 
     def to_bytes(self) -> bytes:
         """A compact form. Similar members hold runs of consecutive columns, which take next to no room."""
         steps = np.diff(self.columns, prepend=np.int32(0))
-        return packets.encode((self.nodes.ravel(), self.sizes, self.counts, steps, self.union))
+        parts = {"nodes": self.nodes, "sizes": self.sizes, "counts": self.counts, "steps": steps, "union": self.union}
+        cells = {name: arrays.to_lists(part.ravel(), np.array([0, part.size])) for name, part in parts.items()}
+        return packets.encode(pa.record_batch(cells))
+
+    def largest_partner(self, threshold: Fraction) -> int:
+        """The size of the largest set that any member could link with, if that had all of its listed tokens."""
+        top, bottom = threshold.numerator, threshold.denominator
+        return int(np.max(self.counts * (top + bottom) // top - self.sizes))
 
     def subgroup(self, chosen: np.ndarray) -> TokenGroup:
         """The members that a mask selects, with their own union."""
@@ -91,7 +98,9 @@ class TokenGroup:
         theirs, their_entries = other._qualifying(numbers[in_ours], threshold)
         overlaps = _overlaps(our_entries, their_entries, (len(ours), len(theirs)), int(common.sum()))
         top, bottom = threshold.numerator, threshold.denominator
-        rows, columns = np.nonzero(overlaps * (top + bottom) - top * other.sizes[theirs] >= top * self.sizes[ours, None])
+        slack = overlaps * (top + bottom)
+        slack -= top * other.sizes[theirs]
+        rows, columns = np.nonzero(slack >= top * self.sizes[ours, None])
         return Links(ours[rows], theirs[columns], overlaps[rows, columns])
 
     def _qualifying(self, numbers: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally import session
@@ -32,8 +32,9 @@ from roadtally.operators.keyed import KeyFilter
 
 # A set is named after the first row that has it, so the smallest node of a component holds its smallest id.
 _NODE = "struct<rank long, row_key long>"
+# ``smallest`` is the size of a group's smallest set, and ``reach`` that of the largest set it could link with.
 _GROUPS = (
-    "group long, part long, clan long, parts long, smallest long, largest long, tokens array<long>, members binary,"
+    "group long, part long, clan long, parts long, smallest long, reach long, tokens array<long>, members binary,"
     f" links array<struct<node {_NODE}, root {_NODE}>>"
 )
 _VOTES = 16
@@ -130,9 +131,8 @@ def _describe_rows(docs: DataFrame, shingle_sets: sharing.KeySets) -> DataFrame:
 
     def describe(batch: pa.RecordBatch) -> tasks.Columns:
         shingles, offsets = shingle_sets(batch["text"])
-        bounds, nodes = offsets.tolist(), _node_array(batch["node"])
-        contents = (shingles[start:stop] if stop > start else node for start, stop, node in zip(bounds, bounds[1:], nodes))
-        digests = [xxhash.xxh3_128_digest(content) for content in contents]
+        named_sets = zip(np.split(shingles, offsets[1:-1]), _as_matrix(batch["node"]))
+        digests = [xxhash.xxh3_128_digest(content if len(content) else node) for content, node in named_sets]
         return {"doc_id": batch["doc_id"], "node": batch["node"], "n_shingles": np.diff(offsets), "digest": digests}
 
     named = docs.withColumn("node", F.struct(tasks.rank().alias("rank"), tasks.row_key().alias("row_key")))
@@ -199,7 +199,7 @@ def _deal_into_parts(members: DataFrame, group_size: int, by_clan: bool) -> Data
     return seats.join(members.hint("merge"), "node").repartition("part").sortWithinPartitions("part", "node")
 
 
-def _node_array(column: pa.StructArray) -> np.ndarray:
+def _as_matrix(column: pa.StructArray) -> np.ndarray:
     return np.column_stack([field.to_numpy() for field in column.flatten()])
 
 
@@ -229,7 +229,7 @@ def _groups_of_part(part: pa.RecordBatch, threshold: Fraction, by_clan: bool) ->
     The first kind belong to the family's ``clan``. Groups of one clan are known to be connected and are never compared.
     """
     tokens, offsets = arrays.from_lists(part["tokens"])
-    nodes = _node_array(part["node"])
+    nodes = _as_matrix(part["node"])
     whole = TokenGroup.of(nodes, part["size"].to_numpy(), np.diff(offsets), tokens)
     in_clan = np.zeros(len(part), bool)
     if by_clan:
@@ -247,7 +247,7 @@ def _groups_of_part(part: pa.RecordBatch, threshold: Fraction, by_clan: bool) ->
             "clan": family if is_clan else 2 * number,
             "parts": parts if is_clan else 0,
             "smallest": group.sizes.min(),
-            "largest": group.sizes.max(),
+            "reach": group.largest_partner(threshold),
             "tokens": group.union,
             "members": group.to_bytes(),
             "links": [(tuple(node), tuple(root)) for node, root in named if node != root],
@@ -263,20 +263,20 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("group")
         .agg(F.collect_list(F.struct("token", "n_groups")).alias("common"))
     )
-    reaches = F.size("common").cast("long") * threshold.denominator >= F.col("smallest") * threshold.numerator
-    carried = ["group", "part", "clan", "parts", "smallest", "largest"]
-    outgoing = groups.join(rows_of_group.hint("merge"), "group").where(reaches).select(*carried, "members", "common")
+    shares_enough = F.size("common").cast("long") * threshold.denominator >= F.col("smallest") * threshold.numerator
+    carried = ["group", "part", "clan", "parts", "smallest", "reach"]
+    outgoing = groups.join(rows_of_group.hint("merge"), "group").where(shares_enough)
 
     def choose(batches: tasks.Batches) -> Iterator[tasks.Columns]:
         for batch in batches:
             probes = [
-                TokenGroup.from_bytes(members.as_py()).probes(*_node_array(common.values).T, threshold)
+                TokenGroup.from_bytes(members.as_py()).probes(*_as_matrix(common.values).T, threshold)
                 for members, common in zip(batch["members"], batch["common"])
             ]
             yield {"probes": probes} | {name: batch[name] for name in carried}
 
     schema = ", ".join(f"{name} long" for name in carried) + ", probes array<long>"
-    chosen = tasks.map_partitions(outgoing, choose, schema)
+    chosen = tasks.map_partitions(outgoing.select(*carried, "members", "common"), choose, schema)
     return tasks.store(chosen.select(*carried, F.explode("probes").alias("token")))
 
 
@@ -289,15 +289,11 @@ def _candidates(groups: DataFrame, threshold: Fraction) -> DataFrame:
     probes = _probes(groups, threshold).withColumn("order", F.struct("parts", "clan"))
     tops = tasks.store(probes.groupBy("token").agg(F.max("order").alias("top")))
     asking = probes.join(tops, "token").where("order < top")
-
-    def not_too_large(first: str, second: str) -> Column:
-        return F.col(f"{first}.smallest") * threshold.numerator <= F.col(f"{second}.largest") * threshold.denominator
-
     return (
         asking.alias("ours")
         .join(probes.alias("theirs"), "token")
         .where("ours.order < theirs.order AND ours.part != theirs.part")
-        .where(not_too_large("ours", "theirs") & not_too_large("theirs", "ours"))
+        .where("ours.smallest <= theirs.reach AND theirs.smallest <= ours.reach")
         .select(F.col("ours.group").alias("ours"), F.col("theirs.group").alias("theirs"))
         .distinct()
     )

@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ _SEND_BYTES = 4 << 20
 _FRAGMENT_BYTES = 6 << 20
 # A shard is sorted in this many independent cells, which are small enough for the processor's cache.
 _CELLS = 64
+# The cell of the fragments that need no sorting.
+_SETTLED = _CELLS
 _OUTCOME = "struct<spans: array<struct<start: long, end: long>>, kept: binary>"
 
 
@@ -92,58 +95,44 @@ def _minimizer_sets(window: int, column: pa.Array) -> tuple[np.ndarray, np.ndarr
     return texts.sorted_sets(fragments.keys, np.searchsorted(fragments.texts, np.arange(len(column) + 1)))
 
 
-def _send_fragments(
-    window: int, shards: int, hot_tags: Broadcast, batches: tasks.Batches
-) -> Iterator[tuple[int, packets.Packet]]:
+def _send_fragments(window: int, shards: int, hot_tags: Broadcast, batches: tasks.Batches) -> Iterator[tasks.Columns]:
     for batch in tasks.rebatch(batches, "text", _SEND_BYTES):
-        data, offsets = arrays.from_binary(batch["text"], np.uint8)
-        sender = _Sender(data, offsets, batch["rank"].to_numpy(), batch["row_key"].to_numpy(), window, shards)
-        fragments = minimizers.cut(data, offsets, window)
+        fragments = minimizers.cut(*arrays.from_binary(batch["text"], np.uint8), window)
         fragments = fragments.take(sharing.is_shared(fragments.keys, fragments.texts, batch["shared"]))
-        yield from sender.send(fragments, arrays.places_in(hot_tags.value, sharing.tags_of(fragments.keys)) >= 0)
-
-
-class _Sender:
-    """Packs the fragments of one batch of texts for their shards."""
-
-    def __init__(
-        self, data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, row_keys: np.ndarray, window: int, shards: int
-    ) -> None:
-        self._data, self._offsets, self._ranks, self._row_keys = data, offsets, ranks, row_keys
-        self._window, self._shards = window, shards
-
-    def send(self, fragments: minimizers.Fragments, hot: np.ndarray) -> Iterator[tuple[int, packets.Packet]]:
-        """A fragment that an earlier document of the batch has too is settled, and travels without its bytes.
-
-        The others go where their key says, unless it is ``hot``: then each of their windows goes its own way.
-        """
-        for part in arrays.slices_within(fragments.n_windows + self._window, _FRAGMENT_BYTES):
-            some = fragments.take(part)
-            lengths = some.n_windows + self._window - 1
-            strings = arrays.to_binary(self._data[arrays.ranges(some.starts, lengths)], arrays.offsets_of(lengths))
-            ranks = self._ranks[some.texts]
-            _, numbers, earliest = _merge_equal(strings, ranks)
-            settled = earliest[numbers] < ranks
-            split = hot[part] & ~settled
-            yield from self._packets(some.take(~split), strings.filter(~split), settled[~split])
-            crowded = some.take(split)
-            for few in arrays.slices_within(crowded.n_windows * self._window, _FRAGMENT_BYTES):
-                windows = minimizers.single_windows(crowded.take(few), self._data, self._window)
-                yield from self.send(windows, np.zeros(len(windows.keys), bool))
-
-    def _packets(
-        self, fragments: minimizers.Fragments, strings: pa.Array, settled: np.ndarray
-    ) -> Iterator[tuple[int, packets.Packet]]:
-        routes = np.where(settled, self._row_keys[fragments.texts].view(np.uint64), fragments.keys)
-        cells = np.where(settled, _CELLS, (fragments.keys >> 32) % _CELLS).astype(np.uint8)
-        starts = (fragments.starts - self._offsets[fragments.texts]).astype(np.uint32)
-        n_windows = fragments.n_windows.astype(np.uint16)
-        for shard, chosen in packets.by_shard(routes.astype(np.uint32) % np.uint32(self._shards)):
-            first, per_row = arrays.runs(fragments.texts[chosen])
-            rows = fragments.texts[chosen[first]]
-            content = arrays.from_binary(strings.take(chosen[~settled[chosen]]), np.uint8)[0]
-            holders = (self._ranks[rows], self._row_keys[rows], per_row.astype(np.uint32))
-            yield shard, (*holders, starts[chosen], n_windows[chosen], cells[chosen], content)
+        hot = arrays.places_in(hot_tags.value, sharing.tags_of(fragments.keys)) >= 0
+        yield from _address(batch, fragments, hot, window, shards)
+
+
+def _address(
+    batch: pa.RecordBatch, fragments: minimizers.Fragments, hot: np.ndarray, window: int, shards: int
+) -> Iterator[tasks.Columns]:
+    """A fragment that an earlier document of the batch has too is settled, and travels without its bytes.
+
+    The others go where their key says, unless it is ``hot``: then each of their windows goes its own way.
+    """
+    data, offsets = arrays.from_binary(batch["text"], np.uint8)
+    for part in arrays.slices_within(fragments.n_windows + window, _FRAGMENT_BYTES):
+        some = fragments.take(part)
+        lengths = some.n_windows + window - 1
+        strings = arrays.to_binary(data[arrays.ranges(some.starts, lengths)], arrays.offsets_of(lengths))
+        ranks, row_keys = (batch[name].to_numpy()[some.texts] for name in ("rank", "row_key"))
+        _, numbers, earliest = _merge_equal(strings, ranks)
+        settled = earliest[numbers] < ranks
+        split = hot[part] & ~settled
+        records = {
+            "shard": packets.shard_of(np.where(settled, row_keys.view(np.uint64), some.keys), shards),
+            "cell": np.where(settled, _SETTLED, (some.keys >> 32) % _CELLS).astype(np.uint8),
+            "rank": ranks,
+            "row_key": row_keys,
+            "start": (some.starts - offsets[some.texts]).astype(np.int32),
+            "length": lengths.astype(np.int32),
+            "bytes": pc.if_else(settled, b"", strings),
+        }
+        yield {name: column.take(np.flatnonzero(~split)) for name, column in records.items()}
+        crowded = some.take(split)
+        for few in arrays.slices_within(crowded.n_windows * window, _FRAGMENT_BYTES):
+            windows = minimizers.single_windows(crowded.take(few), data, window)
+            yield from _address(batch, windows, np.zeros(len(windows.keys), bool), window, shards)
 
 
 def _merge_equal(strings: pa.Array, ranks: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -155,48 +144,48 @@ def _merge_equal(strings: pa.Array, ranks: np.ndarray) -> tuple[pa.Array, np.nda
     return encoded.dictionary, numbers, earliest
 
 
-class _Rows:
-    """The distinct rows that a shard's packets name. A *place* is a row's number times 2 ** 32 plus one of its bytes."""
-
-    def __init__(self, ranks: np.ndarray, row_keys: np.ndarray, per_row: np.ndarray) -> None:
-        order = np.lexsort((row_keys, ranks))
-        opens = arrays.changes(ranks[order], row_keys[order])
-        numbers = np.empty(len(order), np.int64)
-        numbers[order] = np.cumsum(opens) - 1
-        self.ranks, self.row_keys = ranks[order[opens]], row_keys[order[opens]]
-        self.of_records = np.repeat(numbers, per_row)
-
-    def merged(self, starts: np.ndarray, ends: np.ndarray) -> tuple[packets.Packet, np.ndarray, np.ndarray]:
-        """From spans between places to the rows that have any, their numbers of bounds, and those bounds."""
-        spans = np.column_stack(arrays.merge_spans(starts, ends))
-        first, count = arrays.runs(spans[:, 0] >> 32)
-        rows = spans[first, 0] >> 32
-        return (self.ranks[rows], self.row_keys[rows]), 2 * count, spans.astype(np.uint32).ravel()
-
-
-def _judge_shard(window: int, shards: int, *packet: np.ndarray) -> Iterator[tuple[int, packets.Packet]]:
-    """Send the spans that go back to their rows, from all fragments of a shard."""
-    *holders, starts, n_windows, cells, content = packet
-    rows = _Rows(*holders)
-    places, lengths, settled = (rows.of_records << 32) | starts, n_windows.astype(np.int64) + window - 1, cells == _CELLS
-    strings = arrays.to_binary(content, arrays.offsets_of(np.where(settled, 0, lengths)))
-    span_starts, span_ends = [places[settled]], [(places + lengths)[settled]]
-    for cell, chosen in packets.by_shard(cells):
-        if cell != _CELLS:
-            fragments, offsets = _repeated_windows(strings.take(chosen), rows.ranks[places[chosen] >> 32], window)
-            repeated = places[chosen[fragments]] + offsets
-            first, count = arrays.runs(repeated - np.arange(len(repeated)))
-            span_starts.append(repeated[first])
-            span_ends.append(repeated[first] + count + window - 1)
-    return packets.by_row(*rows.merged(np.concatenate(span_starts), np.concatenate(span_ends)), shards)
-
-
-def _collect_spans(*packet: np.ndarray) -> Iterator[tasks.Columns]:
-    *holders, bounds = packet
-    rows = _Rows(*holders)
-    places = (rows.of_records << 32) | bounds
-    (ranks, row_keys), counts, bounds = rows.merged(places[::2], places[1::2])
-    yield {"rank": ranks, "row_key": row_keys, "spans": arrays.to_binary(bounds, arrays.offsets_of(counts))}
+def _places(records: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The distinct documents of some records, and each record's start plus 2 ** 32 times the number of its document."""
+    ranks, row_keys = records["rank"].to_numpy(), records["row_key"].to_numpy()
+    order = np.lexsort((row_keys, ranks))
+    opens = arrays.changes(ranks[order], row_keys[order])
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(opens) - 1
+    return records.select(["rank", "row_key"]).take(order[opens]), (numbers << 32) | records["start"].to_numpy()
+
+
+def _judge_shard(window: int, shards: int, fragments: pa.RecordBatch) -> Iterator[tasks.Columns]:
+    """Send the spans that go back to their documents, from all fragments of a shard."""
+    documents, places = _places(fragments)
+    starts, lengths = [], []
+    for cell, chosen in arrays.groups(fragments["cell"].to_numpy()):
+        some = fragments.take(chosen)
+        if cell == _SETTLED:
+            starts.append(places[chosen])
+            lengths.append(some["length"].to_numpy())
+        else:
+            holders, offsets = _repeated_windows(some["bytes"], some["rank"].to_numpy(), window)
+            repeated = places[chosen[holders]] + offsets
+            first, n_windows = arrays.runs(repeated - np.arange(len(repeated)))
+            starts.append(repeated[first])
+            lengths.append(n_windows + window - 1)
+    starts, ends = arrays.merge_spans(np.concatenate(starts), np.concatenate(starts) + np.concatenate(lengths))
+    ranks, row_keys = documents.take(starts >> 32).columns
+    yield {
+        "shard": packets.shard_of(row_keys.to_numpy(), shards),
+        "rank": ranks,
+        "row_key": row_keys,
+        "start": starts.astype(np.int32),
+        "length": (ends - starts).astype(np.int32),
+    }
+
+
+def _collect_spans(spans: pa.RecordBatch) -> Iterator[tasks.Columns]:
+    documents, places = _places(spans)
+    merged = np.column_stack(arrays.merge_spans(places, places + spans["length"].to_numpy()))
+    offsets = 2 * np.searchsorted(merged[:, 0], np.arange(len(documents) + 1) << 32)
+    cells = arrays.to_binary(merged.astype(np.uint32).ravel(), offsets)
+    yield {"rank": documents["rank"], "row_key": documents["row_key"], "spans": cells}
 
 
 def _repeated_windows(strings: pa.Array, ranks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -82,6 +82,13 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (packed >> bits).astype(keys.dtype, copy=False), packed & ((1 << bits) - 1)
 
 
+def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each non-negative key that occurs, with its ascending positions."""
+    keys, order = sort_with_order(keys)
+    for start, length in zip(*runs(keys)):
+        yield int(keys[start]), order[start : start + length]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values, in order."""
     values = np.sort(values)
@@ -107,7 +114,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def eight_byte_grams(data: np.ndarray) -> np.ndarray:
-    """For each position of a byte array, the eight bytes from there as a little-endian integer. Zeros follow the end."""
+    """The eight bytes from each position of a byte array on, as a little-endian integer. Zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 

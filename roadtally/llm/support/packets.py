@@ -1,84 +1,105 @@
 """Shuffle very many tiny records as compressed column packets.
 
 A Spark row costs some thirty bytes and a microsecond on each side of a shuffle, which would dwarf a four-byte hash.
-A packet is one row with all records that one batch sends to one shard.
+A packet is one row with all records that one batch sends the same way. With a great many shards that would again be
+a record per packet, so a batch is never split more than a thousand ways: records then travel in two or three hops,
+each of which narrows down the range of shards.
 """
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.llm.support import arrays, tasks
+from roadtally.session import task_count
 
-Packet = tuple[np.ndarray, ...]
+FAN_OUT = 1024
 
+_SHARDS_PER_TASK = 16
 _ROWS_BYTES = 4 << 20
 
+# Batches of records with a ``shard`` column, each with the number of the place that it is sent from.
+_Outgoing = Iterator[tuple[int, pa.RecordBatch]]
 
-def encode(packet: Packet) -> bytes:
-    """Compress some one-dimensional arrays into one cell."""
-    header = json.dumps([(column.dtype.str, column.nbytes) for column in packet]).encode()
-    return header + b"\n" + pa.compress(b"".join(column.tobytes() for column in packet), "zstd", asbytes=True)
 
+def encode(records: pa.RecordBatch) -> bytes:
+    """Compress a batch into one cell."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
+        writer.write_batch(records)
+    return sink.getvalue().to_pybytes()
 
-def decode(encoded: bytes) -> Packet:
-    """The read-only arrays of a cell."""
-    header, _, body = encoded.partition(b"\n")
-    dtypes, sizes = zip(*json.loads(header))
-    raw = memoryview(pa.decompress(body, sum(sizes), "zstd", asbytes=True))
-    starts = arrays.offsets_of(sizes)
-    return tuple(np.frombuffer(raw[start : start + size], dtype) for dtype, start, size in zip(dtypes, starts, sizes))
 
+def decode(cell: bytes | pa.Buffer) -> pa.RecordBatch:
+    """The batch in a cell."""
+    return pa.ipc.open_stream(cell, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the ascending positions of its records."""
-    shards, order = arrays.sort_with_order(shards)
-    for start, length in zip(*arrays.runs(shards)):
-        yield int(shards[start]), order[start : start + length]
 
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that the lower half of each 64-bit hash chooses."""
+    return hashes.astype(np.uint32) % np.uint32(shards)
 
-def by_row(names: Packet, counts: np.ndarray, values: np.ndarray, shards: int) -> Iterator[tuple[int, Packet]]:
-    """Address consecutive runs of ``values`` to the shards of their rows. The last of the ``names`` is a row's hash."""
-    offsets = arrays.offsets_of(counts)
-    for shard, rows in by_shard(names[-1] % shards):
-        chosen = values[arrays.ranges(offsets[rows], counts[rows])]
-        yield shard, (*(name[rows] for name in names), counts[rows].astype(np.int32), chosen)
 
+def exchange(
+    rows: DataFrame, shards: int, steps: Sequence[Callable[..., Iterable]], schema: str, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """Run ``steps`` with a shuffle between each and the next.
 
-def exchange(rows: DataFrame, shards: int, steps: Sequence[Callable[..., Iterable]], schema: str) -> DataFrame:
-    """Run ``steps`` with a shuffle of packets between each and the next.
-
-    The first step gets a partition's batches, and the last yields columns of ``schema``. All but the last yield pairs
-    of shard and packet. All but the first get one argument per column, joined over the packets of one shard in no
-    fixed order. The caller chooses ``shards`` and spreads hot keys so that a shard fits in memory.
+    The first step gets a partition's batches, and each later one a batch with all records of one shard, in no fixed
+    order. The last yields columns of ``schema``, and the others any columns that include ``shard``. The caller chooses
+    ``shards`` and spreads hot keys so that a shard fits in memory.
     """
+    n_tasks = min(shards, max(2 * task_count(rows.sparkSession), shards // _SHARDS_PER_TASK))
     first, *middle, last = steps
-    for step in [first, *(partial(_unpack, step) for step in middle)]:
-        sent = tasks.map_partitions(rows, partial(_pack, step), "shard int, packet binary")
-        rows = sent.repartitionById(shards, F.col("shard"))
-    return tasks.map_partitions(rows, partial(_unpack, last), schema)
-
-
-def _pack(step: Callable[..., Iterable], batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    targets, encoded, size = [], [], 0
-    for shard, packet in step(batches):
-        targets.append(shard)
-        encoded.append(encode(packet))
-        size += len(encoded[-1])
-        if size > _ROWS_BYTES:
-            yield {"shard": targets, "packet": encoded}
-            targets, encoded, size = [], [], 0
-    yield {"shard": targets, "packet": encoded}
+    for source in [partial(_from_partition, first), *(partial(_from_shards, step) for step in middle)]:
+        for width in _hop_widths(shards, fan_out):
+            sent = tasks.map_partitions(rows, partial(_pack, source, width), "place int, packet binary")
+            rows = sent.repartitionById(n_tasks, F.col("place")).sortWithinPartitions("place")
+            source = _arrived
+    return tasks.map_partitions(rows, partial(_finish, last), schema)
+
+
+def _hop_widths(shards: int, fan_out: int) -> list[int]:
+    """For each hop, how many neighbouring shards still travel together after it."""
+    hops = max(math.ceil(math.log(shards, fan_out)), 1)
+    return [math.ceil(shards ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+
+def _arrived(batches: tasks.Batches) -> _Outgoing:
+    for received in tasks.key_groups(batches, "place"):
+        yield received["place"][0].as_py(), pa.concat_batches([decode(cell.as_buffer()) for cell in received["packet"]])
+
 
+def _from_partition(step: Callable[..., Iterable], batches: tasks.Batches) -> _Outgoing:
+    return ((TaskContext.get().partitionId(), pa.record_batch(columns)) for columns in step(batches))
 
-def _unpack(step: Callable[..., Iterable], batches: tasks.Batches) -> Iterable:
-    packets = (decode(cell.as_py()) for batch in batches for cell in batch["packet"])
-    columns = [np.concatenate(parts) for parts in zip(*packets)]
-    return step(*columns) if columns else ()
+
+def _from_shards(step: Callable[..., Iterable], batches: tasks.Batches) -> _Outgoing:
+    return ((shard, pa.record_batch(columns)) for shard, records in _arrived(batches) for columns in step(records))
+
+
+def _finish(step: Callable[..., Iterable], batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    return (columns for _, records in _arrived(batches) for columns in step(records))
+
+
+def _pack(source: Callable[[tasks.Batches], _Outgoing], width: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """Send the records for each range of ``width`` shards to the place in that range that belongs to their origin."""
+    places, cells, size = [], [], 0
+    for origin, records in source(batches):
+        carried = records if width > 1 else records.drop_columns("shard")
+        for target, chosen in arrays.groups(records["shard"].to_numpy() // width):
+            places.append(target * width + origin % width)
+            cells.append(encode(carried.take(chosen)))
+            size += len(cells[-1])
+        if size > _ROWS_BYTES:
+            yield {"place": places, "packet": cells}
+            places, cells, size = [], [], 0
+    yield {"place": places, "packet": cells}

@@ -58,34 +58,30 @@ def find_shared_keys(docs: DataFrame, key_sets: KeySets, shards: int, hot: float
     chosen by the batch. So even a key in every document puts no more than one entry per batch into one task.
     """
 
-    def send(batches: tasks.Batches) -> Iterator[tuple[int, packets.Packet]]:
+    def send(batches: tasks.Batches) -> Iterator[tasks.Columns]:
         for batch in tasks.rebatch(batches, "text", _SEND_BYTES):
             keys, offsets = key_sets(batch["text"])
-            yield from _address(keys, np.diff(offsets), batch["row_key"].to_numpy(), shards)
+            yield _address(keys, np.diff(offsets), batch["row_key"].to_numpy(), shards)
 
     keyed = docs.select(tasks.row_key().alias("row_key"), "text")
     steps = [send, partial(_find_repeated, shards, hot), _collect_findings]
     return SharedKeys(tasks.store(packets.exchange(keyed, shards, steps, "row_key long, tags binary, count long")))
 
 
-def _address(
-    keys: np.ndarray, counts: np.ndarray, row_keys: np.ndarray, shards: int
-) -> Iterator[tuple[int, packets.Packet]]:
-    """Packets of tags with their run-length coded rows, and of the tags and counts of keys that repeat in the batch."""
+def _address(keys: np.ndarray, per_row: np.ndarray, row_keys: np.ndarray, shards: int) -> tasks.Columns:
+    """An entry with ``count`` 0 for every occurrence, and one with its count for each key that repeats in the batch."""
     ordered = np.sort(keys)
     starts, lengths = arrays.runs(ordered)
-    repeated, repeats = ordered[starts[lengths > 1]], lengths[lengths > 1]
-    targets = np.concatenate([keys, repeated]).astype(np.uint32) % np.uint32(shards)
-    salt = zlib.crc32(row_keys) % shards
-    moved = _positions_among(keys, repeated)
-    targets[moved] = (targets[moved] + salt) % shards
-    tags, rows = tags_of(keys), arrays.owners(counts)
-    for shard, entries in packets.by_shard(targets):
-        own, counted = np.split(entries, [np.searchsorted(entries, len(keys))])
-        counted = counted - len(keys)
-        first, per_row = arrays.runs(rows[own])
-        holders = (row_keys[rows[own[first]]], per_row.astype(np.uint32))
-        yield shard, (tags[own], *holders, tags_of(repeated[counted]), repeats[counted].astype(np.uint32))
+    repeated = ordered[starts[lengths > 1]]
+    entries = np.concatenate([keys, repeated])
+    targets, moved = packets.shard_of(entries, shards), _positions_among(keys, repeated)
+    targets[moved] = (targets[moved] + zlib.crc32(row_keys) % shards) % shards
+    return {
+        "shard": targets,
+        "tag": tags_of(entries),
+        "row_key": np.repeat(np.append(row_keys, 0), np.append(per_row, len(repeated))),
+        "count": np.pad(lengths[lengths > 1].astype(np.uint32), (len(keys), 0)),
+    }
 
 
 def _positions_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -96,30 +92,29 @@ def _positions_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return maybe[arrays.places_in(wanted, keys[maybe]) >= 0]
 
 
-def _find_repeated(shards: int, hot: float, *packet: np.ndarray) -> Iterator[tuple[int, packets.Packet]]:
+def _find_repeated(shards: int, hot: float, entries: pa.RecordBatch) -> Iterator[tasks.Columns]:
     """Send the repeated tags of one shard back to their rows, and pass on its hot tags with their counts."""
-    tags, row_keys, per_row, counted, counts = packet
-    ordered, order = arrays.sort_with_order(np.concatenate([tags, counted]))
-    twins = np.flatnonzero(ordered[1:] == ordered[:-1])
-    repeats = np.zeros(len(order), bool)
-    repeats[order[twins]] = repeats[order[twins + 1]] = True
-    repeats = repeats[: len(tags)]
-    ordered, order = arrays.sort_with_order(np.concatenate([counted, tags[repeats]]))
-    starts, _ = arrays.runs(ordered)
-    totals = arrays.part_sums(np.append(counts, 1).take(order, mode="clip"), np.append(starts, len(order)), np.int64)
-    found = arrays.part_sums(repeats, arrays.offsets_of(per_row), np.int32)
-    for shard, findings in packets.by_row((row_keys[found > 0],), found[found > 0], tags[repeats], shards):
-        yield shard, (*findings, tags[:0], totals[:0])
-    if len(hot_tags := ordered[starts[totals >= hot]]):
-        yield int(hot_tags[0]) % shards, (row_keys[:0], found[:0], tags[:0], hot_tags, totals[totals >= hot])
-
-
-def _collect_findings(*packet: np.ndarray) -> Iterator[tasks.Columns]:
+    tags, order = arrays.sort_with_order(entries["tag"].to_numpy())
+    opens = arrays.changes(tags)
+    counts = entries["count"].to_numpy()
+    repeats = np.flatnonzero(~(opens & np.roll(opens, -1)) | (counts > 0)[order])
+    tags, order, counts = tags[repeats], order[repeats], counts[order[repeats]]
+    found = entries.take(np.sort(order[counts == 0]))
+    row_keys = found["row_key"].to_numpy()
+    yield {"shard": packets.shard_of(row_keys, shards), "tag": found["tag"], "row_key": row_keys, "count": 0 * row_keys}
+    starts, _ = arrays.runs(tags)
+    totals = arrays.part_sums(np.maximum(counts, 1), np.append(starts, len(tags)), np.int64)
+    hot_tags, totals = tags[starts[totals >= hot]], totals[totals >= hot]
+    yield {"shard": packets.shard_of(hot_tags, shards), "tag": hot_tags, "row_key": 0 * totals, "count": totals}
+
+
+def _collect_findings(entries: pa.RecordBatch) -> Iterator[tasks.Columns]:
     """One row per document with its sorted tags, then one per hot tag with a null ``row_key``."""
-    row_keys, per_row, tags, hot_tags, hot_counts = packet
-    row_keys, rows = np.unique(row_keys, return_inverse=True)
-    entries = np.sort((np.repeat(rows, per_row) << 32) | tags)
-    cells = arrays.to_binary(entries.astype(np.uint32), np.searchsorted(entries, np.arange(len(row_keys) + 1) << 32))
-    yield {"row_key": row_keys, "tags": cells, "count": pa.nulls(len(cells))}
-    cells = arrays.to_binary(hot_tags, np.arange(len(hot_tags) + 1))
-    yield {"row_key": pa.nulls(len(cells)), "tags": cells, "count": hot_counts}
+    tags, row_keys, counts = (entries[name].to_numpy() for name in ("tag", "row_key", "count"))
+    rows = pa.array(row_keys[counts == 0]).dictionary_encode()
+    listed = np.sort((rows.indices.to_numpy().astype(np.int64) << 32) | tags[counts == 0])
+    offsets = np.searchsorted(listed, np.arange(len(rows.dictionary) + 1) << 32)
+    cells = arrays.to_binary(listed.astype(np.uint32), offsets)
+    yield {"row_key": rows.dictionary, "tags": cells, "count": pa.nulls(len(cells))}
+    cells = arrays.to_binary(tags[counts > 0], np.arange(np.count_nonzero(counts) + 1))
+    yield {"row_key": pa.nulls(len(cells)), "tags": cells, "count": counts[counts > 0]}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 import roadtally
 from roadtally import session
 from roadtally.llm.support import arrays
+from roadtally.sources import folders
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, pa.Array | np.ndarray | list]
@@ -31,30 +33,33 @@ LAST_RANK = (1 << 63) - 1
 _ROW_BYTES = 64
 _ARRAYS_PER_TASK = 4
 _LEAST_SLICE = 512
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SHUFFLE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # What a task sends can depend on how its rows fall into batches. If it runs again after an executor is lost and
+    # gets them in another order, Spark notices and repeats the whole next stage.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 _supplied_contexts = weakref.WeakSet()
+_supply_lock = threading.Lock()
 
 
 def supply_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they needn't have it installed."""
-    context = spark.sparkContext
-    root = Path(roadtally.__file__).parent
-    if context in _supplied_contexts or not root.is_dir():
-        return
+    context, root = spark.sparkContext, Path(roadtally.__file__).parent
+    with _supply_lock:
+        if context not in _supplied_contexts and root.is_dir():
+            context.addPyFile(folders.write_bytes(spark, session.work_folder(spark, "package") + ".zip", _zipped(root)))
+            _supplied_contexts.add(context)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for source in root.rglob("*.py"):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    path = spark._jvm.org.apache.hadoop.fs.Path(session.work_folder(spark, "package") + ".zip")
-    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = system.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(system.makeQualified(path).toString())
-    _supplied_contexts.add(context)
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
 
 
 def map_partitions(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
@@ -122,10 +127,9 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 def store(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files behind them, which nothing reads again."""
-    with session.scoped_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        # A DataFrame takes the setting at the time it is made.
-        rows = rows.select("*")
-    return session.materialize(rows)
+    with session.scoped_settings(rows.sparkSession, _SHUFFLE_SETTINGS):
+        # A DataFrame takes the cleanup setting at the time it is made.
+        return session.materialize(rows.select("*"))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -133,6 +137,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def readable_texts_of(docs: DataFrame) -> DataFrame:
+    """Like :func:`texts_of`, with U+FFFD for bytes that aren't UTF-8, which no tokenizer takes."""
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def row_key() -> Column:
     """A hash of ``doc_id`` and ``text``. It is never null, and tells apart different texts under one id."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
@@ -144,7 +153,7 @@ def rank() -> Column:
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """``rank``, ``row_key`` and the whole row as the struct ``doc``, so that a join can clash with none of its names."""
+    """``rank``, ``row_key`` and the whole row as the struct ``doc``, so that none of its names can clash."""
     return docs.select(rank().alias("rank"), row_key().alias("row_key"), F.struct("*").alias("doc"))
 
 
@@ -171,7 +180,7 @@ def sum_arrays(
 
     schema = "slice int, values binary"
     dealt = map_partitions(stored, scatter, schema).repartitionById(n_slices, F.col("slice"))
-    with session.scoped_settings(stored.sparkSession, _FREE_SHUFFLE_FILES):
+    with session.scoped_settings(stored.sparkSession, _SHUFFLE_SETTINGS):
         totals = map_partitions(dealt, add, schema)
     return np.frombuffer(b"".join(values for _, values in sorted(totals.collect())) or bytes(8 * size))
 

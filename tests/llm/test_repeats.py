@@ -46,7 +46,8 @@ def test_overlapping_repeats_over_two_letters(spark, min_bytes):
 def test_fifty_bytes_go_and_forty_nine_stay(spark):
     shared = "".join(random.Random(0).choices("abcdefgh", k=50))
     rows = [(1, f"<{shared}>"), (2, f"[{shared}]"), (3, f"({shared[:49]})"), (4, shared[:25]), (5, shared[25:])]
-    assert_same_rows(remove_repeats(corpora.frame(spark, rows)).select("doc_id", "text"), [(2, "[]"), rows[0], *rows[2:]])
+    cut = remove_repeats(corpora.frame(spark, rows))
+    assert_same_rows(cut.select("doc_id", "text"), [(2, "[]"), rows[0], *rows[2:]])
 
 
 def test_cut_texts_stay_valid_and_keep_their_other_columns(spark):

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadtally.llm.support import arrays, sharing, tasks, texts
+from roadtally.llm.support import arrays, packets, sharing, tasks, texts
 from roadtally.llm.support.int_map import MISSING, IntMap
 from roadtally.llm.support.labels import sample_labels
 from tests.llm import brute_force, corpora
@@ -18,7 +18,10 @@ from tests.llm import brute_force, corpora
 
 @pytest.mark.parametrize(
     ("spelling", "split"),
-    [(texts.LOWER_BETWEEN_SPACES, brute_force.spaced_words), (texts.LOWER_ALPHANUMERIC, brute_force.alphanumeric_words)],
+    [
+        (texts.LOWER_BETWEEN_SPACES, brute_force.spaced_words),
+        (texts.LOWER_ALPHANUMERIC, brute_force.alphanumeric_words),
+    ],
 )
 @given(st.lists(st.none() | st.text("aAb \n\0.Éé9")))
 @settings(deadline=None)
@@ -61,11 +64,24 @@ def test_a_key_in_every_document_is_spread_over_the_shards():
     rng, load = np.random.default_rng(0), np.zeros(16)
     for _ in range(200):
         keys, counts, row_keys = np.full(100, 12_345, np.uint64), np.ones(100, int), rng.integers(1 << 62, size=100)
-        for shard, (tags, *_, counted, _) in sharing._address(keys, counts, row_keys, len(load)):
-            load[shard] += len(tags) + len(counted)
+        load += np.bincount(sharing._address(keys, counts, row_keys, len(load))["shard"], minlength=len(load))
     assert load.max() < 2 * load.mean()
 
 
+@pytest.mark.parametrize("fan_out", [4, packets.FAN_OUT])
+def test_records_reach_their_shard_in_any_number_of_hops(spark, fan_out):
+    def by_remainder(batches):
+        return ({"shard": batch["id"].to_numpy() % 50, "id": batch["id"]} for batch in batches)
+
+    def summarize(records):
+        ids = records["id"].to_numpy()
+        yield {"remainders": [np.unique(ids % 50)], "total": [ids.sum()]}
+
+    numbers, schema = spark.range(0, 5_000, 1, 7), "remainders array<long>, total long"
+    found = packets.exchange(numbers, 50, [by_remainder, summarize], schema, fan_out)
+    assert sorted(found.collect()) == [([shard], sum(range(shard, 5_000, 50))) for shard in range(50)]
+
+
 def test_spans_merge_where_they_touch():
     starts, ends = arrays.merge_spans(np.array([9, 0, 3, 4]), np.array([10, 3, 8, 5]))
     assert list(zip(starts, ends)) == [(0, 8), (9, 10)]
