@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.sources import folders
 from roadtally.sources.archive import table_path
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` of every document."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` of every document.
+
+    A single small file would be read by one task, so its rows are shared among the cores.
+    """
+    path = table_path(data_dir, "documents")
+    docs = spark.read.parquet(path)
+    return folders.spread(docs, path, "doc_id") if folders.is_file(spark, path) else docs
 
 
 def load_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -104,7 +104,7 @@ def find_matches(
 
 
 def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per indexed row: ``doc_id``, ``n_words``, ``n_hit`` (words within any match) and the sorted ``item_ids`` found."""
+    """Per indexed row: ``doc_id``, ``n_words``, ``n_hit`` (words within any match) and their sorted ``item_ids``."""
     hits = matches.groupBy(tasks.rank().alias("rank"), "row_key").agg(
         _covered(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),

@@ -16,9 +16,9 @@ from roadtally.llm.support import arrays, tasks
 def with_fingerprints(rows: DataFrame, columns: Mapping[str, str], pieces: int = 96) -> DataFrame:
     """Add context-triggered piecewise hashes. ``columns`` maps each new column to the text column that it covers.
 
-    A text gets about ``pieces / 2`` to ``pieces`` signature characters, which together cover all of it. Equal texts have
-    equal fingerprints, and a null text has that of the empty one. All rows and other columns pass through; a column
-    that has a new column's name is replaced.
+    A text gets about ``pieces / 2`` to ``pieces`` signature characters, which together cover all of it. Equal texts
+    have equal fingerprints, and a null text has that of the empty one. All rows and other columns pass through; a
+    column that has a new column's name is replaced.
     """
     tasks.supply_package(rows.sparkSession)
 

@@ -19,7 +19,7 @@ _CELLS = 1 << 21
 
 @dataclass(frozen=True)
 class Vectors:
-    """Sparse vectors with positive weights. Vector ``i`` is the entries from ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """Sparse vectors with positive weights. Vector ``i`` has the entries ``offsets[i]`` up to ``offsets[i + 1]``."""
 
     terms: np.ndarray
     weights: np.ndarray

@@ -25,7 +25,7 @@ class HiddenMarkovModel:
         return totals[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The Baum-Welch counts, with a column per state: a row of starts, then rows per origin state and per symbol."""
+        """Baum-Welch counts with a column per state: a row of starts, then rows per origin state and per symbol."""
         n_symbols, n_states = self.emissions.shape
         steps = list(self._forward(symbols, offsets, np.argsort(-np.diff(offsets), kind="stable")))
         counts = np.zeros((1 + n_states + n_symbols, n_states))
@@ -67,7 +67,8 @@ class HiddenMarkovModel:
 
     def in_single_precision(self) -> HiddenMarkovModel:
         """A copy that is faster to count with. The scaling keeps it far from underflow."""
-        return HiddenMarkovModel(*(part.astype(np.float32) for part in (self.initial, self.transitions, self.emissions)))
+        parts = (self.initial, self.transitions, self.emissions)
+        return HiddenMarkovModel(*(part.astype(np.float32) for part in parts))
 
 
 def first_guess(symbol_weights: np.ndarray, n_states: int, seed: int) -> HiddenMarkovModel:

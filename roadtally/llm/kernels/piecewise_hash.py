@@ -23,7 +23,7 @@ _STRIDE = 1 << 16
 
 
 def fingerprints(data: np.ndarray, offsets: np.ndarray, pieces: int) -> list[str]:
-    """The fingerprint of each text. Its block size is the least power of two that promises at most ``pieces`` pieces."""
+    """The fingerprint of each text, at the least power of two that promises at most ``pieces`` pieces."""
     lengths = np.diff(offsets)
     block_sizes = 1 << np.frexp(np.maximum(-(-lengths // pieces), 1) - 1)[1].astype(np.int64)
     ends, texts, hashes = _triggers(data, offsets, block_sizes)

@@ -185,8 +185,8 @@ class CountingTransducer:
         """The character's class, asked of the library so that its version of Unicode holds."""
         if character not in self._kinds:
             samples = {_Kind.LETTER: "a", _Kind.DIGIT: "1", _Kind.OTHER: "!"}
-            joins = (kind for kind, one in samples.items() if len(self._splitter.pre_tokenize_str(one + character)) == 1)
-            self._kinds[character] = next(joins, _Kind.SPACE)
+            pieces = {kind: self._splitter.pre_tokenize_str(sample + character) for kind, sample in samples.items()}
+            self._kinds[character] = next((kind for kind in pieces if len(pieces[kind]) == 1), _Kind.SPACE)
         return self._kinds[character]
 
     def _count(self, piece: bytes) -> int:

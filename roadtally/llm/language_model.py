@@ -113,8 +113,8 @@ def train(
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return for every row the exact log10 probability of its whole text, as ``score``.
 
-    Beside ``doc_id`` it has ``n_tokens``, ``n_known`` (those seen in training) and ``base_score``, the log10 probability
-    under add-one word frequencies alone. Repeated rows and null ids pass through.
+    Beside ``doc_id`` it has ``n_tokens``, ``n_known`` (those seen in training) and ``base_score``, the log10
+    probability under add-one word frequencies alone. Repeated rows and null ids pass through.
     """
     shared_states, shared_lexicon = docs.sparkSession.sparkContext.broadcast(model.states), model.lexicon
 

@@ -22,7 +22,12 @@ _OUTPUT_TOKENS = 1 << 19
 
 
 def pack_sequences(
-    docs: DataFrame, encoder: TokenEncoder, capacity: int = 4096, group_bytes: int = 16 << 20, seed: int = 0
+    docs: DataFrame,
+    encoder: TokenEncoder,
+    capacity: int = 4096,
+    group_bytes: int = 16 << 20,
+    seed: int = 0,
+    pad_id: int = 0,
 ) -> DataFrame:
     """Fill sequences of at most ``capacity`` tokens by first-fit decreasing, in independent random groups.
 
@@ -30,14 +35,16 @@ def pack_sequences(
     hash into groups that cover about ``group_bytes`` of text, so no source or set of copies can crowd a group, and
     the packing doesn't depend on how the input is partitioned.
 
-    Returns one row per sequence: a unique ``sequence_id``, ``n_tokens``, the unpadded ``ids`` as little-endian unsigned
-    32-bit integers, and its ``pieces``. A piece says which ids (``start``, ``length``) of which document (``doc_id``,
-    ``doc_tokens`` in all) lie at which ``offset``. Every row is packed, even if it repeats or has a null id. A null or
-    empty text is the end id alone.
+    Returns one row per sequence: a unique ``sequence_id``, ``n_tokens``, the ``ids`` as little-endian unsigned 32-bit
+    integers, and its ``pieces``. A piece says which ids (``start``, ``length``) of which document (``doc_id``,
+    ``doc_tokens`` in all) lie at which ``offset``. The ids are filled up to ``capacity`` with ``pad_id``, unless their
+    number is a power of two.
+
+    Every row is packed, even if it repeats or has a null id. A null or empty text is the end id alone.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    docs = tasks.texts_of(docs)
+    docs = tasks.readable_texts_of(docs)
     groups = max(1, math.ceil(tasks.text_bytes(docs) / group_bytes))
 
     def cut(batch: pa.RecordBatch) -> tasks.Columns:
@@ -70,7 +77,9 @@ def pack_sequences(
         .repartitionById(groups, F.col("group"))
         .sortWithinPartitions("lot")
     )
-    return tasks.map_partitions(dealt, pack, _SEQUENCES)
+    padded = F.rpad("ids", 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
+    ids = F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded)
+    return tasks.map_partitions(dealt, pack, _SEQUENCES).withColumn("ids", ids)
 
 
 def _fill(pieces: pa.RecordBatch, capacity: int, dtype: np.dtype) -> Iterator[tasks.Columns]:

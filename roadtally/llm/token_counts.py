@@ -48,4 +48,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_length: int = 256)
         n_tokens = count_emitted(machine, code_points, lengths, chunk_length)
         return {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "n_tokens": n_tokens}
 
-    return tasks.map_texts(tasks.texts_of(docs), count, "doc_id long, n_bytes long, n_tokens long", _BATCH_BYTES)
+    schema = "doc_id long, n_bytes long, n_tokens long"
+    return tasks.map_texts(tasks.readable_texts_of(docs), count, schema, _BATCH_BYTES)

@@ -45,7 +45,7 @@ def write_tokens(
     A shard covers about ``shard_bytes`` of text. A block holds up to ``block_tokens`` ids, or one longer document.
     """
     spark = docs.sparkSession
-    tokenized = _tokenize_in_order(tasks.texts_of(docs), encoder, shard_bytes)
+    tokenized = _tokenize_in_order(tasks.readable_texts_of(docs), encoder, shard_bytes)
     table = rans.FrequencyTable.from_counts(_count_tokens(tokenized, encoder))
 
     def encode_shard(batches: tasks.Batches) -> Iterator[tasks.Columns]:
@@ -79,7 +79,7 @@ def read_tokens(spark: SparkSession, path: str, first_token: int = 0, last_token
     them are decoded. A damaged block fails the job.
     """
     frequencies = _read_numbered(spark, f"{path}/frequencies", _FREQUENCIES)
-    tokens_before = _read_numbered(spark, f"{path}/shards", _SHARDS)
+    tokens_before = np.maximum.accumulate(_read_numbered(spark, f"{path}/shards", _SHARDS))
     end = np.iinfo(np.int64).max if last_token is None else last_token + 1
 
     def decode_blocks(batches: tasks.Batches) -> Iterator[tasks.Columns]:
@@ -97,8 +97,9 @@ def read_tokens(spark: SparkSession, path: str, first_token: int = 0, last_token
                     "ids": arrays.to_binary(ids, offsets[low : high + 1] - offsets[low]),
                 }
 
-    schema = "doc_id long, start long, n_tokens long, ids binary"
-    return tasks.map_partitions(_blocks(spark, path), decode_blocks, schema)
+    first_shard = int(np.searchsorted(tokens_before, tokens_before[tokens_before <= first_token].max(initial=0)))
+    wanted = _blocks(spark, path).where(F.col("shard").between(first_shard, int(np.sum(tokens_before < end)) - 1))
+    return tasks.map_partitions(wanted, decode_blocks, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _blocks(spark: SparkSession, path: str) -> DataFrame:

@@ -45,7 +45,7 @@ def score_toxicity(
     neighbour votes with the square of its cosine, and the examples' leave-one-out votes calibrate the tally.
 
     A score depends on the text alone, so repeated rows and null ids pass through. A text without words has no
-    neighbours and scores 0. Null and contradictory labels are ignored, and without a toxic example no score reaches 0.5.
+    neighbours and scores 0. Null and contradictory labels are ignored. With no toxic example, no score reaches 0.5.
     """
     docs = tasks.texts_of(docs)
     sample = sample_labels(docs, labels, max_examples)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests import made_up
+
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pé ra se ti vö wa xe yo zu an er".split()
 
 # Names that the operators use for columns of their own.
@@ -24,8 +25,8 @@ AWKWARD_TEXTS = [
     "x",
     "Don't we'll THEY'RE 'r 've''s ?'ll I'd'",
     "a<|endoftext|>b <|endoftext|> <|endof <|ENDOFTEXT|> <|startoftext|>.",
-    "Ünïcödé ÀB J̌ é. ́a İ ẞ ΣΑΣ, 数据处理 ٣٤ ½ \N{VERTICAL TRAFFIC LIGHT}\N{VERTICAL TRAFFIC LIGHT}",
-    "no break em\u0085next\x1cfile​zero  two   three \n\n\tend  ",
+    "Ünïcödé ÀB J\u030c e\u0301. \u0301a İ ẞ ΣΑΣ, 数据处理 ٣٤ ½ \N{VERTICAL TRAFFIC LIGHT}",
+    "no\u00a0break\u2003em\u0085next\x1cfile\u200bzero  two   three \n\n\tend  ",
     "nul\0inside \0 \0\0 3.14, 1,000! What?! ...",
     "z" * 3_001,
     "ab " * 700,
@@ -63,16 +64,17 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     rng.shuffle(texts)
     rows = [(7 * number - 20, text) for number, text in enumerate(texts)]
     loner = prose(rng, 50)
-    return [*rows, *rows[:3], (rows[5][0], loner), (rows[5][0], loner), (None, base), (None, prose(rng, 30)), (None, None)]
+    nameless = [(None, base), (None, prose(rng, 30)), (None, None)]
+    return [*rows, *rows[:3], (rows[5][0], loner), (rows[5][0], loner), *nameless]
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
     """The rows as documents, with nulls in their metadata and with extra columns whose names could clash."""
-    table = pa.table({"doc_id": pa.array([row[0] for row in rows], "int64"), "text": pa.array([row[1] for row in rows], "str")})
+    table = made_up.frame(spark, "doc_id bigint, text string", rows)
     metadata = {
         "lang": F.when(F.col("doc_id") % 3 > 0, "en"),
         "source": F.concat(F.lit("site"), F.col("doc_id") % 4),
         "n_chars": F.when(F.col("doc_id") % 5 > 0, F.length("text")).cast("long"),
     }
-    docs = spark.createDataFrame(table).repartition(partitions, "text", "doc_id")
+    docs = table.repartition(partitions, "text", "doc_id")
     return docs.withColumns(metadata | dict.fromkeys(CLASHING, F.lit("extra")))

@@ -33,7 +33,8 @@ def test_hits_are_those_of_a_scan_and_only_their_rows_are_dropped(spark, tmp_pat
 @pytest.mark.parametrize("slop", [0, 1, 3])
 def test_proximity_matches_are_exact_where_every_word_is_frequent(spark, tmp_path, slop):
     rng = random.Random(slop)
-    rows, items = ([(n, " ".join(rng.choices("abcdef", k=rng.randint(0, most)))) for n in range(40)] for most in (40, 7))
+    rows = [(doc_id, " ".join(rng.choices("abcdef", k=rng.randint(0, 40)))) for doc_id in range(40)]
+    items = [(item_id, " ".join(rng.choices("abcdef", k=rng.randint(0, 7)))) for item_id in range(40)]
     decontamination.write_index(corpora.frame(spark, rows), str(tmp_path / "index"))
     index = decontamination.read_index(spark, str(tmp_path / "index"))
     matches = decontamination.find_matches(index, spark.createDataFrame(items, ITEMS), window=4, slop=slop)

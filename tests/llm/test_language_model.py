@@ -61,7 +61,8 @@ def test_the_baseline_is_exact_and_the_size_of_the_broadcast_changes_no_score(sp
 
 
 def test_a_model_of_nothing_still_scores(spark):
-    scored = language_model.score(corpora.frame(spark, [(1, "a b")]), language_model.train(corpora.frame(spark, []), passes=1))
+    model = language_model.train(corpora.frame(spark, []), passes=1)
+    scored = language_model.score(corpora.frame(spark, [(1, "a b")]), model)
     ((_, n_tokens, n_known, base_score, score),) = scored.collect()
     assert (n_tokens, n_known, base_score) == (3, 0, 0) and -math.inf < score < 0
 
@@ -73,7 +74,8 @@ def test_states_learn_languages_and_prefer_held_out_text_to_a_jumble(spark):
         return " ".join(f"{rng.choice(languages)}{rng.randrange(50)}" for _ in range(100))
 
     model = language_model.train(corpora.frame(spark, [(n, text("abc"[n % 3])) for n in range(300)]))
-    fluent, jumbled = sorted(language_model.score(corpora.frame(spark, [(1, text("b")), (2, text("abc"))]), model).collect())
+    held_out = corpora.frame(spark, [(1, text("b")), (2, text("abc"))])
+    fluent, jumbled = sorted(language_model.score(held_out, model).collect())
     assert fluent.score > fluent.base_score + 80 * math.log10(3)
     assert fluent.score < 100 * math.log10(1 / 50)
     assert jumbled.score < jumbled.base_score

@@ -27,11 +27,12 @@ def test_the_tournament_tree_picks_the_bins_of_a_linear_scan(sizes):
 
 
 def test_every_id_lies_in_exactly_one_piece(docs, rows, encoder):
-    sequences, pieces = pack_sequences(docs, encoder, capacity=300, group_bytes=50_000).collect(), []
+    sequences, pieces = pack_sequences(docs, encoder, capacity=300, group_bytes=50_000, pad_id=9).collect(), []
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         bounds = list(itertools.accumulate((piece.length for piece in sequence.pieces), initial=0))
-        assert bounds == [*(piece.offset for piece in sequence.pieces), len(ids)] and len(ids) == sequence.n_tokens <= 300
+        assert bounds == [*(piece.offset for piece in sequence.pieces), sequence.n_tokens] and bounds[-1] <= 300
+        assert ids[bounds[-1] :] == ([] if bounds[-1].bit_count() == 1 else [9] * (300 - bounds[-1]))
         pieces += [(one.doc_id, one.start, one.doc_tokens, ids[one.offset :][: one.length]) for one in sequence.pieces]
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     encoded = [[*ids, 2] for ids in brute_force.token_ids(TRAINING_TOKENIZER, [text for _, text in rows])]

@@ -25,7 +25,8 @@ def test_held_out_junk_is_rejected_and_prose_is_kept(spark):
     texts = [corpora.prose(rng, rng.randint(10, 400)) for _ in range(800)]
     rows = [(n, text if n % 4 else SPOILERS[n % 3](text.split())) for n, text in enumerate(texts)]
     docs = corpora.frame(spark, rows)
-    model = quality.co_train(docs, spark.createDataFrame([(n, int(n % 4 > 0)) for n in range(300)], LABELS), max_labelled=150)
+    labels = spark.createDataFrame([(n, int(n % 4 > 0)) for n in range(300)], LABELS)
+    model = quality.co_train(docs, labels, max_labelled=150)
     kept = quality.keep_good(docs, model)
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {n for n in range(800) if n % 4}
@@ -52,7 +53,9 @@ def test_a_bad_source_teaches_the_content_view_a_kind_of_junk_without_labels(spa
     assert content_opinion(exchanges=0) > 0.5 > content_opinion(exchanges=3)
 
 
-@pytest.mark.parametrize("labels", [[], [(n, 1) for n in range(99)], [*((n, n % 2) for n in range(300)), (None, 1), (8, None)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(n, 1) for n in range(99)], [*((n, n % 2) for n in range(300)), (None, 1), (8, None)]]
+)
 def test_every_row_gets_a_score(spark, docs, rows, labels):
     model = quality.co_train(docs, spark.createDataFrame(labels, LABELS), exchanges=1)
     scored = quality.with_quality(docs, model).collect()

@@ -18,7 +18,7 @@ from roadtally.llm.token_counts import count_tokens
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 
-PARTS = [*" \n\t \x1c\x85'srevltdm1é!<|=-.\0語", "  ", "<|endoftext|>", "<|end", "the", "ing", "ation", "0000"]
+PARTS = [*" \n\t\u00a0\x1c\x85'srevltdm1é!<|=-.\0語", "  ", "<|endoftext|>", "<|end", "the", "ing", "ation", "0000"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
@@ -54,6 +54,13 @@ def test_every_row_gets_the_library_count(docs, rows):
     assert_same_rows(count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER)), expected)
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    # A made-up text with a broken byte.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    (expected,) = brute_force.token_ids(COUNTING_TOKENIZER, ["a\ufffd"])
+    assert count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER)).first().n_tokens == len(expected)
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(spark.range(0), tokenizer_path(TRAINING_TOKENIZER))

@@ -18,7 +18,7 @@ from roadtally.llm.token_files import read_tokens, write_tokens
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force, corpora
 
-PARTS = [*" \n\x0b .,;:!?'sAJaÉΣ1̌́\0", "<|endoftext|>", "Word"]
+PARTS = [*" \n\x0b\u00a0.,;:!?'sAJaÉΣ1\u030c\u0301\0", "<|endoftext|>", "Word"]
 
 
 def zipf_symbols(size: int) -> tuple[np.ndarray, rans.FrequencyTable]:

@@ -37,7 +37,7 @@ def test_blocks_that_cannot_win_stay_closed(monkeypatch):
     examples = np.linspace(1, 0.1, 6_400)[:, None]
     index, opened = BlockMaxIndex(sparse(examples), 1), []
     score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda queries, blocks: opened.extend(blocks) or score_blocks(queries, blocks))
+    monkeypatch.setattr(index, "_score_blocks", lambda *args: opened.extend(args[1]) or score_blocks(*args))
     index.nearest(sparse(np.ones((1, 1))), k=10)
     assert opened == [0]
 
