@@ -1,9 +1,9 @@
 """Suffix sorting by bucket-pointer refinement (Schürmann and Stoye, 2007), to a given depth.
 
 Suffixes are first put into buckets by their leading q-gram, and each gets a pointer to its bucket. A bucket whose
-suffixes agree on ``d`` bytes is refined by sorting them on the pointers of the suffixes ``d`` bytes further on. All
-buckets of one depth are refined in one array operation. The updated pointers are the sort keys of the next refinement,
-so each one doubles the depth, and a bucket with a single suffix is never touched again.
+suffixes agree on ``d`` bytes is sorted on the pointers of the suffixes ``d`` bytes further on, and its sub-buckets are
+refined recursively. Pointers are updated at once, so every later bucket is sorted on finer keys: one that points into a
+finished bucket is itself finished in a single step. Neighbouring buckets are refined together in one array operation.
 """
 
 from __future__ import annotations
@@ -13,27 +13,51 @@ import numpy as np
 from roadtally.llm.support import arrays
 
 _Q = 5
-
-
-def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of ``data`` by the first ``depth`` bytes, and for each position the first slot of its bucket.
-
-    Two suffixes of at least ``depth`` bytes share a bucket exactly if they agree on those bytes.
-    """
-    size, agreed = len(data), min(_Q, depth)
-    suffix_array = np.empty(size, np.int64)
-    pointers = np.full(size + depth, -1, np.int64)
-    slots = np.arange(size)
-    keys, suffixes = arrays.sort_with_order(arrays.eight_byte_grams(data).byteswap() >> (64 - 8 * agreed))
-    while True:
-        opens = arrays.changes(keys)
-        buckets = np.maximum.accumulate(slots * opens)
-        suffix_array[slots], pointers[suffixes] = suffixes, buckets
-        crowded = np.flatnonzero(~(opens & np.roll(opens, -1)))
-        if agreed == depth or not len(crowded):
-            return suffix_array, pointers[:size]
-        # The last offset is shorter, so that the two compared stretches overlap and end exactly at the depth.
-        offset = min(agreed, depth - agreed)
-        slots, suffixes = slots[crowded], suffixes[crowded]
-        keys, order = arrays.sort_with_order(buckets[crowded] * (size + 1) + pointers[suffixes + offset] + 1)
-        suffixes, agreed = suffixes[order], agreed + offset
+_SUFFIXES_AT_ONCE = 1 << 13
+
+
+def sort_suffixes(data: np.ndarray, depth: int, at_once: int = _SUFFIXES_AT_ONCE) -> np.ndarray:
+    """The suffix array of ``data``, except that suffixes which agree on ``depth`` bytes may come in any order."""
+    grams, suffixes = arrays.sort_with_order(arrays.eight_byte_grams(data).byteswap() >> (64 - 8 * _Q))
+    first_slots, sizes = arrays.runs(grams)
+    buckets = _Buckets(suffixes, np.repeat(first_slots, sizes), depth)
+    first_slots, sizes = first_slots[sizes > 1], sizes[sizes > 1]
+    for some in arrays.slices_within(sizes, at_once):
+        buckets.refine(arrays.ranges(first_slots[some], sizes[some]))
+    return buckets.suffix_array
+
+
+def opens_run(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
+    """Whether each suffix differs from the one before within its first ``length`` bytes, which it must have."""
+    grams, same = arrays.eight_byte_grams(data), np.arange(1, len(suffixes))
+    for offset in range(0, length, 8):
+        difference = grams[suffixes[same] + offset] ^ grams[suffixes[same - 1] + offset]
+        same = same[difference << 8 * max(offset + 8 - length, 0) == 0]
+    opens = np.ones(len(suffixes), bool)
+    opens[same] = False
+    return opens
+
+
+class _Buckets:
+    """A partly sorted suffix array. A bucket is named by its first slot, and -1 stands for what follows the end."""
+
+    def __init__(self, suffix_array: np.ndarray, first_slots: np.ndarray, depth: int) -> None:
+        self.suffix_array, self._depth = suffix_array, depth
+        self._pointers = np.full(len(suffix_array) + depth + _Q, -1)
+        self._pointers[suffix_array] = first_slots
+        # For each position, the bytes that all suffixes of its bucket are known to agree on.
+        self._agreed = np.where(self._pointers < 0, depth, _Q)
+
+    def refine(self, slots: np.ndarray) -> None:
+        """Sort the buckets that fill these slots, then their sub-buckets, until each is deep enough or single."""
+        while len(slots):
+            suffixes = self.suffix_array[slots]
+            later = suffixes + self._agreed[suffixes]
+            keys = (self._pointers[suffixes] - slots[0]) * len(self._pointers) + self._pointers[later] + 1
+            keys, order = arrays.sort_with_order(keys)
+            suffixes, later, opens = suffixes[order], later[order], arrays.changes(keys)
+            agreed = later - suffixes + self._agreed[later]
+            self.suffix_array[slots], self._agreed[suffixes] = suffixes, agreed
+            self._pointers[suffixes] = np.maximum.accumulate(slots * opens)
+            alone = opens & np.append(opens[1:], True)
+            slots = slots[~alone & (agreed < self._depth)]

@@ -5,7 +5,7 @@ independent shards, each of which holds every occurrence of its strings:
 
 1. Texts are cut into fragments by minimizer. A shuffle of just the minimizers shows which occur in a second document.
 2. The fragments with such a minimizer go to its shard. Equal fragments are merged on the way.
-3. Each shard sorts its suffixes by bucket-pointer refinement. In each bucket the earliest document keeps its string.
+3. Each shard sorts its suffixes by bucket-pointer refinement. Of equal neighbours, the earliest document's stays.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.llm.kernels import minimizers
-from roadtally.llm.kernels.bucket_refinement import sort_suffixes
+from roadtally.llm.kernels.bucket_refinement import opens_run, sort_suffixes
 from roadtally.llm.support import arrays, packets, sharing, tasks, texts
 
 _MAX_HOT_MINIMIZERS = 1_000_000
@@ -189,15 +189,19 @@ def _collect_spans(spans: pa.RecordBatch) -> Iterator[tasks.Columns]:
 
 
 def _repeated_windows(strings: pa.Array, ranks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fragment and offset of each window whose suffix bucket also holds a window of a lower rank."""
+    """The fragment and offset of each window whose run in the suffix array also holds a window of a lower rank."""
     distinct, numbers, earliest = _merge_equal(strings, ranks)
     data, offsets = arrays.from_binary(distinct, np.uint8)
-    _, buckets = sort_suffixes(data, window)
-    n_windows = np.diff(offsets) - window + 1
-    keepers = np.full(len(data), tasks.LAST_RANK)
-    np.minimum.at(keepers, buckets[arrays.ranges(offsets[:-1], n_windows)], np.repeat(earliest, n_windows))
-    fragments, within = arrays.owners(n_windows[numbers]), arrays.ranges(0, n_windows[numbers])
-    repeated = keepers[buckets[offsets[numbers][fragments] + within]] < ranks[fragments]
+    suffixes = sort_suffixes(data, window)
+    holders = arrays.owners(np.diff(offsets))[suffixes]
+    whole = suffixes + window <= offsets[holders + 1]
+    suffixes, holders = suffixes[whole], holders[whole]
+    opens = opens_run(data, suffixes, window)
+    keepers = np.empty(len(data), np.int64)
+    keepers[suffixes] = np.minimum.reduceat(earliest[holders], np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    n_windows = (np.diff(offsets) - window + 1)[numbers]
+    fragments, within = arrays.owners(n_windows), arrays.ranges(0, n_windows)
+    repeated = keepers[offsets[numbers][fragments] + within] < ranks[fragments]
     return fragments[repeated], within[repeated]
 
 

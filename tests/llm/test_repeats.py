@@ -9,25 +9,28 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadtally.llm.kernels.bucket_refinement import sort_suffixes
+from roadtally.llm.kernels.bucket_refinement import opens_run, sort_suffixes
 from roadtally.llm.repeats import find_repeats, remove_repeats
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force, corpora
 
+REPETITIVE_BYTES = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\0" * 9, b"\xff", b"ab" * 6])).map(b"".join)
+
 
 def found_rows(docs, **options) -> list[tuple]:
     return [(*row[:2], list(map(tuple, row.spans)), row.kept) for row in find_repeats(docs, **options).collect()]
 
 
-@given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abababababab"])).map(b"".join), st.integers(1, 50))
+@given(REPETITIVE_BYTES, st.integers(1, 50), st.sampled_from([1, 20, 10_000]))
 @settings(deadline=None, max_examples=300)
-def test_buckets_hold_exactly_the_suffixes_that_agree(data, depth):
-    suffix_array, buckets = sort_suffixes(np.frombuffer(data, np.uint8), depth)
+def test_suffixes_come_in_order_however_many_buckets_are_refined_at_once(data, depth, at_once):
+    suffix_array = sort_suffixes(np.frombuffer(data, np.uint8), depth, at_once)
     assert sorted(suffix_array) == list(range(len(data)))
-    whole = [start for start in suffix_array if start + depth <= len(data)]
+    whole = suffix_array[suffix_array + depth <= len(data)]
     prefixes = [data[start : start + depth] for start in whole]
     assert prefixes == sorted(prefixes)
-    assert len(set(zip(prefixes, buckets[whole]))) == len(set(prefixes)) == len(set(buckets[whole]))
+    opens = opens_run(np.frombuffer(data, np.uint8), whole, depth)
+    assert opens.tolist() == [prefix != before for prefix, before in zip(prefixes, [None, *prefixes])]
 
 
 @pytest.mark.parametrize("hot_documents", [3, 50_000])
