@@ -20,7 +20,7 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """``doc_id`` and, as ``label``, the column ``quality`` or ``toxic`` of the documents that were reviewed."""
+    """``doc_id`` and, as ``label``, the column ``quality`` or ``toxic`` of the documents that have one."""
     return spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col(kind).alias("label"))
 
 
