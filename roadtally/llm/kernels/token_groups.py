@@ -98,10 +98,9 @@ class TokenGroup:
         theirs, their_entries = other._qualifying(numbers[in_ours], threshold)
         overlaps = _overlaps(our_entries, their_entries, (len(ours), len(theirs)), int(common.sum()))
         top, bottom = threshold.numerator, threshold.denominator
-        slack = overlaps * (top + bottom)
-        slack -= top * other.sizes[theirs]
-        rows, columns = np.nonzero(slack >= top * self.sizes[ours, None])
-        return Links(ours[rows], theirs[columns], overlaps[rows, columns])
+        linked = overlaps * np.int64(top + bottom) - top * other.sizes[theirs] >= top * self.sizes[ours, None]
+        partners = np.broadcast_to(theirs, linked.shape)[linked]
+        return Links(np.repeat(ours, linked.sum(axis=1)), partners, overlaps[linked])
 
     def _qualifying(self, numbers: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
         """The members with enough of the numbered tokens, and sorted entries of (token number, place among them)."""
@@ -121,7 +120,7 @@ def _places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 def _overlaps(ours: np.ndarray, theirs: np.ndarray, shape: tuple[int, int], n_tokens: int) -> np.ndarray:
     """The product of two incidence matrices, a band of tokens at a time and only over the members within each band."""
-    overlaps = np.zeros(shape, np.int64)
+    overlaps = np.zeros(shape, np.int32)
     for first in range(0, n_tokens if overlaps.size else 0, _COLUMNS_AT_ONCE):
         width = min(_COLUMNS_AT_ONCE, n_tokens - first)
         (rows, left), (columns, right) = (_band(entries, first, width) for entries in (ours, theirs))

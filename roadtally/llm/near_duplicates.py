@@ -38,7 +38,7 @@ _GROUPS = (
     f" links array<struct<node {_NODE}, root {_NODE}>>"
 )
 _VOTES = 16
-_SHARD_SHINGLES = 2_500_000
+_SHARD_SHINGLES = 1_000_000
 _TOKENS_PER_MEMBER = 512
 _GROUPS_AT_ONCE_BYTES = 2 << 20
 

@@ -79,13 +79,12 @@ def _cut(docs: DataFrame, window: int, shard_bytes: int, hot_documents: int, who
 
 def _repeated_spans(docs: DataFrame, window: int, shard_bytes: int, hot_documents: int) -> DataFrame:
     """Stored ``rank``, ``row_key`` and the merged ``spans`` of each row that has any, as pairs of 32-bit integers."""
-    spark, size = docs.sparkSession, tasks.text_bytes(docs)
-    light_shards = tasks.shard_count(spark, size, 3 * shard_bytes)
-    shared = sharing.find_shared_keys(docs, partial(_minimizer_sets, window), light_shards, hot_documents)
+    spark = docs.sparkSession
+    shards = tasks.shard_count(spark, tasks.text_bytes(docs), shard_bytes)
+    shared = sharing.find_shared_keys(docs, partial(_minimizer_sets, window), shards, hot_documents)
     hot_tags = spark.sparkContext.broadcast(shared.hot_tags(_MAX_HOT_MINIMIZERS))
     keyed = docs.select(tasks.rank().alias("rank"), tasks.row_key().alias("row_key"), "text")
     suspects = keyed.join(shared.by_row().hint("merge"), "row_key")
-    shards = tasks.shard_count(spark, size, shard_bytes)
     steps = [partial(_send_fragments, window, shards, hot_tags), partial(_judge_shard, window, shards), _collect_spans]
     return tasks.store(packets.exchange(suspects, shards, steps, "rank long, row_key long, spans binary"))
 
@@ -114,7 +113,7 @@ def _address(
     for part in arrays.slices_within(fragments.n_windows + window, _FRAGMENT_BYTES):
         some = fragments.take(part)
         lengths = some.n_windows + window - 1
-        strings = arrays.to_binary(data[arrays.ranges(some.starts, lengths)], arrays.offsets_of(lengths))
+        strings = arrays.to_binary(arrays.gather(data, some.starts, lengths), arrays.offsets_of(lengths))
         ranks, row_keys = (batch[name].to_numpy()[some.texts] for name in ("rank", "row_key"))
         _, numbers, earliest = _merge_equal(strings, ranks)
         settled = earliest[numbers] < ranks

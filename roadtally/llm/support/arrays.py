@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
+_GATHERED_AT_ONCE = 1 << 16
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of the consecutive parts starts, followed by where the last one ends."""
@@ -27,6 +29,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The given stretches of ``values``, one after the other. The positions are spelled out only a few at a time."""
+    parts = (values[ranges(starts[some], lengths[some])] for some in slices_within(lengths, _GATHERED_AT_ONCE))
+    return np.concatenate([values[:0], *parts])
+
+
 def part_sums(values: np.ndarray, offsets: np.ndarray, dtype: DTypeLike = np.float64) -> np.ndarray:
     """The sum of each consecutive part, which is 0 for an empty one."""
     filled = np.flatnonzero(np.diff(offsets))

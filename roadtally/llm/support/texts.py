@@ -62,7 +62,7 @@ class Words:
             lengths, letters = self.lengths, self.data[self.data != SPACE]
         else:
             lengths = self.lengths[chosen]
-            letters = self.data[arrays.ranges(self.starts[chosen], lengths)]
+            letters = arrays.gather(self.data, self.starts[chosen], lengths)
         return arrays.to_binary(letters, arrays.offsets_of(lengths), pa.string())
 
     def numbered(self) -> tuple[pa.Array, np.ndarray]:

@@ -93,7 +93,7 @@ class _CachingTokenizer:
         words = self._cache_units(Words.of(texts, BETWEEN_SPACES))
         entries = self._look_up(words)
         lengths = entries & 0xFFFFFFFF
-        return self._pool[arrays.ranges(entries >> 32, lengths)], arrays.offsets_of(lengths)[words.offsets]
+        return arrays.gather(self._pool, entries >> 32, lengths), arrays.offsets_of(lengths)[words.offsets]
 
     def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
