@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
 from datetime import date
 
@@ -23,6 +23,9 @@ _MAX_VALUE_BYTES = 240
 
 # Spark gives a reading task at least 4 MB. With less than half of that per core, most cores would stay idle.
 _BYTES_PER_CORE = 2 * 1024 * 1024
+# This many reading tasks share one file per folder. That cuts the number of small files by the same factor, and still
+# bounds what one writing task gets, however heavy a folder is.
+_READERS_PER_FILE = 8
 # By default a stream skips files that are a week older than the newest it has seen, such as a backlog that is moved in.
 _ANY_AGE = "365000d"
 
@@ -148,6 +151,12 @@ def spread(rows: DataFrame, path: str, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if is_small else rows
 
 
+def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Share the rows among all cores for writing, so that each folder gets few files."""
+    readers = F.floor(F.spark_partition_id() / _READERS_PER_FILE)
+    return rows.repartition(task_count(rows.sparkSession), *partition_by, readers)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str | int) -> DataFrame:
     """Stream one Parquet file, or all that are and will be anywhere under a folder."""
     if is_file(spark, path):

@@ -19,6 +19,8 @@ from roadtally.operators.keyed import without_keys
 from roadtally.session import materialize, task_count
 from roadtally.sources import folders
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     """A folder number for tables without a date. A table must always be written with the same ``buckets``."""
@@ -56,10 +58,14 @@ class ParquetTable:
 
     def read(self, with_file: bool = False) -> DataFrame:
         """The stored rows, optionally with their ``file_path``. Raises if the table has never been written."""
+        return self._read([self.path], with_file)
+
+    def _read(self, paths: Sequence[str], with_file: bool = False) -> DataFrame:
         stored_schema = [self.schema, *(f"{kept} string" for kept in self._spellings.values())]
         return (
             self.spark.read.schema(", ".join(stored_schema))
-            .parquet(self.path)
+            .option("basePath", self.path)
+            .parquet(*paths)
             .withColumns({name: F.coalesce(kept, name) for name, kept in self._spellings.items()})
             .select(*self._fields.names, *(["_metadata.file_path"] if with_file else []))
         )
@@ -69,16 +75,20 @@ class ParquetTable:
         return self.read() if self.exists() else folders.no_rows(self.spark, self.schema)
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the folders that ``rows`` belong in. For folders named by a date or number."""
+        """The stored rows of the date or number folders that ``rows`` belong in. No other folder is listed."""
         if not self.exists():
             return folders.no_rows(self.spark, self.schema)
         (name,) = self.partition_by
-        touched = [value for (value,) in rows.select(name).distinct().collect()]
-        return self.read().where(folders.among(name, touched))
+        values = rows.select(F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER))).distinct().collect()
+        touched = {value for (value,) in values} & set(folders.partition_values(self.spark, self.path, name))
+        if not touched:
+            return folders.no_rows(self.spark, self.schema)
+        with folders.quick_listing(self.spark):
+            return self._read([f"{self.path}/{name}={value}" for value in sorted(touched)])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self._write(self._by_folder(rows), "append")
+        self._write(folders.by_folder(rows, self.partition_by), "append")
 
     def replace_folders(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Make ``rows`` the whole content of the folders that they belong in.
