@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.operators.keyed import join_keys
-from roadtally.session import broadcast_if_few, lookup_side, materialize
+from roadtally.session import broadcast_if_few, lookup_side, materialize, narrow_rows
 
 Position = Callable[[Column], Column]
 
@@ -61,7 +61,7 @@ def values_at(
     while largest > values_per_task:
         ranges = materialize(ranges)
         unsettled = ranges.where(is_unsettled)
-        count, largest = unsettled.agg(F.count("*"), F.max("copies")).first()
+        count, largest = unsettled.agg(narrow_rows(unsettled), F.max("copies")).first()
         if not count:
             break
         parts = _split(binned, broadcast_if_few(unsettled, count), keys, value, values_per_task)

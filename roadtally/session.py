@@ -11,15 +11,16 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Most rows of a narrow lookup table that are copied to every executor.
+# Most rows of a narrow lookup table that are copied to every executor. So many bytes of text count as a further row.
 BROADCAST_ROWS = 500_000
+_BYTES_PER_ROW = 128
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -85,15 +86,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def narrow_rows(rows: DataFrame) -> Column:
+    """An aggregate for the number of ``rows``, in which a row with long texts counts as several."""
+    text_bytes = sum(F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    return F.zeroifnull(F.sum(1 + F.floor(F.lit(text_bytes) / _BYTES_PER_ROW)))
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark a join side of ``count`` rows for broadcast if that is few enough. A larger one is left to be shuffled."""
+    """Mark a join side of ``count`` narrow rows for broadcast if that is few enough. A larger one is shuffled."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Store and count a derived table for a join. If it is too large to broadcast, Spark can split skewed keys."""
     stored = materialize(rows)
-    return broadcast_if_few(stored, stored.count())
+    return broadcast_if_few(stored, stored.agg(narrow_rows(stored)).first()[0])
 
 
 @contextmanager

@@ -73,6 +73,12 @@ def test_slowdowns_are_never_shuffled_by_sensor_alone(all_plans):
     assert not re.search(r"hashpartitioning\(sensor_id#\d+, \d+\)", all_plans(sensors.sudden_slowdowns))
 
 
+def test_a_lookup_of_few_but_very_long_names_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 100)
+    sides = (session.lookup_side(spark.range(20).selectExpr(f"repeat('x', {size}) AS name")) for size in (10, 2_000))
+    assert ["broadcast" in side._jdf.queryExecution().analyzed().toString() for side in sides] == [True, False]
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     first, second = session.work_folder(spark, "job"), session.work_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get(session.CHECKPOINT_SETTING))
