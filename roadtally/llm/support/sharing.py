@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.llm.support import arrays, packets, tasks
+from roadtally.llm.support.int_map import MISSING, IntMap
 
 # From a column of texts to the distinct 64-bit keys of each, and their offsets.
 KeySets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _SEND_BYTES = 6 << 20
+_HELD_COUNTS = 500_000
 
 
 def tags_of(keys: np.ndarray) -> np.ndarray:
@@ -54,34 +56,47 @@ def is_shared(keys: np.ndarray, documents: np.ndarray, shared: pa.Array) -> np.n
 def find_shared_keys(docs: DataFrame, key_sets: KeySets, shards: int, hot: float = np.inf) -> SharedKeys:
     """Bring equal keys of all documents together in ``shards`` tasks, and note those that occur more than once.
 
-    A key that repeats within a batch sends a single counted entry to its own shard, and its occurrences go to a shard
-    chosen by the batch. So even a key in every document puts no more than one entry per batch into one task.
+    The occurrences of a key that repeats within a batch go to a shard chosen by that batch, and its own shard gets
+    only their count, summed over the partition. So even a key in every document crowds no task.
     """
-
-    def send(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-        for batch in tasks.rebatch(batches, "text", _SEND_BYTES):
-            keys, offsets = key_sets(batch["text"])
-            yield _address(keys, np.diff(offsets), batch["row_key"].to_numpy(), shards)
-
     keyed = docs.select(tasks.row_key().alias("row_key"), "text")
-    steps = [send, partial(_find_repeated, shards, hot), _collect_findings]
+    steps = [partial(_send, key_sets, shards), partial(_find_repeated, shards, hot), _collect_findings]
     return SharedKeys(tasks.store(packets.exchange(keyed, shards, steps, "row_key long, tags binary, count long")))
 
 
-def _address(keys: np.ndarray, per_row: np.ndarray, row_keys: np.ndarray, shards: int) -> tasks.Columns:
-    """An entry with ``count`` 0 for every occurrence, and one with its count for each key that repeats in the batch."""
-    ordered = np.sort(keys)
-    starts, lengths = arrays.runs(ordered)
-    repeated = ordered[starts[lengths > 1]]
-    entries = np.concatenate([keys, repeated])
-    targets, moved = packets.shard_of(entries, shards), _positions_among(keys, repeated)
-    targets[moved] = (targets[moved] + zlib.crc32(row_keys) % shards) % shards
-    return {
-        "shard": targets,
-        "tag": tags_of(entries),
-        "row_key": np.repeat(np.append(row_keys, 0), np.append(per_row, len(repeated))),
-        "count": np.pad(lengths[lengths > 1].astype(np.uint32), (len(keys), 0)),
-    }
+def _send(key_sets: KeySets, shards: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """An entry with ``count`` 0 for every occurrence, and one with its count for each key that repeats in a batch."""
+    repeated, counts = np.empty(0, np.uint64), np.empty(0, np.uint32)
+    for batch in tasks.rebatch(_first_copies(batches), "text", _SEND_BYTES):
+        if len(repeated) > _HELD_COUNTS:
+            yield _counted(repeated, counts, shards)
+            repeated, counts = repeated[:0], counts[:0]
+        keys, offsets = key_sets(batch["text"])
+        ordered, row_keys = np.sort(keys), batch["row_key"].to_numpy()
+        starts, lengths = arrays.runs(ordered)
+        twins = ordered[starts[lengths > 1]]
+        targets, moved = packets.shard_of(keys, shards), _positions_among(keys, twins)
+        targets[moved] = (targets[moved] + zlib.crc32(row_keys) % shards) % shards
+        holders = np.repeat(row_keys, np.diff(offsets))
+        yield {"shard": targets, "tag": tags_of(keys), "row_key": holders, "count": np.zeros(len(keys), np.uint32)}
+        repeated, numbers = np.unique(np.append(repeated, twins), return_inverse=True)
+        counts = np.bincount(numbers, np.append(counts, lengths[lengths > 1])).astype(np.uint32)
+    yield _counted(repeated, counts, shards)
+
+
+def _counted(keys: np.ndarray, counts: np.ndarray, shards: int) -> tasks.Columns:
+    nobody = np.zeros(len(keys), np.int64)
+    return {"shard": packets.shard_of(keys, shards), "tag": tags_of(keys), "row_key": nobody, "count": counts}
+
+
+def _first_copies(batches: tasks.Batches) -> tasks.Batches:
+    """Rows that are equal in id and text share their findings, so one of them speaks for all in its partition."""
+    seen = IntMap()
+    for batch in batches:
+        row_keys, first = np.unique(batch["row_key"].to_numpy(), return_index=True)
+        new = seen.get(row_keys) == MISSING
+        seen.add(row_keys[new], first[new])
+        yield batch if new.sum() == len(batch) else batch.take(np.sort(first[new]))
 
 
 def _positions_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -112,7 +127,7 @@ def _collect_findings(entries: pa.RecordBatch) -> Iterator[tasks.Columns]:
     """One row per document with its sorted tags, then one per hot tag with a null ``row_key``."""
     tags, row_keys, counts = (entries[name].to_numpy() for name in ("tag", "row_key", "count"))
     rows = pa.array(row_keys[counts == 0]).dictionary_encode()
-    listed = np.sort((rows.indices.to_numpy().astype(np.int64) << 32) | tags[counts == 0])
+    listed = arrays.distinct((rows.indices.to_numpy().astype(np.int64) << 32) | tags[counts == 0])
     offsets = np.searchsorted(listed, np.arange(len(rows.dictionary) + 1) << 32)
     cells = arrays.to_binary(listed.astype(np.uint32), offsets)
     yield {"row_key": rows.dictionary, "tags": cells, "count": pa.nulls(len(cells))}

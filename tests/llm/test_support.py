@@ -60,12 +60,16 @@ def test_arrays_of_many_partitions_are_summed_slice_by_slice(spark):
     assert total.tolist() == [1_000, *range(0, 60_000, 20)]
 
 
-def test_a_key_in_every_document_is_spread_over_the_shards():
-    rng, load = np.random.default_rng(0), np.zeros(16)
-    for _ in range(200):
-        keys, counts, row_keys = np.full(100, 12_345, np.uint64), np.ones(100, int), rng.integers(1 << 62, size=100)
-        load += np.bincount(sharing._address(keys, counts, row_keys, len(load))["shard"], minlength=len(load))
-    assert load.max() < 2 * load.mean()
+def test_a_key_in_every_document_is_spread_over_the_shards(monkeypatch):
+    def one_key(column):
+        return np.full(len(column), 12_345, np.uint64), np.arange(len(column) + 1)
+
+    monkeypatch.setattr(sharing, "_SEND_BYTES", 6_400)
+    rows = pa.record_batch({"row_key": np.random.default_rng(0).integers(1 << 62, size=20_000), "text": [""] * 20_000})
+    entries = pa.Table.from_batches(map(pa.record_batch, sharing._send(one_key, 16, iter([rows, rows]))))
+    load = np.bincount(entries["shard"].to_numpy())
+    assert load.sum() == 20_001 and load.max() < 2 * load.mean()
+    assert entries["count"].to_numpy().max() == 20_000
 
 
 @pytest.mark.parametrize("fan_out", [4, packets.FAN_OUT])
