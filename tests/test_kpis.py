@@ -9,9 +9,9 @@ from roadtally import schemas
 from roadtally.functions import labels
 from roadtally.functions.measures import reported
 from roadtally.operators import kpis, panels
-from roadtally.queries.warehouse import dashboard_panel_feeds
+from roadtally.queries.warehouse import SERVED_HEADLINES_SQL, dashboard_panel_feeds
 from tests import made_up
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, duckdb_on
 from tests.made_up import INF, NAN
 
 EDGES = [None, 19.99, 20.0, 30.0, 30.01, 50.0, 50.01, 80.0, 80.01, NAN]
@@ -93,6 +93,10 @@ def test_panels_show_the_served_figures(spark):
 
 
 def test_feed_has_every_panel_with_one_value_per_cell(spark, sample_archive):
-    cells = [(row.panel, row.position, row.metric) for row in dashboard_panel_feeds(spark, sample_archive).collect()]
+    feed = dashboard_panel_feeds(spark, sample_archive)
+    rates = feed.where("panel = 'global_mobility_summary' AND metric = 'congestion_rate_pct'").select("item", "value")
+    served = f"SELECT zone, kpi_value FROM ({SERVED_HEADLINES_SQL}) WHERE table_name = 'mobility_summary'"
+    assert_same_rows(rates, duckdb_on(sample_archive).sql(served).fetchall())
+    cells = [(row.panel, row.position, row.metric) for row in feed.collect()]
     assert len(set(cells)) == len(cells)
     assert len({panel for panel, _, _ in cells}) == 6

@@ -76,6 +76,18 @@ def test_a_stored_speed_model_scores_unseen_roads_and_types(spark, tmp_path):
     assert [row.predicted_speed for row in SpeedModel(spark, str(tmp_path)).score(strangers).collect()] == [30.0, 30.0]
 
 
+def test_one_absurd_speed_does_not_move_the_speed_model(spark, tmp_path):
+    model = SpeedModel(spark, str(tmp_path))
+    model.train(made_up.readings(spark, [{}, {}, {"average_speed": 1e300}]))
+    assert model.score(made_up.readings(spark, [{}])).first().predicted_speed == 30.0
+
+
+def test_a_forecast_is_fitted_on_a_few_hours_too(spark):
+    rising = [{"event_time": made_up.at(hours=hour), "occupancy_rate": 5.0 * hour + hour % 2} for hour in range(12)]
+    (forecast,) = forecasts.next_hour_occupancy(made_up.readings(spark, rising), made_up.at(hours=11)).collect()
+    assert forecast.forecast_rate != forecast.current_rate
+
+
 def test_the_occupancy_forecast_beats_repeating_the_last_hour(spark, large_archive):
     found = models.occupancy_forecast(spark, large_archive).toPandas()
     errors = found[["forecast_rate", "current_rate"]].sub(found.actual_next_rate, axis=0).pow(2).mean().pow(0.5)
