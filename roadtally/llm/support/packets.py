@@ -53,16 +53,17 @@ def exchange(
 ) -> DataFrame:
     """Run ``steps`` with a shuffle between each and the next.
 
-    The first step gets a partition's batches, and each later one a batch with all records of one shard, in no fixed
-    order. The last yields columns of ``schema``, and the others any columns that include ``shard``. The caller chooses
-    ``shards`` and spreads hot keys so that a shard fits in memory.
+    The first step gets a partition's batches, and each later one a batch with all records of one shard. The last yields
+    columns of ``schema``, and the others any columns that include ``shard``. The caller chooses ``shards`` and
+    spreads hot keys so that a shard fits in memory.
     """
     n_tasks = min(shards, max(2 * task_count(rows.sparkSession), shards // _SHARDS_PER_TASK))
     first, *middle, last = steps
     for source in [partial(_from_partition, first), *(partial(_from_shards, step) for step in middle)]:
         for width in _hop_widths(shards, fan_out):
             sent = tasks.map_partitions(rows, partial(_pack, source, width), "place int, packet binary")
-            rows = sent.repartitionById(n_tasks, F.col("place")).sortWithinPartitions("place")
+            # With the packets in a fixed order, a task that runs again sends exactly the same bytes.
+            rows = sent.repartitionById(n_tasks, F.col("place")).sortWithinPartitions("place", "packet")
             source = _arrived
     return tasks.map_partitions(rows, partial(_finish, last), schema)
 

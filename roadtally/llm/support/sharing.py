@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 
 from roadtally.llm.support import arrays, packets, tasks
 from roadtally.llm.support.int_map import MISSING, IntMap
+from roadtally.session import scoped_settings
 
 # From a column of texts to the distinct 64-bit keys of each, and their offsets.
 KeySets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _SEND_BYTES = 6 << 20
 _HELD_COUNTS = 500_000
+# What a task sends depends on how its rows fall into batches. Files always give the same order, but a shuffle needn't.
+# With these settings Spark notices if a repeated task sends something else, and doesn't mix the two attempts.
+_CHECK_REPEATED_TASKS = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def tags_of(keys: np.ndarray) -> np.ndarray:
@@ -61,7 +68,9 @@ def find_shared_keys(docs: DataFrame, key_sets: KeySets, shards: int, hot: float
     """
     keyed = docs.select(tasks.row_key().alias("row_key"), "text")
     steps = [partial(_send, key_sets, shards), partial(_find_repeated, shards, hot), _collect_findings]
-    return SharedKeys(tasks.store(packets.exchange(keyed, shards, steps, "row_key long, tags binary, count long")))
+    findings = packets.exchange(keyed, shards, steps, "row_key long, tags binary, count long")
+    with scoped_settings(docs.sparkSession, _CHECK_REPEATED_TASKS):
+        return SharedKeys(tasks.store(findings))
 
 
 def _send(key_sets: KeySets, shards: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
