@@ -22,6 +22,7 @@ from roadtally.operators import totals
 from roadtally.plans import analytics, cleaning, compaction, history_import, processed, refresh, serving
 from roadtally.plans.checks import QualityError
 from roadtally.plans.curation import CuratedArchive
+from roadtally.plans.retention import LakeRetention
 from roadtally.plans.rollup import Rollup
 from roadtally.session import build_session
 from roadtally.sources import archive, folders
@@ -124,6 +125,18 @@ def run_compact(spark: SparkSession, options: Namespace) -> None:
     log.info("compacted %d events", event_count)
 
 
+def run_expire(spark: SparkSession, options: Namespace) -> None:
+    """Fold the lake's old dates into an hourly summary, and show or store the list of files that can be deleted."""
+    retention = LakeRetention(spark, options.lake, options.folder)
+    log.info("retired %d files", retention.expire(options.before))
+    _show_or_store(retention.deletable_files(), options)
+
+
+def run_hourly(spark: SparkSession, options: Namespace) -> None:
+    """Show or store the all-time means per hour and road, from the summary of old dates and the rest of the lake."""
+    _show_or_store(LakeRetention(spark, options.lake, options.folder).hourly_means(), options)
+
+
 def run_curate(spark: SparkSession, options: Namespace) -> None:
     """Split the archive's readings into clean ones and a quarantine, and show or store the account per zone."""
     curated = CuratedArchive(spark, options.folder)
@@ -216,6 +229,11 @@ def build_parser() -> ArgumentParser:
     own = command("compact", run_compact, "lake compacted quarantine")
     own.add_argument("--dates", type=date.fromisoformat, nargs="+", metavar="DATE", help="default: all")
 
+    own = command("expire", run_expire, "lake folder", _output_options)
+    own.add_argument("--before", type=date.fromisoformat, required=True, metavar="DATE", help="the first date to keep")
+
+    command("hourly", run_hourly, "lake folder", _output_options)
+
     own = command("rollup", run_rollup, "folder", _output_options)
     own.add_argument("--loads", nargs="+", default=[], metavar="PATH", help="Parquet files or folders of readings")
 

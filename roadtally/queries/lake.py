@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators import audits
 from roadtally.operators.decoding import well_formed
 from roadtally.plans import compaction
 from roadtally.plans.event_table import EventTable
+from roadtally.plans.retention import LakeRetention
 from roadtally.queries.inputs import restored_lake
 from roadtally.queries.sql_parts import DECODED_LINES, EVENT_COLUMNS, LAKE_EVENTS, TOPIC_EVENTS, ZONE
 from roadtally.session import work_folder
 from roadtally.sources import lake
 from roadtally.sources.archive import load_lake_lines, load_messages
 
+# The cut-off dates of two successive retention runs. They are fixed so that results repeat.
+CUT_OFFS = (date(2026, 2, 11), date(2026, 2, 13))
+
 
 def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's files as one typed table, with date and zone from the folder names.
@@ -69,6 +75,27 @@ FROM {LAKE_EVENTS} GROUP BY 1, 2
 """
 
 
+def lake_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire the lake's old dates into an hourly summary in two runs, and give the all-time means per hour and road.
+
+    The figures come from the summary and the files that aren't retired, so the retired ones can be deleted.
+    """
+    retention = LakeRetention(spark, restored_lake(spark, data_dir), work_folder(spark, "retention"))
+    for cut_off in CUT_OFFS:
+        retention.expire(cut_off)
+    return retention.hourly_means()
+
+
+ALL_TIME_HOURLY_MEANS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, folder_zone AS zone, road_id, road_type,
+       count(*) FILTER (folder_date < DATE '{CUT_OFFS[-1]}') AS expired_count,
+       count(*) FILTER (folder_date >= DATE '{CUT_OFFS[-1]}') AS raw_count,
+       avg(vehicle_count) AS avg_vehicle_count, avg(average_speed) AS avg_speed,
+       avg(occupancy_rate) AS avg_occupancy_rate
+FROM {LAKE_EVENTS} GROUP BY 1, 2, 3, 4
+"""
+
+
 def topic_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that the lake's consumer lost or wrote twice, by event date and zone.
 

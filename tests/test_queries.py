@@ -25,6 +25,7 @@ STATEMENTS = {
     lake.lake_scan: lake.LAKE_SCAN_SQL,
     lake.lake_partition_audit: lake.LAKE_PARTITION_AUDIT_SQL,
     lake.lake_compaction: lake.COMPACTED_FOLDERS_SQL,
+    lake.lake_retention: lake.ALL_TIME_HOURLY_MEANS_SQL,
     lake.topic_lake_reconciliation: lake.RECONCILIATION_SQL,
     lake.replay_merge_events: lake.MERGED_EVENTS_SQL,
     warehouse.raw_to_processed: warehouse.PROCESSED_TABLES_SQL,
