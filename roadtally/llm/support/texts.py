@@ -85,6 +85,11 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + length])
         return hashes
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words with at least ``size`` bytes (8 at most), and a hash of that many first bytes."""
+        long_enough = np.flatnonzero(self.lengths >= size)
+        return long_enough, arrays.mix(arrays.eight_byte_grams(self.data)[self.starts[long_enough]] & _LOW_BYTES[size])
+
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of ``size`` words in each text, and their offsets, from the hashes of its words.

@@ -2,6 +2,9 @@
 
 A few words make a long text toxic, and a cosine over all words would drown them in its topic. So the vectors span the
 terms that the examples tie to toxicity, as in Yang and Pedersen (1997), plus one term that pools all other words.
+
+A term is a word or a stem, so that the forms of an insult can share their few examples. Harmless words may begin alike,
+so a stem counts only in a text that has it twice, and only for words that aren't terms themselves.
 """
 
 from __future__ import annotations
@@ -20,11 +23,17 @@ from roadtally.llm.support.int_map import MISSING, IntMap
 from roadtally.llm.support.labels import sample_labels
 
 _SCORES = "doc_id long, score double, evidence array<struct<doc_id long, label int, similarity double>>"
+_EXAMPLES = "family long, label int, words array<long>, stems array<long>, mentions array<byte>"
 
-# A term is kept if its G statistic has p < 0.0001, and toxic examples hold it this many times as often as others.
+# A word is kept if its G statistic has p < 0.0001, and toxic examples hold it this many times as often as others.
 _SIGNIFICANT = 15.14
 _LEAST_LIFT = 8
 
+# An example speaks for a stem once per mention, up to a limit. Mentions come in bursts, so a stem's bar is higher.
+_STEM_BYTES = 6
+_STEM_MENTIONS = 4
+_STEM_SIGNIFICANT = 24
+
 
 @dataclass(frozen=True)
 class _Model:
@@ -59,36 +68,58 @@ def score_toxicity(
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of the words that are most clearly more frequent in toxic examples."""
+    """The hashes of the words and stems that are most clearly more frequent in toxic examples."""
 
     def describe(batch: pa.RecordBatch) -> tasks.Columns:
         words = texts.Words.of(batch["text"], texts.LOWER_ALPHANUMERIC)
         hashes = words.hashes()
         terms, offsets = texts.sorted_sets(hashes, words.offsets)
+        stemmed, stems = words.stems(_STEM_BYTES)
+        stems = pa.array(stems.view(np.int64)).dictionary_encode()
+        numbers, counts, bounds = _tally(arrays.owners(words.counts)[stemmed], stems.indices.to_numpy(), len(batch))
         trigrams, first = texts.sorted_sets(*texts.shingles(hashes, words.offsets, 3))
         family = np.where(words.counts > 0, np.append(trigrams.view(np.int64), 0)[first[:-1]], 0)
-        return {"family": family, "label": batch["label"], "terms": arrays.to_lists(terms.view(np.int64), offsets)}
+        return {
+            "family": family,
+            "label": batch["label"],
+            "words": arrays.to_lists(terms.view(np.int64), offsets),
+            "stems": arrays.to_lists(stems.dictionary.take(numbers), bounds),
+            "mentions": arrays.to_lists(np.minimum(counts, _STEM_MENTIONS), bounds),
+        }
 
     # Near copies share their smallest trigram hash. Counted each, they would make every word of their text look toxic.
-    described = tasks.map_texts(examples, describe, "family long, label int, terms array<long>")
-    independent = tasks.store(described.groupBy("family", "label").agg(F.min("terms").alias("terms")))
+    one_each = F.min(F.struct("words", "stems", "mentions")).alias("terms")
+    described = tasks.map_texts(examples, describe, _EXAMPLES)
+    independent = tasks.store(described.groupBy("family", "label").agg(one_each).select("label", "terms.*"))
     totals = dict(independent.groupBy("label").count().collect())
-    all_toxic, all_clean = totals.get(1, 0), totals.get(0, 0)
-    toxic, clean = F.col("toxic"), F.col("clean")
+    words = independent.select("label", F.explode("words"), F.lit(1))
+    stems = independent.select("label", F.inline(F.arrays_zip("stems", "mentions")))
+    chosen = (
+        _significant(words, totals, 1, _SIGNIFICANT)
+        .union(_significant(stems, totals, _STEM_MENTIONS, _STEM_SIGNIFICANT))
+        .orderBy(F.desc("evidence"), "term")
+        .limit(limit)
+    )
+    return np.array([row.term for row in chosen.collect()], np.int64)
+
+
+def _significant(rows: DataFrame, n_examples: dict[int, int], most_mentions: int, bar: float) -> DataFrame:
+    """Each ``term`` whose ``evidence`` reaches the bar, from rows of an example's label, a term and its mentions."""
+    all_toxic, all_clean = (most_mentions * n_examples.get(label, 0) for label in (1, 0))
+    label, mentions, toxic, clean = map(F.col, ("label", "mentions", "toxic", "clean"))
     evidence = 2 * (
         _log_likelihood(toxic, clean)
         + _log_likelihood(all_toxic - toxic, all_clean - clean)
         - _log_likelihood(F.lit(all_toxic), F.lit(all_clean))
     )
-    chosen = (
-        independent.select("label", F.explode("terms").alias("term"))
+    in_several = toxic > most_mentions
+    return (
+        rows.toDF("label", "term", "mentions")
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where((toxic * all_clean >= _LEAST_LIFT * clean * all_toxic) & (evidence >= _SIGNIFICANT))
-        .orderBy(evidence.desc(), "term")
-        .limit(limit)
+        .agg(F.sum(mentions * label).alias("toxic"), F.sum(mentions * (1 - label)).alias("clean"))
+        .where(in_several & (toxic * all_clean >= _LEAST_LIFT * clean * all_toxic) & (evidence >= bar))
+        .select("term", evidence.alias("evidence"))
     )
-    return np.array([row.term for row in chosen.collect()], np.int64)
 
 
 def _log_likelihood(first: Column, second: Column) -> Column:
@@ -101,23 +132,32 @@ def _count_terms(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """Each row's ascending ``terms`` and their ``counts``. The term after the vocabulary stands for all other words."""
     numbers = IntMap()
     numbers.add(vocabulary, np.arange(len(vocabulary)))
-    n_terms = len(vocabulary) + 1
 
     def count(batch: pa.RecordBatch) -> tasks.Columns:
         words = texts.Words.of(batch["text"], texts.LOWER_ALPHANUMERIC)
-        terms = numbers.get(words.hashes())
-        terms[terms == MISSING] = n_terms - 1
-        cells, counts = np.unique(arrays.owners(words.counts) * n_terms + terms, return_counts=True)
-        offsets = np.searchsorted(cells, np.arange(len(batch) + 1) * n_terms)
+        rows, terms = arrays.owners(words.counts), numbers.get(words.hashes())
+        stemmed, stems = words.stems(_STEM_BYTES)
+        stems = np.where(terms[stemmed] == MISSING, numbers.get(stems), MISSING)
+        stemmed, stems = stemmed[stems != MISSING], stems[stems != MISSING]
+        _, cells, mentions = np.unique((rows[stemmed] << 32) | stems, return_inverse=True, return_counts=True)
+        terms[stemmed] = np.where(mentions[cells] > 1, stems, MISSING)
+        terms[terms == MISSING] = len(vocabulary)
+        terms, counts, offsets = _tally(rows, terms, len(batch))
         return {
             "doc_id": batch["doc_id"],
-            "terms": arrays.to_lists(cells % n_terms, offsets),
+            "terms": arrays.to_lists(terms, offsets),
             "counts": arrays.to_lists(counts, offsets),
         }
 
     return tasks.map_texts(docs, count, "doc_id long, terms array<int>, counts array<int>")
 
 
+def _tally(rows: np.ndarray, terms: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the row and term number of each mention to each row's ascending terms, their counts and their offsets."""
+    cells, counts = np.unique((rows << 32) | terms, return_counts=True)
+    return cells.astype(np.int32), counts, np.searchsorted(cells, np.arange(n_rows + 1) << 32)
+
+
 def _unit_vectors(terms: pa.Array, counts: pa.Array, idf: np.ndarray) -> Vectors:
     terms, offsets = arrays.from_lists(terms)
     weights = (1 + np.log(arrays.from_lists(counts)[0])) * idf[terms]

@@ -58,6 +58,20 @@ def test_held_out_documents_are_told_apart_despite_a_crowd_of_toxic_copies(spark
     assert all(row.evidence[0].label == (row.doc_id % 5 == 0) and row.evidence[0].doc_id < 400 for row in held_out)
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem_from_three_examples(spark):
+    rng = random.Random(1)
+
+    def text(doc_id: int) -> str:
+        # Every toxic document has endings of its own.
+        insults = [f"{INSULTS[0]}{doc_id}{vowel}" for vowel in "aeio"] if doc_id % 40 == 0 else []
+        return " ".join([corpora.prose(rng, 100), *insults])
+
+    docs = corpora.frame(spark, [(n, text(n)) for n in range(240)])
+    labels = spark.createDataFrame([(n, int(n % 40 == 0)) for n in range(120)], LABELS)
+    flagged = score_toxicity(docs, labels).where("doc_id >= 120 AND score >= 0.5")
+    assert {row.doc_id for row in flagged.collect()} == {120, 160, 200}
+
+
 @pytest.mark.parametrize("labels", [[], [(n, n % 2) for n in range(-20, 300)] + [(1, 0), (None, 1), (8, None)]])
 def test_every_row_gets_a_score_that_depends_on_its_text_alone(spark, docs, rows, labels):
     scored = score_toxicity(docs, spark.createDataFrame(labels, LABELS)).collect()
