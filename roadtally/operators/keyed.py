@@ -7,11 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.session import materialize
+
 # A group with more rows than this is spread over many tasks.
 CROWD = 100_000
 # At most this many such groups are broadcast. Any further one has less than the same share of all rows.
 _MAX_CROWDS = 10_000
 _FILTER_SLOTS = 1 << 22
+# A Bloom filter has this many words of 64 bits. A key sets four bits of one word, named by these places of its hash.
+_BLOOM_WORDS = 1 << 21
+_BLOOM_PLACES = (32, 38, 44, 50)
 
 
 class KeyFilter:
@@ -34,6 +39,22 @@ class KeyFilter:
         return rows.join(self._taken, self._slot == F.col("_slot"), "left_anti")
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur more than once, and those that are certainly alone with theirs.
+
+    Only the hashes of the keys are shuffled. The repeated ones go into a Bloom filter of fixed size, so the broadcast
+    is bounded however many there are. The fuller it is, the more lone rows are taken for repeated; never the reverse.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    slot = F.pmod("_hash", F.lit(_BLOOM_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {place}) & 63))" for place in _BLOOM_PLACES))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    words = materialize(repeated.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_word")))
+    probed = hashed.join(F.broadcast(words), slot == F.col("_slot"), "left")
+    may_repeat = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_repeat).select(*rows.columns), probed.where(~may_repeat).select(*rows.columns)
+
+
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -24,13 +24,16 @@ _BAND_RATIO = 1.9
 _ABSURD_SPEED = 10_000.0
 
 
-def stuck_runs(readings: DataFrame, min_readings: int = 6, block: timedelta = series.BLOCK) -> DataFrame:
+def stuck_runs(
+    readings: DataFrame, min_readings: int = 6, block: timedelta = series.BLOCK, few_copies: bool = False
+) -> DataFrame:
     """Stretches of at least ``min_readings`` in which a sensor repeats the same three measures.
 
     Runs are found within each block of time. Only the pieces at a block's two ends can continue in another block,
-    so only those are brought together per sensor.
+    so only those are brought together per sensor. ``few_copies`` saves a shuffle on readings that were already reduced
+    to one version each; the result doesn't depend on it.
     """
-    pieces = _pieces_of_runs(readings, block)
+    pieces = _pieces_of_runs(readings, block, few_copies)
     values = F.struct(*MEAN_NAMES)
     starts_block = F.col("piece") == 1
     at_edge = starts_block | F.col("ends_block")
@@ -51,7 +54,7 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6, block: timedelta = se
     )
 
 
-def _pieces_of_runs(readings: DataFrame, block: timedelta) -> DataFrame:
+def _pieces_of_runs(readings: DataFrame, block: timedelta, few_copies: bool) -> DataFrame:
     """The runs of equal measures within each block, numbered from 1, except single readings inside a block."""
     in_block = Window.partitionBy("sensor_id", "block").orderBy("event_time")
 
@@ -60,8 +63,7 @@ def _pieces_of_runs(readings: DataFrame, block: timedelta) -> DataFrame:
         return F.when(neighbour("event_time").over(in_block).isNotNull(), reduce(operator.and_, same))
 
     return (
-        series.one_per_instant(readings, list(MEAN_NAMES))
-        .withColumn("block", window_start(block))
+        series.instants_in_blocks(readings, list(MEAN_NAMES), block, few_copies)
         .withColumns({"as_before": repeats(F.lag), "as_next": repeats(F.lead)})
         .where("as_before IS NOT FALSE OR as_next IS NOT FALSE")
         .withColumn("piece", F.count_if(F.expr("as_before IS NOT TRUE")).over(in_block))

@@ -43,15 +43,30 @@ def occupancy_windows(readings: DataFrame, keys: Sequence[str], length: timedelt
     )
 
 
-def one_per_instant(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``columns`` of one reading per sensor and event time: the one with the greatest ``reading_id``."""
+def one_per_instant(readings: DataFrame, columns: Sequence[str], derived: Sequence[str] = ()) -> DataFrame:
+    """The ``columns`` of one reading per sensor and event time: the one with the greatest ``reading_id``.
+
+    ``derived`` columns follow from sensor and time. Rows that are partitioned by them aren't shuffled again.
+    """
     return (
         with_values(readings, "sensor_id", "event_time")
-        .groupBy("event_time", "sensor_id")
+        .groupBy("event_time", "sensor_id", *derived)
         .agg(*(F.max_by(name, "reading_id").alias(name) for name in columns))
     )
 
 
+def instants_in_blocks(readings: DataFrame, columns: Sequence[str], block: timedelta, few_copies: bool) -> DataFrame:
+    """:func:`one_per_instant` with each reading's ``block``.
+
+    Copies are combined in a shuffle of their own, so that a flood of them never meets in one task. With ``few_copies``
+    that gains nothing, and one shuffle serves both this and later windows over sensor and block.
+    """
+    if not few_copies:
+        return one_per_instant(readings, columns).withColumn("block", window_start(block))
+    gathered = readings.withColumn("block", window_start(block)).repartition("sensor_id", "block")
+    return one_per_instant(gathered, columns, derived=["block"])
+
+
 def blocks_looking_back(rows: DataFrame, reach: timedelta, block: timedelta = BLOCK) -> DataFrame:
     """Assign rows to a ``block``, and copy those up to ``reach`` before it into it with ``borrowed`` true."""
     return _overlapping(rows, reach, block).withColumn("borrowed", F.col("event_time") < F.col("block") + reach)

@@ -6,11 +6,11 @@ enough, and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.measures import finite, has_occupancy, has_speed
-from roadtally.operators.keyed import latest_per_key
+from roadtally.operators.keyed import latest_per_key, split_repeated
 
 RANGE_FLAGS = ("bad_occupancy", "bad_speed", "bad_count")
 
@@ -72,10 +72,18 @@ def last_versions(readings: DataFrame) -> DataFrame:
 
     An event is a sensor and an event time. A reading that lacks either is only merged with copies of itself.
     """
-    unkeyed_id = F.when(F.isnull("sensor_id") | F.isnull("event_time"), F.col("reading_id"))
     return latest_per_key(
-        readings.withColumn("unkeyed_id", unkeyed_id),
+        readings.withColumn("unkeyed_id", _unkeyed_id()),
         keys=["event_time", "sensor_id", "unkeyed_id"],
         order=["received_at", "reading_id"],
         count_as="version_count",
     ).drop("unkeyed_id")
+
+
+def split_versioned(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings whose event may have several versions, and those that are certainly its only one."""
+    return split_repeated(readings, ["event_time", "sensor_id", _unkeyed_id()])
+
+
+def _unkeyed_id() -> Column:
+    return F.when(F.isnull("sensor_id") | F.isnull("event_time"), F.col("reading_id"))
