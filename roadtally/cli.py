@@ -139,9 +139,8 @@ def run_hourly(spark: SparkSession, options: Namespace) -> None:
 
 def run_curate(spark: SparkSession, options: Namespace) -> None:
     """Split the archive's readings into clean ones and a quarantine, and show or store the account per zone."""
-    curated = CuratedArchive(spark, options.folder)
-    curated.rebuild(archive.load_readings(spark, options.archive), archive.load(spark, options.archive, "road_types"))
-    _show_or_store(curated.zone_report(), options)
+    curated, readings = CuratedArchive(spark, options.folder), archive.load_readings(spark, options.archive)
+    _show_or_store(curated.rebuild(readings, archive.load(spark, options.archive, "road_types")), options)
 
 
 def run_rollup(spark: SparkSession, options: Namespace) -> None:

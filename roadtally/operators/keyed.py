@@ -30,9 +30,12 @@ class KeyFilter:
         self._slot = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_SLOTS))
         self._taken = F.broadcast(wanted.select(self._slot.alias("_slot")).distinct())
 
-    def passed(self, rows: DataFrame) -> DataFrame:
-        """The rows that may have a wanted key."""
-        return rows.join(self._taken, self._slot == F.col("_slot"), "left_semi")
+    def passed(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
+        """The rows that may have a wanted key and, from the same pass, those for which ``also`` holds."""
+        if also is None:
+            return rows.join(self._taken, self._slot == F.col("_slot"), "left_semi")
+        probed = rows.join(self._taken, self._slot == F.col("_slot"), "left")
+        return probed.where(F.isnotnull("_slot") | also).drop("_slot")
 
     def refused(self, rows: DataFrame) -> DataFrame:
         """All other rows."""

@@ -25,13 +25,17 @@ _ABSURD_SPEED = 10_000.0
 
 
 def stuck_runs(
-    readings: DataFrame, min_readings: int = 6, block: timedelta = series.BLOCK, few_copies: bool = False
+    readings: DataFrame,
+    min_readings: int = 6,
+    block: timedelta = series.BLOCK,
+    few_copies: bool = False,
+    with_measures: bool = False,
 ) -> DataFrame:
     """Stretches of at least ``min_readings`` in which a sensor repeats the same three measures.
 
     Runs are found within each block of time. Only the pieces at a block's two ends can continue in another block,
     so only those are brought together per sensor. ``few_copies`` saves a shuffle on readings that were already reduced
-    to one version each; the result doesn't depend on it.
+    to one version each; the result doesn't depend on it. ``with_measures`` adds the measures that each run repeats.
     """
     pieces = _pieces_of_runs(readings, block, few_copies)
     values = F.struct(*MEAN_NAMES)
@@ -42,8 +46,10 @@ def stuck_runs(
         pieces.where(at_edge | (F.col("reading_count") >= min_readings))
         .withColumn("inner_block", F.when(~at_edge, F.col("block")))
         .withColumn("starts_run", ~(starts_block & F.lag(values).over(across).eqNullSafe(values)))
+        .withColumn("may_go_on", F.lead(values).over(across).eqNullSafe(values))
+        .where(~F.col("starts_run") | F.col("may_go_on") | (F.col("reading_count") >= min_readings))
         .withColumn("run", F.count_if("starts_run").over(across))
-        .groupBy("sensor_id", "inner_block", "run")
+        .groupBy("sensor_id", "inner_block", "run", *(MEAN_NAMES if with_measures else ()))
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),

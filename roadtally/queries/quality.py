@@ -164,8 +164,7 @@ def curated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     stored tables.
     """
     curated = CuratedArchive(spark, work_folder(spark, "curated"))
-    curated.rebuild(load_readings(spark, data_dir), load(spark, data_dir, "road_types"))
-    return curated.zone_report()
+    return curated.rebuild(load_readings(spark, data_dir), load(spark, data_dir, "road_types"))
 
 
 CURATION_BY_ZONE_SQL = f"""
