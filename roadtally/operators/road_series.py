Shuffle ordinary roads once in rolling_road_occupancy

Symptom: rolling_road_occupancy shuffled about six times the size of its input.
Evidence: On 3.4 million readings (0.07 GB), four shuffles wrote and read 426 MB. Summing per instant took 97 MB and hardly reduced the rows. The last shuffle took 285 MB, because ten-minute blocks need every instant twice, to add it and to expire it.
Fix: Take roads a day at a time, in one shuffle of the bare readings, and get each trailing hour as the difference of two running sums. Only roads with over 100,000 readings on some day are still summed per instant and cut into short blocks, which keeps tasks small and costs a third scan when there is such a road.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 631 -> 347 s, shuffle 5.04 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.91 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 2807 -> 910 s, shuffle 30.32 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 5.45 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 581 -> 441 s, shuffle 4.87 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.90 GB, longest task 8 -> 19 s, peak JVM execution memory of a task 436 -> 537 MB.

@@ -11,10 +11,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import HOUR, MICROSECOND, TEN_MINUTES, epoch_steps, steps_between, window_start
+from roadtally.functions.clock import DAY, HOUR, MICROSECOND, TEN_MINUTES, epoch_steps, steps_between, window_start
 from roadtally.functions.labels import CONGESTED_ABOVE
 from roadtally.functions.measures import has_speed
 from roadtally.operators import series
+from roadtally.operators.keyed import CROWD, KeyFilter
 from roadtally.session import materialize
 
 # Half-lives per era of the smoother: few enough for 2 to that power to fit a double with room to spare, and so many
@@ -28,51 +29,90 @@ _FINE_PER_COARSE = 2**26
 _TRAILING_SUMS = ("reading_count", "congested_count", "coarse", "fine")
 
 
-def trailing_occupancy(readings: DataFrame, span: timedelta = HOUR, block: timedelta = TEN_MINUTES) -> DataFrame:
+def trailing_occupancy(
+    readings: DataFrame, span: timedelta = HOUR, block: timedelta = TEN_MINUTES, crowd: int = CROWD
+) -> DataFrame:
     """Each road's occupancy over the ``span`` up to every instant at which it reported.
 
-    Each block of clock time opens with the totals of the span before it. A running sum then adds the block's readings
-    and takes out those that expire. So the work is linear, and no task sorts more than two blocks of one road.
+    Roads are taken a day at a time, which needs a single shuffle. A road with more than ``crowd`` readings on some day
+    is instead reduced to its instants and cut into short blocks. That shuffles more, but spreads it over many tasks.
     """
     if span % block:
         raise ValueError("the span must be a whole number of blocks")
-    width, blocks_per_span = F.lit(block // MICROSECOND), span // block
     used = series.occupancy_readings(readings, "road_id", "event_time")
+    days = used.groupBy("road_id", window_start(DAY)).count()
+    crowded = KeyFilter(days.where(F.col("count") > crowd), ["road_id"])
+    occupancy = (F.col("coarse") + F.col("fine") / _FINE_PER_COARSE) / _COARSE_PER_POINT
+    return (
+        _trail_by_day(crowded.refused(used), span)
+        .unionByName(_trail_by_block(crowded.passed(used), span, block))
+        .withColumn("avg_occupancy_rate", occupancy / F.col("reading_count"))
+        .select("road_id", "event_time", "reading_count", "avg_occupancy_rate", "congested_count")
+    )
+
+
+def _trail_by_day(readings: DataFrame, span: timedelta) -> DataFrame:
+    """Each day borrows the span before it. An instant's sums are all up to it, less all up to a span before it."""
+    in_order = Window.partitionBy("road_id", "block").orderBy("micros")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, 0)
+    expired = in_order.rangeBetween(Window.unboundedPreceding, -(span // MICROSECOND))
+    sums = {name: total.over(so_far) - F.zeroifnull(total.over(expired)) for name, total in _totals().items()}
+    return (
+        series.blocks_looking_back(readings, span, DAY)
+        # Shuffling first keeps the derived columns out of the shuffle.
+        .repartition("road_id", "block")
+        .withColumn("micros", epoch_steps(F.col("event_time")))
+        .withColumns({**sums, "next_time": F.lead("event_time").over(in_order)})
+        .where("NOT borrowed AND next_time IS DISTINCT FROM event_time")
+        .select("road_id", "event_time", *_TRAILING_SUMS)
+    )
+
+
+def _trail_by_block(readings: DataFrame, span: timedelta, block: timedelta) -> DataFrame:
+    """Each block of clock time opens with the totals of the span before it.
+
+    A running sum then adds the block's readings and takes out those that expire. So the work is linear, and no task
+    sorts more than two blocks of one road.
+    """
+    width, blocks_per_span = F.lit(block // MICROSECOND), span // block
     micros = epoch_steps(F.col("event_time"))
     offset = F.pmod(micros, width)
     number = F.call_function("div", micros - offset, width)
 
+    instants = _trailing_sums(readings, F.col("event_time")).withColumn("block", number)
     span_before = Window.partitionBy("road_id").orderBy("block").rangeBetween(-blocks_per_span, -1)
-    openings = _trailing_sums(used, number.alias("block")).withColumns(
-        {name: F.sum(name).over(span_before) for name in _TRAILING_SUMS}
+    openings = instants.groupBy("road_id", "block").agg(
+        *(F.sum(F.sum(name)).over(span_before).alias(name) for name in _TRAILING_SUMS)
     )
     sign = F.col("sign")
     changes = (
-        _trailing_sums(used, F.col("event_time"))
-        .withColumns({"offset": offset, "block": number})
-        .withColumn("sign", F.explode(F.lit([1, -1])))
+        instants.withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("block", F.col("block") + F.when(sign < 0, blocks_per_span).otherwise(0))
         .withColumns({name: sign * F.col(name) for name in _TRAILING_SUMS})
     )
     so_far = Window.partitionBy("block", "road_id").orderBy("offset", sign).rowsBetween(Window.unboundedPreceding, 0)
-    occupancy = (F.col("coarse") + F.col("fine") / _FINE_PER_COARSE) / _COARSE_PER_POINT
     return (
         changes.unionByName(openings, allowMissingColumns=True)
+        .repartition("block", "road_id")
+        .withColumn("offset", offset)
         .withColumns({name: F.sum(name).over(so_far) for name in _TRAILING_SUMS})
         .where(sign > 0)
-        .withColumn("avg_occupancy_rate", occupancy / F.col("reading_count"))
-        .select("road_id", "event_time", "reading_count", "avg_occupancy_rate", "congested_count")
+        .select("road_id", "event_time", *_TRAILING_SUMS)
     )
 
 
 def _trailing_sums(readings: DataFrame, time: Column) -> DataFrame:
+    return readings.groupBy("road_id", time).agg(*(total.alias(name) for name, total in _totals().items()))
+
+
+def _totals() -> dict[str, Column]:
     units = F.col("occupancy_rate") * _COARSE_PER_POINT
-    return readings.groupBy("road_id", time).agg(
-        F.count("*").alias("reading_count"),
-        F.count_if(F.col("occupancy_rate") > CONGESTED_ABOVE).alias("congested_count"),
-        F.sum(F.floor(units)).alias("coarse"),
-        F.sum(F.floor((units - F.floor(units)) * _FINE_PER_COARSE + 0.5)).alias("fine"),
-    )
+    return {
+        "reading_count": F.count("*"),
+        "congested_count": F.count(F.when(F.col("occupancy_rate") > CONGESTED_ABOVE, True)),
+        "coarse": F.sum(F.floor(units)),
+        "fine": F.sum(F.floor((units - F.floor(units)) * _FINE_PER_COARSE + 0.5)),
+    }
 
 
 def gap_filled_occupancy(readings: DataFrame, max_gap_windows: int = 6) -> DataFrame:

@@ -22,6 +22,7 @@ from roadtally.sources.archive import load, load_readings
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import at
+from tests.metering import metered
 
 BLOCKWISE = {
     sensors.stuck_runs: sensor_queries.STUCK_RUNS_SQL,
@@ -56,6 +57,38 @@ def test_expired_readings_leave_no_trace_in_a_trailing_mean(spark):
     assert road_series.trailing_occupancy(readings).orderBy(F.desc("event_time")).first()[2:] == (1, 0.0, 0)
 
 
+@pytest.mark.parametrize("minutes", [2, 30, 60])
+def test_crowded_roads_get_the_same_trailing_means_to_the_last_bit(spark, odd_archive, minutes):
+    readings = load_readings(spark, odd_archive)
+    crowded = road_series.trailing_occupancy(readings, block=timedelta(minutes=minutes), crowd=0)
+    assert_matches_sql(crowded, road_queries.TRAILING_OCCUPANCY_SQL, odd_archive)
+    assert sorted(crowded.collect()) == sorted(road_series.trailing_occupancy(readings).collect())
+
+
+@pytest.mark.parametrize("crowd", [0, 10, 1_000])
+def test_a_trailing_hour_crosses_days_counts_copies_and_skips_unusable_rows(spark, crowd):
+    # Made-up readings: every half hour for two days, each stored twice, and a few that are broken on purpose.
+    steady = [{"reading_id": step, "event_time": at(30 * step), "occupancy_rate": 90.0} for step in range(97)]
+    broken = [{"road_id": None}, {"event_time": None}, *({"occupancy_rate": r} for r in (None, made_up.NAN, 101.0))]
+    readings = made_up.readings(spark, [*steady, *steady, *broken, {"road_id": ""}])
+    later = [("Mill Road", row["event_time"], 4, 90.0, 4) for row in steady[1:]]
+    expected = [("", at(0), 1, 40.0, 0), ("Mill Road", at(0), 2, 90.0, 2), *later]
+    assert_same_rows(road_series.trailing_occupancy(readings, crowd=crowd), expected)
+
+
+def test_a_trailing_mean_shuffles_each_reading_about_once(spark, sample_archive):
+    with metered(spark) as cost:
+        road_queries.rolling_road_occupancy(spark, sample_archive).collect()
+    assert 0 < cost.rows_shuffled < 1.1 * load_readings(spark, sample_archive).count()
+
+
+def test_a_flood_at_one_instant_is_summed_up_before_any_shuffle(spark):
+    flood = spark.range(200_000).crossJoin(F.broadcast(made_up.readings(spark, [{}])))
+    with metered(spark) as cost:
+        assert_same_rows(road_series.trailing_occupancy(flood), [("Mill Road", at(0), 200_000, 40.0, 0)])
+    assert cost.rows_shuffled < 1_000
+
+
 def test_smoothing_follows_its_recursion_over_many_weeks(spark):
     pick = random.Random(5)
     minutes = list(itertools.accumulate(pick.choice([10, 10, 20, 90, 600]) for _ in range(500)))
