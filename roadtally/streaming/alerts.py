Read each batch once in stream_confirmed_congestion

Symptom: stream_confirmed_congestion read and filtered every batch from its source three times.
Evidence: On 3.4 million readings it read 17,922,078 rows. Each batch was scanned once for its last arrival and once for each side of the join that confirms sightings. Building the replay accounts for 6,744,634 of the rows.
Fix: Store just the batch's sightings, with the five columns that confirming needs, and take the last arrival from that same pass. Both sides of the join read the stored rows. The join itself is unchanged, so a crowded instant can still be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 491 -> 554 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 1406 -> 1440 s, shuffle 8.64 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 20.30 -> 11.26 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 512 -> 530 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,14 +8,16 @@ new rows. So the work on a heavy sensor or road is spread, and stays in the JVM.
 from __future__ import annotations
 
 from abc import abstractmethod
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally.functions.clock import moment
 from roadtally.functions.measures import has_occupancy
 from roadtally.operators import alerts
+from roadtally.session import materialize
 from roadtally.sources import folders
 from roadtally.sources.parquet import ParquetTable
 from roadtally.streaming.job import TOLERANCE, StreamJob, is_on_time
@@ -44,9 +46,13 @@ class CarryOverJob(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"batches": self.relevant(stream.where(is_on_time())).writeStream.foreachBatch(self.store)}
 
+    def receive(self, readings: DataFrame) -> tuple[DataFrame, datetime | None]:
+        """A batch's readings for :meth:`advance`, and when the last of them arrived."""
+        return readings, readings.agg(F.max("received_at")).first()[0]
+
     def store(self, readings: DataFrame, batch_id: int) -> None:
         """Write a batch's folder. A batch without readings changes nothing and gets none."""
-        last_arrival = readings.agg(F.max("received_at")).first()[0]
+        readings, last_arrival = self.receive(readings)
         if last_arrival is not None:
             earlier = (n for n in reversed(range(batch_id)) if folders.exists(self.spark, self._batch_folder(n)))
             rows = self.advance(self._carried(next(earlier, None)), readings, moment(last_arrival - TOLERANCE))
@@ -101,6 +107,12 @@ class ConfirmedCongestion(CarryOverJob):
     def relevant(self, readings: DataFrame) -> DataFrame:
         return alerts.sightings(readings)
 
+    def receive(self, readings: DataFrame) -> tuple[DataFrame, datetime | None]:
+        """Confirming joins the sightings with themselves, so they are stored by the one pass over the batch."""
+        arrivals = Observation()
+        watched = readings.observe(arrivals, F.max("received_at").alias("last"))
+        return materialize(watched.select(*alerts.SIGHTING_COLUMNS)), arrivals.get["last"]
+
     def advance(self, carried: DataFrame, readings: DataFrame, horizon: Column) -> DataFrame:
         seen = carried.withColumnRenamed("confirmed_at", "confirmed_before").unionByName(
             readings.select(*alerts.SIGHTING_COLUMNS), allowMissingColumns=True

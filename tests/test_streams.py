@@ -21,6 +21,7 @@ from roadtally.streaming.windows import SensorSessions, SlidingRoadSpeed, ZoneWi
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import at
+from tests.metering import metered
 from tests.storage import backdate, data_files, forget_last_commits
 
 MESSAGES = ("topic_messages", "broker_time")
@@ -148,3 +149,22 @@ def test_a_straggler_confirms_a_sighting_that_arrived_before_it(spark, tmp_path)
         [{"sensor_id": "s2", "event_time": at(0), "received_at": at(10), "occupancy_rate": 90.0}],
     )
     assert job.read().select("sensor_id", "event_time", "confirmed_at").collect() == [("s1", at(5), at(0))]
+
+
+def test_confirming_reads_a_batch_once(spark, tmp_path):
+    job = ConfirmedCongestion(spark, str(tmp_path))
+    with metered(spark) as cost:
+        deliver(job, [{"sensor_id": str(number), "occupancy_rate": 90.0} for number in range(100)])
+    assert cost.rows_read == 100 and job.read().count() == 100
+
+
+def test_sightings_outlast_a_batch_without_any_and_their_copies_count_once(spark, tmp_path):
+    job = ConfirmedCongestion(spark, str(tmp_path))
+    # Made-up readings, some of which lack a field on purpose.
+    first = {"reading_id": 1, "occupancy_rate": 90.0}
+    second = {**first, "reading_id": 2, "sensor_id": "s2", "event_time": at(5), "received_at": at(15)}
+    unusable = [{**second, name: None} for name in ("sensor_id", "road_id", "zone", "event_time", "occupancy_rate")]
+    elsewhere = {**second, "reading_id": 3, "road_id": ""}
+    deliver(job, [first, first, elsewhere], unusable, [second, second], [second])
+    assert job.read().select("reading_id", "confirmed_at").collect() == [(2, at(0))]
+    assert sorted(folders.partition_values(spark, job.table_path, "batch_id")) == ["0", "2", "3"]
