Sum shared instants first in rolling_road_occupancy

Symptom: Where many sensors of a road report on a shared clock, rolling_road_occupancy shuffled and sorted every reading, though the result has only one row per instant.
Evidence: Nothing combined the readings of ordinary roads before their shuffle: 3,372,317 readings became 3,461,074 shuffled rows. Shuffle size and task memory therefore grew with the number of sensors on a road.
Fix: The pass that finds crowded roads also estimates the distinct instants. Above two readings per instant, ordinary roads are summed per instant before they are taken by day. The estimate only chooses the plan; both give the same result to the last bit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 631 -> 347 s, shuffle 5.04 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.91 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 2807 -> 910 s, shuffle 30.32 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 5.45 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 581 -> 441 s, shuffle 4.87 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.90 GB, longest task 8 -> 19 s, peak JVM execution memory of a task 436 -> 537 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import DAY, HOUR, MICROSECOND, TEN_MINUTES, epoch_steps, steps_between, window_start
@@ -27,6 +27,8 @@ _ERA_HALF_LIVES = 256
 _COARSE_PER_POINT = 2**20
 _FINE_PER_COARSE = 2**26
 _TRAILING_SUMS = ("reading_count", "congested_count", "coarse", "fine")
+# Relative error allowed when a day's instants are estimated. The estimate only chooses a plan, so it can be rough.
+_INSTANTS_ERROR = 0.3
 
 
 def trailing_occupancy(
@@ -36,29 +38,47 @@ def trailing_occupancy(
 
     Roads are taken a day at a time, which needs a single shuffle. A road with more than ``crowd`` readings on some day
     is instead reduced to its instants and cut into short blocks. That shuffles more, but spreads it over many tasks.
+    Where sensors report on a shared clock, the other roads are reduced to their instants first too.
     """
     if span % block:
         raise ValueError("the span must be a whole number of blocks")
     used = series.occupancy_readings(readings, "road_id", "event_time")
-    days = used.groupBy("road_id", window_start(DAY)).count()
-    crowded = KeyFilter(days.where(F.col("count") > crowd), ["road_id"])
+    crowded, shared_clock = _size_up_roads(used, crowd)
     occupancy = (F.col("coarse") + F.col("fine") / _FINE_PER_COARSE) / _COARSE_PER_POINT
     return (
-        _trail_by_day(crowded.refused(used), span)
+        _trail_by_day(crowded.refused(used), span, shared_clock)
         .unionByName(_trail_by_block(crowded.passed(used), span, block))
         .withColumn("avg_occupancy_rate", occupancy / F.col("reading_count"))
         .select("road_id", "event_time", "reading_count", "avg_occupancy_rate", "congested_count")
     )
 
 
-def _trail_by_day(readings: DataFrame, span: timedelta) -> DataFrame:
+def _size_up_roads(readings: DataFrame, crowd: int) -> tuple[KeyFilter, bool]:
+    """The crowded roads, and whether it pays to reduce the others to their instants.
+
+    An instant is then shuffled twice, so it pays if the average one stands for more than two readings.
+    """
+    count, others = F.col("reading_count"), Observation()
+    days = readings.groupBy("road_id", window_start(DAY)).agg(
+        F.count("*").alias("reading_count"), F.approx_count_distinct("event_time", _INSTANTS_ERROR).alias("instants")
+    )
+    rows_saved = F.zeroifnull(F.sum(F.when(count <= crowd, count - 2 * F.col("instants"))))
+    crowded = materialize(days.observe(others, rows_saved.alias("rows_saved")).where(count > crowd).select("road_id"))
+    return KeyFilter(crowded, ["road_id"]), others.get["rows_saved"] > 0
+
+
+def _trail_by_day(readings: DataFrame, span: timedelta, shared_clock: bool) -> DataFrame:
     """Each day borrows the span before it. An instant's sums are all up to it, less all up to a span before it."""
+    if shared_clock:
+        rows, totals = _trailing_sums(readings, F.col("event_time")), {name: F.sum(name) for name in _TRAILING_SUMS}
+    else:
+        rows, totals = readings, _totals()
     in_order = Window.partitionBy("road_id", "block").orderBy("micros")
     so_far = in_order.rangeBetween(Window.unboundedPreceding, 0)
     expired = in_order.rangeBetween(Window.unboundedPreceding, -(span // MICROSECOND))
-    sums = {name: total.over(so_far) - F.zeroifnull(total.over(expired)) for name, total in _totals().items()}
+    sums = {name: total.over(so_far) - F.zeroifnull(total.over(expired)) for name, total in totals.items()}
     return (
-        series.blocks_looking_back(readings, span, DAY)
+        series.blocks_looking_back(rows, span, DAY)
         # Shuffling first keeps the derived columns out of the shuffle.
         .repartition("road_id", "block")
         .withColumn("micros", epoch_steps(F.col("event_time")))

@@ -89,6 +89,24 @@ def test_a_flood_at_one_instant_is_summed_up_before_any_shuffle(spark):
     assert cost.rows_shuffled < 1_000
 
 
+def test_sensors_on_a_shared_clock_are_summed_up_before_any_shuffle(spark):
+    # Made-up readings: fifty sensors of one road that all report every half hour.
+    ticks = [at(30 * step) for step in range(97)]
+    readings = made_up.readings(spark, [{"sensor_id": str(n), "event_time": tick} for tick in ticks for n in range(50)])
+    expected = [("Mill Road", tick, 50 if tick == at(0) else 100, 40.0, 0) for tick in ticks]
+    with metered(spark) as cost:
+        assert_same_rows(road_series.trailing_occupancy(readings), expected)
+    assert cost.rows_shuffled < 5 * len(ticks)
+
+
+def test_repeating_all_readings_multiplies_trailing_counts_and_keeps_the_means(spark, odd_archive):
+    readings = load_readings(spark, odd_archive)
+    fourfold = {name: 4 * F.col(name) for name in ("reading_count", "congested_count")}
+    expected = road_series.trailing_occupancy(readings).withColumns(fourfold)
+    repeated = road_series.trailing_occupancy(readings.crossJoin(spark.range(4)))
+    assert sorted(repeated.collect()) == sorted(expected.collect())
+
+
 def test_smoothing_follows_its_recursion_over_many_weeks(spark):
     pick = random.Random(5)
     minutes = list(itertools.accumulate(pick.choice([10, 10, 20, 90, 600]) for _ in range(500)))
